@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from mediaperf.session import small_frame
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|add)-([\w-]*)")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|add|merge)-([\w-]*)")
 
 
 class Commit(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     token: str
     folder: str
 
@@ -58,11 +58,16 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, for tools that read its files directly."""
-        return [commit.folder for commit in self._live_commits()]
+        live = self._live_commits()
+        if any(commit.kind == "merge" for commit in live):
+            raise ValueError(f"{self.path} holds unmerged changes: read it through its job, or compact it first")
+        return [commit.folder for commit in live]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned DataFrame."""
-        folders = self.folders()
+        return self._read(self.folders())
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"No finished write under {self.path}")
@@ -91,12 +96,12 @@ class StoredTable:
         for status in self._files.globStatus(self._hadoop_path(pattern)) or []:
             name = status.getPath().toString().removesuffix("/_SUCCESS").rsplit("/", 1)[1]
             if match := _COMMIT_FOLDER.fullmatch(name):
-                commits.append(Commit(int(match[1]), match[2] == "full", match[3], f"{self.path}/{name}"))
+                commits.append(Commit(int(match[1]), match[2], match[3], f"{self.path}/{name}"))
         return sorted(commits)
 
     def _live_commits(self) -> list[Commit]:
         commits = self._commits()
-        start = max((commit.number for commit in commits if commit.is_full), default=0)
+        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
 
@@ -136,17 +141,24 @@ class MergedTable(StoredTable):
         self.compaction_interval = compaction_interval
 
     def read(self) -> DataFrame:
-        return self.combine(super().read())
+        return self.combine(self._read_uncombined())
 
     def merge(self, changes: DataFrame, token: str = "") -> MergedTable:
         """Merge rows in, now and then folding the accumulated changes into one full write."""
         live = self._live_commits()
         if not self._is_compaction_due(live):
-            return self.append(self.combine(changes), token)
-        self.replace(self.combine(changes.unionByName(super().read())), token)
+            return self._write(self.combine(changes), "merge" if live else "full", token)
+        self.replace(self.combine(changes.unionByName(self._read_uncombined())), token)
         self._remove_own_commits(before=live[0].number)
         return self
 
+    def compact(self) -> MergedTable:
+        """Fold all changes into one full write, which any Parquet reader can use."""
+        return self.replace(self.read())
+
+    def _read_uncombined(self) -> DataFrame:
+        return self._read([commit.folder for commit in self._live_commits()])
+
     def _is_compaction_due(self, live: list[Commit]) -> bool:
         """Waiting until the changes weigh half the base bounds how often any row is rewritten."""
         if not live or len(live) % self.compaction_interval:

@@ -1,4 +1,4 @@
-"""Reading the input tables."""
+"""Reading input tables, and handing rows to other stores."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaperf.schemas import TABLES
+from mediaperf.sources.stored import StoredTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,8 +14,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files with the declared schema of the named input table."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """Read Parquet files, or a table that a job wrote, with the declared schema of the named input."""
+    return spark.read.schema(TABLES[name]).parquet(*_current_folders(spark, path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +31,16 @@ def read_collection(
     spark: SparkSession, path: str | None = None, source_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read documents from any Spark data source with all the fields they have, and ``_id`` as text."""
-    documents = spark.read.format(source_format).options(**options).load(path)
+    documents = spark.read.format(source_format).options(**options).load(path and _current_folders(spark, path))
     if "_id" not in documents.columns:
         return documents
     return documents.withColumn("_id", F.col("_id").cast("string"))
+
+
+def append_to(rows: DataFrame, path: str | None = None, sink_format: str = "parquet", **options: str) -> None:
+    """Append rows to any Spark data source, such as a folder of files or a document store's connector."""
+    rows.write.format(sink_format).options(**options).mode("append").save(path)
+
+
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    return StoredTable(spark, path).folders() or [path]

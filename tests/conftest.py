@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from mediaperf.session import build_session
+from mediaperf.session import build_session, session_settings
+from tests.samples import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,24 @@ def large_dir():
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over all partitions and joins unbroadcast, as they are on large data."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
