@@ -12,19 +12,25 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 ISO_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 
 
-def _truncated_micros(instant: Column | str, unit: int) -> Column:
+def truncated_micros(instant: Column | str, unit: int) -> Column:
+    """An instant in microseconds, rounded down to a multiple of the unit."""
     micros = F.unix_micros(instant)
     return micros - F.pmod(micros, F.lit(unit))
 
 
 def utc_hour(instant: Column | str) -> Column:
     """The start of the hour that holds an instant."""
-    return F.timestamp_micros(_truncated_micros(instant, MICROS_PER_HOUR))
+    return F.timestamp_micros(truncated_micros(instant, MICROS_PER_HOUR))
+
+
+def utc_day_number(instant: Column | str) -> Column:
+    """The days from 1 January 1970 to an instant."""
+    return (truncated_micros(instant, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int")
 
 
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant."""
-    return F.date_from_unix_date((_truncated_micros(instant, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(utc_day_number(instant))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

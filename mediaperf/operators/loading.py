@@ -16,6 +16,7 @@ STORED_DOCUMENT = ", ".join([schemas.DOCUMENT, *(f"{name} {kind}" for name, kind
 QUARANTINED = "object_id bigint, object_path string, record_index int, reason string, content string"
 
 UPLOAD_ORDER = ("uploaded_at", "object_id", "record_index")
+VERSION = (*UPLOAD_ORDER, "_id")
 
 
 def new_documents(records: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def newest_per_video(documents: DataFrame, **totals: Column) -> DataFrame:
     return (
         documents.groupBy("id")
         .agg(
-            F.max_by(F.struct(*fields), F.struct(*UPLOAD_ORDER, "_id")).alias("newest"),
+            F.max_by(F.struct(*fields), F.struct(*VERSION)).alias("newest"),
             *(total.alias(name) for name, total in totals.items()),
         )
         .select("id", "newest.*", *totals)

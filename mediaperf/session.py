@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mediaperf.sources.file_system import stored_bytes
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,8 +27,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MEGABYTE = 2**20
+_SPLIT_BYTES = 16 * _MEGABYTE
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -60,6 +67,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many cores it pays to occupy with this much compressed input: one per megabyte."""
+    return min(1 + n_bytes // _MEGABYTE, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan that is too small to occupy all cores, before costly work per row.
+
+    Compressed JSON is small on disk and slow to parse. Scans of many files or splits are left alone.
+    """
+    spark = rows.sparkSession
+    n_cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
+    if len(files) >= n_cores:
+        return rows
+    n_bytes = sum(stored_bytes(spark, unquote(file)) for file in files)
+    n_tasks = tasks_for(spark, n_bytes)
+    return rows.repartition(n_tasks, key) if n_tasks > 1 and n_bytes < n_cores * _SPLIT_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written from them."""

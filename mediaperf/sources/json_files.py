@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from mediaperf import schemas
 from mediaperf.functions.json_text import STRICT, is_valid_json, object_elements, parse_strict
+from mediaperf.session import spread
 
 # A count written as a JSON number that Spark would print differently, such as 1.20e+03 or -0.
 _UNUSUAL_COUNT = (
-    r'(Count"(?<="(?:view|like|comment)Count")\s*:\s*)'
+    r'Count"(?<="(?:view|like|comment)Count")\s*:\s*'
     r"(-0|-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
 
@@ -38,7 +39,7 @@ def split_envelopes(envelopes: DataFrame) -> DataFrame:
     items = object_elements(
         _counts_as_written(F.col("body")), lambda body: parse_strict(body, "struct<items: array<string>>")["items"]
     )
-    return envelopes.withColumn("items", items).withColumn(
+    return spread(envelopes, "file_id").withColumn("items", items).withColumn(
         "verdict",
         F.when(F.array_size("items") > 0, "ok")
         .when(F.col("items").isNotNull(), "empty")
@@ -65,8 +66,8 @@ def upload_records(uploads: DataFrame, schema: str = schemas.ENRICHED_RECORD) ->
     """
     body = F.col("body")
     rejection = F.when(F.array_size("items") > 0, None).when(is_valid_json(body), "no_records").otherwise("unreadable")
-    files = uploads.withColumn("items", uploaded_objects(body)).withColumn("rejection", rejection)
-    return _explode_records(files, "record_index", schema)
+    files = spread(uploads, "object_id").withColumn("items", uploaded_objects(body))
+    return _explode_records(files.withColumn("rejection", rejection), "record_index", schema)
 
 
 def uploaded_objects(body: Column) -> Column:
@@ -90,7 +91,7 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counts_as_written(body: Column) -> Column:
-    return F.regexp_replace(body, _UNUSUAL_COUNT, '$1"$2"')
+    return F.regexp_replace(body, _UNUSUAL_COUNT, 'Count":"$1"')
 
 
 def _explode_records(files: DataFrame, position: str, schema: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaperf.session import small_frame
+from mediaperf.sources.file_system import matching_paths, remove_folder, stored_bytes
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|add|merge)-([\w-]*)")
 
@@ -39,14 +40,12 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written_schema = None
         self._own_folders: set[str] = set()
 
-    def replace(self, rows: DataFrame, token: str = "") -> StoredTable:
-        """Make these rows the whole table."""
-        return self._write(rows, "full", token)
+    def replace(self, rows: DataFrame, token: str = "", **options: object) -> StoredTable:
+        """Make these rows the whole table; ``options`` go to Spark's writer."""
+        return self._write(rows, "full", token, **options)
 
     def append(self, rows: DataFrame, token: str = "") -> StoredTable:
         """Add rows to the table."""
@@ -77,7 +76,7 @@ class StoredTable:
             return self.spark.read.load(folders, self.read_format, schema, basePath=self.path).drop("commit")
         return self.spark.read.load(folders, self.read_format, schema)
 
-    def _write(self, rows: DataFrame, kind: str, token: str) -> StoredTable:
+    def _write(self, rows: DataFrame, kind: str, token: str, **options: object) -> StoredTable:
         if token and self.has(token):
             return self
         number = 1 + max((commit.number for commit in self._commits(finished_only=False)), default=0)
@@ -85,7 +84,7 @@ class StoredTable:
         if not _COMMIT_FOLDER.fullmatch(name):
             raise ValueError(f"A token may hold only letters, digits, '_' and '-': {token!r}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{name}", self.write_format, "errorifexists", self.partition_by)
+        writer.save(f"{self.path}/{name}", self.write_format, "errorifexists", self.partition_by, **options)
         self._written_schema = rows.schema
         self._own_folders.add(f"{self.path}/{name}")
         return self
@@ -93,8 +92,8 @@ class StoredTable:
     def _commits(self, finished_only: bool = True) -> list[Commit]:
         pattern = f"{self.path}/commit=*" + ("/_SUCCESS" if finished_only else "")
         commits = []
-        for status in self._files.globStatus(self._hadoop_path(pattern)) or []:
-            name = status.getPath().toString().removesuffix("/_SUCCESS").rsplit("/", 1)[1]
+        for path in matching_paths(self.spark, pattern):
+            name = path.removesuffix("/_SUCCESS").rsplit("/", 1)[1]
             if match := _COMMIT_FOLDER.fullmatch(name):
                 commits.append(Commit(int(match[1]), match[2], match[3], f"{self.path}/{name}"))
         return sorted(commits)
@@ -140,8 +139,9 @@ class MergedTable(StoredTable):
         self.combine = combine
         self.compaction_interval = compaction_interval
 
-    def read(self) -> DataFrame:
-        return self.combine(self._read_uncombined())
+    def read(self, *columns: Column | str) -> DataFrame:
+        """One row per key. Naming ``columns``, with those that ``combine`` needs, keeps the rest out of the shuffle."""
+        return self.combine(self._read_uncombined().select(*(columns or ["*"])))
 
     def merge(self, changes: DataFrame, token: str = "") -> MergedTable:
         """Merge rows in, now and then folding the accumulated changes into one full write."""
@@ -163,14 +163,14 @@ class MergedTable(StoredTable):
         """Waiting until the changes weigh half the base bounds how often any row is rewritten."""
         if not live or len(live) % self.compaction_interval:
             return False
-        base, *changes = (self._files.getContentSummary(self._hadoop_path(c.folder)).getLength() for c in live)
+        base, *changes = (stored_bytes(self.spark, commit.folder) for commit in live)
         return 2 * sum(changes) >= base
 
     def _remove_own_commits(self, before: int) -> None:
         """Free what this very object wrote two compactions ago; readers of the last state are safe."""
         for commit in self._commits():
             if commit.number < before and commit.folder in self._own_folders:
-                self._files.delete(self._hadoop_path(commit.folder), True)
+                remove_folder(self.spark, commit.folder)
                 self._own_folders.remove(commit.folder)
 
 

@@ -7,15 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from mediaperf.schemas import TABLES
+from mediaperf.session import tasks_for
+from mediaperf.sources.file_system import stored_bytes
 from mediaperf.sources.stored import StoredTable
 from mediaperf.sources.tables import read_as
 
-ARRIVAL_ORDER = {
-    "api_envelopes": ("fetched_at", "file_id"),
-    "upload_objects": ("uploaded_at", "object_id"),
-    "engagement_events": ("received_at", "event_id"),
-}
-
 
 def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the named table."""
@@ -26,13 +22,12 @@ def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch:
 def replay(spark: SparkSession, path: str, name: str, staging: str, n_batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
 
-    A table of enough files is streamed in place. One of fewer is first cut by time of arrival into
-    files under ``staging``; that happens once, so a restart finds the same files.
+    A table of enough files is streamed in place. One of fewer is first copied into smaller files
+    under ``staging``, without a shuffle; that happens once, so a restart finds the same files.
     """
     table = read_as(spark, path, name)
-    n_files = len(table.inputFiles())
-    if n_files >= n_batches:
-        return read_arrivals(spark, path, name, math.ceil(n_files / n_batches))
-    pieces = table.repartitionByRange(n_batches, *ARRIVAL_ORDER[name])
-    (folder,) = StoredTable(spark, staging).replace(pieces, token="pieces").folders()
-    return read_arrivals(spark, folder, name, files_per_batch=1)
+    if len(table.inputFiles()) < n_batches:
+        rows_per_file = math.ceil(table.count() / (n_batches * tasks_for(spark, stored_bytes(spark, path))))
+        pieces = StoredTable(spark, staging, TABLES[name]).replace(table, "pieces", maxRecordsPerFile=rows_per_file)
+        (path,), table = pieces.folders(), pieces.read()
+    return read_arrivals(spark, path, name, math.ceil(len(table.inputFiles()) / n_batches))

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mediaperf.functions.times import MICROS_PER_SECOND, micros_between, utc_date
-from mediaperf.operators.events import distinct_events
+from mediaperf.functions.times import MICROS_PER_SECOND, micros_between, truncated_micros
 from mediaperf.operators.joins import lookup
-from mediaperf.operators.ordering import with_previous
-from mediaperf.session import run_concurrently
-from mediaperf.sources.stored import MergedTable, StoredTable
+from mediaperf.session import cached, run_concurrently
+from mediaperf.sources.stored import MergedTable
+from mediaperf.streaming.history import DailyHistory
 from mediaperf.streaming.job import StreamJob
 
 WINDOW_MICROS = 600 * MICROS_PER_SECOND
 
 _PAIR = ("viewer_id", "video_id")
 _HISTORY = """
-    event_id bigint, event_type string, viewer_id bigint, video_id string, variant_id bigint,
-    event_time timestamp, event_date date"""
+    event_id bigint, event_type string, viewer_id bigint, video_id string, variant_id bigint, event_time timestamp"""
 _CREDITS = """
     click_id bigint, video_id string, viewer_id bigint, click_time timestamp,
     impression struct<event_time: timestamp, event_id: bigint, variant_id: bigint>"""
@@ -27,16 +25,24 @@ _CREDITS = """
 def credit_clicks(events: DataFrame) -> DataFrame:
     """Each click with the same viewer's latest impression of the video in the ten minutes up to it.
 
-    This is an as-of join along the sort order, so a busy viewer never multiplies clicks by impressions.
+    This is an as-of join by sorting, so clicks are never multiplied by impressions. Time is cut into
+    ten-minute slots and an impression is also shown to the next one, which spreads even the busiest
+    viewer and video over many tasks.
     """
     is_click = F.col("event_type") == "click"
-    marked = events.withColumns(
-        {"is_click": is_click, "shown": F.when(~is_click, F.struct("event_time", "event_id", "variant_id"))}
-    ).drop("event_type", "variant_id")
+    slot = truncated_micros("event_time", WINDOW_MICROS)
+    slots = F.when(is_click, F.array(slot)).otherwise(F.array(slot, slot + WINDOW_MICROS))
+    so_far = (
+        Window.partitionBy(*_PAIR, "slot")
+        .orderBy("event_time", is_click, "event_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    impression = F.when(~is_click, F.struct("event_time", "event_id", "variant_id"))
     in_time = micros_between("latest.event_time", "event_time") <= WINDOW_MICROS
     return (
-        with_previous(marked, _PAIR, ["event_time", "is_click", "event_id"], "shown", "latest")
-        .where("is_click")
+        events.withColumn("slot", F.explode(slots))
+        .withColumn("latest", F.last(impression, ignorenulls=True).over(so_far))
+        .where(is_click)
         .select(
             F.col("event_id").alias("click_id"),
             "video_id",
@@ -50,16 +56,15 @@ def credit_clicks(events: DataFrame) -> DataFrame:
 class ClickAttribution(StreamJob):
     """Credits that are corrected when a better impression arrives late.
 
-    Past events are kept in a table by date rather than in the stream's state. A batch reads only
-    the dates it touches, and of those only the events of its own viewers and videos. A credit can
-    only move to a later impression, so merging keeps the greatest, and repeated events are harmless.
+    A batch reads the past events of the days it touches, and keeps those of its own viewers and videos.
+    A credit can only move to a later impression, so merging keeps the greatest, and repeats are harmless.
     """
 
     source = "engagement_events"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.history = StoredTable(spark, f"{output}/history", _HISTORY, partition_by="event_date")
+        self.history = DailyHistory(spark, f"{output}/history", _HISTORY)
         self.credits = MergedTable(spark, f"{output}/credits", _CREDITS, _best_credit)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -67,15 +72,14 @@ class ClickAttribution(StreamJob):
         return relevant.dropna(subset=[*_PAIR, "event_time"]).drop("received_at", "watch_seconds")
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        new = distinct_events(batch, ["impression", "click"], *_PAIR, "variant_id", "event_time")
-        dates = [row[0] for row in batch.select(F.explode(_dates_in_reach())).distinct().collect()]
-        recent = self.history.read().where(F.col("event_date").isin(dates)).drop("event_date")
-        related = lookup(recent, batch.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        run_concurrently(
-            self.spark,
-            lambda: self.credits.merge(credit_clicks(new.unionByName(related)), token),
-            lambda: self.history.append(new.withColumn("event_date", utc_date("event_time")), token),
-        )
+        recent = self.history.on_days_of(batch, _shifted(-WINDOW_MICROS), _shifted(WINDOW_MICROS))
+        with cached(batch.distinct()) as new:
+            related = lookup(recent, new.select(*_PAIR).distinct().hint("merge"), _PAIR, "left_semi")
+            run_concurrently(
+                self.spark,
+                lambda: self.credits.merge(credit_clicks(new.unionByName(related)), token),
+                lambda: self.history.append(new, "event_time"),
+            )
 
     def result(self) -> DataFrame:
         return self.credits.read().select(
@@ -89,10 +93,9 @@ class ClickAttribution(StreamJob):
 
 
 def _best_credit(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("click_id", "video_id", "viewer_id", "click_time").agg(F.max("impression").alias("impression"))
+    clicks = credits.groupBy("click_id", "video_id", "viewer_id", "click_time")
+    return clicks.agg(F.max("impression").alias("impression"))
 
 
-def _dates_in_reach() -> Column:
-    """The dates on which an event's partner can lie."""
-    micros = F.unix_micros("event_time")
-    return F.array(*(utc_date(F.timestamp_micros(micros + shift)) for shift in (-WINDOW_MICROS, WINDOW_MICROS)))
+def _shifted(micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros("event_time") + micros)

@@ -1,12 +1,10 @@
-"""Live rollups of engagement events.
-
-An event counts once however late it is delivered again, and a watermark would drop late events.
-So the state keeps every event id, eight bytes each, and nothing else: each batch's totals are
-merged into a stored table.
-"""
+"""Live rollups of engagement events: the totals of each batch's new events are merged into a stored table."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +15,39 @@ from mediaperf.operators.events import THUMBNAIL_KEY, count_of, shown_thumbnail,
 from mediaperf.operators.features import with_ratios
 from mediaperf.operators.joins import lookup, measure_table
 from mediaperf.schemas import TABLES
-from mediaperf.session import run_concurrently
+from mediaperf.session import cached, run_concurrently
 from mediaperf.sources.stored import MergedTable, StoredTable, summed_by
+from mediaperf.streaming.history import DailyHistory
 from mediaperf.streaming.job import StreamJob
 
 
 class EventRollup(StreamJob):
-    """A job over the first delivery of each event."""
+    """A job that counts each event once, however late or often it is delivered again.
+
+    Deliveries of an event are exact copies, so its id is looked for only under its day of receipt.
+    """
 
     source = "engagement_events"
+    unused_columns: ClassVar[tuple[str, ...]] = ()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["event_id"])
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.seen = DailyHistory(spark, f"{output}/seen", "event_id bigint, token string")
+
+    @abstractmethod
+    def add_events(self, events: DataFrame, token: str) -> None:
+        """Bring the tables up to date with events that no earlier batch held."""
+
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        earlier = self.seen.on_days_of(batch, "received_at").where(F.col("token") != token)
+        delivered = batch.drop(*self.unused_columns).dropDuplicates(["event_id"])
+        # Ids compress so well that their size on disk would tempt Spark into a broadcast.
+        with cached(delivered.join(earlier.hint("merge"), "event_id", "left_anti")) as new:
+            run_concurrently(
+                self.spark,
+                lambda: self.add_events(new, token),
+                lambda: self.seen.append(new.withColumn("token", F.lit(token)), "received_at"),
+            )
 
 
 class HourlyEngagement(EventRollup):
@@ -44,9 +63,9 @@ class HourlyEngagement(EventRollup):
         )
         self.untimed_events = StoredTable(spark, f"{output}/untimed_events", TABLES[self.source])
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def add_events(self, events: DataFrame, token: str) -> None:
         is_timed = F.col("event_time").isNotNull()
-        contributions = batch.where(is_timed).select(
+        contributions = events.where(is_timed).select(
             utc_hour("event_time").alias("hour_start"),
             "event_type",
             F.lit(1).alias("n_events"),
@@ -56,7 +75,7 @@ class HourlyEngagement(EventRollup):
         run_concurrently(
             self.spark,
             lambda: self.rollup.merge(contributions, token),
-            lambda: self.untimed_events.append(batch.where(~is_timed), token),
+            lambda: self.untimed_events.append(events.where(~is_timed), token),
         )
 
     def result(self) -> DataFrame:
@@ -66,6 +85,8 @@ class HourlyEngagement(EventRollup):
 class VideoEngagement(EventRollup):
     """Each video's views, likes, comments and ratios; a batch writes only the videos it touched."""
 
+    unused_columns = ("variant_id", "viewer_id", "watch_seconds")
+
     COUNTS = {"view_count": "view", "like_count": "like", "comment_count": "comment"}
 
     def __init__(self, spark: SparkSession, output: str):
@@ -77,8 +98,8 @@ class VideoEngagement(EventRollup):
             summed_by("video_id", last_event_time=F.max),
         )
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
-        contributions = batch.where(F.col("video_id").isNotNull()).select(
+    def add_events(self, events: DataFrame, token: str) -> None:
+        contributions = events.where(F.col("video_id").isNotNull()).select(
             "video_id",
             *(F.col("event_type").eqNullSafe(kind).cast("int").alias(name) for name, kind in self.COUNTS.items()),
             F.col("event_time").alias("last_event_time"),
@@ -94,6 +115,8 @@ class VideoEngagement(EventRollup):
 class SentimentDashboard(EventRollup):
     """Daily traffic by the sentiment of the shown thumbnail, as the thumbnails were when the job started."""
 
+    unused_columns = ("viewer_id", "watch_seconds")
+
     def __init__(self, spark: SparkSession, output: str, variants: DataFrame, documents: DataFrame):
         super().__init__(spark, output)
         self.dashboard = MergedTable(
@@ -105,9 +128,9 @@ class SentimentDashboard(EventRollup):
         group = sentiment_group("analysis.labels").alias("sentiment_group")
         self._groups = measure_table(thumbnails(variants, documents, group)).rows
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def add_events(self, events: DataFrame, token: str) -> None:
         per_thumbnail = (
-            batch.where(F.col("event_time").isNotNull())
+            events.where(F.col("event_time").isNotNull())
             .groupBy(utc_date("event_time").alias("event_date"), *shown_thumbnail())
             .agg(count_of("impression"), count_of("click"), count_of("view"))
         )

@@ -11,7 +11,7 @@ from mediaperf.models.least_squares import LinearFit
 from mediaperf.operators import enrichment, loading
 from mediaperf.operators.features import LABEL, upload_features
 from mediaperf.operators.joins import measure_table
-from mediaperf.session import run_concurrently
+from mediaperf.session import cached, run_concurrently
 from mediaperf.sources.json_files import envelope_items, upload_records
 from mediaperf.sources.stored import JsonLinesTable, MergedTable, StoredTable, summed_by
 from mediaperf.streaming.job import StreamJob
@@ -38,26 +38,27 @@ class EnvelopeEnrichment(StreamJob):
         self.accounts = StoredTable(spark, f"{output}/accounts", self.ACCOUNTS)
         self._thumbnails = measure_table(enrichment.downloaded_thumbnails(fetches, responses)).rows
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return enrichment.attach_analyses(envelope_items(stream, enrichment.ITEM_KEYS), self._thumbnails)
-
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        run_concurrently(
-            self.spark,
-            lambda: self.records.append(enrichment.enriched_lines(batch), token),
-            lambda: self.dropped_items.append(enrichment.dropped_items(batch), token),
-            lambda: self.rejected_files.append(enrichment.rejected_files(batch), token),
-        )
-        accounts = batch.groupBy("file_id").agg(
+        listed = envelope_items(batch, enrichment.ITEM_KEYS)
+        with cached(enrichment.attach_analyses(listed, self._thumbnails)) as items:
+            run_concurrently(
+                self.spark,
+                lambda: self.records.append(enrichment.enriched_lines(items), token),
+                lambda: self.dropped_items.append(enrichment.dropped_items(items), token),
+                lambda: self.rejected_files.append(enrichment.rejected_files(items), token),
+            )
+            self.accounts.append(self._accounts_of(items), token)
+
+    def result(self) -> DataFrame:
+        return self.accounts.read()
+
+    def _accounts_of(self, items: DataFrame) -> DataFrame:
+        return items.groupBy("file_id").agg(
             (F.count("rejection") > 0).alias("is_rejected"),
             *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in self.OUTCOMES),
             F.sum(length_of(F.col("analysis.labels"))).alias("n_labels"),
             F.sum(F.zeroifnull("analysis.num_faces")).alias("n_faces"),
         )
-        self.accounts.append(accounts, token)
-
-    def result(self) -> DataFrame:
-        return self.accounts.read()
 
 
 class CollectionUpsert(StreamJob):
@@ -77,30 +78,28 @@ class CollectionUpsert(StreamJob):
         )
         self.quarantine = loading.quarantine_table(spark, output)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return upload_records(stream)
-
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        changes = (
-            loading.new_documents(batch)
-            .dropna(subset="id")
-            .withColumns({"n_records": F.lit(1), "first_uploaded_at": F.col("uploaded_at")})
-        )
-        run_concurrently(
-            self.spark,
-            lambda: self.videos.merge(changes, token),
-            lambda: self.quarantine.merge(loading.rejects(batch, require_id=True), token),
-        )
+        with cached(upload_records(batch)) as records:
+            changes = (
+                loading.new_documents(records)
+                .dropna(subset="id")
+                .withColumns({"n_records": F.lit(1), "first_uploaded_at": F.col("uploaded_at")})
+            )
+            run_concurrently(
+                self.spark,
+                lambda: self.videos.merge(changes, token),
+                lambda: self.quarantine.merge(loading.rejects(records, require_id=True), token),
+            )
 
     def result(self) -> DataFrame:
-        return self.videos.read().select(
+        totals = ("n_records", "first_uploaded_at")
+        return self.videos.read("id", *loading.VERSION, *totals, "statistics.viewCount", "analysis.labels").select(
             F.col("id").alias("video_id"),
             "object_id",
             "uploaded_at",
-            F.col("statistics.viewCount").alias("view_count"),
-            "analysis.labels",
-            "n_records",
-            "first_uploaded_at",
+            F.col("viewCount").alias("view_count"),
+            "labels",
+            *totals,
         )
 
 
@@ -120,26 +119,25 @@ class UploadScoring(StreamJob):
             summed_by("upload_date"),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return upload_features(stream).select(
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        scored = upload_features(batch).select(
             "object_id", "record_index", "uploaded_at", "video_id", LABEL, self.model.prediction().alias("prediction")
         )
-
-    def write_batch(self, batch: DataFrame, token: str) -> None:
         error = F.col("prediction") - F.col(LABEL)
-        contributions = batch.select(
-            utc_date("uploaded_at").alias("upload_date"),
-            F.lit(1).alias("n"),
-            LABEL,
-            "prediction",
-            F.abs(error).alias("absolute"),
-            (error * error).alias("squared"),
-        )
-        run_concurrently(
-            self.spark,
-            lambda: self.predictions.append(batch, token),
-            lambda: self.daily_totals.merge(contributions, token),
-        )
+        with cached(scored):
+            contributions = scored.select(
+                utc_date("uploaded_at").alias("upload_date"),
+                F.lit(1).alias("n"),
+                LABEL,
+                "prediction",
+                F.abs(error).alias("absolute"),
+                (error * error).alias("squared"),
+            )
+            run_concurrently(
+                self.spark,
+                lambda: self.predictions.append(scored, token),
+                lambda: self.daily_totals.merge(contributions, token),
+            )
 
     def result(self) -> DataFrame:
         return self.daily_totals.read().selectExpr(

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mediaperf.session import cached, session_settings
+from mediaperf.session import session_settings
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Counting runs the batch in full, which advances the state even if every write is skipped.
-            log.info("%s: batch %d has %d rows", type(self).__name__, batch_id, batch.count())
-            self.write_batch(batch, f"batch-{batch_id}")
+        self.write_batch(batch, f"batch-{batch_id}")
+        log.info("%s finished batch %d", type(self).__name__, batch_id)
