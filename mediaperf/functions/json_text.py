@@ -51,11 +51,15 @@ def object_elements(text: Column, split: Callable[[Column], Column] | None = Non
 
     # Once parsed, a string that opens with a brace looks like an object. The rare text that has
     # one is split a second time with those braces masked, to tell the two apart.
-    is_ambiguous = text.contains('"{') | text.contains('"\\u007')
-    masked = F.regexp_replace(text, r'"(?:\{|\\u007[bB])', '"_')
-    return F.when(is_ambiguous, F.zip_with(split(text), split(masked), if_object)).otherwise(
-        F.transform(split(text), lambda element: if_object(element, element))
-    )
+    def objects_in(whole: Column) -> Column:
+        is_ambiguous = whole.contains('"{') | whole.contains("\\u007")
+        masked = F.regexp_replace(whole, r'"(?:\{|\\u007[bB])', '"_')
+        elements = split(whole)
+        return F.when(is_ambiguous, F.zip_with(elements, split(masked), if_object)).otherwise(
+            F.transform(elements, lambda element: if_object(element, element))
+        )
+
+    return let(text, objects_in)
 
 
 def struct_array(text: Column, element_type: str) -> Column:

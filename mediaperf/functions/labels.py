@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,18 +55,33 @@ def polarity(n_positive: Column, n_negative: Column) -> Column:
     return F.coalesce(F.try_divide(n_positive - n_negative, n_positive + n_negative), F.lit(0.0))
 
 
+def is_trusted(labels: Column | str) -> Column:
+    """Whether a list can be scored: it holds no null label."""
+    return F.forall(labels, lambda label: label.isNotNull())
+
+
 def label_hits(labels: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """A struct of ``n_positive`` and ``n_negative``: how many labels hit each side.
 
     A label counts once per side and may count on both. A list that is null or holds a null label
     is not trusted and has no hits.
     """
-    return _fold_hits(labels, lexicon, _hit_counts)
+
+    def count(lowered: Column, terms: Sequence[str]) -> Column:
+        return F.size(F.filter(lowered, lambda label: lexicon.matches(label, terms)))
+
+    def count_both(lowered: Column) -> Column:
+        return F.struct(
+            count(lowered, lexicon.positive).alias("n_positive"), count(lowered, lexicon.negative).alias("n_negative")
+        )
+
+    trusted = F.when(is_trusted(labels), F.transform(labels, lambda label: F.lower(label))).otherwise(F.array())
+    return let(trusted, count_both)
 
 
 def sentiment_score(labels: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """The polarity of a list's hits; never null."""
-    return _fold_hits(labels, lexicon, polarity)
+    return let(label_hits(labels, lexicon), lambda hits: polarity(hits["n_positive"], hits["n_negative"]))
 
 
 def sentiment_group(labels: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
@@ -75,29 +90,3 @@ def sentiment_group(labels: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) ->
         sentiment_score(labels, lexicon),
         lambda score: F.when(score > 0, "high").when(score < 0, "low").otherwise("neutral"),
     )
-
-
-def _hit_counts(n_positive: Column, n_negative: Column) -> Column:
-    return F.struct(n_positive.alias("n_positive"), n_negative.alias("n_negative"))
-
-
-def _fold_hits(labels: Column | str, lexicon: Lexicon, finish: Callable[[Column, Column], Column]) -> Column:
-    """Count both sides in one walk over the list; a null label nulls the running counts."""
-
-    def add(hits: Column, label: Column) -> Column:
-        return F.when(
-            hits.isNotNull() & label.isNotNull(),
-            _hit_counts(
-                hits["n_positive"] + lexicon.matches(label, lexicon.positive).cast("int"),
-                hits["n_negative"] + lexicon.matches(label, lexicon.negative).cast("int"),
-            ),
-        )
-
-    zero = F.lit(0)
-    result = F.aggregate(
-        F.transform(labels, lambda label: F.lower(label)),
-        _hit_counts(zero, zero),
-        add,
-        lambda hits: F.when(hits.isNotNull(), finish(hits["n_positive"], hits["n_negative"])),
-    )
-    return F.coalesce(result, finish(zero, zero))

@@ -17,8 +17,8 @@ SEED = 42
 TRAIN_PERCENT = 80
 N_FOLDS = 3
 
-# Past this count the tail of Poisson(1) is finer than the resolution of a uniform draw.
-_POISSON_RANGE = 18
+# Poisson(1) exceeds this count about once in a hundred million draws.
+_POISSON_RANGE = 10
 
 
 def uniform(*keys: Column | str, seed: int = SEED) -> Column:

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaperf.operators.joins import lookup
+from mediaperf.operators.joins import lookup, measure_table
 from mediaperf.session import materialize, small_frame
 
 # The most features for which MLlib solves the normal equations, which takes a single pass.
@@ -105,7 +105,7 @@ def _conjugate_gradient(rows: DataFrame, counts: DataFrame, penalty: float, n: i
             intercept = mean - state.agg(F.sum(share * F.col("weight"))).first()[0]
             return TokenWeights(intercept, state.select("token", "n_rows", "weight"))
         per_token = (
-            lookup(cells, state.select("token", "direction"), "token")
+            lookup(cells, measure_table(state.select("token", "direction")).rows, "token")
             .groupBy("_id")
             .agg(F.collect_list("token").alias("tokens"), F.sum(direction).alias("move"))
             .select(F.explode("tokens").alias("token"), "move")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaperf.operators.flatten import flatten
+from mediaperf.operators.loading import VERSION
 from mediaperf.plans.collection import flat, upkeep
 from mediaperf.plans.collection.loading import Collection, CurrentVideos
 from mediaperf.session import new_run_folder
@@ -53,14 +54,15 @@ def upsert_collection_job(spark: SparkSession, data_dir: str, output: str | None
     documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
     current = CurrentVideos(spark, output or new_run_folder(spark, "upsert")).start_from(documents).upsert(uploads)
     outcome = F.when(F.col("object_id").isNull(), "kept").when(F.col("is_original"), "updated").otherwise("inserted")
-    return current.videos.read().select(
+    shown = ("snippet.title", "statistics.viewCount", "statistics.likeCount", "analysis.labels")
+    return current.videos.read("id", *VERSION, "is_original", *shown).select(
         F.col("id").alias("video_id"),
         outcome.alias("outcome"),
         "object_id",
-        "snippet.title",
-        F.col("statistics.viewCount").alias("view_count"),
-        F.col("statistics.likeCount").alias("like_count"),
-        "analysis.labels",
+        "title",
+        F.col("viewCount").alias("view_count"),
+        F.col("likeCount").alias("like_count"),
+        "labels",
     )
 
 

@@ -13,7 +13,7 @@ from mediaperf.operators.documents import view_count
 from mediaperf.operators.json_fields import record_shapes
 from mediaperf.operators.ordering import first_per, with_previous
 from mediaperf.operators.quality import per_column
-from mediaperf.session import materialize
+from mediaperf.session import materialize, spread
 from mediaperf.sources.json_files import uploaded_objects
 from mediaperf.sources.stored import StoredTable
 
@@ -91,7 +91,8 @@ def collection_profile(documents: DataFrame, fields: Sequence[str] = PROFILED_FI
 
 def field_census(uploads: DataFrame) -> DataFrame:
     """Every leaf field of the uploaded records with its JSON type; a field of several types is mixed."""
-    records = uploads.select(F.explode(uploaded_objects(F.col("body"))).alias("record_json")).dropna()
+    objects = F.explode(uploaded_objects(F.col("body"))).alias("record_json")
+    records = spread(uploads, "object_id").select(objects).dropna()
     shapes = materialize(record_shapes(records))
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
     return (

@@ -12,6 +12,8 @@ from mediaperf.operators.joins import lookup
 from mediaperf.operators.ordering import top_k, with_decile
 from mediaperf.schemas import RUN_KEY
 
+_RESAMPLES_PER_BLOCK = 8
+
 
 def evaluate_runs(predictions: DataFrame) -> DataFrame:
     """RMSE, MAE and R2 of each run, over the rows whose label and prediction are finite."""
@@ -97,31 +99,40 @@ def calibration(predictions: DataFrame) -> DataFrame:
 
 
 def bootstrap_mae(predictions: DataFrame, n_resamples: int = 200, seed: int = SEED) -> DataFrame:
-    """Each run's MAE with its standard error and a 95% interval, by the Poisson bootstrap.
+    """Each run's MAE with its standard error and a 95% interval, from at least ``n_resamples`` resamples.
 
-    A row enters each resample a hash-drawn number of times. The resamples are summed within the
-    task that reads the row, so only their totals are shuffled. Resample 0 is the run itself.
+    This is the Poisson bootstrap: a row enters each resample a hash-drawn number of times. The
+    resamples are summed within the task that reads the row, so only their totals are shuffled.
+    Drawing them in blocks lets several share one lookup of the row's run.
     """
-    is_original = F.col("resample") == 0
-    weight, error = F.col("weight"), F.col("error")
-    resamples = (
+    error, places = F.col("error"), range(_RESAMPLES_PER_BLOCK)
+    weights = [F.col(f"weight_{place}") for place in places]
+
+    def resampled_mae(weight: Column) -> Column:
+        mean = F.sum(weight * error) / F.sum(weight)
+        return F.when(F.sum(weight) > 0, F.least(F.greatest(mean, F.min(error)), F.max(error)))
+
+    return (
         _usable(predictions)
         .select(*RUN_KEY, F.abs(_error()).alias("error"), F.xxhash64("run_id", "_id").alias("row_seed"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
-        .withColumn("draw", uniform("row_seed", "resample", seed=seed))
-        .withColumn("weight", F.when(is_original, 1).otherwise(poisson_one(F.col("draw"))))
-        .groupBy(*RUN_KEY, "resample")
-        .agg(F.sum(weight).alias("n"), F.sum(weight * error).alias("total"), F.min(error), F.max(error))
-        .where(F.col("n") > 0)
-        .withColumn("mean", F.least(F.greatest(F.col("total") / F.col("n"), "min(error)"), "max(error)"))
-    )
-    resampled = F.when(~is_original, F.col("mean"))
-    return resamples.groupBy(*RUN_KEY).agg(
-        F.max(F.when(is_original, F.col("n"))).alias("n_docs"),
-        F.max(F.when(is_original, F.col("mean"))).alias("mae"),
-        F.stddev_samp(resampled).alias("std_error"),
-        F.percentile(resampled, 0.025).alias("mae_low"),
-        F.percentile(resampled, 0.975).alias("mae_high"),
+        .withColumn("block", F.explode(F.lit(list(range(0, n_resamples, _RESAMPLES_PER_BLOCK)))))
+        .withColumns({f"draw_{place}": uniform("row_seed", F.col("block") + place, seed=seed) for place in places})
+        .withColumns({f"weight_{place}": poisson_one(F.col(f"draw_{place}")) for place in places})
+        .groupBy(*RUN_KEY, "block")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.avg(error).alias("mae"),
+            F.array(*map(resampled_mae, weights)).alias("resampled"),
+        )
+        .withColumn("resampled", F.explode("resampled"))
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.max("n_docs").alias("n_docs"),
+            F.max("mae").alias("mae"),
+            F.stddev_samp("resampled").alias("std_error"),
+            F.percentile("resampled", 0.025).alias("mae_low"),
+            F.percentile("resampled", 0.975).alias("mae_high"),
+        )
     )
 
 
