@@ -8,13 +8,14 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mediaperf.catalog import QUERIES
 from mediaperf.plans.collection.loading import Collection, CurrentVideos
 from mediaperf.plans.enrichment.end_to_end import EnvelopesToFeatures
-from mediaperf.plans.enrichment.jobs import enrich_new_videos, enrich_videos
+from mediaperf.plans.enrichment.jobs import enrich_new_videos, enrich_videos, score_thumbnail_pixels
 from mediaperf.plans.enrichment.remote import annotate_listed_thumbnails
 from mediaperf.plans.features.table import build_feature_table
 from mediaperf.plans.training.comparison import train_and_compare
@@ -38,6 +39,7 @@ LOCATIONS = {
     "variants": "table of candidate thumbnails",
     "landing": "folder in which the stream's Parquet files arrive",
     "model": "folder of a saved model",
+    "onnx": "local file of a pretrained vision model",
     "tracking": "folder for the run log, the predictions and the models",
     "output": "folder for the job's tables",
 }
@@ -94,6 +96,11 @@ def _annotate(spark: SparkSession, args: Namespace) -> DataFrame:
     return annotate_listed_thumbnails(*_inputs(spark, args, "envelopes"), service, args.output).responses.read()
 
 
+def _score_pixels(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the sentiment of downloaded thumbnails with a pretrained vision model."""
+    return score_thumbnail_pixels(*_inputs(spark, args, "fetches"), Path(args.onnx).read_bytes(), args.output).read()
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write listed videos with the analysis of their thumbnails as JSON."""
     return enrich_videos(*_inputs(spark, args, "envelopes", "fetches", "responses"), args.output).records.read()
@@ -203,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
     annotate = command("annotate", _annotate, "envelopes", "output")
     annotate.add_argument("--service", required=True, help="module:function from image bytes to annotations")
+    command("score-pixels", _score_pixels, "fetches", "onnx", "output")
     command("enrich", _enrich, "envelopes", "fetches", "responses", "output")
     command("enrich-new", _enrich_new, "envelopes", "fetches", "responses", "collection", "output")
     command("end-to-end", _end_to_end, "envelopes", "fetches", "responses", "output")

@@ -18,18 +18,22 @@ STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _framed(text: Column, data_type: str) -> Column:
-    """Parse ``[text, null]``, which has two elements only if the text is exactly one JSON value."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT)
+    """Parse ``[[text], []]``. A second value or a stray bracket in the text changes that shape."""
+    return F.from_json(F.concat(F.lit("[["), text, F.lit("],[]]")), f"array<array<{data_type}>>", STRICT)
+
+
+def _is_intact(frame: Column) -> Column:
+    return F.transform(frame, lambda part: F.array_size(part)).eqNullSafe(F.lit([1, 0]))
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether the whole text is one JSON value; false for null."""
-    return F.array_size(_framed(text, "string")).eqNullSafe(2)
+    return _is_intact(_framed(text, "string"))
 
 
 def parse_strict(text: Column, data_type: str) -> Column:
     """The text as a value of the given type, or null unless all of it is valid JSON."""
-    return let(_framed(text, data_type), lambda pair: F.when(F.array_size(pair) == 2, pair[0]))
+    return let(_framed(text, data_type), lambda frame: F.when(_is_intact(frame), frame[0][0]))
 
 
 def string_array(text: Column, allow_nulls: bool = False) -> Column:

@@ -84,9 +84,11 @@ def sentiment_score(labels: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) ->
     return let(label_hits(labels, lexicon), lambda hits: polarity(hits["n_positive"], hits["n_negative"]))
 
 
+def score_group(score: Column) -> Column:
+    """'high', 'neutral' or 'low', by the sign of a sentiment score."""
+    return F.when(score > 0, "high").when(score < 0, "low").otherwise("neutral")
+
+
 def sentiment_group(labels: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
-    """'high', 'neutral' or 'low', by the sign of the sentiment score."""
-    return let(
-        sentiment_score(labels, lexicon),
-        lambda score: F.when(score > 0, "high").when(score < 0, "low").otherwise("neutral"),
-    )
+    """The group of a list's sentiment score."""
+    return let(sentiment_score(labels, lexicon), score_group)

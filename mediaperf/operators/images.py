@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.error import HTTPError, URLError
 from urllib.parse import urlsplit
@@ -27,6 +28,7 @@ _BMP_INFO_SIZE = 40
 _BMP_FILE_HEADER_SIZE = 14
 _LEVEL_WIDTH = 32
 _LEVELS = (256 // _LEVEL_WIDTH,) * 3
+_IMAGES_IN_MEMORY = 256
 
 
 class UnreadableImage(ValueError):
@@ -76,6 +78,36 @@ PIXEL_COLORS = ImageAnnotator(
 )
 
 
+class OnnxSentiment:
+    """Scores an image with a pretrained ONNX model, which each task loads once.
+
+    The model takes one image of a fixed size, as 1 x 3 x height x width values from 0 to 1, and its
+    first output is the score.
+    """
+
+    def __init__(self, model: bytes, decode: Callable[[bytes], np.ndarray] = decode_bmp):
+        self.model = model
+        self.decode = decode
+
+    def annotator(self) -> ImageAnnotator:
+        return ImageAnnotator(self._score, "sentiment_score double")
+
+    @cached_property
+    def _session(self) -> Any:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
+
+    def _score(self, content: bytes) -> Fields:
+        pixels = self.decode(content)
+        (image,) = self._session.get_inputs()
+        rows, columns = (np.arange(wanted) * given // wanted for wanted, given in zip(image.shape[2:], pixels.shape))
+        resized = pixels[np.ix_(rows, columns)].transpose(2, 0, 1)[np.newaxis].astype(np.float32) / 255
+        return {"sentiment_score": self._session.run(None, {image.name: resized})[0].item()}
+
+
 def http_download(url: str, timeout_seconds: float = 30) -> bytes:
     """Fetch a web address. Listings are outside input, so other schemes such as ``file`` are refused."""
     if urlsplit(url).scheme not in ("http", "https"):
@@ -123,9 +155,10 @@ def _with_computed(
     arrow_schema = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Small pieces bound the memory that downloaded images take.
-        for piece in (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256)):
-            computed = pa.RecordBatch.from_pylist([compute(value) for value in piece[source].to_pylist()], arrow_schema)
-            yield pa.record_batch(piece.select(keep).columns + computed.columns, names=keep + arrow_schema.names)
+        for batch in batches:
+            for start in range(0, len(batch), _IMAGES_IN_MEMORY):
+                piece = batch.slice(start, _IMAGES_IN_MEMORY)
+                computed = pa.RecordBatch.from_pylist(list(map(compute, piece[source].to_pylist())), arrow_schema)
+                yield pa.record_batch(piece.select(keep).columns + computed.columns, names=keep + arrow_schema.names)
 
     return rows.mapInArrow(run, StructType([rows.schema[name] for name in keep] + added.fields))

@@ -29,7 +29,7 @@ def measure_table(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     """
     stored = materialize(table)
     n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
-    return MeasuredTable(stored, F.broadcast(stored) if n_bytes <= limit_bytes else stored, n_rows)
+    return MeasuredTable(stored, F.broadcast(stored) if n_bytes <= limit_bytes else stored.hint("merge"), n_rows)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -89,5 +89,8 @@ def _after(values: str, position: str) -> Column:
 def _extended(sets: DataFrame) -> DataFrame:
     """Move each label of ``rest`` in turn to the end of ``labels``, keeping the later ones as the new rest."""
     return sets.select("*", F.posexplode("rest").alias("position", "label")).select(
-        F.array_append("labels", F.col("label")).alias("labels"), _after("rest", "position").alias("rest"), "n_docs", "total"
+        F.array_append("labels", F.col("label")).alias("labels"),
+        _after("rest", "position").alias("rest"),
+        "n_docs",
+        "total",
     )

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], name: str, measure: Callable[[Column], list[Column]]) -> DataFrame:
+def per_column(
+    rows: DataFrame, columns: Sequence[str], name: str, measure: Callable[[Column], list[Column]]
+) -> DataFrame:
     """One row per column, also for empty input: its name and the aggregates that ``measure`` gives."""
     measured = [F.struct(F.lit(column).alias(name), *measure(F.col(column))) for column in columns]
     return rows.agg(F.array(*measured).alias("measured")).select(F.inline("measured"))

@@ -46,14 +46,14 @@ def fetch_failure_report(fetches: DataFrame) -> DataFrame:
 
     Both windows run over aggregated rows, one per kind of answer, so busy URLs and hosts stay small.
     """
-    host = F.lower(F.regexp_extract("image_url", "://([^/]*)", 1))
+    host = F.when(F.col("image_url").contains("://"), F.lower(F.regexp_extract("image_url", "://([^/]*)", 1)))
     per_url = (
         fetches.groupBy("image_url", "failure", "http_status", F.col("content").isNull().alias("failed"))
         .agg(F.count("*").alias("n_attempts"))
         .withColumn("is_lost", F.bool_and("failed").over(Window.partitionBy("image_url")))
     )
     return (
-        per_url.groupBy(F.when(F.col("image_url").contains("://"), host).alias("host"), "failure", "http_status", "failed")
+        per_url.groupBy(host.alias("host"), "failure", "http_status", "failed")
         .agg(
             F.sum("n_attempts").alias("n_attempts"),
             F.count("*").alias("n_urls"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mediaperf.functions.analysis import analysis_from_annotations
 from mediaperf.operators import enrichment
+from mediaperf.operators.images import OnnxSentiment, annotate_images
 from mediaperf.operators.ordering import first_per
 from mediaperf.session import cached, run_concurrently
 from mediaperf.sources.json_files import envelope_items
@@ -91,3 +92,10 @@ def build_annotation_cache(responses: DataFrame, output: str) -> StoredTable:
         .withColumnRenamed("text", "overlay_text")
     )
     return StoredTable(responses.sparkSession, output).replace(cache)
+
+
+def score_thumbnail_pixels(fetches: DataFrame, onnx_model: bytes, output: str) -> StoredTable:
+    """Store the sentiment that a pretrained vision model sees in each download. No image is shuffled."""
+    images = fetches.where(F.col("content").isNotNull()).select("fetch_id", "image_url", "content")
+    scored = annotate_images(images, OnnxSentiment(onnx_model).annotator())
+    return StoredTable(fetches.sparkSession, output).replace(scored)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mediaperf.operators.images import PIXEL_COLORS, ImageAnnotator, annotate_images
 from mediaperf.plans.enrichment import audits, jobs
 from mediaperf.plans.enrichment.end_to_end import EnvelopesToFeatures
-from mediaperf.session import new_run_folder
+from mediaperf.session import new_run_folder, spread
 from mediaperf.sources.tables import read_table, read_tables
 
 _INPUTS = ("api_envelopes", "thumbnail_fetches", "annotation_responses")
@@ -61,7 +61,7 @@ def annotation_cache(spark: SparkSession, data_dir: str, output: str | None = No
 def thumbnail_pixel_colors(spark: SparkSession, data_dir: str, annotator: ImageAnnotator = PIXEL_COLORS) -> DataFrame:
     """The size and the dominant colors of every downloaded image."""
     images = read_table(spark, data_dir, "thumbnail_fetches").where(F.col("content").isNotNull())
-    return annotate_images(images.select("fetch_id", "content"), annotator)
+    return annotate_images(spread(images.select("fetch_id", "content"), "fetch_id"), annotator)
 
 
 def envelope_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

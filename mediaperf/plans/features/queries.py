@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mediaperf.operators.features import thumbnail_features
-from mediaperf.plans.features import lexicons, quality, splits, table
+from mediaperf.operators.features import feature_rows, thumbnail_features, upload_features
+from mediaperf.plans.features import drift, lexicons, quality, splits, table
 from mediaperf.session import new_run_folder
 from mediaperf.sources.stored import StoredTable
 from mediaperf.sources.tables import read_collection, read_table, read_tables, table_path
@@ -59,6 +59,12 @@ def feature_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flat_feature_quality(*read_tables(spark, data_dir, "flat_metadata", "flat_vision"))
 
 
+def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the label and the features of uploaded records have shifted from those of the collection."""
+    documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
+    return drift.feature_drift(feature_rows(documents), upload_features(uploads))
+
+
 def label_json_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of label lists stored as JSON text, with their hits and parse failures."""
     return lexicons.explain_json_sentiment(read_table(spark, data_dir, "flat_vision"))

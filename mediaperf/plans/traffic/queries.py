@@ -13,6 +13,16 @@ def sentiment_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.sentiment_ab_tests(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
 
 
+def pooled_sentiment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more positive thumbnails win more clicks, over all tests together."""
+    return variants.pooled_sentiment_effect(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
+
+
+def traffic_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which thumbnail tests did not show their variants equally often."""
+    return variants.traffic_split_check(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
+
+
 def variant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the clicks that each candidate thumbnail wins turn into watch time."""
     return variants.variant_retention(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))

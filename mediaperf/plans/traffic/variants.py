@@ -5,41 +5,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaperf.functions.labels import sentiment_score
+from mediaperf.functions.labels import score_group, sentiment_score
 from mediaperf.functions.numbers import finite_non_negative
 from mediaperf.operators.events import count_of, distinct_events, variant_traffic
 from mediaperf.operators.ordering import median_summary
 from mediaperf.session import materialize
 
+# Quantiles of the standard normal distribution: for a 95% interval, and for one false alarm in a thousand.
+_Z_INTERVAL = 1.96
+_Z_ALARM = 3.09
+
 
 def sentiment_ab_tests(variants: DataFrame, events: DataFrame) -> DataFrame:
     """A two-proportion z-test of each video's highest-sentiment variant against its lowest."""
-    scored = variants.where(F.col("analysis.labels").isNotNull()).select(
-        "video_id", "variant_id", sentiment_score("analysis.labels").alias("score")
-    )
-    shown = scored.join(variant_traffic(events).where(F.col("n_impressions") > 0), "variant_id")
-    arm = F.struct("score", "variant_id", F.col("n_impressions").alias("shown"), F.col("n_clicks").alias("clicked"))
     high, low = F.col("high"), F.col("low")
     high_ctr, low_ctr = high["clicked"] / high["shown"], low["clicked"] / low["shown"]
     pooled = (high["clicked"] + low["clicked"]) / (high["shown"] + low["shown"])
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / high["shown"] + 1 / low["shown"]))
+    return _extreme_variants(variants, events).select(
+        "video_id",
+        high["variant_id"].alias("high_variant"),
+        low["variant_id"].alias("low_variant"),
+        high["shown"].alias("high_impressions"),
+        low["shown"].alias("low_impressions"),
+        high_ctr.alias("high_ctr"),
+        low_ctr.alias("low_ctr"),
+        F.when((pooled > 0) & (pooled < 1), F.try_divide(high_ctr - low_ctr, standard_error)).alias("z_value"),
+    )
+
+
+def pooled_sentiment_effect(variants: DataFrame, events: DataFrame) -> DataFrame:
+    """The factor by which the more positive variant wins more clicks, per kind of contrast and over 'all'.
+
+    Most single tests are too small to decide anything. The Mantel-Haenszel rate ratio pools them while
+    comparing only variants of the same video, so popular videos cannot pass for good thumbnails. Its
+    95% interval uses the variance of Greenland and Robins (1985).
+    """
+    high, low = F.col("high"), F.col("low")
+    contrast = F.concat_ws("-", score_group(high["score"]), score_group(low["score"]))
+    high_share = high["shown"] / (high["shown"] + low["shown"])
+    for_high, for_low = F.sum(high["clicked"] * (1 - high_share)), F.sum(low["clicked"] * high_share)
+    information = F.sum((high["clicked"] + low["clicked"]) * high_share * (1 - high_share))
+    ratio = F.try_divide(for_high, for_low)
+    margin = F.exp(_Z_INTERVAL * F.sqrt(F.try_divide(information, for_high * for_low)))
     return (
-        shown.groupBy("video_id")
-        .agg(F.min_by(arm, F.struct(-F.col("score"), "variant_id")).alias("high"), F.min(arm).alias("low"))
-        .where(high["score"] > low["score"])
-        .select(
-            "video_id",
-            high["variant_id"].alias("high_variant"),
-            low["variant_id"].alias("low_variant"),
-            high["shown"].alias("high_impressions"),
-            low["shown"].alias("low_impressions"),
-            high_ctr.alias("high_ctr"),
-            low_ctr.alias("low_ctr"),
-            F.when((pooled > 0) & (pooled < 1), F.try_divide(high_ctr - low_ctr, standard_error)).alias("z_value"),
+        _extreme_variants(variants, events)
+        .withColumn("contrast", F.explode(F.array(contrast, F.lit("all"))))
+        .groupBy("contrast")
+        .agg(
+            F.count("*").alias("n_tests"),
+            F.sum(high["shown"] + low["shown"]).alias("n_impressions"),
+            ratio.alias("ctr_ratio"),
+            (ratio / margin).alias("ratio_low"),
+            (ratio * margin).alias("ratio_high"),
         )
     )
 
 
+def traffic_split_check(variants: DataFrame, events: DataFrame) -> DataFrame:
+    """Whether the variants of each running test were shown equally often; an uneven test is not to be trusted.
+
+    ``is_uneven`` compares the chi-square statistic with its 99.9th percentile, by Wilson and Hilferty's formula.
+    """
+    shown = F.zeroifnull("n_impressions")
+    n, k = F.col("n_impressions"), F.col("n_variants")
+    tests = (
+        variants.join(variant_traffic(events.where(F.col("event_type") == "impression")), "variant_id", "left")
+        .groupBy("video_id")
+        .agg(
+            F.count("*").alias("n_variants"),
+            F.sum(shown).alias("n_impressions"),
+            F.try_divide(F.max(shown), F.sum(shown)).alias("top_share"),
+            F.try_divide(F.count("*") * F.var_pop(shown), F.avg(shown)).alias("chi_square"),
+        )
+        .where((k > 1) & (n > 0))
+    )
+    variance = 2 / (9 * (k - 1))
+    critical = (k - 1) * (1 - variance + _Z_ALARM * F.sqrt(variance)) ** 3
+    return tests.withColumn("is_uneven", F.col("chi_square") > critical)
+
+
 def variant_retention(variants: DataFrame, events: DataFrame) -> DataFrame:
     """Each variant's click-through rate beside its exact median watch time and its watch time per impression."""
     types = ("impression", "click", "view")
@@ -66,3 +111,17 @@ def variant_retention(variants: DataFrame, events: DataFrame) -> DataFrame:
             F.try_divide("total", "n_impressions").alias("watch_per_impression"),
         )
     )
+
+
+def _extreme_variants(variants: DataFrame, events: DataFrame) -> DataFrame:
+    """Per video whose shown variants differ in sentiment, the ``high`` and the ``low`` one with their traffic."""
+    scored = variants.where(F.col("analysis.labels").isNotNull()).select(
+        "video_id", "variant_id", sentiment_score("analysis.labels").alias("score")
+    )
+    arm = F.struct("score", "variant_id", F.col("n_impressions").alias("shown"), F.col("n_clicks").alias("clicked"))
+    return (
+        scored.join(variant_traffic(events).where(F.col("n_impressions") > 0), "variant_id")
+        .groupBy("video_id")
+        .agg(F.min_by(arm, F.struct(-F.col("score"), "variant_id")).alias("high"), F.min(arm).alias("low"))
+        .where(F.col("high.score") > F.col("low.score"))
+    )

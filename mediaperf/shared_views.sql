@@ -47,6 +47,7 @@ WITH docs AS (
         item ->> '$.snippet.title' AS title,
         item ->> '$.statistics.viewCount' AS view_text,
         item ->> '$.statistics.likeCount' AS like_text,
+        item ->> '$.statistics.commentCount' AS comment_text,
         (item -> '$.analysis.labels')::VARCHAR[] AS labels
     FROM (SELECT *, unnest(elements) AS item, (generate_subscripts(elements, 1) - 1)::INT AS record_index FROM uploads)
     WHERE json_type(item) = 'OBJECT'

@@ -12,10 +12,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 # The built-in sentiment words, stated again so that the tests do not depend on the code they check.
-_POSITIVE = "len(list_filter({0}, lambda l: regexp_matches(lower(l), 'happiness|active|toy|red|orange|smile|beautiful')))"
-_NEGATIVE = (
-    "len(list_filter({0}, lambda l: regexp_matches(lower(l), 'electronic device|mobile phone|technology|screenshot')))"
-)
+_POSITIVE_WORDS = "happiness|active|toy|red|orange|smile|beautiful"
+_NEGATIVE_WORDS = "electronic device|mobile phone|technology|screenshot"
+
+_POSITIVE = f"len(list_filter({{0}}, lambda l: regexp_matches(lower(l), '{_POSITIVE_WORDS}')))"
+_NEGATIVE = f"len(list_filter({{0}}, lambda l: regexp_matches(lower(l), '{_NEGATIVE_WORDS}')))"
 
 ABBREVIATIONS = {
     "finite": (
@@ -39,6 +40,11 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """The named statement as one self-contained query."""
     (path,) = _PACKAGE.glob(f"*/**/{name}.sql")
+    return expand(path.read_text(encoding="utf-8"))
+
+
+def expand(query: str) -> str:
+    """Put the shared views before a query and write out its abbreviations, such as ``@finite(text)``."""
     shared_views = (_PACKAGE / "shared_views.sql").read_text(encoding="utf-8")
-    text = f"{shared_views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    text = f"{shared_views}SELECT * FROM (\n{query})"
     return re.sub(r"@(\w+)\(([\w.]+)\)", lambda use: ABBREVIATIONS[use[1]].format(use[2]), text)
