@@ -4,8 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from mediaperf.schemas import TABLES
+from mediaperf.session import small_frame
+from mediaperf.statements import expand
 
 
 def run_sql(data_dir, sql):
@@ -17,10 +20,21 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir, sql):
+    """The rows of a query that may use the shared views and abbreviations of the statements."""
+    return run_sql(data_dir, expand(sql)).to_pylist()
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def evaluate(spark, function, values, data_type="string"):
+    """Apply a column function to each value."""
+    inputs = small_frame(spark, [(value,) for value in values], f"value {data_type}")
+    return [row["result"] for row in rows_of(inputs.select(function(F.col("value")).alias("result")))]
+
+
 def tuples_of(frame, *columns):
     return sorted((tuple(row) for row in frame.select(*(columns or "*")).collect()), key=_sort_key)
 

@@ -112,11 +112,13 @@ def odd_tables(seed=7):
     rng = random.Random(seed)
     pick = rng.choice
     videos = [None, "", "hot", "hot", "hot", "Hot", " hot", "é", "😀", *(f"v{i}" for i in range(25))]
-    urls = [None, "", "no-scheme", "HTTP://Host.Example", "a://b://c/d", *(f"https://img.example/{i}" for i in range(8))]
+    urls = [None, "", "no-scheme", "HTTP://Host.Example", "a://b://c/d"]
+    urls += [f"https://img.example/{i}" for i in range(8)]
     counts = [None, "", "nan", "None", "inf", "-Infinity", "1,204", "12d", "\t5", "5\n", "0x10", "٣", "-1", "0", "-0"]
     counts += [" 12 ", "12.0", "1.20e+03", "+7", "7", "7", *(str(rng.randrange(5_000)) for _ in range(30))]
     labels = ["Smile", "smile", " Smile ", "Infrared", "Red toy", "Interactive technology", "Screenshot", "Sky", "Sky"]
-    labels += ["Mobile phone", "", " ", "Café", "CAFÉ", "Cafe", "C++ code", "100% red", "red2", "éred", "寿司", 'a"b\\']
+    labels += ["Mobile phone", "", " ", "Café", "CAFÉ", "Cafe", "C++ code", "100% red", "red2", "éred"]
+    labels += ["寿司", 'a"b\\']
     texts = [None, "", "No text detected", "no text detected", "NEW!\nnew Über 24h", "新作_new", "😀 !!", "don't"]
     dates = [None, "", "unknown", "2023-02-30T10:00:00Z", "2024-02-29T23:59:59Z", "2024-05-01T24:00:00Z"]
     dates += ["2024-5-01T12:00:00Z", "2024-05-01T12:00:00Z ", "2024-05-01T12:00:00Z", "0000-00-00T00:00:00Z"]
@@ -133,7 +135,8 @@ def odd_tables(seed=7):
         return color(pick(channels), pick(channels), pick(channels))
 
     def any_analysis():
-        return maybe(analysis(some(lambda: pick(labels), 6), pick(texts), pick([None, -1, 0, 1, 2, 9]), some(any_color, 3)))
+        faces = [None, -1, 0, 1, 2, 9]
+        return maybe(analysis(some(lambda: pick(labels), 6), pick(texts), pick(faces), some(any_color, 3)))
 
     def any_record():
         fields = record(
@@ -152,28 +155,34 @@ def odd_tables(seed=7):
         extra = pick([{}, {"extra": {}}, {"extra": {"deep": {"n": 1.5}}}, {"extra": {"deep": True}}, {"extra": [1]}])
         return {**any_record(), "analysis": any_analysis(), **extra}
 
+    def any_fetch(fetch_id):
+        url, content = pick(urls[1:-1]), pick([None, b""])
+        return fetch(fetch_id, url, content, failure=pick([None, "http_error"]), http_status=pick([None, 404]))
+
     def with_copies(rows):
         return rows + rng.choices(rows, k=len(rows) // 5) + [rows[0]] * 10
 
-    broken = [None, "", " ", "<html>", '{"items": [{"id": "cut', "[{'id': 'v1'}]", '{"items": []} tail', "null", "0", "[]"]
+    broken = [None, "", " ", "<html>", '{"items": [{"id": "cut', "[{'id': 'v1'}]", '{"items": []} tail']
+    broken += ["null", "0", "[]"]
     broken += ['{"items": null}', '{"items": {"id": "v1"}}', '{"items": []}', '{"items": []}', '[{"items": [{}]}]']
     broken += ['{"items": [null, 5, "x", [], {}]}', '[null, 5, "{\\"id\\": \\"v1\\"}", {"id": "v1"}]', '"text"']
     label_texts = [None, "nan", "None", "[]", "['Smile']", '["Smile", "Toy', '[7, "Smile"]', '[null, "Smile"]', "{}"]
     label_texts += ['[{"a": "Smile"}]', '["Smile"] tail', '["\\u0053mile", "a\\"b"]', ' [ "Technology" , "red" ] ']
     color_texts = [None, "nan", "[]", "[1]", "[null]", '[{"red": 1}, {}]', '{"red": 1}', "[{'red': 1}]", '[{"red": 1.5']
+    exported_texts = [None, "nan", "None", "NaN", "", "x"]
+    terms = [None, "", " ", "%", "_", ".", "c++", " SMILE ", "café", "寿", "e", "red", "red toy", "active tech"]
     runs = [(batch, f"run{batch}{model}", model) for batch in range(4) for model in "abc"]
     entries = [("metric", "r2"), ("metric", "R2"), ("metric", "mae"), ("param", "r2"), ("param", "depth"), ("tag", "x")]
     return {
         "video_docs": [{"_id": f"{i:024x}", **any_record(), "analysis": any_analysis()} for i in range(400)],
         "api_envelopes": [envelope(i, [any_record() for _ in range(6)], seconds=pick([0, 0, 9])) for i in range(20)]
         + [envelope(100 + i, body=body) for i, body in enumerate(broken)],
-        "upload_objects": [upload(i, [uploaded_record() for _ in range(5)], seconds=pick([0, 0, 9e4])) for i in range(20)]
-        + [upload(50, uploaded_record())]
-        + [upload(100 + i, body=body) for i, body in enumerate(broken)],
-        "thumbnail_fetches": [
-            fetch(i, pick(urls[1:-1]), pick([None, b""]), failure=pick([None, "http_error"]), http_status=pick([None, 404]))
-            for i in range(30)
+        "upload_objects": [
+            *(upload(i, [uploaded_record() for _ in range(5)], seconds=pick([0, 0, 9e4])) for i in range(20)),
+            upload(50, uploaded_record()),
+            *(upload(100 + i, body=body) for i, body in enumerate(broken)),
         ],
+        "thumbnail_fetches": [any_fetch(i) for i in range(30)],
         "annotation_responses": [
             response(
                 i,
@@ -192,7 +201,7 @@ def odd_tables(seed=7):
             [
                 {
                     "_id": f"d{i}",
-                    **{name: pick([None, "nan", "None", "NaN", "", "x"]) for name in ("video_id", "category_id", "title")},
+                    **{name: pick(exported_texts) for name in ("video_id", "category_id", "title")},
                     "made_for_kids": pick([None, "True", "False", "true", "nan"]),
                     **{name: pick(counts) for name in ("view_count", "like_count", "comment_count")},
                 }
@@ -257,6 +266,6 @@ def odd_tables(seed=7):
         ),
         "lexicon_terms": [
             {"lexicon": pick("xy"), "term": term, "polarity": pick([1, 1, -1, -1, 0, None])}
-            for term in [None, "", " ", "%", "_", ".", "c++", " SMILE ", "café", "寿", "e", "red", "red toy", "active tech"] * 3
+            for term in terms * 3
         ],
     }
