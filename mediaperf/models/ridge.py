@@ -15,11 +15,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaperf.operators.joins import lookup, measure_table
-from mediaperf.session import materialize, small_frame
+from mediaperf.operators.joins import lookup
+from mediaperf.session import cached, materialize, small_frame
 
-# The most features for which MLlib solves the normal equations, which takes a single pass.
-DIRECT_SOLVER_LIMIT = 4096
+# The cost of solving the dense normal equations grows with the cube of the number of tokens.
+DIRECT_SOLVER_LIMIT = 3_000
 
 _TOLERANCE = 1e-10
 _MAX_ITERATIONS = 1_000
@@ -64,7 +64,7 @@ def fit_ridge(
 def fit_token_weights(
     rows: DataFrame, penalty: float, min_rows: int, direct_limit: int = DIRECT_SOLVER_LIMIT
 ) -> TokenWeights:
-    """The weight of every token that at least ``min_rows`` of the rows (``_id``, ``tokens``, ``label``) have.
+    """The weight of every token that at least ``min_rows`` of the rows (``tokens``, ``label``) have.
 
     Up to ``direct_limit`` tokens the normal equations are solved directly. Beyond it the weights stay
     a distributed table throughout.
@@ -74,7 +74,7 @@ def fit_token_weights(
     counts = token_counts(rows).where(F.col("n_rows") >= min_rows)
     vocabulary = sorted(counts.limit(direct_limit + 1).collect())
     if len(vocabulary) > direct_limit:
-        return _conjugate_gradient(rows, counts, penalty, n, mean)
+        return _fit_sparse(rows, penalty, min_rows, n, mean)
 
     intercept, weights = mean, []
     if vocabulary:
@@ -85,39 +85,49 @@ def fit_token_weights(
     return TokenWeights(intercept, small_frame(spark, table, "token string, n_rows bigint, weight double"))
 
 
-def _conjugate_gradient(rows: DataFrame, counts: DataFrame, penalty: float, n: int, mean: float) -> TokenWeights:
-    """Solve (covariance + penalty) * weights = covariance with the label, with a diagonal preconditioner.
+def _fit_sparse(rows: DataFrame, penalty: float, min_rows: int, n: int, mean: float) -> TokenWeights:
+    """Sum the normal equations into two tables, so that the iterations never go back to the rows."""
+    each_token = rows.withColumn("token", F.explode("tokens"))
+    tokens = (
+        each_token.groupBy("token")
+        .agg(F.count("*").alias("n_rows"), (F.sum(F.col("label") - mean) / n).alias("residual"))
+        .where(F.col("n_rows") >= min_rows)
+        .withColumn("share", F.col("n_rows") / n)
+    )
+    shared = each_token.withColumn("other", F.explode("tokens")).groupBy("token", "other")
+    with cached(shared.agg((F.count("*") / n).alias("joint_share"))) as joint_shares:
+        solved = _conjugate_gradient(tokens, joint_shares, penalty)
+    intercept = mean - solved.agg(F.sum(F.col("share") * F.col("weight"))).first()[0]
+    return TokenWeights(intercept, solved.select("token", "n_rows", "weight"))
+
 
-    The covariance matrix is never built: a product with it is a sum per row followed by a sum per token.
+def _conjugate_gradient(tokens: DataFrame, joint_shares: DataFrame, penalty: float) -> DataFrame:
+    """Add the ``weight`` that solves (covariance + penalty) * weight = ``residual``, with a diagonal preconditioner.
+
+    The covariance of two tokens is their ``joint_share`` of the rows less the product of their own
+    shares. Only the first part is sparse; the second comes down to one number per step.
     """
-    exploded = rows.select("_id", "label", F.explode("tokens").alias("token"))
-    cells = materialize(lookup(exploded, counts.select("token"), "token", "left_semi"))
-    share, residual, direction = F.col("n_rows") / n, F.col("residual"), F.col("direction")
+    share, residual, direction = F.col("share"), F.col("residual"), F.col("direction")
     conditioned = residual / (share * (1 - share) + penalty)
-    state = materialize(
-        cells.groupBy("token")
-        .agg(F.count("*").alias("n_rows"), (F.sum(F.col("label") - mean) / n).alias("residual"))
-        .withColumns({"weight": F.lit(0.0), "direction": conditioned})
-    )
+    uncentered = F.col("move") + penalty * direction
+    state = materialize(tokens.withColumns({"weight": F.lit(0.0), "direction": conditioned}))
     norm = state.agg(F.sum(residual * conditioned)).first()[0]
     for _ in range(_MAX_ITERATIONS):
         if norm <= _TOLERANCE**2:
-            intercept = mean - state.agg(F.sum(share * F.col("weight"))).first()[0]
-            return TokenWeights(intercept, state.select("token", "n_rows", "weight"))
-        per_token = (
-            lookup(cells, measure_table(state.select("token", "direction")).rows, "token")
-            .groupBy("_id")
-            .agg(F.collect_list("token").alias("tokens"), F.sum(direction).alias("move"))
-            .select(F.explode("tokens").alias("token"), "move")
+            return state
+        moves = (
+            lookup(joint_shares, state.select(F.col("token").alias("other"), "direction"), "other")
             .groupBy("token")
-            .agg((F.sum("move") / n).alias("move"))
+            .agg(F.sum(F.col("joint_share") * direction).alias("move"))
         )
-        mean_move = state.agg(F.sum(share * direction)).first()[0]
-        product = F.col("move") - share * mean_move + penalty * direction
-        state = materialize(state.join(per_token, "token").withColumn("product", product).drop("move"))
-        step = norm / state.agg(F.sum(direction * F.col("product"))).first()[0]
+        state = materialize(state.drop("move").join(moves, "token"))
+        mean_move, curvature = state.agg(F.sum(share * direction), F.sum(uncentered * direction)).first()
+        step = norm / (curvature - mean_move**2)
         state = state.withColumns(
-            {"weight": F.col("weight") + step * direction, "residual": residual - step * F.col("product")}
+            {
+                "weight": F.col("weight") + step * direction,
+                "residual": residual - step * (uncentered - share * mean_move),
+            }
         )
         earlier_norm, norm = norm, state.agg(F.sum(residual * conditioned)).first()[0]
         state = state.withColumn("direction", conditioned + norm / earlier_norm * direction)

@@ -15,7 +15,7 @@ def write_random_split(documents: DataFrame, output: str, seed: int = SEED) -> S
     One write makes both sets, so they are disjoint and complete by construction.
     """
     assigned = documents.withColumn("fold", random_fold("_id", seed)).withColumn("split", split_name(F.col("fold")))
-    return StoredTable(documents.sparkSession, output, partition_by="split").replace(assigned)
+    return StoredTable(documents.sparkSession, output).replace(assigned, partitionBy="split")
 
 
 def grouped_split(documents: DataFrame) -> DataFrame:

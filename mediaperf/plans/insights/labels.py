@@ -95,7 +95,7 @@ def learn_label_weights(
     """Store the ridge weight of each label on ln(1 + views); the row with a null label is the intercept."""
     spark = documents.sparkSession
     rows = counted_documents(documents).select(
-        "_id", F.coalesce(clean_labels("analysis.labels"), F.array()).alias("tokens"), F.log1p("views").alias("label")
+        F.coalesce(clean_labels("analysis.labels"), F.array()).alias("tokens"), F.log1p("views").alias("label")
     )
     with cached(rows):
         fit = fit_token_weights(rows, penalty, min_documents)

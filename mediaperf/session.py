@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mediaperf.sources.file_system import stored_bytes
+from mediaperf.sources.file_system import count_input_files, stored_bytes
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -78,10 +78,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Compressed JSON is small on disk and slow to parse. Scans of many files or splits are left alone.
     """
     spark = rows.sparkSession
-    n_cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
-    if len(files) >= n_cores:
+    n_cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or count_input_files(rows) >= n_cores:
         return rows
-    n_bytes = sum(stored_bytes(spark, unquote(file)) for file in files)
+    n_bytes = sum(stored_bytes(spark, unquote(file)) for file in rows.inputFiles())
     n_tasks = tasks_for(spark, n_bytes)
     return rows.repartition(n_tasks, key) if n_tasks > 1 and n_bytes < n_cores * _SPLIT_BYTES else rows
 

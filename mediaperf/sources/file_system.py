@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a glob pattern matches."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that a glob pattern matches, the last in text order first."""
     files, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in files.globStatus(location) or []]
+    return (status.getPath().toString() for status in reversed(files.globStatus(location) or []))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -18,6 +20,11 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. ``inputFiles`` would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the running job wrote itself."""
     files, location = _locate(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaperf import schemas
+from mediaperf.functions.binding import let
 from mediaperf.functions.json_text import STRICT, is_valid_json, object_elements, parse_strict
 from mediaperf.session import spread
 
@@ -66,16 +67,18 @@ def upload_records(uploads: DataFrame, schema: str = schemas.ENRICHED_RECORD) ->
     """
     body = F.col("body")
     rejection = F.when(F.array_size("items") > 0, None).when(is_valid_json(body), "no_records").otherwise("unreadable")
-    files = spread(uploads, "object_id").withColumn("items", uploaded_objects(body))
+    files = spread(uploads, "object_id").withColumn("items", uploaded_objects(_counts_as_written(body)))
     return _explode_records(files.withColumn("rejection", rejection), "record_index", schema)
 
 
 def uploaded_objects(body: Column) -> Column:
     """The JSON text of each object in an uploaded array, or of the one uploaded object."""
-    exact = _counts_as_written(body)
-    return F.when(body.rlike(r"\A\s*\["), object_elements(exact)).when(
-        body.rlike(r"\A\s*\{"), F.array_compact(F.array(parse_strict(exact, "string")))
-    )
+
+    def objects_in(text: Column) -> Column:
+        single = F.array_compact(F.array(parse_strict(text, "string")))
+        return F.when(text.rlike(r"\A\s*\["), object_elements(text)).when(text.rlike(r"\A\s*\{"), single)
+
+    return let(body, objects_in)
 
 
 def parse_record(record_json: Column, schema: str) -> Column:

@@ -1,17 +1,17 @@
 """The tables that jobs write: safe against stops and retries, on any Hadoop file system.
 
-Every write goes to a new numbered folder under the table's path and counts once Spark has put its
-``_SUCCESS`` marker there. The table is its latest full write plus the additions since. Nothing is
-overwritten, so a write that stops halfway leaves the earlier table readable. A write may carry a
-token, such as a stream's batch number; a second write with that token is skipped. A table takes
-one writer at a time.
+Every write is a plain Spark write to a new numbered folder under the table's path, and counts once
+Spark has put its ``_SUCCESS`` marker there. The table is its latest full write plus the additions
+since. Nothing is overwritten, so a write that stops halfway leaves the earlier table readable. A
+write may carry a token, such as a stream's batch number; a second write with that token is skipped.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from mediaperf.session import small_frame
 from mediaperf.sources.file_system import matching_paths, remove_folder, stored_bytes
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|add|merge)-([\w-]*)")
+_DIGITS = 8
 
 
 class Commit(NamedTuple):
+    """One write. Its folder is named like ``00000001-full`` or ``00000002-add.batch-1``."""
+
     number: int
     kind: str
-    token: str
     folder: str
 
 
@@ -35,25 +36,26 @@ class StoredTable:
     read_format = "parquet"
     write_format = "parquet"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
-        self.partition_by = partition_by
         self._written_schema = None
         self._own_folders: set[str] = set()
 
-    def replace(self, rows: DataFrame, token: str = "", **options: object) -> StoredTable:
+    def replace(self, rows: DataFrame, token: str = "", **options: object) -> Self:
         """Make these rows the whole table; ``options`` go to Spark's writer."""
         return self._write(rows, "full", token, **options)
 
-    def append(self, rows: DataFrame, token: str = "") -> StoredTable:
+    def append(self, rows: DataFrame, token: str = "") -> Self:
         """Add rows to the table."""
         return self._write(rows, "add", token)
 
     def has(self, token: str) -> bool:
         """Whether a write with this token has finished."""
-        return any(commit.token == token for commit in self._commits())
+        if not re.fullmatch(r"[\w-]+", token):
+            raise ValueError(f"A token may hold only letters, digits, '_' and '-': {token!r}")
+        return any(self._commits(f".{token}/_SUCCESS"))
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, for tools that read its files directly."""
@@ -67,41 +69,37 @@ class StoredTable:
         return self._read(self.folders())
 
     def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"No finished write under {self.path}")
-            return small_frame(self.spark, [], self.schema)
-        schema = self.schema or self._written_schema
-        if self.partition_by:
-            return self.spark.read.load(folders, self.read_format, schema, basePath=self.path).drop("commit")
-        return self.spark.read.load(folders, self.read_format, schema)
-
-    def _write(self, rows: DataFrame, kind: str, token: str, **options: object) -> StoredTable:
+        if folders:
+            return self.spark.read.load(folders, self.read_format, self.schema or self._written_schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"No finished write under {self.path}")
+        return small_frame(self.spark, [], self.schema)
+
+    def _write(self, rows: DataFrame, kind: str, token: str, **options: object) -> Self:
         if token and self.has(token):
             return self
-        number = 1 + max((commit.number for commit in self._commits(finished_only=False)), default=0)
-        name = f"commit={number:08d}-{kind}-{token}"
-        if not _COMMIT_FOLDER.fullmatch(name):
-            raise ValueError(f"A token may hold only letters, digits, '_' and '-': {token!r}")
+        number = 1 + next((commit.number for commit in self._commits()), 0)
+        folder = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f".{token}" if token else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{name}", self.write_format, "errorifexists", self.partition_by, **options)
+        writer.save(folder, self.write_format, "errorifexists", **options)
         self._written_schema = rows.schema
-        self._own_folders.add(f"{self.path}/{name}")
+        self._own_folders.add(folder)
         return self
 
-    def _commits(self, finished_only: bool = True) -> list[Commit]:
-        pattern = f"{self.path}/commit=*" + ("/_SUCCESS" if finished_only else "")
-        commits = []
-        for path in matching_paths(self.spark, pattern):
-            name = path.removesuffix("/_SUCCESS").rsplit("/", 1)[1]
-            if match := _COMMIT_FOLDER.fullmatch(name):
-                commits.append(Commit(int(match[1]), match[2], match[3], f"{self.path}/{name}"))
-        return sorted(commits)
+    def _commits(self, ending: str = "") -> Iterator[Commit]:
+        """The writes whose path has this ending, newest first, so that a long history need not be gone through."""
+        for path in matching_paths(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-{{full,add,merge}}*{ending}"):
+            name = path.removesuffix("/_SUCCESS").rpartition("/")[2]
+            number, kind = name.partition(".")[0].split("-", 1)
+            yield Commit(int(number), kind, f"{self.path}/{name}")
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        live = []
+        for commit in self._commits("/_SUCCESS"):
+            live.append(commit)
+            if commit.kind == "full":
+                break
+        return live[::-1]
 
 
 class JsonLinesTable(StoredTable):
@@ -143,7 +141,7 @@ class MergedTable(StoredTable):
         """One row per key. Naming ``columns``, with those that ``combine`` needs, keeps the rest out of the shuffle."""
         return self.combine(self._read_uncombined().select(*(columns or ["*"])))
 
-    def merge(self, changes: DataFrame, token: str = "") -> MergedTable:
+    def merge(self, changes: DataFrame, token: str = "") -> Self:
         """Merge rows in, now and then folding the accumulated changes into one full write."""
         live = self._live_commits()
         if not self._is_compaction_due(live):
@@ -152,7 +150,7 @@ class MergedTable(StoredTable):
         self._remove_own_commits(before=live[0].number)
         return self
 
-    def compact(self) -> MergedTable:
+    def compact(self) -> Self:
         """Fold all changes into one full write, which any Parquet reader can use."""
         return self.replace(self.read())
 

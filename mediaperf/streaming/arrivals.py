@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mediaperf.schemas import TABLES
 from mediaperf.session import tasks_for
-from mediaperf.sources.file_system import stored_bytes
+from mediaperf.sources.file_system import count_input_files, stored_bytes
 from mediaperf.sources.stored import StoredTable
 from mediaperf.sources.tables import read_as
 
@@ -26,8 +26,8 @@ def replay(spark: SparkSession, path: str, name: str, staging: str, n_batches: i
     under ``staging``, without a shuffle; that happens once, so a restart finds the same files.
     """
     table = read_as(spark, path, name)
-    if len(table.inputFiles()) < n_batches:
+    if count_input_files(table) < n_batches:
         rows_per_file = math.ceil(table.count() / (n_batches * tasks_for(spark, stored_bytes(spark, path))))
         pieces = StoredTable(spark, staging, TABLES[name]).replace(table, "pieces", maxRecordsPerFile=rows_per_file)
         (path,), table = pieces.folders(), pieces.read()
-    return read_arrivals(spark, path, name, math.ceil(len(table.inputFiles()) / n_batches))
+    return read_arrivals(spark, path, name, math.ceil(count_input_files(table) / n_batches))

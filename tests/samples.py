@@ -174,7 +174,10 @@ def odd_tables(seed=7):
     runs = [(batch, f"run{batch}{model}", model) for batch in range(4) for model in "abc"]
     entries = [("metric", "r2"), ("metric", "R2"), ("metric", "mae"), ("param", "r2"), ("param", "depth"), ("tag", "x")]
     return {
-        "video_docs": [{"_id": f"{i:024x}", **any_record(), "analysis": any_analysis()} for i in range(400)],
+        "video_docs": [
+            *({"_id": f"{i:024x}", **any_record(), "analysis": any_analysis()} for i in range(400)),
+            *(document(f"dull{i}", f"dull{i}", ["Screenshot"], views=str(i // 3), channelId="ties") for i in range(14)),
+        ],
         "api_envelopes": [envelope(i, [any_record() for _ in range(6)], seconds=pick([0, 0, 9])) for i in range(20)]
         + [envelope(100 + i, body=body) for i, body in enumerate(broken)],
         "upload_objects": [

@@ -98,6 +98,11 @@ def test_the_stored_halves_join_back_to_the_flat_table(spark, odd_dir, output):
     assert colors == {row["_id"]: (row["analysis"] or {}).get("dominant_colors") for row in rows_of(documents)}
 
 
+def test_the_census_takes_a_count_in_any_notation_for_a_number(spark):
+    uploads = table(spark, "upload_objects", [upload(1, body='[{"viewCount": 1.2e3}, {"viewCount": 5}]')])
+    assert tuples_of(upkeep.field_census(uploads)) == [("viewCount", "number", 2, 1.0, False)]
+
+
 def test_any_schema_flattens(spark):
     nested = spark.sql("SELECT named_struct('B', named_struct('c.d', 1, 'on', true), 'm', map('k', 2)) AS a")
     assert rows_of(flatten(nested)) == [{"a_b_c.d": 1.0, "a_b_on": True, "a_m": '{"k":2}'}]

@@ -64,8 +64,8 @@ def test_a_table_is_its_last_full_write_and_the_additions_since(spark, output):
 
 
 def test_a_token_is_written_once(spark, output):
-    for _ in range(2):
-        StoredTable(spark, output).append(spark.range(3), token="batch-1")
+    for token in ("batch-11", "batch-1", "1", "batch-1", "batch-11"):
+        StoredTable(spark, output).append(spark.range(1), token)
     assert StoredTable(spark, output).read().count() == 3
 
 
@@ -93,5 +93,5 @@ def test_compaction_keeps_totals_and_removes_only_what_this_run_wrote(spark, out
     for _ in range(6):
         merged.merge(changes)
     assert tuples_of(merged.read()) == [(None, 14), ("a", 7)]
-    assert Path(earlier_run).exists() and len(list(Path(output).glob("commit=*"))) < 7
+    assert Path(earlier_run).exists() and len(list(Path(output).iterdir())) < 7
     assert tuples_of(spark.read.parquet(*merged.compact().folders())) == [(None, 14), ("a", 7)]

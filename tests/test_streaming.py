@@ -55,7 +55,7 @@ def deliver(spark, tmp_path):
     ],
 )
 def test_a_stop_in_the_second_batch_loses_and_repeats_nothing(spark, shuffled_dir, output, name, write, after_writing):
-    with stopped_at(f"/{write}/commit=00000002", after_writing=after_writing):
+    with stopped_at(f"/{write}/00000002", after_writing=after_writing):
         QUERIES[name](spark, shuffled_dir, output)
     result = QUERIES[name](spark, shuffled_dir, output)
     assert_same_rows(rows_of(result), run_sql(shuffled_dir, statement(name)).to_pylist())
@@ -84,7 +84,7 @@ def test_a_late_impression_takes_over_a_credit_across_midnight(spark, output, de
 
 
 def test_uploads_are_scored_once_by_the_least_squares_fit(spark, shuffled_dir, output):
-    with stopped_at("/predictions/commit=00000002", after_writing=True):
+    with stopped_at("/predictions/00000002", after_writing=True):
         QUERIES["stream_score_uploads"](spark, shuffled_dir, output)
     result = QUERIES["stream_score_uploads"](spark, shuffled_dir, output)
 
