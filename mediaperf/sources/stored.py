@@ -139,14 +139,17 @@ class MergedTable(StoredTable):
 
     def read(self, *columns: Column | str) -> DataFrame:
         """One row per key. Naming ``columns``, with those that ``combine`` needs, keeps the rest out of the shuffle."""
-        return self.combine(self._read_uncombined().select(*(columns or ["*"])))
+        folders = [commit.folder for commit in self._live_commits()]
+        rows = self._read(folders).select(*(columns or ["*"]))
+        return rows if len(folders) == 1 else self.combine(rows).select(*rows.columns)
 
     def merge(self, changes: DataFrame, token: str = "") -> Self:
         """Merge rows in, now and then folding the accumulated changes into one full write."""
         live = self._live_commits()
         if not self._is_compaction_due(live):
             return self._write(self.combine(changes), "merge" if live else "full", token)
-        self.replace(self.combine(changes.unionByName(self._read_uncombined())), token)
+        stored = self._read([commit.folder for commit in live])
+        self.replace(self.combine(changes.unionByName(stored)), token)
         self._remove_own_commits(before=live[0].number)
         return self
 
@@ -154,9 +157,6 @@ class MergedTable(StoredTable):
         """Fold all changes into one full write, which any Parquet reader can use."""
         return self.replace(self.read())
 
-    def _read_uncombined(self) -> DataFrame:
-        return self._read([commit.folder for commit in self._live_commits()])
-
     def _is_compaction_due(self, live: list[Commit]) -> bool:
         """Waiting until the changes weigh half the base bounds how often any row is rewritten."""
         if not live or len(live) % self.compaction_interval:
@@ -172,6 +172,13 @@ class MergedTable(StoredTable):
                 self._own_folders.remove(commit.folder)
 
 
+class RollupTable(MergedTable):
+    """A merged table small enough to be rewritten on every merge, so that a dashboard can read it as plain Parquet."""
+
+    def _is_compaction_due(self, live: list[Commit]) -> bool:
+        return bool(live)
+
+
 def summed_by(*keys: str, **exceptions: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` for running totals: it sums every other column, unless another aggregate is named for it."""
 

@@ -16,7 +16,7 @@ from mediaperf.operators.features import with_ratios
 from mediaperf.operators.joins import lookup, measure_table
 from mediaperf.schemas import TABLES
 from mediaperf.session import cached, run_concurrently
-from mediaperf.sources.stored import MergedTable, StoredTable, summed_by
+from mediaperf.sources.stored import MergedTable, RollupTable, StoredTable, summed_by
 from mediaperf.streaming.history import DailyHistory
 from mediaperf.streaming.job import StreamJob
 
@@ -55,7 +55,7 @@ class HourlyEngagement(EventRollup):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.rollup = MergedTable(
+        self.rollup = RollupTable(
             spark,
             f"{output}/rollup",
             "hour_start timestamp, event_type string, n_events bigint, n_late bigint, watch_seconds double",
@@ -119,7 +119,7 @@ class SentimentDashboard(EventRollup):
 
     def __init__(self, spark: SparkSession, output: str, variants: DataFrame, documents: DataFrame):
         super().__init__(spark, output)
-        self.dashboard = MergedTable(
+        self.dashboard = RollupTable(
             spark,
             f"{output}/dashboard",
             "event_date date, sentiment_group string, n_impressions bigint, n_clicks bigint, n_views bigint",

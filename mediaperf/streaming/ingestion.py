@@ -13,7 +13,7 @@ from mediaperf.operators.features import LABEL, upload_features
 from mediaperf.operators.joins import measure_table
 from mediaperf.session import cached, run_concurrently
 from mediaperf.sources.json_files import envelope_items, upload_records
-from mediaperf.sources.stored import JsonLinesTable, MergedTable, StoredTable, summed_by
+from mediaperf.sources.stored import JsonLinesTable, MergedTable, RollupTable, StoredTable, summed_by
 from mediaperf.streaming.job import StreamJob
 
 
@@ -112,7 +112,7 @@ class UploadScoring(StreamJob):
         super().__init__(spark, output)
         self.model = LinearFit.load(spark, model_path)
         self.predictions = StoredTable(spark, f"{output}/predictions")
-        self.daily_totals = MergedTable(
+        self.daily_totals = RollupTable(
             spark,
             f"{output}/daily_totals",
             "upload_date date, n bigint, view_count double, prediction double, absolute double, squared double",

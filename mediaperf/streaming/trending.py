@@ -1,4 +1,4 @@
-"""The most viewed videos of each sliding window."""
+"""The most viewed videos of each sliding day."""
 
 from __future__ import annotations
 
@@ -6,53 +6,62 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediaperf.operators.ordering import top_k
-from mediaperf.sources.stored import MergedTable
+from mediaperf.sources.stored import RollupTable
 from mediaperf.streaming.job import StreamJob
 
+WINDOW_LENGTH = "24 hours"
+WINDOW_SLIDE = "6 hours"
+
+_RANKING = "window_start timestamp, view_rank int, video_id string, n_views bigint, view_share double"
+
 
 class TrendingVideos(StreamJob):
-    """A ranking that stays exact without going back over earlier counts.
+    """The most viewed videos of each sliding day, kept exact without going back over earlier counts.
 
     The state holds the views per window and video, and a batch yields the counts that changed.
     Counts only grow, so the new leaders are among the old leaders and the changed videos. A window's
-    total travels as a row with a null video, which always ranks first.
+    total travels as a row with a null video, which always has rank 0.
+
+    By default no view is too late and the state is kept for good. A ``max_delay``, such as '7 days',
+    bounds the state and ignores views that are further behind the newest one.
     """
 
     source = "engagement_events"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, k: int = 10, length: str = "24 hours", slide: str = "6 hours"):
+    def __init__(self, spark: SparkSession, output: str, k: int = 10, max_delay: str | None = None):
         super().__init__(spark, output)
         self.k = k
-        self._window = F.window("event_time", length, slide)
-        schema = "window_start timestamp, video_id string, n_views bigint"
-        self.leaders = MergedTable(spark, f"{output}/leaders", schema, lambda rows: self._ranked(rows).drop("place"))
+        self.max_delay = max_delay
+        self.ranking = RollupTable(spark, f"{output}/ranking", _RANKING, self._ranked)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        views = stream.where(F.col("event_type") == "view").select("event_id", "event_time", "video_id").dropna()
+        if self.max_delay:
+            views = views.withWatermark("event_time", self.max_delay)
         return (
-            stream.where(F.col("event_type") == "view")
-            .select("event_id", "event_time", "video_id")
-            .dropna()
-            .dropDuplicates(["event_id"])
+            views.dropDuplicates(["event_id", "event_time"])
             .withColumn("video_id", F.explode(F.array("video_id", F.lit(None))))
-            .groupBy(self._window, "video_id")
+            .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), "video_id")
             .agg(F.count("*").alias("n_views"))
             .select(F.col("window.start").alias("window_start"), "video_id", "n_views")
         )
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         """Merging counts twice is harmless, and a skipped write would leave the state behind: hence no token."""
-        self.leaders.merge(batch)
+        self.ranking.merge(self._ranked(batch))
 
     def result(self) -> DataFrame:
-        window_total = F.max("n_views").over(Window.partitionBy("window_start"))
-        return (
-            self._ranked(self.leaders.read())
-            .withColumns({"view_rank": F.col("place") - 1, "view_share": F.col("n_views") / window_total})
-            .where(F.col("view_rank") > 0)
-            .select("window_start", "view_rank", "video_id", "n_views", "view_share")
-        )
+        return self.ranking.read().where(F.col("view_rank") > 0)
 
     def _ranked(self, counts: DataFrame) -> DataFrame:
         latest = counts.groupBy("window_start", "video_id").agg(F.max("n_views").alias("n_views"))
-        return top_k(latest, ["window_start"], [F.desc("n_views"), F.asc_nulls_first("video_id")], self.k + 1, "place")
+        most_viewed_first = [F.desc("n_views"), F.asc_nulls_first("video_id")]
+        window_total = F.max("n_views").over(Window.partitionBy("window_start"))
+        return top_k(latest, ["window_start"], most_viewed_first, self.k + 1, "place").select(
+            "window_start",
+            (F.col("place") - 1).alias("view_rank"),
+            "video_id",
+            "n_views",
+            (F.col("n_views") / window_total).alias("view_share"),
+        )

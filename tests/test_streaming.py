@@ -16,6 +16,7 @@ from mediaperf.statements import statement
 from mediaperf.streaming.arrivals import read_arrivals
 from mediaperf.streaming.attribution import ClickAttribution
 from mediaperf.streaming.engagement import HourlyEngagement
+from mediaperf.streaming.trending import TrendingVideos
 from tests.compare import assert_same_rows, rows_of, run_sql, sql_rows, tuples_of
 from tests.faults import stopped_at
 from tests.samples import arrow_table, event, odd_tables, write_tables
@@ -48,7 +49,7 @@ def deliver(spark, tmp_path):
         ("stream_hourly_engagement", "rollup", True),
         ("stream_video_engagement", "videos", False),
         ("stream_sentiment_dashboard", "dashboard", True),
-        ("stream_trending_videos", "leaders", True),
+        ("stream_trending_videos", "ranking", True),
         ("stream_click_attribution", "credits", False),
         ("stream_enrich_envelopes", "records", True),
         ("stream_upsert_collection", "videos", True),
@@ -70,9 +71,17 @@ def test_the_rollup_is_current_after_each_file_and_takes_very_late_events(spark,
     assert tuples_of(result, *columns) == [("like", 1, 0, 0), ("view", 1, 0, 5)]
     result = deliver(job, first, untimed, event(4, "view", delay=400 * DAY, watch=2.0))
     assert tuples_of(result, *columns) == [("like", 1, 0, 0), ("view", 2, 1, 7)]
+    assert tuples_of(spark.read.parquet(*job.rollup.folders())) == tuples_of(result)
     assert tuples_of(job.untimed_events.read(), "event_id") == [(2,)]
 
 
+@pytest.mark.parametrize("max_delay, ranked", [(None, {"new", "old"}), ("7 days", {"new"})])
+def test_trending_ignores_late_views_only_if_asked_to(spark, output, deliver, max_delay, ranked):
+    job = TrendingVideos(spark, output, max_delay=max_delay)
+    deliver(job, event(1, "view", 30 * DAY, "new"))
+    assert {row.video_id for row in deliver(job, event(2, "view", 0, "old")).collect()} == ranked
+
+
 def test_a_late_impression_takes_over_a_credit_across_midnight(spark, output, deliver):
     def credits(*events):
         result = deliver(ClickAttribution(spark, output), *events)
