@@ -70,3 +70,9 @@ def rejected_files(items: DataFrame) -> DataFrame:
     return items.where(F.col("rejection").isNotNull()).select(
         "file_id", "file_name", F.col("rejection").alias("reason"), "body"
     )
+
+
+def outcome_counts(items: DataFrame) -> DataFrame:
+    """How many items had each outcome, and how many files were rejected for each reason."""
+    outcomes = items.select(F.coalesce("outcome", "rejection").alias("outcome")).dropna()
+    return outcomes.groupBy("outcome").agg(F.count("*").alias("n_rows"))

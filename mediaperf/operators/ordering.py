@@ -51,8 +51,8 @@ def with_counts_before(
         (F.sum("_here").over(across) - F.col("_here")).alias("_elsewhere"),
     ).where(F.col("_elsewhere") > 0)
 
-    # Only the first and the last group of a slice can reach beyond it: two rows per slice at most.
-    joined = lookup(slices, F.broadcast(spanning), [*group, _SLICE], "left")
+    # Only the first and the last group of a slice can reach beyond it.
+    joined = _with_slice_facts(slices, spanning, group)
     within = Window.partitionBy(_SLICE, *group).orderBy(*order)
     so_far = F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_slice = F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -113,8 +113,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
         .select(_SLICE, "key.*", "_carried")
     )
 
-    # One carried row per slice.
-    joined = lookup(slices, F.broadcast(carried), [*group, _SLICE], "left")
+    joined = _with_slice_facts(slices, carried, group)
     earlier = Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier), "_carried")
     return joined.withColumn(name, previous).drop(_SLICE, "_carried")
@@ -123,3 +122,9 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Range boundaries come from a sample, so the slices are stored before anything relies on them."""
     return materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _with_slice_facts(slices: DataFrame, facts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join facts, at most two rows per slice, and give each slice its own task; hashing would pile some up."""
+    apart = slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), _SLICE)
+    return lookup(apart, F.broadcast(facts), [*group, _SLICE], "left")

@@ -12,7 +12,7 @@ from mediaperf.operators.enrichment import ENRICHED_LINE
 from mediaperf.operators.loading import STORED_DOCUMENT, new_documents
 from mediaperf.plans.enrichment.jobs import EnrichmentOutput, enrich_videos
 from mediaperf.plans.features.table import build_feature_table
-from mediaperf.session import map_concurrently, small_frame
+from mediaperf.session import small_frame
 from mediaperf.sources.json_files import parse_record
 from mediaperf.sources.stored import StoredTable
 
@@ -56,10 +56,9 @@ class EnvelopesToFeatures:
 
     def enrich(self) -> StageCounts:
         """A rejected file counts as one row read and rejected."""
-        tables = enrich_videos(*self._inputs, self._enriched_folder)
-        written = [tables.records.read_lines(), tables.dropped_items.read(), tables.rejected_files.read()]
-        n_written, *n_rejected = map_concurrently(self.spark, lambda rows: rows.count(), written)
-        return StageCounts(n_written + sum(n_rejected), n_written, sum(n_rejected))
+        counts = dict(enrich_videos(*self._inputs, self._enriched_folder).outcome_counts.read().collect())
+        n_read, n_written = sum(counts.values()), counts.get("enriched", 0)
+        return StageCounts(n_read, n_written, n_read - n_written)
 
     def load(self) -> StageCounts:
         """The token keeps a stop between this write and its report from loading the records twice."""

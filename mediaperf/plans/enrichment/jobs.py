@@ -25,6 +25,7 @@ class EnrichmentOutput:
         self.records = JsonLinesTable(spark, f"{folder}/records", enrichment.ENRICHED_LINE)
         self.dropped_items = StoredTable(spark, f"{folder}/dropped_items")
         self.rejected_files = StoredTable(spark, f"{folder}/rejected_files")
+        self.outcome_counts = StoredTable(spark, f"{folder}/outcome_counts")
         self.items_without_id = StoredTable(spark, f"{folder}/items_without_id")
         self.retry_list = StoredTable(spark, f"{folder}/retry_list")
 
@@ -44,6 +45,7 @@ def enrich_videos(envelopes: DataFrame, fetches: DataFrame, responses: DataFrame
             spark,
             lambda: tables.dropped_items.replace(enrichment.dropped_items(items)),
             lambda: tables.rejected_files.replace(enrichment.rejected_files(items)),
+            lambda: tables.outcome_counts.replace(enrichment.outcome_counts(items)),
         )
     log.info("Wrote enriched records to %s", tables.records.path)
     return tables

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -36,9 +37,10 @@ def test_ranks_run_through_all_slices_of_a_group(rows, groups):
     assert_same_rows(tuples_of(ranked, "position", "rank"), expected)
 
 
-def test_no_task_gets_the_whole_hot_group(rows):
+def test_the_hot_group_is_spread_evenly_over_the_tasks(rows):
     ranked = ordering.with_rank(rows, ["name"], ["position"], "rank").withColumn("task", F.spark_partition_id())
-    assert len({row.task for row in ranked.collect() if row.name == "hot"}) >= 3
+    loads = Counter(row.task for row in ranked.collect())
+    assert len(loads) == 8 and max(loads.values()) < 1.5 * loads.total() / 8
 
 
 def test_medians_are_exact(rows, groups):
