@@ -72,6 +72,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
         return
+    if args.command == "describe":
+        print(inspect.getdoc(QUERIES[args.name]))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mediaperf").setLevel(logging.INFO)
     result = args.run(build_session(args.master), args)
@@ -182,6 +185,10 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
+def _add_query_name(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names that 'list' shows")
+
+
 def _add_locations(parser: argparse.ArgumentParser, *names: str) -> None:
     for name in names:
         parser.add_argument(f"--{name}", required=True, help=LOCATIONS[name])
@@ -195,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--preview", type=int, default=5, help="rows of the result to show (default 5)")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named jobs and reports.")
+    _add_query_name(commands.add_parser("describe", help="Explain one named job or report."))
 
     def command(name: str, run: Callable, *locations: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=_summary(run))
@@ -203,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     query = command("query", _query, "data")
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names that 'list' shows")
+    _add_query_name(query)
     query.add_argument("--output", help="folder for a job's tables (default: a new one in spark.checkpoint.dir)")
     query.add_argument("--save", help="folder to append the result to")
     query.add_argument("--format", default="parquet", help="Spark format for --save")

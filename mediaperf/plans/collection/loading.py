@@ -27,7 +27,6 @@ class Collection:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.documents = StoredTable(spark, f"{folder}/documents", STORED_DOCUMENT)
         self.quarantine = quarantine_table(spark, folder)
 
@@ -51,7 +50,9 @@ class Collection:
         return self
 
     def _store(self, documents: DataFrame, rejected: DataFrame) -> None:
-        run_concurrently(self.spark, lambda: self.documents.append(documents), lambda: self.quarantine.merge(rejected))
+        """The documents go last, because only the quarantine can safely be written twice."""
+        self.quarantine.merge(rejected)
+        self.documents.append(documents)
 
 
 class CurrentVideos:

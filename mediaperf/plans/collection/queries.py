@@ -15,7 +15,11 @@ from mediaperf.sources.tables import read_collection, read_table, read_tables, t
 
 
 def load_collection_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append all uploaded records to a collection and return its documents."""
+    """Append all uploaded records to a collection and return its documents.
+
+    Nothing is merged: every record becomes a document with a new id, so loading the same files again
+    doubles them. Files without records are quarantined.
+    """
     collection = Collection(spark, output or new_run_folder(spark, "load"))
     collection.load_all(read_table(spark, data_dir, "upload_objects"))
     return collection.documents.read().select(
@@ -32,7 +36,11 @@ def load_collection_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def load_new_only_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the uploaded videos that a copy of the collection lacks, and return the added documents."""
+    """Add the uploaded videos that a copy of the collection lacks, and return the added documents.
+
+    Unlike a plain load it is safe to repeat. Of several records of a new video the earliest is taken, and
+    records without an id are quarantined.
+    """
     documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
     collection = Collection(spark, output or new_run_folder(spark, "load-new")).start_from(documents).load_new(uploads)
     return (
@@ -50,7 +58,11 @@ def load_new_only_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def upsert_collection_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the uploads into a table of current videos, and say how each video got there."""
+    """Merge the uploads into a table of current videos, and say how each video got there.
+
+    For readers who want each video's present state. The newest upload replaces a video's row whole; the
+    outcome is 'kept', 'updated' or 'inserted'.
+    """
     documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
     current = CurrentVideos(spark, output or new_run_folder(spark, "upsert")).start_from(documents).upsert(uploads)
     outcome = F.when(F.col("object_id").isNull(), "kept").when(F.col("is_original"), "updated").otherwise("inserted")
@@ -67,40 +79,67 @@ def upsert_collection_job(spark: SparkSession, data_dir: str, output: str | None
 
 
 def compact_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the collection without its reloads, and describe each kept document."""
+    """Write the collection without its reloads, and describe each kept document.
+
+    Repeated loads give some videos extra weight in every report. A row is a video's latest document, or a
+    document without a video id, with the number of loads and of different contents behind it.
+    """
     documents = read_collection(spark, table_path(data_dir, "video_docs"))
     upkeep.compact_collection(documents, output or new_run_folder(spark, "compact"))
     return upkeep.load_history(documents)
 
 
 def flatten_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flatten the collection, store its two halves and return the wide table."""
+    """Flatten the collection, store its two halves and return the wide table.
+
+    For tools that cannot read nested data. Each leaf field becomes a column, and lists become JSON text.
+    """
     wide = flatten(read_collection(spark, table_path(data_dir, "video_docs")))
     flat.store_halves(wide, output or new_run_folder(spark, "flatten"))
     return wide
 
 
 def restore_flat_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return typed documents rebuilt from the flat halves."""
+    """Store and return typed documents rebuilt from the flat halves.
+
+    The export wrote everything as text, with 'nan' and 'None' for gaps. A row is an id from either half;
+    placeholders and values that do not parse are null again.
+    """
     restored = flat.restore_documents(*read_tables(spark, data_dir, "flat_metadata", "flat_vision"))
     return StoredTable(spark, output or new_run_folder(spark, "restore")).replace(restored).read()
 
 
 def flat_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids on which the flat halves do not match one to one."""
+    """The ids on which the flat halves do not match one to one.
+
+    An inner join would silently lose or multiply these ids. An empty result means that the halves are
+    sound.
+    """
     return flat.reconcile_halves(*read_tables(spark, data_dir, "flat_metadata", "flat_vision"))
 
 
 def thumbnail_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thumbnail swaps, with sentiment and views before and after."""
+    """Thumbnail swaps, with sentiment and views before and after.
+
+    A row is a load whose thumbnail URL differs from that of the video's load before it. Swaps are the
+    nearest thing to an experiment that the collection itself holds.
+    """
     return upkeep.thumbnail_changes(read_table(spark, data_dir, "video_docs"))
 
 
 def approx_collection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and distinct values of the collection's main fields."""
+    """Missing and distinct values of the collection's main fields.
+
+    A one-pass first look at a collection. Null counts are exact; distinct counts are estimates, typically
+    within 1%.
+    """
     return upkeep.collection_profile(read_table(spark, data_dir, "video_docs"))
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that uploaded records really have, with their types."""
+    """The fields that uploaded records really have, with their types.
+
+    Uploads follow no fixed schema, so this is how new or changing fields come to light. A row is a path and
+    a JSON type, with the share of records that have it.
+    """
     return upkeep.field_census(read_table(spark, data_dir, "upload_objects"))

@@ -15,7 +15,12 @@ _INPUTS = ("api_envelopes", "thumbnail_fetches", "annotation_responses")
 
 
 def enrich_videos_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Enrich all listed videos and return the records that the written JSON folder holds."""
+    """Enrich all listed videos and return the records that the written JSON folder holds.
+
+    This is the first step of the analysis: it tells what each thumbnail shows. A row is a listed item whose
+    thumbnail was downloaded and answered; the latest answer applies, even if it is an error. The other
+    items and the unusable files are stored with their reason.
+    """
     tables = jobs.enrich_videos(*read_tables(spark, data_dir, *_INPUTS), output or new_run_folder(spark, "enrich"))
     return tables.records.read().select(
         F.col("_file_id").alias("file_id"),
@@ -30,7 +35,11 @@ def enrich_videos_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def enrich_new_videos_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Enrich the videos that the collection lacks, and say for each what became of it."""
+    """Enrich the videos that the collection lacks, and say for each what became of it.
+
+    Meant for recurring runs, where most listed videos are already known. A row is a new video, by its
+    newest listing. Those still waiting for a URL, a download or an error-free answer form the retry list.
+    """
     inputs = read_tables(spark, data_dir, *_INPUTS, "video_docs")
     tables = jobs.enrich_new_videos(*inputs, output or new_run_folder(spark, "enrich-new"))
     enriched = tables.records.read().select(
@@ -47,33 +56,57 @@ def enrich_new_videos_job(spark: SparkSession, data_dir: str, output: str | None
 
 
 def envelopes_to_features_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run enrichment, load and feature building, and return the features of each listed item."""
+    """Run enrichment, load and feature building, and return the features of each listed item.
+
+    Each stage stores its result, so a second call with the same output continues after the last finished
+    stage.
+    """
     job = EnvelopesToFeatures(*read_tables(spark, data_dir, *_INPUTS), output or new_run_folder(spark, "end-to-end"))
     return job.run().read().drop("_id")
 
 
 def annotation_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return one good analysis per thumbnail."""
+    """Store and return one good analysis per thumbnail.
+
+    A service error looks like an image that shows nothing, and asking again costs money. A row is an image
+    URL with its numbers of answers and errors; the analysis is null if all answers were errors.
+    """
     responses = read_table(spark, data_dir, "annotation_responses")
     return jobs.build_annotation_cache(responses, output or new_run_folder(spark, "annotation-cache")).read()
 
 
 def thumbnail_pixel_colors(spark: SparkSession, data_dir: str, annotator: ImageAnnotator = PIXEL_COLORS) -> DataFrame:
-    """The size and the dominant colors of every downloaded image."""
+    """The size and the dominant colors of every downloaded image.
+
+    This needs no outside service. A row is a download with content; one that cannot be decoded is marked as
+    unreadable. Pass another annotator to get other columns.
+    """
     images = read_table(spark, data_dir, "thumbnail_fetches").where(F.col("content").isNotNull())
     return annotate_images(spread(images.select("fetch_id", "content"), "fetch_id"), annotator)
 
 
 def envelope_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape and the gaps of each listing file, and whether it was delivered before."""
+    """The shape and the gaps of each listing file, and whether it was delivered before.
+
+    Run it before enrichment to catch broken deliveries early. The verdict is 'ok', 'empty', 'no_items' or
+    'unreadable', and a file is a repeat if ``first_copy_id`` is not its own id.
+    """
     return audits.envelope_file_audit(read_table(spark, data_dir, "api_envelopes"))
 
 
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which image hosts fail in which way."""
+    """Which image hosts fail in which way.
+
+    A row is a kind of failure on a host. ``n_urls_lost`` tells thumbnails that never arrived from those
+    that a retry saved.
+    """
     return audits.fetch_failure_report(read_table(spark, data_dir, "thumbnail_fetches"))
 
 
 def annotation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thumbnails that still need a download or an annotation."""
+    """The thumbnails that still need a download or an annotation.
+
+    This is the work list for the next annotation run. Each URL comes with the videos that wait for it,
+    since when, and how often its next step was tried.
+    """
     return audits.annotation_backlog(*read_tables(spark, data_dir, *_INPUTS))

@@ -12,81 +12,135 @@ from mediaperf.sources.tables import read_collection, read_table, read_tables, t
 
 
 def feature_table_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return the counts, label sentiment and engagement ratios of every document."""
+    """Store and return the counts, label sentiment and engagement ratios of every document.
+
+    This is the input of the view models. No document is dropped: unusable counts become 0, and how many
+    there were is logged.
+    """
     documents = read_collection(spark, table_path(data_dir, "video_docs"))
     return table.build_feature_table(documents, output or new_run_folder(spark, "features")).table.read()
 
 
 def flat_features_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return the same features for the flat collection."""
+    """Store and return the same features for the flat collection.
+
+    A row is an id that both halves have. Labels count only if their text is a strict JSON array of strings.
+    """
     halves = read_tables(spark, data_dir, "flat_metadata", "flat_vision")
     return table.build_flat_feature_table(*halves, output or new_run_folder(spark, "flat-features")).table.read()
 
 
 def complete_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Feature vectors of the complete documents; the dropped ones are stored with what they lack."""
+    """Feature vectors of the complete documents; the dropped ones are stored with what they lack.
+
+    Use it where a hidden count must not pass for zero. The vector holds sentiment, likes, comments, likes
+    per view and comments per view.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     StoredTable(spark, output or new_run_folder(spark, "incomplete")).replace(table.incomplete_documents(documents))
     return table.complete_vectors(documents)
 
 
 def standardized_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The five features at mean 0 and standard deviation 1; the scaling is stored."""
+    """The five features at mean 0 and standard deviation 1; the scaling is stored.
+
+    Counts and ratios differ by many orders of magnitude, which would distort a penalized model. A constant
+    feature becomes 0.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     return table.standardize_features(documents, output or new_run_folder(spark, "scaling"))
 
 
 def prepublication_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of each document that follow from its thumbnail alone."""
+    """The features of each document that follow from its thumbnail alone.
+
+    Sentiment, numbers of labels and faces, text length, brightness and saturation are all known before
+    anyone has seen the video.
+    """
     features = thumbnail_features()
     return read_table(spark, data_dir, "video_docs").withColumns(features).select("_id", *features)
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the null matrix and count which inputs go missing together."""
+    """Store the null matrix and count which inputs go missing together.
+
+    Gaps that come together point to one cause, such as hidden statistics or a failed annotation. A row is a
+    combination of gaps.
+    """
     matrix = quality.null_matrix(read_table(spark, data_dir, "video_docs"))
     stored = StoredTable(spark, output or new_run_folder(spark, "null-matrix")).replace(matrix)
     return quality.missing_patterns(stored.read())
 
 
 def count_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the text counts of the flat collection convert to numbers."""
+    """How the text counts of the flat collection convert to numbers.
+
+    It shows how much the feature table would turn into zeros. A row is a count column and a class of value,
+    with an example.
+    """
     return quality.count_text_audit(read_table(spark, data_dir, "flat_metadata"))
 
 
 def feature_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, NaN and infinite values per feature of the flat collection."""
+    """Null, NaN and infinite values per feature of the flat collection.
+
+    After filling, such a check could never find anything, so it is made before. There is a row for the
+    label and one for each feature.
+    """
     return quality.flat_feature_quality(*read_tables(spark, data_dir, "flat_metadata", "flat_vision"))
 
 
 def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the label and the features of uploaded records have shifted from those of the collection."""
+    """How far the label and the features of uploaded records have shifted from those of the collection.
+
+    A saved model loses accuracy when new records differ from those it learned from. A stability index over
+    0.25 is the usual sign to train again.
+    """
     documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
     return drift.feature_drift(feature_rows(documents), upload_features(uploads))
 
 
 def label_json_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of label lists stored as JSON text, with their hits and parse failures."""
+    """Scores of label lists stored as JSON text, with their hits and parse failures.
+
+    A score of 0 can mean a neutral thumbnail, balanced hits or unreadable text. A row per id tells which.
+    """
     return lexicons.explain_json_sentiment(read_table(spark, data_dir, "flat_vision"))
 
 
 def custom_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every thumbnail's score under each team's own word list."""
+    """Every thumbnail's score under each team's own word list.
+
+    Teams judge thumbnails by different words. A row is a document and a word list that hits at least one of
+    its labels.
+    """
     return lexicons.custom_lexicon_scores(*read_tables(spark, data_dir, "video_docs", "lexicon_terms"))
 
 
 def lexicon_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that each built-in sentiment word hits."""
+    """The labels that each built-in sentiment word hits.
+
+    Words match anywhere in a label, which makes for false hits. ``is_whole_word`` and ``hit_share`` show
+    where and how many.
+    """
     return lexicons.term_audit(read_table(spark, data_dir, "video_docs"))
 
 
 def random_holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store random training and test sets, and return where each document went."""
+    """Store random training and test sets, and return where each document went.
+
+    A fifth of the documents is held out and the rest falls into three folds. The training jobs make the
+    same draw.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     stored = splits.write_random_split(documents, output or new_run_folder(spark, "split"))
     return stored.read().select("_id", "split", "fold")
 
 
 def video_grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stable split and folds by video, so that reloads never leak into the test set."""
+    """A stable split and folds by video, so that reloads never leak into the test set.
+
+    The assignment follows from the MD5 of the video's id, so it never changes as the collection grows, and
+    other tools can repeat it.
+    """
     return splits.grouped_split(read_table(spark, data_dir, "video_docs"))

@@ -11,93 +11,160 @@ from mediaperf.sources.tables import read_table
 
 
 def label_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which thumbnail labels go with high or low views."""
+    """Which thumbnail labels go with high or low views.
+
+    A row is a label with the mean and median views of its documents. A lift of 2 means twice the mean of
+    all documents with usable views.
+    """
     return labels.label_lift(_documents(spark, data_dir))
 
 
 def label_lift_within_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label's effect on views, free of the size of the channels that use it."""
+    """Each label's effect on views, free of the size of the channels that use it.
+
+    Documents with the label are compared only with the same channel's documents without it. ``view_factor``
+    is the weighted geometric mean of these comparisons.
+    """
     return labels.label_lift_within_channel(_documents(spark, data_dir))
 
 
 def top_labels_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-performing labels of each video category."""
+    """The ten best-performing labels of each video category.
+
+    What works differs by category. Labels are ranked by mean views, and need five documents in the category
+    so that one hit cannot carry them.
+    """
     return labels.top_labels_per_category(_documents(spark, data_dir))
 
 
 def overlay_word_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which words written on thumbnails go with high or low views."""
+    """Which words written on thumbnails go with high or low views.
+
+    A row is a word on at least five thumbnails. Its lift is over thumbnails with any text, so that it
+    measures the word and not the presence of text.
+    """
     return labels.overlay_word_lift(_documents(spark, data_dir))
 
 
 def learned_label_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn and store a weight per label, and return it as a factor on views."""
+    """Learn and store a weight per label, and return it as a factor on views.
+
+    An alternative to the hand-written sentiment words. All labels of five or more documents are fitted
+    together by ridge regression, so one gets no credit for its companions.
+    """
     weights = labels.learn_label_weights(_documents(spark, data_dir), output or new_run_folder(spark, "label-weights"))
     return weights.read().dropna(subset="label").select("label", "n_docs", F.exp("weight").alias("view_factor"))
 
 
 def sentiment_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether thumbnails with high, neutral and low sentiment differ in views."""
+    """Whether thumbnails with high, neutral and low sentiment differ in views.
+
+    A row is Welch's t-test of two of the three groups, with their sizes, means and variances.
+    """
     return sentiment.compare_groups(_documents(spark, data_dir))
 
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How common each sentiment group is, and how it performs, month by month."""
+    """How common each sentiment group is, and how it performs, month by month.
+
+    Older videos have had longer to gather views, so groups are best compared within a month of publication.
+    """
     return sentiment.monthly_trend(_documents(spark, data_dir))
 
 
 def face_text_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views by the faces and the text on the thumbnail."""
+    """Views by the faces and the text on the thumbnail.
+
+    A row is a number of faces and a text group, where 'all' marks a subtotal. Lift is over all documents
+    with usable views.
+    """
     return appearance.face_text_performance(_documents(spark, data_dir))
 
 
 def color_vibrancy_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views by how vivid and bright the main color is."""
+    """Views by how vivid and bright the main color is.
+
+    It tests the advice to use strong colors. A row is one of four bands of saturation with one of four
+    bands of brightness.
+    """
     return appearance.color_vibrancy(_documents(spark, data_dir))
 
 
 def color_theme_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each thumbnail's color theme, out of eight; the centers are stored."""
+    """Each thumbnail's color theme, out of eight; the centers are stored.
+
+    The themes are k-means clusters of the main color, and give teams looks to test against each other.
+    """
     return appearance.color_themes(_documents(spark, data_dir), output or new_run_folder(spark, "color-themes"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each model feature moves with views, by value and by rank."""
+    """How strongly each model feature moves with views, by value and by rank.
+
+    A few viral videos dominate Pearson's coefficient; Spearman's shows what holds for ordinary ones.
+    """
     return engagement.feature_correlations(_documents(spark, data_dir))
 
 
 def engagement_ratio_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views across the tenths of the like ratio and of the comment ratio."""
+    """Views across the tenths of the like ratio and of the comment ratio.
+
+    It shows relations that are not straight lines, which a correlation misses. Documents with a missing
+    count are left out.
+    """
     return engagement.ratio_deciles(_documents(spark, data_dir))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View benchmarks for each video category."""
+    """View benchmarks for each video category.
+
+    They say whether a video's views are ordinary for its kind. The quantiles are approximate, but always
+    values that occur.
+    """
     return engagement.view_quantiles(_documents(spark, data_dir))
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach, engagement and thumbnail sentiment of each channel."""
+    """Reach, engagement and thumbnail sentiment of each channel.
+
+    An overview for the owner of a library. Each video counts once, by its latest document.
+    """
     return channels.channel_scorecard(_documents(spark, data_dir))
 
 
 def redesign_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos whose thumbnail should be redesigned first."""
+    """The videos whose thumbnail should be redesigned first.
+
+    A row is a video with negative sentiment and fewer views than its channel's median. The weakest of each
+    channel has rank 1.
+    """
     return channels.redesign_candidates(_documents(spark, data_dir))
 
 
 def label_theme_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visual themes, as groups of labels that often appear together."""
+    """Visual themes, as groups of labels that often appear together.
+
+    Two labels are linked if they share at least two documents and a fifth of those with either. A row is a
+    label; its theme is named after the first of all the labels that links connect it with.
+    """
     return themes.label_themes(_documents(spark, data_dir))
 
 
 def frequent_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Common combinations of labels and how each performs."""
+    """Common combinations of labels and how each performs.
+
+    Labels may work together though neither does alone. A row is a set of labels on at least five documents
+    and half a percent of all.
+    """
     return themes.frequent_label_sets(_documents(spark, data_dir))
 
 
 def related_videos_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five videos per video whose thumbnails show much the same things."""
+    """Up to five videos per video whose thumbnails show much the same things.
+
+    Input for a recommender. Similarity is the share of the two videos' labels that both have, and must be
+    at least a half.
+    """
     return themes.related_videos(_documents(spark, data_dir))
 
 

@@ -11,7 +11,11 @@ from mediaperf.sources.tables import read_table, read_tables
 
 
 def evaluate_and_log_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Evaluate the stored predictions of each run, and add the metrics to a copy of the run log."""
+    """Evaluate the stored predictions of each run, and add the metrics to a copy of the run log.
+
+    This completes runs that were logged without metrics. A row is a run; predictions that are not finite
+    are counted and skipped. Metrics already in the log are not added again.
+    """
     held_out, entries = read_tables(spark, data_dir, "run_predictions", "run_log")
     evaluated = materialize(predictions.evaluate_runs(held_out))
     copy = Tracker(spark, output or new_run_folder(spark, "tracking")).run_log.append(entries, token="start")
@@ -20,35 +24,60 @@ def evaluate_and_log_runs(spark: SparkSession, data_dir: str, output: str | None
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged runs of each batch, with the best one marked."""
+    """The logged runs of each batch, with the best one marked.
+
+    Runs are ranked by their latest R2. One without a usable R2 is listed but cannot win.
+    """
     return log.leaderboard(read_table(spark, data_dir, "run_log"))
 
 
 def hyperparameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each parameter value was chosen and how well it scored."""
+    """How often each parameter value was chosen and how well it scored.
+
+    It shows which parts of a grid can go, and where one should be widened. A row is a model, a parameter
+    and a value.
+    """
     return log.hyperparameter_summary(read_table(spark, data_dir, "run_log"))
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five hold-out documents that each run got most wrong."""
+    """The five hold-out documents that each run got most wrong.
+
+    Looking at these is the quickest way to see what a model does not understand.
+    """
     return predictions.worst_predictions(*read_tables(spark, data_dir, "run_predictions", "flat_metadata"))
 
 
 def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which categories each model predicts too high or too low."""
+    """In which categories each model predicts too high or too low.
+
+    A row is a model and a category, over all runs. A positive ``bias`` means that estimates are too high.
+    """
     return predictions.error_by_category(*read_tables(spark, data_dir, "run_predictions", "flat_metadata"))
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether one run of a batch really beats another."""
+    """Whether one run of a batch really beats another.
+
+    Runs may have scored different documents, so their overall errors can mislead. A row compares two runs
+    on the documents they share; a ``t_value`` below about -2 favors the first.
+    """
     return predictions.paired_comparison(read_table(spark, data_dir, "run_predictions"))
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against actual views by decile of prediction."""
+    """Predicted against actual views by decile of prediction.
+
+    In a well-calibrated run the two means agree in every decile. Equal predictions are never split, so a
+    decile may be missing.
+    """
     return predictions.calibration(read_table(spark, data_dir, "run_predictions"))
 
 
 def bootstrap_mae_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bootstrap interval around each run's mean absolute error."""
+    """A bootstrap interval around each run's mean absolute error.
+
+    A few viral videos make up most of the error, so it is less certain than it looks. The interval covers
+    95% of 200 resamples.
+    """
     return predictions.bootstrap_mae(read_table(spark, data_dir, "run_predictions"))

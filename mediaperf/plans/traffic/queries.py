@@ -9,31 +9,55 @@ from mediaperf.sources.tables import read_tables
 
 
 def sentiment_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's thumbnail test: its highest-sentiment variant against its lowest."""
+    """Each video's thumbnail test: its highest-sentiment variant against its lowest.
+
+    Variants of one video differ only in the thumbnail, so this measures cause. A ``z_value`` above about 2
+    means that the more positive one wins.
+    """
     return variants.sentiment_ab_tests(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
 
 
 def pooled_sentiment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether more positive thumbnails win more clicks, over all tests together."""
+    """Whether more positive thumbnails win more clicks, over all tests together.
+
+    A ``ctr_ratio`` whose interval lies above 1 says that they do. A row is a kind of contrast, such as
+    'high-low', or 'all'.
+    """
     return variants.pooled_sentiment_effect(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
 
 
 def traffic_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which thumbnail tests did not show their variants equally often."""
+    """Which thumbnail tests did not show their variants equally often.
+
+    An uneven split points to a fault in assignment or logging, which can bias the result. A row is a video
+    with several variants and some impressions.
+    """
     return variants.traffic_split_check(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
 
 
 def variant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the clicks that each candidate thumbnail wins turn into watch time."""
+    """Whether the clicks that each candidate thumbnail wins turn into watch time.
+
+    A thumbnail that promises too much has a high click-through rate and short views. A row is a variant,
+    also one without traffic.
+    """
     return variants.variant_retention(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
 
 
 def label_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which labels raise the click-through rate."""
+    """Which labels raise the click-through rate.
+
+    An event counts for the labels of the variant it showed, or outside tests for those of the video's
+    latest document.
+    """
     inputs = read_tables(spark, data_dir, "engagement_events", "thumbnail_variants", "video_docs")
     return labels.label_click_through(*inputs)
 
 
 def approx_label_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different viewers each label reached."""
+    """About how many different viewers each label reached.
+
+    Impressions overstate an audience, since viewers come back. Impressions and videos are exact; viewers
+    are estimated, typically within 1%.
+    """
     return labels.label_reach(*read_tables(spark, data_dir, "engagement_events", "video_docs"))

@@ -12,51 +12,86 @@ from mediaperf.sources.tables import read_collection, read_table, read_tables, t
 
 
 def train_and_compare_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tune, evaluate and record the three view regressors, and name the best."""
+    """Tune, evaluate and record the three view regressors, and name the best.
+
+    A linear model, a random forest and boosted trees each try nine settings in three-fold cross-validation.
+    A row is a model with its chosen setting and its errors on the same held-out fifth. Parameters, metrics,
+    predictions and models go to the tracking folder.
+    """
     documents = read_collection(spark, table_path(data_dir, "video_docs"))
     return comparison.train_and_compare(documents, output or new_run_folder(spark, "tracking"))
 
 
 def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tune and record an elastic-net model of views, and score every document."""
+    """Tune and record an elastic-net model of views, and score every document.
+
+    The simplest of the three models, and the yardstick for the others. Only rows of the 'test' split say
+    how good it is.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     return comparison.tune_and_score(documents, ElasticNet(), output or new_run_folder(spark, "tracking"))
 
 
 def random_forest_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tune and record a random forest for views, and score every document."""
+    """Tune and record a random forest for views, and score every document.
+
+    The number of trees and their depth are chosen by cross-validation and shown in every row. Estimates
+    stay within the range of the training labels.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     return comparison.tune_and_score(documents, RandomForest(), output or new_run_folder(spark, "tracking"))
 
 
 def gradient_boosting_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tune and record boosted trees for views, and score every document."""
+    """Tune and record boosted trees for views, and score every document.
+
+    The depth and the number of trees are chosen by cross-validation and shown in every row.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     return comparison.tune_and_score(documents, GradientBoosting(), output or new_run_folder(spark, "tracking"))
 
 
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of all 27 settings."""
+    """The cross-validated error of all 27 settings.
+
+    If the settings of a model differ less than its folds do, tuning it is not worth the time. A row is a
+    setting with its RMSE on each fold.
+    """
     return comparison.grid_scores(read_table(spark, data_dir, "video_docs"))
 
 
 def least_squares_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of a plain linear fit of views on the five features."""
+    """The coefficients of a plain linear fit of views on the five features.
+
+    A coefficient is in views per unit of the feature. The scaled one is per standard deviation, and so
+    comparable between features.
+    """
     return explanation.least_squares_coefficients(read_table(spark, data_dir, "video_docs"))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much accuracy comes from the thumbnail, the counts and the ratios."""
+    """How much accuracy comes from the thumbnail, the counts and the ratios.
+
+    The ratios are computed from the views, so they may flatter a model. A row is a set of features with the
+    cross-validated errors of a linear fit on it.
+    """
     return explanation.feature_ablation(read_table(spark, data_dir, "video_docs"))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features ranked by how much each tree model relies on them."""
+    """The five features ranked by how much each tree model relies on them.
+
+    Both models are fitted on all documents without tuning. A model's importances sum to 1.
+    """
     return explanation.tree_feature_importance(read_table(spark, data_dir, "video_docs"))
 
 
 def score_with_saved_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save a forest fitted on the collection, load it again and score the uploaded records."""
+    """Save a forest fitted on the collection, load it again and score the uploaded records.
+
+    The saved model carries its scaling and an example of its input, so scoring needs nothing from the
+    training run. A row is an uploaded record.
+    """
     documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
     output = output or new_run_folder(spark, "scoring")
     model_path = Tracker(spark, output).model_path(new_run_id())
@@ -65,18 +100,29 @@ def score_with_saved_model_job(spark: SparkSession, data_dir: str, output: str |
 
 
 def prepublication_view_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict each document's views from its thumbnail alone, and record the run."""
+    """Predict each document's views from its thumbnail alone, and record the run.
+
+    Likes and comments do not exist yet when a thumbnail is chosen, so this model does without them. It
+    works in ln(1 + views), and all loads of a video are on one side of the split.
+    """
     documents = read_table(spark, data_dir, "video_docs")
     return prepublication.view_model(documents, output or new_run_folder(spark, "tracking"))
 
 
 def rank_thumbnail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's candidate thumbnails, ranked by expected views."""
+    """Each video's candidate thumbnails, ranked by expected views.
+
+    It lets a creator choose without waiting for a test. Candidates whose analysis is pending are left out.
+    """
     return prepublication.rank_candidates(*read_tables(spark, data_dir, "video_docs", "thumbnail_variants"))
 
 
 def click_through_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save a model of the click-through rate, and estimate that rate for every candidate."""
+    """Save a model of the click-through rate, and estimate that rate for every candidate.
+
+    Clicks depend on the thumbnail more directly than views do. A row is an analysed variant with its
+    observed traffic; the variants of a fifth of the videos are held out.
+    """
     variants, events = read_tables(spark, data_dir, "thumbnail_variants", "engagement_events")
     model_path = Tracker(spark, output or new_run_folder(spark, "tracking")).model_path(new_run_id())
     return prepublication.click_through_model(variants, events, model_path)

@@ -116,9 +116,12 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 9
 ) -> list[Result]:
     """Submit the Spark jobs of independent actions side by side; results keep the items' order."""
-    with ThreadPoolExecutor(parallelism) as pool:
+    pool = ThreadPoolExecutor(parallelism)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -75,7 +75,7 @@ class HourlyEngagement(EventRollup):
         run_concurrently(
             self.spark,
             lambda: self.rollup.merge(contributions, token),
-            lambda: self.untimed_events.append(events.where(~is_timed), token),
+            lambda: self.untimed_events.append(events.where(~is_timed).hint("rebalance"), token),
         )
 
     def result(self) -> DataFrame:

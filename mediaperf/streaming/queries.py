@@ -20,44 +20,73 @@ from mediaperf.streaming.trending import TrendingVideos
 
 
 def stream_hourly_engagement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The hourly rollup of engagement events by type."""
+    """The hourly rollup of engagement events by type.
+
+    Late events correct the hour they belong to, and ``n_late`` shows how many there were. Events without a
+    time are set aside.
+    """
     return _backfill(HourlyEngagement(spark, output or new_run_folder(spark, "hourly")), data_dir)
 
 
 def stream_video_engagement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each video's views, likes, comments and engagement ratios."""
+    """Each video's views, likes, comments and engagement ratios.
+
+    The collection's counts age between loads; these follow the events. A row is a video with any event.
+    """
     return _backfill(VideoEngagement(spark, output or new_run_folder(spark, "video-engagement")), data_dir)
 
 
 def stream_sentiment_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Daily impressions, clicks and views by thumbnail sentiment."""
+    """Daily impressions, clicks and views by thumbnail sentiment.
+
+    A row is a UTC date and the sentiment group of the thumbnail shown, which is 'unknown' if that thumbnail
+    is not on file.
+    """
     thumbnails = read_tables(spark, data_dir, "thumbnail_variants", "video_docs")
     return _backfill(SentimentDashboard(spark, output or new_run_folder(spark, "dashboard"), *thumbnails), data_dir)
 
 
 def stream_trending_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The ten most viewed videos of each sliding day."""
+    """The ten most viewed videos of each sliding day.
+
+    A window of 24 hours starts every six hours. ``view_share`` is the video's part of all views in the
+    window.
+    """
     return _backfill(TrendingVideos(spark, output or new_run_folder(spark, "trending")), data_dir)
 
 
 def stream_click_attribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each click with the impression that led to it."""
+    """Each click with the impression that led to it.
+
+    That is the same viewer's latest impression of the video in the ten minutes before; null if there is
+    none. An impression that arrives after its click still gets the credit.
+    """
     return _backfill(ClickAttribution(spark, output or new_run_folder(spark, "attribution")), data_dir)
 
 
 def stream_enrich_envelopes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Enrich the listing files, and account for every item of every file."""
+    """Enrich the listing files, and account for every item of every file.
+
+    A row is a file, with how many of its items were enriched and why the others were not.
+    """
     annotations = read_tables(spark, data_dir, "thumbnail_fetches", "annotation_responses")
     return _backfill(EnvelopeEnrichment(spark, output or new_run_folder(spark, "enrich"), *annotations), data_dir)
 
 
 def stream_upsert_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The newest uploaded record of each video."""
+    """The newest uploaded record of each video.
+
+    Newest is by time of upload and not of arrival, so a late file never sets a video back.
+    """
     return _backfill(CollectionUpsert(spark, output or new_run_folder(spark, "upsert")), data_dir)
 
 
 def stream_score_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The daily error on uploads of a linear model of the collection; a resumed run keeps its model."""
+    """The daily error on uploads of a linear model of the collection; a resumed run keeps its model.
+
+    Every record's prediction is stored as it arrives. An error that rises from day to day shows that the
+    model is getting stale.
+    """
     output = output or new_run_folder(spark, "scoring")
     model = StoredTable(spark, f"{output}/model")
     if not model.folders():

@@ -21,6 +21,12 @@ def test_list_describes_every_query(capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_every_query_is_explained_beyond_its_summary(capsys):
+    for name in QUERIES:
+        run("describe", name)
+        assert "\n\n" in capsys.readouterr().out, name
+
+
 def test_a_report_can_be_saved(spark, tiny_dir, output, capsys):
     run("query", "sentiment_group_comparison", data=tiny_dir, save=output, format="json")
     assert spark.read.json(output).count() == 3 and "t_value" in capsys.readouterr().out

@@ -57,8 +57,9 @@ def test_loading_again_appends_under_new_ids(spark, uploads, output):
     assert rejects == [(1, "not_an_object"), (4, "unreadable"), (5, "no_records")]
 
 
-def test_a_failed_write_fails_the_load(spark, uploads, output):
-    with stopped_at("/documents/"):
+@pytest.mark.parametrize("write", ["/documents/", "/quarantine/"])
+def test_a_failed_write_fails_the_whole_load(spark, uploads, output, write):
+    with stopped_at(write):
         Collection(spark, output).load_all(uploads)
     assert Collection(spark, output).documents.read().isEmpty()
 
