@@ -13,15 +13,6 @@ from mediaperf.session import session_settings
 
 log = logging.getLogger(__name__)
 
-# State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A stream that keeps tables under one output folder current.
@@ -32,6 +23,7 @@ class StreamJob(ABC):
 
     source: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -53,7 +45,7 @@ class StreamJob(ABC):
         """Run a batch per ``interval``, such as '1 minute'; without one, stop when all input is processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, self.settings):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

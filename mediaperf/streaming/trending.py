@@ -14,6 +14,15 @@ WINDOW_SLIDE = "6 hours"
 
 _RANKING = "window_start timestamp, view_rank int, video_id string, n_views bigint, view_share double"
 
+# State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class TrendingVideos(StreamJob):
     """The most viewed videos of each sliding day, kept exact without going back over earlier counts.
@@ -28,6 +37,7 @@ class TrendingVideos(StreamJob):
 
     source = "engagement_events"
     output_mode = "update"
+    settings = _STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, output: str, k: int = 10, max_delay: str | None = None):
         super().__init__(spark, output)

@@ -3,13 +3,14 @@ import os
 import pytest
 
 from mediaperf.session import build_session, session_settings
-from tests.samples import odd_tables, write_tables
+from tests.samples import AS_ON_LARGE_DATA, keys_only_tables, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,6 +44,11 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def keys_only_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("keys"), **keys_only_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -50,10 +56,5 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles spread over all partitions and joins unbroadcast, as they are on large data."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_LARGE_DATA):
         yield

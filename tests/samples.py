@@ -15,6 +15,28 @@ from mediaperf.schemas import TABLES
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
+# Settings that keep small shuffles spread over all partitions, and joins unbroadcast.
+AS_ON_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+# The only columns that are never null.
+REQUIRED_COLUMNS = {
+    "api_envelopes": ("file_id", "file_name", "fetched_at"),
+    "thumbnail_fetches": ("fetch_id", "image_url", "attempted_at"),
+    "annotation_responses": ("response_id", "image_url", "annotated_at"),
+    "upload_objects": ("object_id", "object_path", "uploaded_at"),
+    "video_docs": ("_id",),
+    "flat_metadata": ("_id",),
+    "flat_vision": ("_id",),
+    "thumbnail_variants": ("variant_id", "video_id", "created_at"),
+    "engagement_events": ("event_id", "received_at"),
+    "run_log": ("entry_id", "batch_id", "run_id", "model", "kind", "entry_name", "logged_at"),
+    "run_predictions": ("run_id", "batch_id", "model", "_id", "view_count"),
+    "lexicon_terms": ("lexicon",),
+}
+
 
 def at(seconds):
     return None if seconds is None else START + timedelta(seconds=seconds)
@@ -272,3 +294,11 @@ def odd_tables(seed=7):
             for term in terms * 3
         ],
     }
+
+
+def keys_only_tables():
+    """Tables in which every column that may be null is null throughout."""
+    return {
+        name: [{column: row[column] for column in REQUIRED_COLUMNS[name]} for row in rows]
+        for name, rows in odd_tables().items()
+    }
