@@ -12,7 +12,7 @@ from mediaperf.functions.json_text import string_array, struct_array
 from mediaperf.functions.numbers import finite_decimal, without_placeholder
 from mediaperf.operators.features import COUNT_FIELDS
 from mediaperf.operators.flatten import field
-from mediaperf.session import run_concurrently
+from mediaperf.session import run_concurrently, spread
 from mediaperf.sources.stored import StoredTable
 
 
@@ -44,7 +44,7 @@ def restore_documents(metadata: DataFrame, vision: DataFrame) -> DataFrame:
         F.when(kids.isin("True", "False"), kids == "True").alias("made_for_kids"),
         *(finite_decimal(F.col(name)).alias(name) for name in COUNT_FIELDS),
     )
-    typed_vision = vision.select(
+    typed_vision = spread(vision, "_id").select(
         "_id",
         without_placeholder(F.col("overlay_text")).alias("overlay_text"),
         F.when((faces >= 0) & (faces == F.rint(faces)), faces.try_cast("int")).alias("num_faces"),

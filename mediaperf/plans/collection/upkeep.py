@@ -33,23 +33,29 @@ PROFILED_FIELDS = (
 
 def compact_collection(documents: DataFrame, output: str) -> StoredTable:
     """Write each video's latest document, and every document without a video id, as a new collection."""
-    latest = first_per(documents.withColumn("_video", _video()), ["_video"], [F.desc("_id")])
-    return StoredTable(documents.sparkSession, output).replace(latest.drop("_video"))
+    latest = first_per(documents.withColumn("_lone_id", _lone_id()), ["id", "_lone_id"], [F.desc("_id")])
+    return StoredTable(documents.sparkSession, output).replace(latest.drop("_lone_id"))
 
 
 def load_history(documents: DataFrame) -> DataFrame:
     """For each document that compaction keeps, how many loads and different contents it stands for."""
     content = F.to_json(F.struct(*(name for name in documents.columns if name != "_id")))
+    latest = [F.max("_id").alias("_id"), F.max_by("view_count", "_id").alias("view_count")]
+    # Inside a distinct count Spark would compute the digest anew for every comparison of its sort.
+    versions = (
+        documents.withColumn("view_count", F.col("statistics.viewCount"))
+        .groupBy(F.col("id").alias("video_id"), _lone_id().alias("lone_id"), F.unhex(F.sha2(content, 256)))
+        .agg(*latest, F.count("*").alias("n_loads"), F.min("_id").alias("first_id"))
+    )
     return (
-        documents.groupBy(_video().alias("video"))
+        versions.groupBy("video_id", "lone_id")
         .agg(
-            F.max("_id").alias("_id"),
-            F.max_by("statistics.viewCount", "_id").alias("view_count"),
-            F.count("*").alias("n_loads"),
-            F.min("_id").alias("first_id"),
-            F.count_distinct(F.sha2(content, 256)).alias("n_versions"),
+            *latest,
+            F.sum("n_loads").alias("n_loads"),
+            F.min("first_id").alias("first_id"),
+            F.count("*").alias("n_versions"),
         )
-        .select("_id", F.col("video.id").alias("video_id"), "view_count", "n_loads", "first_id", "n_versions")
+        .select("_id", "video_id", "view_count", "n_loads", "first_id", "n_versions")
     )
 
 
@@ -104,6 +110,6 @@ def field_census(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _video() -> Column:
-    """A key that all loads of a video share, and that a document without an id has to itself."""
-    return F.struct("id", F.when(F.col("id").isNull(), F.col("_id")).alias("lone_id"))
+def _lone_id() -> Column:
+    """The second half of a video's key, which makes each document without a video id a group of its own."""
+    return F.when(F.col("id").isNull(), F.col("_id"))

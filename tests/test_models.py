@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -68,11 +68,10 @@ def test_boosting_on_cells_equals_boosting_on_their_rows(data):
     rows = rows.withMetadata("features", {})
     assert cells.count() < crowded.n_train / 2
 
-    def predictions(points):
-        (model,) = GradientBoosting().fit(points, (3, 4))
-        return [row.prediction for row in model.transform(rows).collect()]
-
-    assert predictions(cells) == pytest.approx(predictions(rows.withColumn("weight", F.lit(1.0))))
+    (on_cells,) = GradientBoosting().fit(cells, (3, 4))
+    on_rows = GBTRegressor(maxDepth=3, maxIter=4).fit(rows)
+    found, expected = ([row.prediction for row in model.transform(rows).collect()] for model in (on_cells, on_rows))
+    assert found == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("value", [None, math.nan, math.inf])
