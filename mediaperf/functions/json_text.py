@@ -6,7 +6,8 @@ into a string where a string is declared. These expressions give null for all of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,24 @@ from mediaperf.functions.binding import let
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
+# Spark prints fractions, exponents, long numbers and -0 in its own way. While it takes JSON apart they
+# travel as strings behind this mark, a code point that Unicode reserves for such internal use.
+MARK = "\ufdd0"
+_FRAGILE_NUMBER = (
+    r"(?=-0|-?[0-9]{19}|-?[0-9]++[.eE])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
+)
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers that parsing would alter into marked strings. Invalid JSON stays invalid."""
+    skipped = rf'[^"0-9-]++|{STRING_TOKEN}|(?!{_FRAGILE_NUMBER})[0-9-][0-9.eE+-]*+'
+    return F.regexp_replace(text, rf"\G((?:{skipped})*+)({_FRAGILE_NUMBER})", f'$1"{MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo ``protect_numbers``."""
+    return F.when(text.contains(MARK), F.regexp_replace(text, f'"{MARK}([0-9.eE+-]++)"', "$1")).otherwise(text)
+
 
 def _framed(text: Column, data_type: str) -> Column:
     """Parse ``[[text], []]``. A second value or a stray bracket in the text changes that shape."""
@@ -77,7 +96,13 @@ def struct_array(text: Column, element_type: str) -> Column:
     )
 
 
-def with_json_fields(json_object: Column, *fields: Column | str) -> Column:
-    """Add fields to the compact text of a non-empty JSON object, leaving its own fields as they are."""
-    added = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return F.concat(F.left(json_object, F.length(json_object) - 1), F.lit(","), F.substr(added, F.lit(2)))
+def with_json_fields(json_object: Column, fields: Mapping[str, Column]) -> Column:
+    """Set fields in the compact text of a JSON object that has others too, which keep their values."""
+    is_named = json_object.rlike('"(?:' + "|".join(map(re.escape, fields)) + ')":')
+    entries = F.from_json(protect_numbers(json_object), "map<string, variant>")
+    others = restore_numbers(F.to_json(F.map_filter(entries, lambda name, _: ~name.isin(*fields))))
+    added = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
+    return let(
+        F.coalesce(F.when(is_named, others), json_object),
+        lambda own: F.concat(F.left(own, F.length(own) - 1), F.lit(","), F.substr(added, F.lit(2))),
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 ISO_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
@@ -23,14 +24,9 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_micros(truncated_micros(instant, MICROS_PER_HOUR))
 
 
-def utc_day_number(instant: Column | str) -> Column:
-    """The days from 1 January 1970 to an instant."""
-    return (truncated_micros(instant, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int")
-
-
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant."""
-    return F.date_from_unix_date(utc_day_number(instant))
+    return F.date_from_unix_date((truncated_micros(instant, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int"))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

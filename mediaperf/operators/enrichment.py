@@ -52,9 +52,9 @@ def attach_analyses(items: DataFrame, thumbnails: DataFrame) -> DataFrame:
 
 
 def enriched_lines(items: DataFrame) -> DataFrame:
-    """The JSON text of each enriched item: all its own fields, its analysis and where both came from."""
-    origin = [F.col(name).alias(f"_{name}") for name in ("file_id", "item_index", "response_id")]
-    line = with_json_fields(F.col("record_json"), "analysis", *origin)
+    """The JSON text of each enriched item: its own fields, the analysis in place of any it had, and their origin."""
+    origin = {f"_{name}": F.col(name) for name in ("file_id", "item_index", "response_id")}
+    line = with_json_fields(F.col("record_json"), {"analysis": F.col("analysis"), **origin})
     return items.where(F.col("outcome") == "enriched").select(line.alias("line"))
 
 

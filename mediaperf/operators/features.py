@@ -27,7 +27,7 @@ RATIO_NUMERATORS = {"like_view_ratio": "like_count", "comment_view_ratio": "comm
 ANALYSIS_FIELDS = ("analysis.labels", "analysis.text", "analysis.num_faces", "analysis.dominant_colors")
 REQUIRED_FIELDS = ("_id", *COUNT_FIELDS.values(), *ANALYSIS_FIELDS)
 
-_FEATURE_SOURCES = f"id string, statistics {STATISTICS}, analysis struct<labels: array<string>>"
+FEATURE_SOURCES = f"id string, statistics {STATISTICS}, analysis struct<labels: array<string>>"
 
 MissingCounts = Literal["zero", "drop"]
 
@@ -67,7 +67,7 @@ def feature_rows(
 def upload_features(uploads: DataFrame) -> DataFrame:
     """The label and the features of every record in uploaded files, with its origin and ``video_id``."""
     origin = ("object_id", "record_index", "uploaded_at")
-    records = upload_records(uploads, _FEATURE_SOURCES).where(F.col("record_json").isNotNull())
+    records = upload_records(uploads, FEATURE_SOURCES).where(F.col("record_json").isNotNull())
     return feature_rows(records.select(*origin, "record.*"), keep=[*origin, F.col("id").alias("video_id")])
 
 

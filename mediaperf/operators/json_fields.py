@@ -1,32 +1,50 @@
-"""Discovering the fields of schema-less JSON records."""
+"""Discovering the fields of schema-less JSON records, and giving each a typed column."""
 
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mediaperf.functions.json_text import MARK, protect_numbers, restore_numbers
+from mediaperf.operators.flatten import field
+from mediaperf.schemas import SchemaError
+
 # Tasks carry these few functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Records that use values as keys have no end of fields. Flattening them fails, and drops nothing.
+MAX_FIELDS = 10_000
+
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
+_COLUMN_TYPES = {("number",): "double", ("boolean",): "boolean", ("array",): "list"}
+
+# The start of a string that, once parsed, would look like an object, an array or a boolean.
+_LOOKALIKE = r'"(?=[{\[]|true"|false")'
+_CELL = "struct<field_path: string, column_type: string, number_value: double, text_value: string, list_json: string>"
 
+Keys = tuple[str, ...]
 
-def leaves(record_json: str) -> list[tuple[str, str]]:
-    """The distinct (dotted path, JSON type) pairs of an object; arrays are not descended."""
-    found = set()
-    pending = [("", json.loads(record_json, parse_int=float))]
+
+def leaves(record_json: str) -> list[tuple[Keys, str]]:
+    """The keys that lead to each leaf of an object, and its JSON type; arrays are not descended."""
+    found = []
+    pending = [((), json.loads(record_json, parse_int=float))]
     while pending:
-        prefix, fields = pending.pop()
+        parents, fields = pending.pop()
         for key, value in fields.items():
             if isinstance(value, dict):
-                pending.append((f"{prefix}{key}.", value))
+                pending.append(((*parents, key), value))
             else:
-                found.add((prefix + key, _JSON_TYPES[type(value)]))
-    return sorted(found)
+                found.append(((*parents, key), _JSON_TYPES[type(value)]))
+    return found
 
 
 def record_shapes(records: DataFrame) -> DataFrame:
@@ -36,9 +54,77 @@ def record_shapes(records: DataFrame) -> DataFrame:
     A record that Spark cannot type, such as one with a repeated key, is a shape of its own.
     """
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json("record_json")), "record_json")
-    leaves_of = F.udf(leaves, "array<struct<field_path: string, json_type: string>>", useArrow=True)
+    leaves_of = F.udf(
+        lambda example: [(list(keys), json_type) for keys, json_type in leaves(example)],
+        "array<struct<keys: array<string>, json_type: string>>",
+        useArrow=True,
+    )
     return (
         records.groupBy(shape)
         .agg(F.count("*").alias("n_records"), F.any_value("record_json").alias("example"))
         .select("n_records", leaves_of("example").alias("leaves"))
     )
+
+
+def widen(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The kept columns, and a column for each dotted path that any ``record_json`` has.
+
+    A column is a double, a boolean or a list as JSON text if all its values are, and else text. Its
+    metadata holds the ``field_path`` and ``column_type``, as names that clash get a number. Records
+    are taken apart level by level in the JVM, without a shuffle.
+    """
+    fields = record_shapes(records).select(F.inline("leaves")).groupBy("keys").agg(F.collect_set("json_type"))
+    found = sorted(fields.limit(MAX_FIELDS + 1).collect())
+    if len(found) > MAX_FIELDS:
+        raise SchemaError(f"The records have over {MAX_FIELDS} different fields")
+
+    marked = protect_numbers(F.regexp_replace("record_json", _LOOKALIKE, f'"{MARK}'))
+    parents = sorted({tuple(keys[:depth]) for keys, _ in found for depth in range(len(keys))})
+    objects = {keys: f"_object_{number}" for number, keys in enumerate(parents)}
+
+    def text_at(keys: Keys) -> Column:
+        if not keys:
+            return marked
+        key = json.loads(re.sub(_LOOKALIKE, f'"{MARK}', json.dumps(keys[-1])))
+        return F.try_element_at(objects[keys[:-1]], F.lit(key))
+
+    for depth in sorted({len(keys) for keys in parents}):
+        level = [keys for keys in parents if len(keys) == depth]
+        records = records.withColumns({objects[keys]: _entries(text_at(keys)) for keys in level})
+
+    texts, json_types = defaultdict(list), defaultdict(set)
+    for keys, types in found:
+        text = text_at(tuple(keys))
+        texts[".".join(keys)].append(F.when(~text.startswith("{"), text))
+        json_types[".".join(keys)].update(set(types) - {"null"})
+    taken, columns = {"", *(name.lower() for name in keep)}, []
+    for path in sorted(texts):
+        column_type = _COLUMN_TYPES.get(tuple(json_types[path]), "string")
+        name = next(name for n in count(1) if (name := path + f"_{n}" * (n > 1)).lower() not in taken)
+        taken.add(name.lower())
+        value = _typed(F.coalesce(*texts[path]), column_type)
+        columns.append(value.alias(name, metadata={"field_path": path, "column_type": column_type}))
+    return records.select(*keep, *columns)
+
+
+def cells(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row per non-null cell of a table from ``widen``, with a ``number_value``, a ``text_value`` or a ``list_json``."""
+    entries = []
+    for column in (column for column in wide.schema if "field_path" in column.metadata):
+        value, column_type = field(column.name), column.metadata["column_type"]
+        text = F.initcap(value.cast("string")) if column_type == "boolean" else value
+        values = {"double": (value, None, None), "list": (None, None, value)}.get(column_type, (None, text, None))
+        parts = map(F.lit, (column.metadata["field_path"], column_type, *values))
+        entries.append(F.when(value.isNotNull(), F.struct(*parts).cast(_CELL)))
+    return wide.select(*keep, F.inline(F.array(*entries).cast(f"array<{_CELL}>"))).dropna(subset="field_path")
+
+
+def _entries(text: Column) -> Column:
+    return F.from_json(F.when(text.startswith("{"), text), "map<string, string>")
+
+
+def _typed(text: Column, column_type: str) -> Column:
+    plain = F.replace(F.when(text.startswith("["), restore_numbers(text)).otherwise(text), F.lit(MARK))
+    if column_type in ("double", "boolean"):
+        return plain.try_cast(column_type)
+    return F.when(text.isin("true", "false"), F.initcap(text)).otherwise(plain)

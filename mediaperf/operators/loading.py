@@ -32,8 +32,9 @@ def new_documents(records: DataFrame) -> DataFrame:
 
 
 def adopted_documents(documents: DataFrame) -> DataFrame:
-    """Documents of an existing collection in the stored shape, with no known origin."""
-    return documents.withColumns({name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()})
+    """Documents of an existing collection in the stored shape; an origin that they do not state is null."""
+    unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items() if name not in documents.columns}
+    return documents.withColumns(unknown)
 
 
 def newest_per_video(documents: DataFrame, **totals: Column) -> DataFrame:

@@ -12,6 +12,8 @@ from mediaperf.functions.json_text import string_array, struct_array
 from mediaperf.functions.numbers import finite_decimal, without_placeholder
 from mediaperf.operators.features import COUNT_FIELDS
 from mediaperf.operators.flatten import field
+from mediaperf.operators.json_fields import widen
+from mediaperf.operators.loading import ORIGIN, adopted_documents
 from mediaperf.session import run_concurrently, spread
 from mediaperf.sources.stored import StoredTable
 
@@ -34,6 +36,14 @@ def store_halves(flat: DataFrame, output: str) -> Halves:
     return halves
 
 
+def store_wide_table(documents: DataFrame, output: str) -> StoredTable:
+    """Publish as ``wide`` a row per document with a typed column for every field, also for undeclared ones."""
+    typed_fields = F.to_json(F.struct(*map(field, documents.drop("_id", *ORIGIN).columns)))
+    records = adopted_documents(documents).withColumn("record_json", F.coalesce("record_json", typed_fields))
+    wide = widen(records, ["_id", "object_id", "record_index"])
+    return StoredTable(documents.sparkSession, f"{output}/wide").publish(wide)
+
+
 def restore_documents(metadata: DataFrame, vision: DataFrame) -> DataFrame:
     """Typed rows from two halves exported as text; whatever does not parse becomes null."""
     kids, faces = F.col("made_for_kids"), F.col("num_faces")

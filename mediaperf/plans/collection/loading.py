@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,45 +18,80 @@ from mediaperf.operators.loading import (
     rejects,
 )
 from mediaperf.operators.ordering import first_per
-from mediaperf.session import cached, run_concurrently
+from mediaperf.session import cached, run_concurrently, small_frame
 from mediaperf.sources.json_files import upload_records
 from mediaperf.sources.stored import MergedTable, StoredTable
 
+log = logging.getLogger(__name__)
+
+_LOADS = "loaded_at timestamp, n_read bigint, n_loaded bigint, n_skipped bigint, n_rejected bigint"
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
+
+class IncompleteLoad(RuntimeError):
+    """What the collection holds after a write is not what it was given."""
+
 
 class Collection:
-    """A document collection under a folder, with a quarantine for what could not be loaded.
+    """A document collection under a folder, in any of Spark's file formats, with a quarantine for rejects.
 
     A load is one write: if it fails, the error reaches the caller and the collection is unchanged.
+    ``loads`` has a row per load, in which a rejected file counts as one record read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.documents = StoredTable(spark, f"{folder}/documents", STORED_DOCUMENT)
+    def __init__(self, spark: SparkSession, folder: str, store_format: str = "parquet", **options: str):
+        self.spark = spark
+        self.documents = StoredTable(spark, f"{folder}/documents", STORED_DOCUMENT, store_format, **options)
         self.quarantine = quarantine_table(spark, folder)
+        self.loads = StoredTable(spark, f"{folder}/loads", _LOADS)
 
     def start_from(self, documents: DataFrame) -> Collection:
         """Take over the documents of an existing collection; only the first call has an effect."""
         self.documents.append(adopted_documents(documents), token="start")
         return self
 
+    def migrate_from(self, documents: DataFrame) -> Collection:
+        """Take over documents, read them back with all their fields, and fail unless each is there unchanged."""
+        stored = self.start_from(documents).documents
+        copy = StoredTable(self.spark, stored.path, documents.schema, stored.store_format, **stored.options).read()
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
+        if n_different := documents.select(digest).exceptAll(copy.select(digest)).count():
+            raise IncompleteLoad(f"{n_different} documents are missing or changed in {stored.path}")
+        return self
+
     def load_all(self, uploads: DataFrame) -> Collection:
         """Append every uploaded record as a new document, without a shuffle. Nothing is merged."""
         with cached(upload_records(uploads)) as records:
-            self._store(new_documents(records), rejects(records, require_id=False))
-        return self
+            return self._store(records, new_documents(records), rejects(records, require_id=False), n_skipped=0)
 
     def load_new(self, uploads: DataFrame) -> Collection:
         """Append the earliest record of each video that the collection lacks, so a rerun adds nothing."""
         known = self.documents.read().select("id").distinct()
         with cached(upload_records(uploads)) as records:
-            earliest = first_per(new_documents(records).dropna(subset="id"), ["id"], UPLOAD_ORDER)
-            self._store(earliest.join(known, "id", "left_anti"), rejects(records, require_id=True))
+            identified = new_documents(records).dropna(subset="id")
+            videos = identified.groupBy("id").count().join(known.withColumn("is_known", F.lit(True)), "id", "left")
+            n_skipped = videos.agg(F.zeroifnull(F.sum("count")) - F.count_if(F.isnull("is_known"))).first()[0]
+            new = first_per(identified, ["id"], UPLOAD_ORDER).join(known, "id", "left_anti")
+            return self._store(records, new, rejects(records, require_id=True), n_skipped)
+
+    def loaded_documents(self) -> DataFrame:
+        """The documents that came from a load, and not from the collection that this one started from."""
+        return self.documents.read().where(F.col("object_id").isNotNull())
+
+    def _store(self, records: DataFrame, documents: DataFrame, rejected: DataFrame, n_skipped: int) -> Collection:
+        """The documents go after the quarantine, because only that can safely be written twice."""
+        n_read, n_rejected, _ = run_concurrently(
+            self.spark, records.count, rejected.count, lambda: self.quarantine.merge(rejected)
+        )
+        n_loaded = self.documents.append(documents).read_last_write().count()
+        counts = (n_read, n_loaded, n_skipped, n_rejected)
+        self.loads.append(small_frame(self.spark, [(datetime.now(timezone.utc), *counts)], _LOADS))
+        account = "Of {} records, {} were loaded, {} skipped and {} rejected".format(*counts)
+        if n_read != n_loaded + n_skipped + n_rejected:
+            raise IncompleteLoad(account)
+        log.info(account)
         return self
 
-    def _store(self, documents: DataFrame, rejected: DataFrame) -> None:
-        """The documents go last, because only the quarantine can safely be written twice."""
-        self.quarantine.merge(rejected)
-        self.documents.append(documents)
-
 
 class CurrentVideos:
     """A table with the newest record of each video; ``is_original`` marks those it started with.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaperf.operators.flatten import flatten
+from mediaperf.operators.json_fields import cells
 from mediaperf.operators.loading import VERSION
 from mediaperf.plans.collection import flat, upkeep
 from mediaperf.plans.collection.loading import Collection, CurrentVideos
@@ -43,17 +44,38 @@ def load_new_only_job(spark: SparkSession, data_dir: str, output: str | None = N
     """
     documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
     collection = Collection(spark, output or new_run_folder(spark, "load-new")).start_from(documents).load_new(uploads)
-    return (
-        collection.documents.read()
-        .where(F.col("object_id").isNotNull())
-        .select(
-            F.col("id").alias("video_id"),
-            "object_id",
-            "record_index",
-            "snippet.title",
-            F.col("statistics.viewCount").alias("view_count"),
-            "analysis.labels",
-        )
+    return collection.loaded_documents().select(
+        F.col("id").alias("video_id"),
+        "object_id",
+        "record_index",
+        "snippet.title",
+        F.col("statistics.viewCount").alias("view_count"),
+        "analysis.labels",
+    )
+
+
+def migrate_collection_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move the collection to ORC, verify the copy, load the uploads there and return all documents.
+
+    Every copied document is read back and compared with its source before anything is loaded. ``origin``
+    tells copied documents from loaded ones, and ``source_key`` where each came from.
+    """
+    target = Collection(spark, output or new_run_folder(spark, "migrate"), "orc", compression="zstd")
+    target.migrate_from(read_collection(spark, table_path(data_dir, "video_docs")))
+    target.load_all(read_table(spark, data_dir, "upload_objects"))
+    is_copied = F.col("object_id").isNull()
+    return target.documents.read().select(
+        F.when(is_copied, "copied").otherwise("loaded").alias("origin"),
+        F.when(is_copied, F.col("_id")).otherwise(F.concat_ws("/", "object_id", "record_index")).alias("source_key"),
+        "_id",
+        F.col("id").alias("video_id"),
+        "snippet.title",
+        "snippet.tags",
+        F.col("status.madeForKids").alias("made_for_kids"),
+        F.col("statistics.viewCount").alias("view_count"),
+        "analysis.labels",
+        F.col("analysis.text").alias("overlay_text"),
+        "analysis.dominant_colors",
     )
 
 
@@ -99,6 +121,17 @@ def flatten_documents(spark: SparkSession, data_dir: str, output: str | None = N
     return wide
 
 
+def flatten_undeclared_fields_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the uploads, store them as a wide table with every field that they have, and return its cells.
+
+    Columns and their types are found in the data, so new fields need no change of schema. A field of mixed
+    types becomes text, with numbers as they were written. A row is a cell that is not null.
+    """
+    output = output or new_run_folder(spark, "flatten-undeclared")
+    collection = Collection(spark, f"{output}/collection").load_all(read_table(spark, data_dir, "upload_objects"))
+    return cells(flat.store_wide_table(collection.documents.read(), output).read(), ["object_id", "record_index"])
+
+
 def restore_flat_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return typed documents rebuilt from the flat halves.
 

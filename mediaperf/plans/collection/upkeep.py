@@ -101,8 +101,9 @@ def field_census(uploads: DataFrame) -> DataFrame:
     records = spread(uploads, "object_id").select(objects).dropna()
     shapes = materialize(record_shapes(records))
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
+    paths = F.expr("transform(leaves, leaf -> struct(array_join(leaf.keys, '.') AS field_path, leaf.json_type))")
     return (
-        shapes.select(F.inline("leaves"), "n_records")
+        shapes.select(F.inline(F.array_distinct(paths)).alias("field_path", "json_type"), "n_records")
         .groupBy("field_path", "json_type")
         .agg(F.sum("n_records").alias("n_records"))
         .withColumn("record_share", F.col("n_records") / shapes.agg(F.sum("n_records")).scalar())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaperf.functions.analysis import length_of
+from mediaperf.functions.json_text import restore_numbers
 from mediaperf.operators.enrichment import ITEM_KEYS, image_url
 from mediaperf.operators.joins import lookup
 from mediaperf.session import materialize
@@ -26,7 +27,7 @@ def envelope_file_audit(envelopes: DataFrame) -> DataFrame:
     schema = f"{ITEM_KEYS}, statistics struct<viewCount: string>"
     files = materialize(
         split_envelopes(envelopes)
-        .withColumn("records", F.transform("items", lambda text: parse_record(text, schema)))
+        .withColumn("records", F.transform("items", lambda text: parse_record(restore_numbers(text), schema)))
         .select(
             "file_id",
             "verdict",

@@ -1,4 +1,4 @@
-"""From raw listing files to the feature table in one job that resumes after a stop."""
+"""Jobs that take raw listing files all the way into a collection, and on to the feature table."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaperf.operators.enrichment import ENRICHED_LINE
 from mediaperf.operators.loading import STORED_DOCUMENT, new_documents
-from mediaperf.plans.enrichment.jobs import EnrichmentOutput, enrich_videos
+from mediaperf.plans.collection.loading import Collection
+from mediaperf.plans.enrichment.jobs import enrich_new_videos, enrich_videos
 from mediaperf.plans.features.table import build_feature_table
 from mediaperf.session import small_frame
-from mediaperf.sources.json_files import parse_record
+from mediaperf.sources.json_files import read_upload_files, upload_records
 from mediaperf.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ class EnvelopesToFeatures:
     def __init__(self, envelopes: DataFrame, fetches: DataFrame, responses: DataFrame, output: str):
         self.spark = envelopes.sparkSession
         self._inputs = (envelopes, fetches, responses)
+        self._output = output
         self._enriched_folder = f"{output}/enriched"
-        self.enriched = EnrichmentOutput(self.spark, self._enriched_folder).records
         self.collection = StoredTable(self.spark, f"{output}/collection", STORED_DOCUMENT)
         self.features = StoredTable(self.spark, f"{output}/features")
         self.report = StoredTable(self.spark, f"{output}/report", STAGE_REPORT)
@@ -62,18 +62,7 @@ class EnvelopesToFeatures:
 
     def load(self) -> StageCounts:
         """The token keeps a stop between this write and its report from loading the records twice."""
-        line = F.col("line")
-        records = (
-            self.enriched.read_lines()
-            .withColumn("line", parse_record(F.col("record_json"), ENRICHED_LINE))
-            .select(
-                line["_file_id"].alias("object_id"),
-                line["_item_index"].alias("record_index"),
-                F.current_timestamp().alias("uploaded_at"),
-                "record_json",
-                line.dropFields("_file_id", "_item_index", "_response_id").alias("record"),
-            )
-        )
+        records = upload_records(read_upload_files(self.spark, self._enriched_folder))
         n_read = self.report.read().where(F.col("stage") == "enrich").first()["n_written"]
         n_written = self.collection.append(new_documents(records), token="enriched").read().count()
         return StageCounts(n_read, n_written, n_read - n_written)
@@ -81,6 +70,14 @@ class EnvelopesToFeatures:
     def build_features(self) -> StageCounts:
         origin = {"object_id": "file_id", "record_index": "item_index", "id": "video_id"}
         keep = ["_id", *(F.col(source).alias(name) for source, name in origin.items())]
-        built = build_feature_table(self.collection.read(), self.features.path, keep=keep)
+        built = build_feature_table(self.collection.read(), self._output, keep=keep)
         n_written = built.table.read().count()
         return StageCounts(built.n_rows, n_written, built.n_rows - n_written)
+
+
+def enrich_and_load(
+    envelopes: DataFrame, fetches: DataFrame, responses: DataFrame, collection: Collection, output: str
+) -> Collection:
+    """Enrich the videos that the collection lacks into ``output``, and load them from there. A rerun adds nothing."""
+    enrich_new_videos(envelopes, fetches, responses, collection.documents.read(), output)
+    return collection.load_new(read_upload_files(envelopes.sparkSession, output))

@@ -12,8 +12,8 @@ from mediaperf.operators import enrichment
 from mediaperf.operators.images import OnnxSentiment, annotate_images
 from mediaperf.operators.ordering import first_per
 from mediaperf.session import cached, run_concurrently
-from mediaperf.sources.json_files import envelope_items
-from mediaperf.sources.stored import JsonLinesTable, StoredTable
+from mediaperf.sources.json_files import JsonLinesTable, envelope_items
+from mediaperf.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +40,12 @@ def enrich_videos(envelopes: DataFrame, fetches: DataFrame, responses: DataFrame
     tables = EnrichmentOutput(spark, output)
     listed = envelope_items(envelopes, enrichment.ITEM_KEYS)
     with cached(enrichment.attach_analyses(listed, enrichment.downloaded_thumbnails(fetches, responses))) as items:
-        tables.records.replace(enrichment.enriched_lines(items))
+        tables.records.publish(enrichment.enriched_lines(items))
         run_concurrently(
             spark,
-            lambda: tables.dropped_items.replace(enrichment.dropped_items(items)),
-            lambda: tables.rejected_files.replace(enrichment.rejected_files(items)),
-            lambda: tables.outcome_counts.replace(enrichment.outcome_counts(items)),
+            lambda: tables.dropped_items.publish(enrichment.dropped_items(items)),
+            lambda: tables.rejected_files.publish(enrichment.rejected_files(items)),
+            lambda: tables.outcome_counts.publish(enrichment.outcome_counts(items)),
         )
     log.info("Wrote enriched records to %s", tables.records.path)
     return tables
@@ -71,15 +71,15 @@ def enrich_new_videos(
             tables.records.append(enrichment.enriched_lines(items))
             run_concurrently(
                 spark,
-                lambda: tables.retry_list.replace(enrichment.dropped_items(items)),
-                lambda: tables.rejected_files.replace(enrichment.rejected_files(listed)),
-                lambda: tables.items_without_id.replace(without_id.select("file_id", "item_index", "record_json")),
+                lambda: tables.retry_list.publish(enrichment.dropped_items(items)),
+                lambda: tables.rejected_files.publish(enrichment.rejected_files(listed)),
+                lambda: tables.items_without_id.publish(without_id.select("file_id", "item_index", "record_json")),
             )
     return tables
 
 
 def build_annotation_cache(responses: DataFrame, output: str) -> StoredTable:
-    """Store each thumbnail's latest error-free analysis; a later error never replaces it."""
+    """Publish as ``annotations`` each thumbnail's latest error-free analysis; a later error never replaces it."""
     good_id = F.when(F.col("service_error").isNull(), F.col("response_id"))
     cache = (
         responses.groupBy("image_url")
@@ -93,7 +93,7 @@ def build_annotation_cache(responses: DataFrame, output: str) -> StoredTable:
         .drop("analysis")
         .withColumnRenamed("text", "overlay_text")
     )
-    return StoredTable(responses.sparkSession, output).replace(cache)
+    return StoredTable(responses.sparkSession, f"{output}/annotations").publish(cache)
 
 
 def score_thumbnail_pixels(fetches: DataFrame, onnx_model: bytes, output: str) -> StoredTable:

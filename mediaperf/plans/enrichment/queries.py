@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaperf.operators.images import PIXEL_COLORS, ImageAnnotator, annotate_images
+from mediaperf.plans.collection.loading import Collection
 from mediaperf.plans.enrichment import audits, jobs
-from mediaperf.plans.enrichment.end_to_end import EnvelopesToFeatures
+from mediaperf.plans.enrichment.end_to_end import EnvelopesToFeatures, enrich_and_load
 from mediaperf.session import new_run_folder, spread
 from mediaperf.sources.tables import read_table, read_tables
 
@@ -55,6 +56,29 @@ def enrich_new_videos_job(spark: SparkSession, data_dir: str, output: str | None
     return enriched.unionByName(waiting, allowMissingColumns=True)
 
 
+def enrich_and_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring newly listed videos into a copy of the collection, and return the added documents.
+
+    The videos are enriched to JSON, and the ordinary load reads that folder. It accounts for every record
+    in the collection's ``loads`` table. Existing documents never change, and a second run adds nothing.
+    """
+    output = output or new_run_folder(spark, "enrich-and-load")
+    collection = Collection(spark, f"{output}/collection").start_from(read_table(spark, data_dir, "video_docs"))
+    enrich_and_load(*read_tables(spark, data_dir, *_INPUTS), collection, f"{output}/enriched")
+    return collection.loaded_documents().select(
+        F.col("id").alias("video_id"),
+        "_id",
+        "snippet.title",
+        F.col("snippet.thumbnails.high.url").alias("image_url"),
+        F.get_json_object("record_json", "$.contentDetails.duration").alias("duration"),
+        F.col("statistics.viewCount").alias("view_count"),
+        "analysis.labels",
+        F.col("analysis.text").alias("overlay_text"),
+        "analysis.num_faces",
+        "analysis.dominant_colors",
+    )
+
+
 def envelopes_to_features_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run enrichment, load and feature building, and return the features of each listed item.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mediaperf.operators.features import feature_rows, thumbnail_features, upload_features
 from mediaperf.plans.features import drift, lexicons, quality, splits, table
+from mediaperf.plans.features.history import FeatureHistory
 from mediaperf.session import new_run_folder
 from mediaperf.sources.stored import StoredTable
 from mediaperf.sources.tables import read_collection, read_table, read_tables, table_path
@@ -30,6 +31,16 @@ def flat_features_job(spark: SparkSession, data_dir: str, output: str | None = N
     return table.build_flat_feature_table(*halves, output or new_run_folder(spark, "flat-features")).table.read()
 
 
+def daily_feature_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return each uploaded video's features day by day, with its growth in views.
+
+    A day's newest record counts. ``views_per_day`` is the change since the video's snapshot before, and null
+    where either lacks a usable count. This runs all days; ``FeatureHistory`` also runs or repeats single ones.
+    """
+    history = FeatureHistory(spark, output or new_run_folder(spark, "feature-history"))
+    return history.run(read_table(spark, data_dir, "upload_objects")).read()
+
+
 def complete_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feature vectors of the complete documents; the dropped ones are stored with what they lack.
 

@@ -45,7 +45,7 @@ def build_feature_table(
     missing: MissingCounts = "zero",
     keep: Sequence[Column | str] = ("_id",),
 ) -> BuiltFeatures:
-    """Write the features of every document, replacing earlier output, in one pass without a shuffle."""
+    """Write the ``features`` of every document under ``output``, replacing earlier ones, without a shuffle."""
     require_fields(documents, REQUIRED_FIELDS)
     return _write_features(parse_documents(documents, keep, lexicon), output, missing)
 
@@ -91,7 +91,7 @@ def _write_features(parsed: DataFrame, output: str, missing: MissingCounts) -> B
     observed = with_ratios(parsed).observe(
         gaps, F.count("*").alias("n_rows"), *(F.count_if(F.col(name).isNull()).alias(name) for name in columns)
     )
-    table = StoredTable(parsed.sparkSession, output).replace(complete_features(observed, missing))
+    table = StoredTable(parsed.sparkSession, f"{output}/features").publish(complete_features(observed, missing))
     counts = gaps.get
     built = BuiltFeatures(table, counts.get("n_rows", 0), {name: counts.get(name, 0) for name in columns})
     log.info("Built features of %d rows; missing before filling: %s", built.n_rows, built.n_missing)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mediaperf.plans.traffic import labels, variants
+from mediaperf.plans.traffic import labels, variants, winners
+from mediaperf.session import new_run_folder
 from mediaperf.sources.tables import read_tables
 
 
@@ -35,6 +36,16 @@ def traffic_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.traffic_split_check(*read_tables(spark, data_dir, "thumbnail_variants", "engagement_events"))
 
 
+def pick_test_winners_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return which variants to roll out, to retire or to keep testing.
+
+    ``win_chance`` is the probability that a variant's true click rate is the greatest among its video's.
+    One that reaches 95% is rolled out and its rivals are retired; other tests go on.
+    """
+    inputs = read_tables(spark, data_dir, "thumbnail_variants", "engagement_events")
+    return winners.pick_winners(*inputs, output or new_run_folder(spark, "test-winners")).read()
+
+
 def variant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the clicks that each candidate thumbnail wins turn into watch time.
 

@@ -29,7 +29,7 @@ WITH docs AS (
         CASE WHEN json_type(parsed, '$.items') = 'ARRAY' THEN json_extract(parsed, '$.items[*]') END AS elements
     FROM api_envelopes
 ), items AS (
-    SELECT file_id, fetched_at, item_index,
+    SELECT file_id, fetched_at, item_index, item,
         item ->> '$.id' AS video_id,
         item ->> '$.snippet.thumbnails.high.url' AS image_url,
         item ->> '$.statistics.viewCount' AS view_text,

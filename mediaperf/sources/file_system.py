@@ -14,6 +14,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in reversed(files.globStatus(location) or []))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    files, location = _locate(spark, path)
+    if exists(spark, new_path) or not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     files, location = _locate(spark, path)

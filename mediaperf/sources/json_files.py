@@ -1,8 +1,8 @@
 """Splitting JSON files into video records.
 
 A file is a row with a ``body``. Each record comes out twice: as ``record``, typed by a declared
-schema, and as ``record_json``, its full text with the fields that no schema knows. A file without
-records stays as one row with a null position, so a single pass accounts for everything.
+schema, and as ``record_json``, its compact text with numbers as written and the fields that no schema
+knows. A file without records stays as one row with a null position, so one pass accounts for everything.
 """
 
 from __future__ import annotations
@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from mediaperf import schemas
 from mediaperf.functions.binding import let
-from mediaperf.functions.json_text import STRICT, is_valid_json, object_elements, parse_strict
+from mediaperf.functions.json_text import (
+    STRICT,
+    is_valid_json,
+    object_elements,
+    parse_strict,
+    protect_numbers,
+    restore_numbers,
+)
 from mediaperf.session import spread
+from mediaperf.sources.stored import StoredTable
 
 # A count written as a JSON number that Spark would print differently, such as 1.20e+03 or -0.
 _UNUSUAL_COUNT = (
@@ -22,13 +30,34 @@ _UNUSUAL_COUNT = (
 )
 
 
+class JsonLinesTable(StoredTable):
+    """A table of JSON lines, written from a single column of ready-made JSON text."""
+
+    def __init__(self, spark: SparkSession, path: str, record_schema: str):
+        super().__init__(spark, path, "record_json string", "text")
+        self.record_schema = record_schema
+
+    def read_lines(self) -> DataFrame:
+        """Each record's full text, as ``record_json``."""
+        return super().read()
+
+    def read(self) -> DataFrame:
+        return self.read_lines().select(F.inline(F.array(parse_record(F.col("record_json"), self.record_schema))))
+
+
 def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing files under a folder, in the shape of the ``api_envelopes`` table."""
     return _read_files(spark, folder).toDF("file_id", "file_name", "fetched_at", "body")
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploaded files under a folder, in the shape of the ``upload_objects`` table."""
+    """The uploaded files under a folder, in the shape of the ``upload_objects`` table.
+
+    In the output of an enrichment job, or other JSON lines that Spark wrote, each line counts as a file.
+    """
+    for path in (f"{folder}/records", folder):
+        if written := StoredTable(spark, path).folders():
+            return _read_lines(spark, written)
     return _read_files(spark, folder).toDF("object_id", "object_path", "uploaded_at", "body")
 
 
@@ -38,7 +67,7 @@ def split_envelopes(envelopes: DataFrame) -> DataFrame:
     The verdict is 'ok', 'empty', 'no_items' (valid JSON without an items array) or 'unreadable'.
     """
     items = object_elements(
-        _counts_as_written(F.col("body")), lambda body: parse_strict(body, "struct<items: array<string>>")["items"]
+        protect_numbers(F.col("body")), lambda body: parse_strict(body, "struct<items: array<string>>")["items"]
     )
     return spread(envelopes, "file_id").withColumn("items", items).withColumn(
         "verdict",
@@ -56,19 +85,24 @@ def envelope_items(envelopes: DataFrame, schema: str = schemas.RECORD) -> DataFr
     """
     rejection = F.when(F.col("items").isNull(), F.col("verdict"))
     files = split_envelopes(envelopes).withColumn("rejection", rejection).drop("verdict")
-    return _explode_records(files, "item_index", schema)
+    return _explode_records(files, "item_index", schema, F.array().cast("array<string>"))
 
 
 def upload_records(uploads: DataFrame, schema: str = schemas.ENRICHED_RECORD) -> DataFrame:
     """One row per element of an uploaded array, or for an uploaded object, at ``record_index``.
 
-    Elements that are no objects have a null ``record_json``. A rejected file has a ``rejection``
-    ('unreadable' or 'no_records') and keeps its ``body``; both are null in all other rows.
+    An element that is no object has a null ``record_json``, and its own text as ``body``. A rejected file
+    has a ``rejection`` ('unreadable' or 'no_records') and keeps its ``body``; both are null in all other rows.
     """
     body = F.col("body")
     rejection = F.when(F.array_size("items") > 0, None).when(is_valid_json(body), "no_records").otherwise("unreadable")
-    files = spread(uploads, "object_id").withColumn("items", uploaded_objects(_counts_as_written(body)))
-    return _explode_records(files.withColumn("rejection", rejection), "record_index", schema)
+    files = spread(uploads, "object_id").withColumn("items", uploaded_objects(protect_numbers(body)))
+    texts = F.transform(F.from_json(body, "array<variant>"), lambda element: F.to_json(element))
+    non_objects = F.coalesce(F.when(F.exists("items", lambda item: item.isNull()), texts), F.array())
+    records = _explode_records(files.withColumn("rejection", rejection), "record_index", schema, non_objects)
+    if "first_index" not in uploads.columns:
+        return records
+    return records.withColumn("record_index", F.col("first_index") + F.col("record_index")).drop("first_index")
 
 
 def uploaded_objects(body: Column) -> Column:
@@ -83,7 +117,7 @@ def uploaded_objects(body: Column) -> Column:
 
 def parse_record(record_json: Column, schema: str) -> Column:
     """Type a record; a field of another type than declared becomes null and the rest is kept."""
-    return F.from_json(record_json, schema, STRICT)
+    return F.from_json(F.regexp_replace(record_json, _UNUSUAL_COUNT, 'Count":"$1"'), schema, STRICT)
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,18 +127,31 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(file_id, "path", "modificationTime", F.col("content").cast("string"))
 
 
-def _counts_as_written(body: Column) -> Column:
-    return F.regexp_replace(body, _UNUSUAL_COUNT, 'Count":"$1"')
+def _read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """One row per line. Enriched records keep the id of their listing file, and their place in it as ``first_index``."""
+    origin = F.from_json("value", "_file_id bigint, _item_index int")
+    lines = spark.read.text(folders).select("value", "_metadata", F.inline(F.array(origin)))
+    return lines.select(
+        F.coalesce("_file_id", -1 - F.monotonically_increasing_id()).alias("object_id"),
+        F.col("_metadata.file_path").alias("object_path"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("value").alias("body"),
+        F.zeroifnull("_item_index").alias("first_index"),
+    )
 
 
-def _explode_records(files: DataFrame, position: str, schema: str) -> DataFrame:
+def _explode_records(files: DataFrame, position: str, schema: str, element_texts: Column) -> DataFrame:
+    def parsed(text: Column, element_text: Column) -> Column:
+        other_text = F.when(text.isNull(), element_text).alias("other_text")
+        return F.struct(text.alias("record_json"), parse_record(text, schema).alias("record"), other_text)
+
     # Parsing inside the generator keeps later filters from being pushed down as second parses.
-    records = F.transform(
-        "items", lambda text: F.struct(text.alias("record_json"), parse_record(text, schema).alias("record"))
-    )
-    file_columns = [name for name in files.columns if name != "items"]
+    records = F.zip_with(F.transform("items", restore_numbers), element_texts, parsed)
+    file_columns = [name for name in files.columns if name not in ("items", "body")]
+    rejected_body = F.when(F.col("rejection").isNotNull(), F.col("body"))
     return (
-        files.withColumn("body", F.when(F.col("rejection").isNotNull(), F.col("body")))
-        .select(*file_columns, F.posexplode_outer(records).alias(position, "parsed"))
-        .select(*file_columns, position, "parsed.record_json", "parsed.record")
+        files.withColumn("rejected_body", rejected_body)
+        .select(*file_columns, "rejected_body", F.posexplode_outer(records).alias(position, "parsed"))
+        .withColumn("body", F.coalesce("rejected_body", "parsed.other_text"))
+        .select(*file_columns, "body", position, "parsed.record_json", "parsed.record")
     )

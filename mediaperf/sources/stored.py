@@ -4,20 +4,23 @@ Every write is a plain Spark write to a new numbered folder under the table's pa
 Spark has put its ``_SUCCESS`` marker there. The table is its latest full write plus the additions
 since. Nothing is overwritten, so a write that stops halfway leaves the earlier table readable. A
 write may carry a token, such as a stream's batch number; a second write with that token is skipped.
-A table takes one writer at a time.
+A table takes one writer at a time. Results that other tools read are published as plain files instead.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mediaperf.session import small_frame
-from mediaperf.sources.file_system import matching_paths, remove_folder, stored_bytes
+from mediaperf.sources.file_system import exists, matching_paths, remove_folder, rename, stored_bytes
 
 _DIGITS = 8
 
@@ -31,15 +34,21 @@ class Commit(NamedTuple):
 
 
 class StoredTable:
-    """A Parquet table that can be replaced atomically or added to exactly once."""
+    """A table in any of Spark's file formats that can be replaced atomically or added to exactly once."""
 
-    read_format = "parquet"
-    write_format = "parquet"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        store_format: str = "parquet",
+        **options: str,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
+        self.store_format = store_format
+        self.options = options
         self._written_schema = None
         self._own_folders: set[str] = set()
 
@@ -51,6 +60,29 @@ class StoredTable:
         """Add rows to the table."""
         return self._write(rows, "add", token)
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> Self:
+        """Add a stream's batch, once, to a table that only grows. Its folder is found by path, without a listing."""
+        for number in count(batch_id + 1):
+            folder = self._folder(number, "add", f"batch-{batch_id}")
+            if not exists(self.spark, folder):
+                return self._save(rows, folder)
+            if exists(self.spark, f"{folder}/_SUCCESS"):
+                return self
+
+    def publish(self, rows: DataFrame) -> Self:
+        """Make the table's folder hold these rows as plain files and nothing else, so that any tool can read it.
+
+        The rows are written aside first. What the folder held before is kept there as an earlier version.
+        """
+        parent, _, name = self.path.rpartition("/")
+        version = f"{parent}/_versions/{name}-{time.time_ns()}"
+        self._save(rows, f"{version}-unfinished")
+        if exists(self.spark, self.path):
+            rename(self.spark, self.path, version)
+        rename(self.spark, f"{version}-unfinished", self.path)
+        self.spark.catalog.refreshByPath(self.path)
+        return self
+
     def has(self, token: str) -> bool:
         """Whether a write with this token has finished."""
         if not re.fullmatch(r"[\w-]+", token):
@@ -65,12 +97,15 @@ class StoredTable:
         return [commit.folder for commit in live]
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not show in the returned DataFrame."""
+        """The table as it is now. Later writes do not show in the DataFrame, and a ``publish`` ends its life."""
         return self._read(self.folders())
 
+    def read_last_write(self) -> DataFrame:
+        return self._read(self.folders()[-1:])
+
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:
-            return self.spark.read.load(folders, self.read_format, self.schema or self._written_schema)
+            return self.spark.read.load(folders, self.store_format, self.schema or self._written_schema, **self.options)
         if self.schema is None:
             raise FileNotFoundError(f"No finished write under {self.path}")
         return small_frame(self.spark, [], self.schema)
@@ -79,9 +114,14 @@ class StoredTable:
         if token and self.has(token):
             return self
         number = 1 + next((commit.number for commit in self._commits()), 0)
-        folder = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f".{token}" if token else "")
+        return self._save(rows, self._folder(number, kind, token), **options)
+
+    def _folder(self, number: int, kind: str, token: str) -> str:
+        return f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f".{token}" if token else "")
+
+    def _save(self, rows: DataFrame, folder: str, **options: object) -> Self:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, self.write_format, "errorifexists", **options)
+        writer.save(folder, self.store_format, "errorifexists", **self.options, **options)
         self._written_schema = rows.schema
         self._own_folders.add(folder)
         return self
@@ -98,24 +138,9 @@ class StoredTable:
         for commit in self._commits("/_SUCCESS"):
             live.append(commit)
             if commit.kind == "full":
-                break
-        return live[::-1]
-
-
-class JsonLinesTable(StoredTable):
-    """A table of JSON lines, written from a single column of ready-made JSON text."""
-
-    read_format = "json"
-    write_format = "text"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
-
-    def read_lines(self) -> DataFrame:
-        """Each record's full text, as ``record_json``."""
-        folders = self.folders()
-        lines = self.spark.read.text(folders) if folders else small_frame(self.spark, [], "value string")
-        return lines.toDF("record_json")
+                return live[::-1]
+        published = [Commit(0, "full", self.path)] if exists(self.spark, f"{self.path}/_SUCCESS") else []
+        return published + live[::-1]
 
 
 class MergedTable(StoredTable):
@@ -153,6 +178,10 @@ class MergedTable(StoredTable):
         self._remove_own_commits(before=live[0].number)
         return self
 
+    def merge_batch(self, changes: DataFrame, batch_id: int) -> Self:
+        """Merge a stream's batch in, once."""
+        return self.merge(changes, f"batch-{batch_id}")
+
     def compact(self) -> Self:
         """Fold all changes into one full write, which any Parquet reader can use."""
         return self.replace(self.read())

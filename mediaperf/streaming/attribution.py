@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediaperf.functions.times import MICROS_PER_SECOND, micros_between, truncated_micros
-from mediaperf.operators.joins import lookup
 from mediaperf.session import cached, run_concurrently
 from mediaperf.sources.stored import MergedTable
-from mediaperf.streaming.history import DailyHistory
+from mediaperf.streaming.history import History
 from mediaperf.streaming.job import StreamJob
 
 WINDOW_MICROS = 600 * MICROS_PER_SECOND
@@ -56,7 +55,7 @@ def credit_clicks(events: DataFrame) -> DataFrame:
 class ClickAttribution(StreamJob):
     """Credits that are corrected when a better impression arrives late.
 
-    A batch reads the past events of the days it touches, and keeps those of its own viewers and videos.
+    A batch takes from the past only the events of its own viewers and videos, in the slots next to its own.
     A credit can only move to a later impression, so merging keeps the greatest, and repeats are harmless.
     """
 
@@ -64,21 +63,20 @@ class ClickAttribution(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.history = DailyHistory(spark, f"{output}/history", _HISTORY)
+        self.history = History(spark, f"{output}/history", _HISTORY, WINDOW_MICROS)
         self.credits = MergedTable(spark, f"{output}/credits", _CREDITS, _best_credit)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(F.col("event_type").isin("impression", "click"))
         return relevant.dropna(subset=[*_PAIR, "event_time"]).drop("received_at", "watch_seconds")
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
-        recent = self.history.on_days_of(batch, _shifted(-WINDOW_MICROS), _shifted(WINDOW_MICROS))
-        with cached(batch.distinct()) as new:
-            related = lookup(recent, new.select(*_PAIR).distinct().hint("merge"), _PAIR, "left_semi")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct().select("*", self.history.slot_of("event_time"))) as new:
+            related = self.history.related_to(new, *_PAIR, reach=1)
             run_concurrently(
                 self.spark,
-                lambda: self.credits.merge(credit_clicks(new.unionByName(related)), token),
-                lambda: self.history.append(new, "event_time"),
+                lambda: self.credits.merge_batch(credit_clicks(new.unionByName(related).drop("slot")), batch_id),
+                lambda: self.history.append(new),
             )
 
     def result(self) -> DataFrame:
@@ -95,7 +93,3 @@ class ClickAttribution(StreamJob):
 def _best_credit(credits: DataFrame) -> DataFrame:
     clicks = credits.groupBy("click_id", "video_id", "viewer_id", "click_time")
     return clicks.agg(F.max("impression").alias("impression"))
-
-
-def _shifted(micros: int) -> Column:
-    return F.timestamp_micros(F.unix_micros("event_time") + micros)

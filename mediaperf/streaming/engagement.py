@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from mediaperf.functions.labels import sentiment_group
 from mediaperf.functions.numbers import finite_non_negative
-from mediaperf.functions.times import MICROS_PER_HOUR, micros_between, utc_date, utc_hour
+from mediaperf.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between, utc_date, utc_hour
 from mediaperf.operators.events import THUMBNAIL_KEY, count_of, shown_thumbnail, thumbnails
 from mediaperf.operators.features import with_ratios
 from mediaperf.operators.joins import lookup, measure_table
 from mediaperf.schemas import TABLES
 from mediaperf.session import cached, run_concurrently
 from mediaperf.sources.stored import MergedTable, RollupTable, StoredTable, summed_by
-from mediaperf.streaming.history import DailyHistory
+from mediaperf.streaming.history import History
 from mediaperf.streaming.job import StreamJob
 
 
 class EventRollup(StreamJob):
     """A job that counts each event once, however late or often it is delivered again.
 
-    Deliveries of an event are exact copies, so its id is looked for only under its day of receipt.
+    Deliveries of an event are exact copies, so its id is looked for only in its minute of receipt.
     """
 
     source = "engagement_events"
@@ -32,21 +32,21 @@ class EventRollup(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.seen = DailyHistory(spark, f"{output}/seen", "event_id bigint, token string")
+        self.seen = History(spark, f"{output}/seen", "event_id bigint, batch_id bigint", MICROS_PER_MINUTE)
 
     @abstractmethod
-    def add_events(self, events: DataFrame, token: str) -> None:
+    def add_events(self, events: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with events that no earlier batch held."""
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
-        earlier = self.seen.on_days_of(batch, "received_at").where(F.col("token") != token)
-        delivered = batch.drop(*self.unused_columns).dropDuplicates(["event_id"])
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        events = batch.drop(*self.unused_columns).select("*", self.seen.slot_of("received_at"))
+        earlier = self.seen.related_to(events, "event_id").where(F.col("batch_id") != batch_id)
         # Ids compress so well that their size on disk would tempt Spark into a broadcast.
-        with cached(delivered.join(earlier.hint("merge"), "event_id", "left_anti")) as new:
+        with cached(events.dropDuplicates(["event_id"]).join(earlier.hint("merge"), "event_id", "left_anti")) as new:
             run_concurrently(
                 self.spark,
-                lambda: self.add_events(new, token),
-                lambda: self.seen.append(new.withColumn("token", F.lit(token)), "received_at"),
+                lambda: self.add_events(new.drop("slot"), batch_id),
+                lambda: self.seen.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
             )
 
 
@@ -63,7 +63,7 @@ class HourlyEngagement(EventRollup):
         )
         self.untimed_events = StoredTable(spark, f"{output}/untimed_events", TABLES[self.source])
 
-    def add_events(self, events: DataFrame, token: str) -> None:
+    def add_events(self, events: DataFrame, batch_id: int) -> None:
         is_timed = F.col("event_time").isNotNull()
         contributions = events.where(is_timed).select(
             utc_hour("event_time").alias("hour_start"),
@@ -74,8 +74,8 @@ class HourlyEngagement(EventRollup):
         )
         run_concurrently(
             self.spark,
-            lambda: self.rollup.merge(contributions, token),
-            lambda: self.untimed_events.append(events.where(~is_timed).hint("rebalance"), token),
+            lambda: self.rollup.merge_batch(contributions, batch_id),
+            lambda: self.untimed_events.append_batch(events.where(~is_timed).hint("rebalance"), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -98,13 +98,13 @@ class VideoEngagement(EventRollup):
             summed_by("video_id", last_event_time=F.max),
         )
 
-    def add_events(self, events: DataFrame, token: str) -> None:
+    def add_events(self, events: DataFrame, batch_id: int) -> None:
         contributions = events.where(F.col("video_id").isNotNull()).select(
             "video_id",
             *(F.col("event_type").eqNullSafe(kind).cast("int").alias(name) for name, kind in self.COUNTS.items()),
             F.col("event_time").alias("last_event_time"),
         )
-        self.videos.merge(contributions, token)
+        self.videos.merge_batch(contributions, batch_id)
 
     def result(self) -> DataFrame:
         return with_ratios(self.videos.read()).select(
@@ -128,14 +128,14 @@ class SentimentDashboard(EventRollup):
         group = sentiment_group("analysis.labels").alias("sentiment_group")
         self._groups = measure_table(thumbnails(variants, documents, group)).rows
 
-    def add_events(self, events: DataFrame, token: str) -> None:
+    def add_events(self, events: DataFrame, batch_id: int) -> None:
         per_thumbnail = (
             events.where(F.col("event_time").isNotNull())
             .groupBy(utc_date("event_time").alias("event_date"), *shown_thumbnail())
             .agg(count_of("impression"), count_of("click"), count_of("view"))
         )
         grouped = lookup(per_thumbnail, self._groups, THUMBNAIL_KEY, "left").drop(*THUMBNAIL_KEY)
-        self.dashboard.merge(grouped.fillna("unknown", "sentiment_group"), token)
+        self.dashboard.merge_batch(grouped.fillna("unknown", "sentiment_group"), batch_id)
 
     def result(self) -> DataFrame:
         return self.dashboard.read().withColumn("ctr", F.try_divide("n_clicks", "n_impressions"))

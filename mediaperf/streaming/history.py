@@ -1,8 +1,8 @@
-"""What a stream remembers of past events, kept as a table by day.
+"""What a stream remembers of past events, kept as a table by time slot.
 
 A watermark would drop late events, and state without one grows for ever on the executors. With a
-table by day a batch reads only the days that its own events point to, however old those are, and
-a lost executor has no state to reload.
+table a batch reads only the slots that its own events point to, however old those are, and a lost
+executor has no state to reload.
 """
 
 from __future__ import annotations
@@ -10,26 +10,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaperf.functions.times import utc_day_number
+from mediaperf.functions.times import MICROS_PER_DAY, truncated_micros
 from mediaperf.session import small_frame
 from mediaperf.sources.file_system import matching_paths
 
+# The most hash buckets that a batch can broadcast, whatever its size.
+_N_BUCKETS = 2**22
 
-class DailyHistory:
-    """Parquet rows in one folder per UTC day. A replayed batch adds its rows again, so repeats must be harmless."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+class History:
+    """Parquet rows in a folder per UTC day, sorted by ``slot``, the start of their time slot in microseconds.
+
+    A replayed batch adds its rows again, so repeats must be harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, slot_micros: int):
         self.spark = spark
         self.path = path
-        self._no_rows = small_frame(spark, [], schema)
-
-    def append(self, rows: DataFrame, instant: Column | str) -> None:
-        """File each row under the day of the instant, in evenly sized files."""
-        filed = rows.select(*self._no_rows.columns, utc_day_number(instant).alias("day"))
-        filed.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
-
-    def on_days_of(self, rows: DataFrame, *instants: Column | str) -> DataFrame:
-        """The stored rows of every day on which one of these instants of the given rows falls."""
-        days = rows.select(F.explode(F.array(*map(utc_day_number, instants)))).distinct().collect()
-        folders = [folder for (day,) in days for folder in matching_paths(self.spark, f"{self.path}/day={day}")]
-        return self.spark.read.schema(self._no_rows.schema).parquet(*folders) if folders else self._no_rows
+        self.slot_micros = slot_micros
+        self._no_rows = small_frame(spark, [], f"{schema}, slot bigint")
+
+    def slot_of(self, instant: Column | str) -> Column:
+        return truncated_micros(instant, self.slot_micros).alias("slot")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have a ``slot``, in evenly sized files."""
+        day = F.expr(f"(slot - pmod(slot, {MICROS_PER_DAY})) div {MICROS_PER_DAY}").alias("day")
+        filed = rows.select(*self._no_rows.columns, day).hint("rebalance", "day").sortWithinPartitions("day", "slot")
+        filed.write.partitionBy("day").mode("append").parquet(self.path)
+
+    def related_to(self, rows: DataFrame, *keys: str, reach: int = 0) -> DataFrame:
+        """The stored rows that share the keys of one of these rows, within ``reach`` slots of it, and a few more.
+
+        Other slots are not read, and other keys are dropped by their hash before any shuffle.
+        """
+        shift = F.explode(F.lit([step * self.slot_micros for step in range(-reach, reach + 1)]))
+        wanted = rows.select(*keys, "slot", shift.alias("shift")).withColumn("slot", F.col("slot") + F.col("shift"))
+        bucket = F.pmod(F.hash(*keys, "slot"), F.lit(_N_BUCKETS))
+        buckets = F.broadcast(wanted.select(bucket.alias("bucket")).distinct())
+        return self.in_slots_of(wanted).join(buckets, bucket == F.col("bucket"), "left_semi")
+
+    def in_slots_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the slots that these rows name; Parquet's statistics skip the rest of those days."""
+        folders = {int(path.rpartition("=")[2]): path for path in matching_paths(self.spark, f"{self.path}/day=*")}
+        named = rows.select("slot").distinct().toArrow()["slot"].to_pylist() if folders else []
+        slots = [slot for slot in named if slot // MICROS_PER_DAY in folders]
+        if not slots:
+            return self._no_rows
+        days = self.spark.read.schema(self._no_rows.schema).parquet(*{folders[slot // MICROS_PER_DAY] for slot in slots})
+        return days.where(f"slot IN ({', '.join(map(str, slots))})")

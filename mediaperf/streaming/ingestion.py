@@ -12,8 +12,8 @@ from mediaperf.operators import enrichment, loading
 from mediaperf.operators.features import LABEL, upload_features
 from mediaperf.operators.joins import measure_table
 from mediaperf.session import cached, run_concurrently
-from mediaperf.sources.json_files import envelope_items, upload_records
-from mediaperf.sources.stored import JsonLinesTable, MergedTable, RollupTable, StoredTable, summed_by
+from mediaperf.sources.json_files import JsonLinesTable, envelope_items, upload_records
+from mediaperf.sources.stored import MergedTable, RollupTable, StoredTable, summed_by
 from mediaperf.streaming.job import StreamJob
 
 
@@ -38,16 +38,16 @@ class EnvelopeEnrichment(StreamJob):
         self.accounts = StoredTable(spark, f"{output}/accounts", self.ACCOUNTS)
         self._thumbnails = measure_table(enrichment.downloaded_thumbnails(fetches, responses)).rows
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         listed = envelope_items(batch, enrichment.ITEM_KEYS)
         with cached(enrichment.attach_analyses(listed, self._thumbnails)) as items:
             run_concurrently(
                 self.spark,
-                lambda: self.records.append(enrichment.enriched_lines(items), token),
-                lambda: self.dropped_items.append(enrichment.dropped_items(items), token),
-                lambda: self.rejected_files.append(enrichment.rejected_files(items), token),
+                lambda: self.records.append_batch(enrichment.enriched_lines(items), batch_id),
+                lambda: self.dropped_items.append_batch(enrichment.dropped_items(items), batch_id),
+                lambda: self.rejected_files.append_batch(enrichment.rejected_files(items), batch_id),
             )
-            self.accounts.append(self._accounts_of(items), token)
+            self.accounts.append_batch(self._accounts_of(items), batch_id)
 
     def result(self) -> DataFrame:
         return self.accounts.read()
@@ -78,7 +78,7 @@ class CollectionUpsert(StreamJob):
         )
         self.quarantine = loading.quarantine_table(spark, output)
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(upload_records(batch)) as records:
             changes = (
                 loading.new_documents(records)
@@ -87,8 +87,8 @@ class CollectionUpsert(StreamJob):
             )
             run_concurrently(
                 self.spark,
-                lambda: self.videos.merge(changes, token),
-                lambda: self.quarantine.merge(loading.rejects(records, require_id=True), token),
+                lambda: self.videos.merge_batch(changes, batch_id),
+                lambda: self.quarantine.merge_batch(loading.rejects(records, require_id=True), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -119,7 +119,7 @@ class UploadScoring(StreamJob):
             summed_by("upload_date"),
         )
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         scored = upload_features(batch).select(
             "object_id", "record_index", "uploaded_at", "video_id", LABEL, self.model.prediction().alias("prediction")
         )
@@ -135,8 +135,8 @@ class UploadScoring(StreamJob):
             )
             run_concurrently(
                 self.spark,
-                lambda: self.predictions.append(scored, token),
-                lambda: self.daily_totals.merge(contributions, token),
+                lambda: self.predictions.append_batch(scored, batch_id),
+                lambda: self.daily_totals.merge_batch(contributions, batch_id),
             )
 
     def result(self) -> DataFrame:

@@ -9,8 +9,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mediaperf.session import session_settings
-
 log = logging.getLogger(__name__)
 
 
@@ -18,23 +16,21 @@ class StreamJob(ABC):
     """A stream that keeps tables under one output folder current.
 
     After a stop Spark hands the unfinished batch over again. Every table write carries the batch's
-    token, so the writes that had finished are skipped and the others are made up.
+    number, so the writes that had finished are skipped and the others are made up.
     """
 
     source: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
-    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run in the stream itself, the stateful ones among them."""
+        """The steps that run in the stream itself, where filters reach the files."""
         return stream
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one prepared batch."""
 
     @abstractmethod
@@ -44,9 +40,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch per ``interval``, such as '1 minute'; without one, stop when all input is processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        with session_settings(self.spark, self.settings):
-            return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process)
+        return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
@@ -54,5 +49,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_batch(batch, f"batch-{batch_id}")
+        self.write_batch(batch, batch_id)
         log.info("%s finished batch %d", type(self).__name__, batch_id)

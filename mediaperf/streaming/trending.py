@@ -5,61 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mediaperf.functions.times import MICROS_PER_HOUR
 from mediaperf.operators.ordering import top_k
+from mediaperf.session import materialize, run_concurrently
 from mediaperf.sources.stored import RollupTable
-from mediaperf.streaming.job import StreamJob
+from mediaperf.streaming.engagement import EventRollup
+from mediaperf.streaming.history import History
 
-WINDOW_LENGTH = "24 hours"
-WINDOW_SLIDE = "6 hours"
+SLIDE_MICROS = 6 * MICROS_PER_HOUR
+SLIDES_PER_WINDOW = 4
 
 _RANKING = "window_start timestamp, view_rank int, video_id string, n_views bigint, view_share double"
 
-# State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+class TrendingVideos(EventRollup):
+    """The most viewed videos of each sliding day, exact however late a view arrives.
 
-class TrendingVideos(StreamJob):
-    """The most viewed videos of each sliding day, kept exact without going back over earlier counts.
-
-    The state holds the views per window and video, and a batch yields the counts that changed.
-    Counts only grow, so the new leaders are among the old leaders and the changed videos. A window's
-    total travels as a row with a null video, which always has rank 0.
-
-    By default no view is too late and the state is kept for good. A ``max_delay``, such as '7 days',
-    bounds the state and ignores views that are further behind the newest one.
+    Each batch stores its views per six-hour slot and video, and adds up only the videos and windows
+    that it touches. Counts only grow, so the new leaders are among the old leaders and those videos.
+    A window's total travels as a row with a null video, which always has rank 0.
     """
 
-    source = "engagement_events"
-    output_mode = "update"
-    settings = _STATE_SETTINGS
-
-    def __init__(self, spark: SparkSession, output: str, k: int = 10, max_delay: str | None = None):
+    def __init__(self, spark: SparkSession, output: str, k: int = 10):
         super().__init__(spark, output)
         self.k = k
-        self.max_delay = max_delay
+        self.counts = History(spark, f"{output}/counts", "video_id string, n bigint, batch_id bigint", SLIDE_MICROS)
         self.ranking = RollupTable(spark, f"{output}/ranking", _RANKING, self._ranked)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        views = stream.where(F.col("event_type") == "view").select("event_id", "event_time", "video_id").dropna()
-        if self.max_delay:
-            views = views.withWatermark("event_time", self.max_delay)
-        return (
-            views.dropDuplicates(["event_id", "event_time"])
-            .withColumn("video_id", F.explode(F.array("video_id", F.lit(None))))
-            .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), "video_id")
-            .agg(F.count("*").alias("n_views"))
-            .select(F.col("window.start").alias("window_start"), "video_id", "n_views")
+        views = stream.where(F.col("event_type") == "view")
+        return views.select("event_id", "event_time", "received_at", "video_id").dropna()
+
+    def add_events(self, events: DataFrame, batch_id: int) -> None:
+        added = materialize(
+            events.withColumn("video_id", F.explode(F.array("video_id", F.lit(None))))
+            .groupBy(self.counts.slot_of("event_time"), "video_id")
+            .agg(F.count("*").alias("n"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        )
+        nearby = self.counts.related_to(added, "video_id", reach=SLIDES_PER_WINDOW - 1)
+        starts = F.array(*(F.timestamp_micros(F.col("slot") - i * SLIDE_MICROS) for i in range(SLIDES_PER_WINDOW)))
+        # Windows at the rim, which the batch did not touch, come out too low and lose to their stored counts.
+        totals = (
+            added.unionByName(nearby)
+            .distinct()
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("window_start", "video_id")
+            .agg(F.sum("n").alias("n_views"))
+        )
+        run_concurrently(
+            self.spark,
+            lambda: self.ranking.merge_batch(self._ranked(totals), batch_id),
+            lambda: self.counts.append(added),
         )
-
-    def write_batch(self, batch: DataFrame, token: str) -> None:
-        """Merging counts twice is harmless, and a skipped write would leave the state behind: hence no token."""
-        self.ranking.merge(self._ranked(batch))
 
     def result(self) -> DataFrame:
         return self.ranking.read().where(F.col("view_rank") > 0)

@@ -1,6 +1,7 @@
 """Loading and upkeep of the collection. The broken files are made up for the tests."""
 
 import json
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from mediaperf.operators.flatten import flatten
 from mediaperf.plans.collection import upkeep
 from mediaperf.plans.collection.flat import store_halves
-from mediaperf.plans.collection.loading import Collection, CurrentVideos
-from mediaperf.plans.collection.queries import load_collection_job
+from mediaperf.plans.collection.loading import Collection, CurrentVideos, IncompleteLoad
+from mediaperf.plans.collection.queries import flatten_undeclared_fields_job, load_collection_job, migrate_collection_job
 from mediaperf.schemas import SchemaError
 from mediaperf.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.faults import stopped_at
-from tests.samples import document, record, table, upload
+from tests.samples import document, record, table, upload, write_tables
 
 UPLOADS = [
     upload(1, [record("old", views="2"), record("new", views="3"), record(None), 5], seconds=10),
@@ -53,8 +54,8 @@ def test_loading_again_appends_under_new_ids(spark, uploads, output):
     first_ids = tuples_of(collection.documents.read(), "_id")
     all_ids = tuples_of(collection.load_all(uploads).documents.read(), "_id")
     assert len(set(all_ids)) == 10 and all_ids[:5] == first_ids
-    rejects = tuples_of(collection.quarantine.read(), "object_id", "reason")
-    assert rejects == [(1, "not_an_object"), (4, "unreadable"), (5, "no_records")]
+    rejects = tuples_of(collection.quarantine.read(), "object_id", "reason", "content")
+    assert rejects == [(1, "not_an_object", "5"), (4, "unreadable", '[{"id": "cut'), (5, "no_records", "[]")]
 
 
 @pytest.mark.parametrize("write", ["/documents/", "/quarantine/"])
@@ -109,3 +110,55 @@ def test_any_schema_flattens(spark):
     assert rows_of(flatten(nested)) == [{"a_b_c.d": 1.0, "a_b_on": True, "a_m": '{"k":2}'}]
     with pytest.raises(SchemaError, match="a_b"):
         flatten(spark.sql("SELECT named_struct('b', 1) AS a, 2 AS a_b"))
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_a_migrated_collection_holds_the_copied_and_the_loaded_documents(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    migrated, loaded = migrate_collection_job(spark, folder), load_collection_job(spark, folder)
+    fields = "id snippet.title snippet.tags status.madeForKids statistics.viewCount analysis.labels analysis.text"
+    source = tuples_of(read_table(spark, folder, "video_docs"), "_id", "_id", *fields.split(), "analysis.dominant_colors")
+    assert_same_rows(tuples_of(migrated.where("origin = 'copied'").drop("origin")), source)
+    shared = ("video_id", "title", "view_count", "labels")
+    expected = tuples_of(loaded, F.concat_ws("/", "object_id", "record_index"), *shared)
+    assert tuples_of(migrated.where("origin = 'loaded'"), "source_key", *shared) == expected
+    assert migrated.select("_id").distinct().count() == len(source) + len(expected)
+
+
+def test_a_copy_that_differs_from_its_source_fails_the_migration(spark, documents, output):
+    target = Collection(spark, output, "json", compression="gzip").migrate_from(documents)
+    with pytest.raises(IncompleteLoad, match="1 documents"):
+        target.migrate_from(documents.replace("old", "changed", "id"))
+
+
+def test_undeclared_fields_get_columns_of_the_type_of_their_values(spark, tmp_path):
+    body = r"""[
+        {"n": 1, "mixed": 1.20e3, "on": true, "a": {"b": "x", "e": {}}, "list": [{"z": 1.50, "a": "true"}], "_id": "[1]"},
+        {"n": 2.5, "mixed": false, "on": null, "a.b": "true", "N": "é\n", "": "{}", "true": {"[": "\"{"}},
+        {"mixed": [1.0, "{"], "a": 7, "list": {"inner": null}, "twice": 1, "twice": 1}, {}]"""
+    found = flatten_undeclared_fields_job(spark, write_tables(tmp_path, upload_objects=[upload(1, body=body)]))
+    assert tuples_of(found.drop("object_id")) == [
+        (0, "_id", "string", None, "[1]", None),
+        (0, "a.b", "string", None, "x", None),
+        (0, "list", "list", None, None, '[{"z":1.50,"a":"true"}]'),
+        (0, "mixed", "string", None, "1.20e3", None),
+        (0, "n", "double", 1, None, None),
+        (0, "on", "boolean", None, "True", None),
+        (1, "", "string", None, "{}", None),
+        (1, "N", "string", None, "é\n", None),
+        (1, "a.b", "string", None, "true", None),
+        (1, "mixed", "string", None, "False", None),
+        (1, "n", "double", 2.5, None, None),
+        (1, "true.[", "string", None, '"{', None),
+        (2, "a", "double", 7, None, None),
+        (2, "mixed", "string", None, '[1.0,"{"]', None),
+        (2, "twice", "double", 1, None, None),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+def test_the_wide_table_has_a_cell_for_every_leaf_that_the_census_counts(spark, request, tables):
+    folder, expected = request.getfixturevalue(tables), defaultdict(int)
+    for row in upkeep.field_census(read_table(spark, folder, "upload_objects")).where("json_type != 'null'").collect():
+        expected[row.field_path] += row.n_records
+    assert dict(flatten_undeclared_fields_job(spark, folder).groupBy("field_path").count().collect()) == expected

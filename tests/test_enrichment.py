@@ -4,14 +4,17 @@ import json
 
 import pytest
 
+from mediaperf.catalog import QUERIES
+from mediaperf.plans.collection.loading import Collection
 from mediaperf.plans.enrichment.end_to_end import EnvelopesToFeatures
-from mediaperf.plans.enrichment.jobs import enrich_new_videos, enrich_videos
-from tests.compare import tuples_of
+from mediaperf.plans.enrichment.jobs import EnrichmentOutput, enrich_new_videos, enrich_videos
+from mediaperf.sources.json_files import read_upload_files
+from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.faults import stopped_at
 from tests.samples import analysis, document, envelope, fetch, record, response, table
 
 ITEMS = [
-    {**record("good", url="good"), "etag": {"unknown": [1, "é"]}},
+    {**record("good", url="good"), "etag": {"unknown": [1.5, "é"], "analysis": "kept"}, "analysis": {"old": True}},
     record("no url"),
     record("not fetched", url="gone"),
     record("not annotated", url="waiting"),
@@ -37,6 +40,7 @@ def test_records_keep_all_their_fields_and_a_rerun_replaces_them(inputs, output)
     lines = [json.loads(text) for (text,) in tables.records.read_lines().collect()]
     origin = {"_file_id": 1, "_item_index": 0, "_response_id": 2}
     assert len(lines) == 3 and {**ITEMS[0], "analysis": analysis(["Smile"]), **origin} in lines
+    assert inputs[0].sparkSession.read.json(f"{output}/records").count() == 3
     dropped = tuples_of(tables.dropped_items.read(), "item_index", "reason")
     assert dropped == [(1, "no_url"), (2, "not_fetched"), (3, "not_annotated")]
     assert tuples_of(tables.rejected_files.read(), "file_id", "reason", "body") == [(2, "unreadable", "<html>")]
@@ -63,3 +67,30 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(inputs, output):
     job = EnvelopesToFeatures(*(rows.limit(0) for rows in inputs), output)
     assert tuples_of(job.run().read(), "item_index", "sentiment_score") == [(0, 1.0), (4, 0.0), (5, 1.0)]
     assert tuples_of(job.report.read()) == [("enrich", 7, 3, 4), ("features", 3, 3, 0), ("load", 3, 3, 0)]
+
+
+@pytest.mark.parametrize("name", ["enrich_videos_job", "enrich_new_videos_job", "stream_enrich_envelopes"])
+def test_the_output_of_every_enrichment_can_be_loaded(spark, tiny_dir, output, name):
+    QUERIES[name](spark, tiny_dir, f"{output}/enriched")
+    written = tuples_of(EnrichmentOutput(spark, f"{output}/enriched").records.read_lines())
+    collection = Collection(spark, f"{output}/collection").load_all(read_upload_files(spark, f"{output}/enriched"))
+    assert written and tuples_of(collection.documents.read(), "record_json") == written
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_new_listings_are_enriched_and_loaded_once(spark, request, tables, output):
+    folder = request.getfixturevalue(tables)
+    first, second = (rows_of(QUERIES["enrich_and_load_job"](spark, folder, output)) for _ in range(2))
+    assert_same_rows(first, second)
+    assert len({row.pop("_id") for row in first}) == len(first) > 0
+    expected = """
+        SELECT video_id, item ->> '$.snippet.title' AS title, image_url, item ->> '$.contentDetails.duration' AS duration,
+            view_text AS view_count, labels, overlay_text, num_faces, dominant_colors
+        FROM (
+            FROM items QUALIFY row_number() OVER (
+                PARTITION BY video_id ORDER BY fetched_at DESC, file_id DESC, item_index DESC) = 1
+        ) JOIN fetched USING (image_url) JOIN good_analyses USING (image_url)
+        WHERE video_id NOT IN (SELECT id FROM videos)"""
+    assert_same_rows(first, sql_rows(folder, expected))
+    loads = Collection(spark, f"{output}/collection").loads.read()
+    assert tuples_of(loads, "n_loaded", "n_skipped", "n_rejected") == [(0, len(first), 0), (len(first), 0, 0)]

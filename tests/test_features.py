@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from mediaperf.models.scaling import Scaling
 from mediaperf.operators.features import feature_rows
 from mediaperf.plans.features.drift import feature_drift
+from mediaperf.plans.features.history import FeatureHistory
 from mediaperf.plans.features.queries import random_holdout_split
 from mediaperf.plans.features.table import build_feature_table, incomplete_documents, standardize_features
 from mediaperf.schemas import SchemaError
 from mediaperf.sources.stored import StoredTable
 from mediaperf.sources.tables import read_table
 from tests.compare import tuples_of
-from tests.samples import document, table
+from tests.samples import document, record, table, upload
 
 
 @pytest.fixture
@@ -45,6 +47,7 @@ def test_missing_counts_are_reported_and_then_filled(documents, output):
 def test_incomplete_documents_can_be_dropped_instead(documents, output):
     build_feature_table(documents, output)
     assert tuples_of(build_feature_table(documents, output, missing="drop").table.read(), "_id") == [("a",), ("b",)]
+    assert tuples_of(documents.sparkSession.read.parquet(f"{output}/features"), "_id") == [("a",), ("b",)]
     assert tuples_of(incomplete_documents(documents)) == [
         ("c", ["like_count", "comment_count"]),
         ("d", ["view_count", "like_count"]),
@@ -88,3 +91,24 @@ def test_the_random_split_is_even_complete_and_repeatable(spark, large_dir, outp
 
     (folder,) = StoredTable(spark, output).folders()
     assert spark.read.parquet(f"{folder}/split=test").count() == n_test
+
+
+def test_history_days_can_be_run_in_any_order_again_and_without_their_uploads(spark, output):
+    day, history = 86_400, FeatureHistory(spark, output)
+    files = [
+        upload(1, [record("v", views="5"), record("v", views="10"), record(None)], seconds=day - 0.000001),
+        upload(2, record("v", views="40"), seconds=day),
+        upload(3, record("v", views="100"), seconds=3 * day),
+    ]
+    uploads = table(spark, "upload_objects", files)
+
+    def growth_after(rows, *days):
+        for number in days:
+            history.run(rows, date(2025, 3, number), date(2025, 3, number))
+        return tuples_of(history.read(), F.dayofmonth("snapshot_date"), "views_per_day")
+
+    assert growth_after(uploads, 4, 1) == [(1, None), (4, 30)]
+    assert growth_after(uploads, 2, 2) == [(1, None), (2, 30), (4, 30)]
+    assert history.read().agg(F.max("previous_date")).first()[0] == date(2025, 3, 2)
+    assert growth_after(uploads.limit(0), 1) == [(2, None), (4, 30)]
+    assert tuples_of(history.quarantine.read(), "object_id", "reason") == [(1, "no_id")]

@@ -34,6 +34,13 @@ def test_counts_stay_as_written(spark):
     assert tuples_of(records, "record_index", "record.statistics.viewCount") == list(enumerate(counts))
 
 
+def test_a_record_keeps_the_text_of_all_its_numbers(spark):
+    text = r'''{"viewCount":1.20e3,"a":[0.12345678901234567890123,-0,{"b":1E400}],"c":"1.50, \"2.0]","d":7}'''
+    bodies = [f"[{text}]", '{"a":01.5}', '{1.5:2}', '{"a":1.}', '{"a":1.5.5}']
+    uploads = table(spark, "upload_objects", [upload(i, body=body) for i, body in enumerate(bodies)])
+    assert tuples_of(upload_records(uploads).dropna(subset="record_json"), "object_id", "record_json") == [(0, text)]
+
+
 @pytest.mark.parametrize("tags", ["one", 5, {"a": [1]}, [{"a": 1}]])
 def test_a_field_of_the_wrong_type_costs_no_other_field(spark, tags):
     odd = {"snippet": {"tags": tags, "title": "kept"}, "status": [1], "id": "a", "extra": {"x": [1]}}
@@ -69,6 +76,22 @@ def test_a_token_is_written_once(spark, output):
     assert StoredTable(spark, output).read().count() == 3
 
 
+def test_a_batch_is_added_once_even_after_a_failed_attempt(spark, output):
+    stored = StoredTable(spark, output).append_batch(spark.range(1), 0)
+    Path(output, "00000002-add.batch-1").mkdir()
+    for batch_id in (1, 1, 2):
+        stored.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert tuples_of(stored.read()) == [(0,), (1,), (2,)]
+
+
+def test_a_published_table_is_plain_files_and_survives_a_failed_write(spark, output):
+    stored = StoredTable(spark, f"{output}/table").publish(spark.range(5)).publish(spark.range(7, 8))
+    with pytest.raises(Exception, match="disk full"):
+        stored.publish(spark.range(8).where(F.assert_true(F.col("id") < 7, "disk full").isNull()))
+    assert tuples_of(spark.read.parquet(stored.path)) == [(7,)]
+    assert tuples_of(stored.append(spark.range(1)).read()) == [(0,), (7,)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     stored = StoredTable(spark, output).replace(spark.range(2))
     with pytest.raises(Exception, match="disk full"):

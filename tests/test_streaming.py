@@ -16,6 +16,7 @@ from mediaperf.statements import statement
 from mediaperf.streaming.arrivals import read_arrivals
 from mediaperf.streaming.attribution import ClickAttribution
 from mediaperf.streaming.engagement import HourlyEngagement
+from mediaperf.streaming.history import History
 from mediaperf.streaming.trending import TrendingVideos
 from tests.compare import assert_same_rows, rows_of, run_sql, sql_rows, tuples_of
 from tests.faults import stopped_at
@@ -75,11 +76,32 @@ def test_the_rollup_is_current_after_each_file_and_takes_very_late_events(spark,
     assert tuples_of(job.untimed_events.read(), "event_id") == [(2,)]
 
 
-@pytest.mark.parametrize("max_delay, ranked", [(None, {"new", "old"}), ("7 days", {"new"})])
-def test_trending_ignores_late_views_only_if_asked_to(spark, output, deliver, max_delay, ranked):
-    job = TrendingVideos(spark, output, max_delay=max_delay)
-    deliver(job, event(1, "view", 30 * DAY, "new"))
-    assert {row.video_id for row in deliver(job, event(2, "view", 0, "old")).collect()} == ranked
+def test_trending_adds_very_late_views_to_earlier_counts_once(spark, output, deliver):
+    job = TrendingVideos(spark, output, k=1)
+    first = [event(1, "view", 0, "a"), event(2, "view", 0, "b"), event(3, "view", 30 * DAY, "new")]
+    deliver(job, *first)
+    result = deliver(job, *first, event(4, "view", DAY - 1, "b", delay=400 * DAY))
+    leaders = [(video, n_views) for _, video, n_views in tuples_of(result, "window_start", "video_id", "n_views")]
+    assert leaders == [*[("a", 1)] * 3, ("b", 2), *[("b", 1)] * 3, *[("new", 1)] * 4]
+
+
+@pytest.mark.parametrize("job_type, spacing", [(HourlyEngagement, 1), (ClickAttribution, 10), (TrendingVideos, 900)])
+def test_on_time_batches_read_no_more_history_as_it_grows(spark, output, deliver, monkeypatch, job_type, spacing):
+    in_slots_of, n_scanned = History.in_slots_of, []
+
+    def measured(history, rows):
+        stored = in_slots_of(history, rows)
+        stored.collect()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_scanned[-1] += scan.metrics().apply("numOutputRows").value()
+        return stored
+
+    monkeypatch.setattr(History, "in_slots_of", measured)
+    job = job_type(spark, output)
+    for batch in range(6):
+        n_scanned.append(0)
+        deliver(job, *(event(i, ["view", "click"][i % 2], i * spacing) for i in range(120 * batch, 120 * batch + 120)))
+    assert 0 < n_scanned[2] == max(n_scanned)
 
 
 def test_a_late_impression_takes_over_a_credit_across_midnight(spark, output, deliver):
