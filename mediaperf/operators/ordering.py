@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaperf.operators.joins import lookup
-from mediaperf.session import materialize
+from mediaperf.session import materialize, small_frame
 
 _SLICE = "_slice"
 
@@ -119,6 +119,20 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     return joined.withColumn(name, previous).drop(_SLICE, "_carried")
 
 
+def with_following(rows: DataFrame, order: Sequence[str], value: Column, n: int, name: str) -> DataFrame:
+    """Add, as ``name``, the array of ``value`` in the ``n`` rows that come next in the order; fewer near the end."""
+    slices = _sliced(rows, [], order)
+    numbers = sorted(number for (number,) in slices.select(_SLICE).distinct().collect())
+    earlier = small_frame(rows.sparkSession, zip(numbers[1:], numbers), f"{_SLICE} int, _earlier int")
+    # Each slice lends its first rows to the one before it.
+    heads = top_k(slices, [_SLICE], order, n, "_position").join(F.broadcast(earlier), _SLICE)
+    lent = heads.select(*rows.columns, F.col("_earlier").alias(_SLICE), F.lit(True).alias("_is_lent"))
+    both = lent.unionByName(slices, allowMissingColumns=True).repartitionById(max(numbers, default=0) + 1, _SLICE)
+    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    following = F.array_compact(F.array(*(F.lead("_value", step).over(in_slice) for step in range(1, n + 1))))
+    return both.withColumn("_value", value).withColumn(name, following).where("_is_lent IS NULL").select(*rows.columns, name)
+
+
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Range boundaries come from a sample, so the slices are stored before anything relies on them."""
     return materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))

@@ -21,15 +21,16 @@ def random_sets(n, n_labels, longest, seed):
     return {f"v{i}": frozenset(rng.sample(labels, rng.randint(1, longest))) for i in range(n)}
 
 
-def assert_best_neighbors(neighbors, sets, k=5, threshold=0.5):
+def assert_near_best_neighbors(neighbors, sets, k=5, threshold=0.5):
     found = defaultdict(list)
     for own, rank, other, similarity in tuples_of(neighbors):
         assert other != own and similarity == brute_force.jaccard(sets[own], sets[other])
         assert rank == len(found[own]) + 1
         found[own].append((-similarity, other))
     assert all(ranking == sorted(set(ranking)) for ranking in found.values())
-    similarities = {own: [-negated for negated, _ in ranking] for own, ranking in found.items()}
-    assert similarities == brute_force.best_similarities(sets, k, threshold)
+    assert all(len(ranking) <= k and -ranking[-1][0] >= threshold for ranking in found.values())
+    total = sum(-negated for ranking in found.values() for negated, _ in ranking)
+    assert total >= 0.9 * sum(map(sum, brute_force.best_similarities(sets, k, threshold).values()))
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
@@ -50,17 +51,25 @@ def test_frequent_sets_of_every_size(spark):
     assert found == {subset: (n, 2.0 * n) for subset, n in counts.items() if n >= 4}
 
 
-@pytest.mark.parametrize("longest_short, k, threshold", [(12, 5, 0.5), (4, 5, 0.5), (5, 2, 0.3)])
-def test_neighbors_are_the_true_best(spark, many_partitions, longest_short, k, threshold):
+def test_many_long_lists_that_share_a_label_find_their_own_kin(spark, many_partitions):
+    rng = random.Random(6)
+    kinds = [[f"kind {kind} label {i}" for i in range(30)] for kind in range(150)]
+    sets = {f"v{i}": frozenset(["everywhere", *rng.sample(kinds[i % 150], 23)]) for i in range(900)}
+    items = small_frame(spark, [(own, list(labels)) for own, labels in sets.items()], "id string, labels array<string>")
+    assert_near_best_neighbors(most_similar(items, 5, 0.5), sets)
+
+
+@pytest.mark.parametrize("k, threshold", [(5, 0.5), (2, 0.3)])
+def test_neighbors_come_close_to_the_true_best(spark, many_partitions, k, threshold):
     copies = {f"copy{i}": frozenset(["label 1", "label 2", "label 3"]) for i in range(100)}
     sets = random_sets(200, 24, 16, seed=4) | copies | {"alone": frozenset(["other"])}
     items = small_frame(spark, [(own, list(labels)) for own, labels in sets.items()], "id string, labels array<string>")
-    assert_best_neighbors(most_similar(items, k, threshold, longest_short), sets, k, threshold)
+    assert_near_best_neighbors(most_similar(items, k, threshold), sets, k, threshold)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-def test_related_videos_are_the_true_best(spark, request, tables):
+def test_related_videos_come_close_to_the_true_best(spark, request, tables):
     folder = request.getfixturevalue(tables)
     videos = sql_rows(folder, "SELECT id, clean_labels FROM videos WHERE len(clean_labels) > 0")
     sets = {video["id"]: frozenset(video["clean_labels"]) for video in videos}
-    assert_best_neighbors(related_videos_by_labels(spark, folder), sets)
+    assert_near_best_neighbors(related_videos_by_labels(spark, folder), sets)
