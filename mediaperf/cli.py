@@ -8,18 +8,23 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mediaperf.catalog import QUERIES
+from mediaperf.plans.collection.flat import store_wide_table
 from mediaperf.plans.collection.loading import Collection, CurrentVideos
 from mediaperf.plans.enrichment.end_to_end import EnvelopesToFeatures
 from mediaperf.plans.enrichment.jobs import enrich_new_videos, enrich_videos, score_thumbnail_pixels
 from mediaperf.plans.enrichment.remote import annotate_listed_thumbnails
+from mediaperf.plans.features.history import FeatureHistory
 from mediaperf.plans.features.table import build_feature_table
-from mediaperf.plans.training.comparison import train_and_compare
-from mediaperf.plans.training.scoring import save_linear_view_model, save_view_model, score_uploads
+from mediaperf.plans.training.comparison import train_and_compare, train_on_features
+from mediaperf.plans.training.prepublication import recommend_thumbnails, save_thumbnail_model
+from mediaperf.plans.training.promotion import ModelRegistry
+from mediaperf.plans.training.scoring import save_linear_view_model, save_view_model, score_uploads, score_with_best_run
 from mediaperf.session import build_session
 from mediaperf.sources.json_files import read_envelope_files, read_upload_files
 from mediaperf.sources.tables import append_to, read_as, read_collection
@@ -32,10 +37,13 @@ from mediaperf.streaming.trending import TrendingVideos
 LOCATIONS = {
     "data": "folder that holds the input tables as <name>.parquet",
     "envelopes": "table of listing files, or with --json-files a folder of them",
-    "uploads": "table of uploaded files, or with --json-files a folder of them",
+    "uploads": "table of uploaded files, or with --json-files a folder of them or the output of an enrichment",
     "fetches": "table of download attempts",
     "responses": "table of annotation responses",
     "collection": "table of documents",
+    "features": "feature table",
+    "videos": "folder that 'upsert' keeps current",
+    "registry": "folder of numbered model versions",
     "variants": "table of candidate thumbnails",
     "landing": "folder in which the stream's Parquet files arrive",
     "model": "folder of a saved model",
@@ -124,13 +132,24 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append uploaded records to a collection."""
-    collection = Collection(spark, args.output)
+    collection = Collection(spark, args.output, args.store_format, **dict(args.store_option))
     if args.start_from:
         collection.start_from(read_collection(spark, args.start_from))
     load = collection.load_new if args.new_only else collection.load_all
     return load(*_inputs(spark, args, "uploads")).documents.read()
 
 
+def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a collection to a store of another format, and verify the copy."""
+    target = Collection(spark, args.output, args.target_format, **dict(args.target_option))
+    return target.migrate_from(*_inputs(spark, args, "collection")).documents.read()
+
+
+def _flatten(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a collection as a wide table with a column for every field that its records have."""
+    return store_wide_table(*_inputs(spark, args, "collection"), args.output).read()
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge uploaded records into a table with one current record per video."""
     current = CurrentVideos(spark, args.output)
@@ -145,20 +164,46 @@ def _features(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_feature_table(*_inputs(spark, args, "collection"), args.output, missing=args.missing).table.read()
 
 
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run, repeat or backfill days of the feature history."""
+    days = args.day or date.min, args.until or args.day or date.max
+    return FeatureHistory(spark, args.output).run(*_inputs(spark, args, "uploads"), *days).read()
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Tune, evaluate and record the three view regressors."""
+    """Tune, evaluate and record the three view regressors, on a collection or on a feature table."""
+    if args.features:
+        return train_on_features(read_collection(spark, args.features), args.tracking, scale_on=args.scale_on)
     return train_and_compare(*_inputs(spark, args, "collection"), args.tracking, scale_on=args.scale_on)
 
 
 def _save_model(spark: SparkSession, args: Namespace) -> None:
     """Fit a view model on a whole collection and save it."""
-    save = save_linear_view_model if args.linear else save_view_model
+    save = save_linear_view_model if args.linear else save_thumbnail_model if args.thumbnail else save_view_model
     save(*_inputs(spark, args, "collection", "model"))
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score uploaded records with a saved model."""
-    return score_uploads(*_inputs(spark, args, "uploads", "model"), args.output).read()
+    """Score uploaded records with a saved model, the best of a comparison, or the version in service."""
+    (uploads,) = _inputs(spark, args, "uploads")
+    if args.tracking:
+        return score_with_best_run(uploads, args.tracking, args.output, args.batch).read()
+    if args.registry:
+        return ModelRegistry(spark, args.registry).score(uploads, args.output).read()
+    return score_uploads(uploads, args.model, args.output).read()
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a new version of the view model, and put it into service if it is better."""
+    registry = ModelRegistry(spark, args.registry)
+    if args.start_from:
+        registry.start_from(read_as(spark, args.start_from, "video_docs"))
+    return registry.retrain(CurrentVideos(spark, args.videos))
+
+
+def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score candidate thumbnails with a saved thumbnail model, and advise each video."""
+    return recommend_thumbnails(*_inputs(spark, args, "model", "variants", "collection"), args.output).read()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -173,7 +218,7 @@ def _inputs(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame
     def resolve(name: str) -> DataFrame | str:
         path = getattr(args, name)
         if name == "collection":
-            return read_collection(spark, path)
+            return read_collection(spark, path, args.store_format, **dict(args.store_option))
         if name in JSON_READERS and args.json_files:
             return JSON_READERS[name](spark, path)
         return read_as(spark, path, INPUT_TABLES[name]) if name in INPUT_TABLES else path
@@ -194,6 +239,26 @@ def _add_locations(parser: argparse.ArgumentParser, *names: str) -> None:
         parser.add_argument(f"--{name}", required=True, help=LOCATIONS[name])
     if JSON_READERS.keys() & names:
         parser.add_argument("--json-files", action="store_true", help="the input is a folder of JSON files")
+    if "collection" in names:
+        _add_format(parser, "store")
+
+
+def _add_one_location(parser: argparse.ArgumentParser, *names: str) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    for name in names:
+        choice.add_argument(f"--{name}", help=LOCATIONS[name])
+
+
+def _add_format(parser: argparse.ArgumentParser, role: str) -> None:
+    parser.add_argument(f"--{role}-format", default="parquet", help=f"Spark format of the collection's {role}")
+    parser.add_argument(
+        f"--{role}-option",
+        action="append",
+        default=[],
+        type=lambda option: option.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="an option of that format; may be repeated",
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -225,17 +290,32 @@ def _parser() -> argparse.ArgumentParser:
 
     load, upsert = command("load", _load, "uploads", "output"), command("upsert", _upsert, "uploads", "output")
     load.add_argument("--new-only", action="store_true", help="skip videos that the collection holds")
+    _add_format(load, "store")
     upsert.add_argument("--compact", action="store_true", help="leave the table as one plain Parquet folder")
     for loader in (load, upsert):
         loader.add_argument("--start-from", help="table of documents to take over before the first load")
+    _add_format(command("migrate", _migrate, "collection", "output"), "target")
+    command("flatten", _flatten, "collection", "output")
 
     features = command("features", _features, "collection", "output")
     features.add_argument("--missing", choices=["zero", "drop"], default="zero", help="treatment of unusable counts")
-    train = command("train", _train, "collection", "tracking")
+    history = command("history", _history, "uploads", "output")
+    history.add_argument("--day", type=date.fromisoformat, help="the UTC day to run, or the first one (default: all)")
+    history.add_argument("--until", type=date.fromisoformat, help="the last day of a range")
+
+    train = command("train", _train, "tracking")
+    _add_one_location(train, "collection", "features")
+    _add_format(train, "store")
     train.add_argument("--scale-on", choices=["all", "train"], default="all", help="rows to measure the scaling on")
-    save_model = command("save-model", _save_model, "collection", "model")
-    save_model.add_argument("--linear", action="store_true", help="least squares, for 'stream score'")
-    command("score", _score, "uploads", "model", "output")
+    kind = command("save-model", _save_model, "collection", "model").add_mutually_exclusive_group()
+    kind.add_argument("--linear", action="store_true", help="least squares, for 'stream score'")
+    kind.add_argument("--thumbnail", action="store_true", help="a model of the thumbnail alone, for 'recommend'")
+    score = command("score", _score, "uploads", "output")
+    _add_one_location(score, "model", "tracking", "registry")
+    score.add_argument("--batch", type=int, help="with --tracking, the batch whose best run scores (default: the latest)")
+    retrain = command("retrain", _retrain, "videos", "registry")
+    retrain.add_argument("--start-from", help="table of documents to fit the first version on")
+    command("recommend", _recommend, "model", "variants", "collection", "output")
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True)
     for name, (job_type, inputs) in STREAMS.items():

@@ -1,29 +1,28 @@
-"""Ridge regression on sets of tokens, such as labels.
+"""Sparse ridge regression on sets of tokens, such as labels, by MLlib's L-BFGS.
 
-Both solvers minimize half the mean squared error plus ``penalty / 2`` times the sum of squared
-weights, with a free intercept and no rescaling.
+It minimizes half the mean squared error plus ``penalty / 2`` times the sum of squared weights, with
+a free intercept and no rescaling. A step is one pass over the rows, whatever the number of tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mediaperf.operators.joins import lookup
-from mediaperf.session import cached, materialize, small_frame
+from mediaperf.session import materialize, small_frame
 
-# The cost of solving the dense normal equations grows with the cube of the number of tokens.
-DIRECT_SOLVER_LIMIT = 3_000
-
-_TOLERANCE = 1e-10
 _MAX_ITERATIONS = 1_000
 
+# The size of a feature in a row that stands for the penalty. Such rows then weigh too little to move the intercept.
+_PENALTY_LEVER = 1e6
+
 
 class TokenWeights(NamedTuple):
     """The intercept, and a table of ``token``, ``n_rows`` and ``weight``."""
@@ -32,103 +31,50 @@ class TokenWeights(NamedTuple):
     weights: DataFrame
 
 
-def token_counts(rows: DataFrame) -> DataFrame:
-    """How many rows have each element of ``tokens``."""
-    return rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n_rows"))
+def sparse_vector_sql(size: int, indices: str, values: str) -> str:
+    """SQL for an MLlib vector from arrays of ascending indices and their values; it stays in the JVM."""
+    parts = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
+    return f"from_json(to_json(named_struct('v', {parts})), '{StructType().add('v', VectorUDT()).json()}').v"
 
 
-def fit_ridge(
-    rows: DataFrame, vocabulary: Sequence[str], numeric: Sequence[str], penalty: float, label_spread: float
-) -> PipelineModel:
-    """Fit ``label`` on indicators of ``tokens`` and on numeric columns, with rows counting by ``weight``."""
-    stages, inputs = [], list(numeric)
-    if vocabulary:
-        stages.append(CountVectorizerModel.from_vocabulary(list(vocabulary), "tokens", "indicators", binary=True))
-        inputs.insert(0, "indicators")
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    # MLlib divides the penalty by the label's standard deviation; multiplying first undoes that.
-    regression = LinearRegression(
-        regParam=penalty * label_spread,
+def fit_ridge(rows: DataFrame, penalty: float, tolerance: float) -> LinearRegressionModel:
+    """Fit a ``label`` that is not constant on ``features``, with rows counting by ``weight``."""
+    if penalty:
+        # MLlib divides the penalty by the label's standard deviation; multiplying first undoes that.
+        mean, mean_square = rows.selectExpr(*(f"sum(weight * pow(label, {k})) / sum(weight)" for k in (1, 2))).first()
+        penalty *= math.sqrt(max(mean_square - mean**2, 0.0))
+    return LinearRegression(
+        regParam=penalty,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
         weightCol="weight",
-        tol=_TOLERANCE**2,
+        tol=tolerance,
         maxIter=_MAX_ITERATIONS,
-        aggregationDepth=4,
-    )
-    # Every task ships a whole Gram matrix, so there is one task per core and no more.
-    vectors = PipelineModel(stages).transform(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return PipelineModel([*stages, regression.fit(vectors)])
+        aggregationDepth=3,
+    ).fit(rows)
 
 
-def fit_token_weights(
-    rows: DataFrame, penalty: float, min_rows: int, direct_limit: int = DIRECT_SOLVER_LIMIT
-) -> TokenWeights:
-    """The weight of every token that at least ``min_rows`` of the rows (``tokens``, ``label``) have.
+def fit_token_weights(rows: DataFrame, penalty: float, min_rows: int) -> TokenWeights:
+    """The weight of every token that at least ``min_rows`` of the rows (distinct ``tokens``, ``label``) have.
 
-    Up to ``direct_limit`` tokens the normal equations are solved directly. Beyond it the weights stay
-    a distributed table throughout.
+    The penalty enters as two extra rows per token. MLlib scales features by their spread, which then
+    includes the penalty, so it needs few steps however rare a token is.
     """
     spark = rows.sparkSession
-    n, mean, spread = rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    counts = token_counts(rows).where(F.col("n_rows") >= min_rows)
-    vocabulary = sorted(counts.limit(direct_limit + 1).collect())
-    if len(vocabulary) > direct_limit:
-        return _fit_sparse(rows, penalty, min_rows, n, mean)
-
-    intercept, weights = mean, []
-    if vocabulary:
-        tokens = [row["token"] for row in vocabulary]
-        model = fit_ridge(rows.withColumn("weight", F.lit(1.0)), tokens, [], penalty, spread).stages[-1]
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    table = [(*row, weight) for row, weight in zip(vocabulary, weights)]
-    return TokenWeights(intercept, small_frame(spark, table, "token string, n_rows bigint, weight double"))
-
-
-def _fit_sparse(rows: DataFrame, penalty: float, min_rows: int, n: int, mean: float) -> TokenWeights:
-    """Sum the normal equations into two tables, so that the iterations never go back to the rows."""
-    each_token = rows.withColumn("token", F.explode("tokens"))
-    tokens = (
-        each_token.groupBy("token")
-        .agg(F.count("*").alias("n_rows"), (F.sum(F.col("label") - mean) / n).alias("residual"))
-        .where(F.col("n_rows") >= min_rows)
-        .withColumn("share", F.col("n_rows") / n)
+    n, mean, varies = rows.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
+    tokens = rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n_rows"))
+    tokens = materialize(tokens.where(F.col("n_rows") >= min_rows))
+    n_tokens = tokens.count()
+    if not (n_tokens and varies):
+        return TokenWeights(mean, tokens.withColumn("weight", F.lit(0.0)))
+
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_rows, vocabSize=n_tokens).fit(rows)
+    penalties = spark.range(2 * n_tokens, numPartitions=1 + n_tokens // 1_000_000).selectExpr(
+        sparse_vector_sql(n_tokens, "array(id div 2)", f"array((id % 2 * 2 - 1) * {_PENALTY_LEVER}D)"),
+        f"{mean!r}D",
+        f"{penalty * n / (2 * _PENALTY_LEVER**2)!r}D",
     )
-    shared = each_token.withColumn("other", F.explode("tokens")).groupBy("token", "other")
-    with cached(shared.agg((F.count("*") / n).alias("joint_share"))) as joint_shares:
-        solved = _conjugate_gradient(tokens, joint_shares, penalty)
-    intercept = mean - solved.agg(F.sum(F.col("share") * F.col("weight"))).first()[0]
-    return TokenWeights(intercept, solved.select("token", "n_rows", "weight"))
-
-
-def _conjugate_gradient(tokens: DataFrame, joint_shares: DataFrame, penalty: float) -> DataFrame:
-    """Add the ``weight`` that solves (covariance + penalty) * weight = ``residual``, with a diagonal preconditioner.
-
-    The covariance of two tokens is their ``joint_share`` of the rows less the product of their own
-    shares. Only the first part is sparse; the second comes down to one number per step.
-    """
-    share, residual, direction = F.col("share"), F.col("residual"), F.col("direction")
-    conditioned = residual / (share * (1 - share) + penalty)
-    uncentered = F.col("move") + penalty * direction
-    state = materialize(tokens.withColumns({"weight": F.lit(0.0), "direction": conditioned}))
-    norm = state.agg(F.sum(residual * conditioned)).first()[0]
-    for _ in range(_MAX_ITERATIONS):
-        if norm <= _TOLERANCE**2:
-            return state
-        moves = (
-            lookup(joint_shares, state.select(F.col("token").alias("other"), "direction"), "other")
-            .groupBy("token")
-            .agg(F.sum(F.col("joint_share") * direction).alias("move"))
-        )
-        state = materialize(state.drop("move").join(moves, "token"))
-        mean_move, curvature = state.agg(F.sum(share * direction), F.sum(uncentered * direction)).first()
-        step = norm / (curvature - mean_move**2)
-        state = state.withColumns(
-            {
-                "weight": F.col("weight") + step * direction,
-                "residual": residual - step * (uncentered - share * mean_move),
-            }
-        )
-        earlier_norm, norm = norm, state.agg(F.sum(residual * conditioned)).first()[0]
-        state = state.withColumn("direction", conditioned + norm / earlier_norm * direction)
-    raise RuntimeError(f"The token weights did not converge in {_MAX_ITERATIONS} iterations")
+    observed = encoder.transform(rows).select("features", "label", F.lit(1.0).alias("weight"))
+    model = fit_ridge(observed.union(penalties), penalty=0.0, tolerance=0.0)
+    weights = small_frame(spark, zip(encoder.vocabulary, model.coefficients.toArray()), "token string, weight double")
+    return TokenWeights(model.intercept, tokens.join(weights, "token"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -12,14 +11,16 @@ from pyspark.sql import functions as F
 
 from mediaperf.functions.analysis import brightness, main_color, overlay_words, saturation
 from mediaperf.functions.labels import clean_labels
-from mediaperf.models.ridge import fit_ridge, token_counts
+from mediaperf.models.ridge import fit_ridge, sparse_vector_sql
 from mediaperf.models.saved import SavedModel, save_model
 from mediaperf.models.scaling import sql_double
 from mediaperf.operators.features import thumbnail_features
 from mediaperf.session import cached
 
-# The model has a weight for this many of the most common labels and overlay words.
-VOCABULARY_SIZE = 512
+# Every label and overlay word is hashed to a weight. With this many weights per token few have to share one.
+# The upper bound keeps the model at 128 MB; beyond it more tokens share, and still none is left out.
+_WEIGHTS_PER_TOKEN, _MOST_WEIGHTS = 16, 2**24
+_TOLERANCE = 1e-6
 
 NUMERIC_INPUTS = (
     "sentiment",
@@ -50,18 +51,13 @@ class ThumbnailModel(NamedTuple):
         weight = F.lit(1.0) if weight is None else weight
         inputs = _with_inputs(rows).select(*INPUTS, label.alias("label"), weight.alias("weight"))
         with cached(inputs) as training:
-            w, y = F.col("weight"), F.col("label")
-            total, first, second, low, high = training.agg(
-                F.sum(w), F.sum(w * y), F.sum(w * y * y), F.min(y), F.max(y)
-            ).first()
+            total, low, high = training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
             if low == high:
                 return cls(PipelineModel([_estimate(sql_double(low or 0.0))]))
-            spread = math.sqrt(max(second / total - (first / total) ** 2, 0.0))
-            common = token_counts(training).orderBy(F.desc("n_rows"), "token").limit(VOCABULARY_SIZE)
-            vocabulary = [row["token"] for row in common.collect()]
-            *encoding, regression = fit_ridge(training, vocabulary, NUMERIC_INPUTS, prior_weight / total, spread).stages
+            encoder = _encoder(training)
+            regression = fit_ridge(encoder.transform(training), prior_weight / total, _TOLERANCE)
         bounded = _estimate(f"least(greatest(unbounded, {sql_double(low)}), {sql_double(high)})")
-        return cls(PipelineModel([*encoding, regression.setPredictionCol("unbounded"), bounded]))
+        return cls(PipelineModel([encoder, regression.setPredictionCol("unbounded"), bounded]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ThumbnailModel:
@@ -75,6 +71,19 @@ class ThumbnailModel(NamedTuple):
         return self.pipeline.transform(_with_inputs(rows)).select(*rows.columns, F.col("estimate").alias(name))
 
 
+def _encoder(training: DataFrame) -> SQLTransformer:
+    """A stage that makes ``features`` of the numeric inputs and of an indicator for each token's hash."""
+    n_tokens = training.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+    n_hashes, n_numeric = min(_WEIGHTS_PER_TOKEN * n_tokens + 1, _MOST_WEIGHTS), len(NUMERIC_INPUTS)
+    hashed = f"sort_array(array_distinct(transform(tokens, token -> {n_numeric} + pmod(hash(token), {n_hashes}))))"
+    features = sparse_vector_sql(
+        n_numeric + n_hashes,
+        f"concat(sequence(0, {n_numeric - 1}), _hashed)",
+        f"concat(array({', '.join(NUMERIC_INPUTS)}), array_repeat(1D, size(_hashed)))",
+    )
+    return SQLTransformer(statement=f"SELECT *, {hashed} AS _hashed, {features} AS features FROM __THIS__")
+
+
 def _estimate(expression: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {expression} AS estimate FROM __THIS__")
 

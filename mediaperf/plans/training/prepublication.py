@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from mediaperf.functions.metrics import regression_metrics
 from mediaperf.functions.sampling import grouped_fold, split_name, video_key
-from mediaperf.models.thumbnail import VOCABULARY_SIZE, ThumbnailModel
+from mediaperf.models.thumbnail import ThumbnailModel
 from mediaperf.models.tracking import Run, Tracker, new_batch_id, new_run_id
-from mediaperf.operators.documents import counted_documents
+from mediaperf.models.training_data import NothingToLearn
+from mediaperf.operators.documents import counted_documents, current_videos
 from mediaperf.operators.events import variant_traffic
 from mediaperf.operators.ordering import with_rank
 from mediaperf.session import materialize
+from mediaperf.sources.stored import StoredTable
 
 # The evidence at which a label earns half of its observed effect.
 PRIOR_DOCUMENTS = 50
@@ -37,8 +39,7 @@ def view_model(documents: DataFrame, tracking: str) -> DataFrame:
 
     test = scored.where(F.col("split") == "test")
     metrics = test.agg(*regression_metrics(F.col("log_views"), F.col("prediction"))).first().asDict()
-    params = {"priorWeight": PRIOR_DOCUMENTS, "vocabSize": VOCABULARY_SIZE}
-    run = Run(new_run_id(), "Thumbnail Ridge", params, metrics)
+    run = Run(new_run_id(), "Thumbnail Ridge", {"priorWeight": PRIOR_DOCUMENTS}, metrics)
     tracker = Tracker(documents.sparkSession, tracking)
     model.save(train, tracker.model_path(run.run_id))
     tracker.log_batch(new_batch_id(), [run])
@@ -47,11 +48,46 @@ def view_model(documents: DataFrame, tracking: str) -> DataFrame:
 
 def rank_candidates(documents: DataFrame, variants: DataFrame) -> DataFrame:
     """Rank each video's analysed candidates by the views that a model of all documents expects."""
-    model = ThumbnailModel.fit(counted_documents(documents), F.log1p("views"), PRIOR_DOCUMENTS)
-    scored = model.score(_analysed(variants), "predicted_log_views").drop("analysis")
+    scored = _model_of_all(documents).score(_analysed(variants), "predicted_log_views").drop("analysis")
     return with_rank(scored, ["video_id"], [F.desc("predicted_log_views"), "variant_id"], "choice_rank")
 
 
+def save_thumbnail_model(documents: DataFrame, model_path: str) -> ThumbnailModel:
+    """Fit ln(1 + views) on the thumbnails of all counted documents, and save the model."""
+    if counted_documents(documents).isEmpty():
+        raise NothingToLearn("A thumbnail model cannot be fitted: no document has a usable view count")
+    model = _model_of_all(documents)
+    model.save(documents, model_path)
+    return model
+
+
+def recommend_thumbnails(model_path: str, variants: DataFrame, documents: DataFrame, output: str) -> StoredTable:
+    """Publish a saved model's ``estimates`` for all analysed candidates, and per video the ``advice`` that follows."""
+    spark = variants.sparkSession
+    model = ThumbnailModel.load(spark, model_path)
+    estimates = StoredTable(spark, f"{output}/estimates")
+    estimates.publish(model.score(_analysed(variants), "estimate").drop("analysis"))
+    best = (
+        estimates.read()
+        .groupBy("video_id")
+        .agg(
+            F.count("*").alias("n_candidates"),
+            F.min_by("variant_id", F.struct(-F.col("estimate"), "variant_id")).alias("best_variant"),
+            F.max("estimate").alias("best_estimate"),
+        )
+    )
+    videos = best.join(current_videos(documents, F.col("_id").alias("current_id"), "analysis"), "video_id", "left")
+    current = F.when(F.col("analysis").isNotNull(), F.col("current_estimate"))
+    advice = (
+        F.when(F.col("current_id").isNull(), "publish")
+        .when(current.isNull(), "unknown")
+        .when(F.col("best_estimate") > current, "swap")
+        .otherwise("keep")
+    )
+    advised = model.score(videos, "current_estimate").withColumns({"current_estimate": current, "advice": advice})
+    return StoredTable(spark, f"{output}/advice").publish(advised.drop("analysis"))
+
+
 def click_through_model(variants: DataFrame, events: DataFrame, model_path: str) -> DataFrame:
     """Learn clicks per impression on the variants of four fifths of the videos, and estimate it for all."""
     traffic = materialize(
@@ -68,5 +104,9 @@ def click_through_model(variants: DataFrame, events: DataFrame, model_path: str)
     return model.score(traffic, "predicted_ctr").drop("analysis")
 
 
+def _model_of_all(documents: DataFrame) -> ThumbnailModel:
+    return ThumbnailModel.fit(counted_documents(documents), F.log1p("views"), PRIOR_DOCUMENTS)
+
+
 def _analysed(variants: DataFrame) -> DataFrame:
     return variants.where(F.col("analysis").isNotNull()).select("variant_id", "video_id", "analysis")

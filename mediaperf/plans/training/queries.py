@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mediaperf.models.families import ElasticNet, GradientBoosting, RandomForest
 from mediaperf.models.tracking import Tracker, new_run_id
+from mediaperf.plans.collection.loading import CurrentVideos
+from mediaperf.plans.features.table import build_flat_feature_table
 from mediaperf.plans.training import comparison, explanation, prepublication, scoring
+from mediaperf.plans.training.promotion import ModelRegistry
 from mediaperf.session import new_run_folder
 from mediaperf.sources.tables import read_collection, read_table, read_tables, table_path
 
@@ -99,6 +103,34 @@ def score_with_saved_model_job(spark: SparkSession, data_dir: str, output: str |
     return scoring.score_uploads(uploads, model_path, f"{output}/predictions").read()
 
 
+def score_with_best_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compare the three regressors on the stored features of the flat halves, and score the uploads with the winner.
+
+    Scoring finds the winner in the run log, so nobody has to look up a run id. A row is an uploaded record,
+    with the winner's name and the held-out R2 of all three models.
+    """
+    output = output or new_run_folder(spark, "best-model")
+    tracker = Tracker(spark, f"{output}/tracking")
+    metadata, vision, uploads = read_tables(spark, data_dir, "flat_metadata", "flat_vision", "upload_objects")
+    comparison.train_on_features(build_flat_feature_table(metadata, vision, output).table.read(), tracker.folder)
+    scored = scoring.score_with_best_run(uploads, tracker.folder, f"{output}/predictions").read()
+    r2 = {run.model: F.lit(run.r2).cast("double") for run in scoring.runs_of_batch(tracker)}
+    families = {"linear_r2": ElasticNet, "forest_r2": RandomForest, "boosting_r2": GradientBoosting}
+    return scored.drop("run_id").withColumns({column: r2[family.name] for column, family in families.items()})
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the view model after the uploads, and put it into service if it beats the version that is.
+
+    Version 1 is fitted on the collection. A row is a newly uploaded video that neither version has seen,
+    with both estimates and the outcome. A further call with the same output tries the next version.
+    """
+    output = output or new_run_folder(spark, "retraining")
+    documents, uploads = read_tables(spark, data_dir, "video_docs", "upload_objects")
+    registry = ModelRegistry(spark, f"{output}/registry").start_from(documents)
+    return registry.retrain(CurrentVideos(spark, f"{output}/current").start_from(documents).upsert(uploads))
+
+
 def prepublication_view_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each document's views from its thumbnail alone, and record the run.
 
@@ -117,6 +149,19 @@ def rank_thumbnail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepublication.rank_candidates(*read_tables(spark, data_dir, "video_docs", "thumbnail_variants"))
 
 
+def recommend_thumbnails_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a thumbnail model, load it again, and advise each video on its best candidate.
+
+    The advice is 'publish' for a video that is not out yet, 'swap' or 'keep' by how the best candidate
+    compares with the current thumbnail, and 'unknown' if that one was never analysed.
+    """
+    output = output or new_run_folder(spark, "recommendations")
+    documents, variants = read_tables(spark, data_dir, "video_docs", "thumbnail_variants")
+    model_path = Tracker(spark, output).model_path(new_run_id())
+    prepublication.save_thumbnail_model(documents, model_path)
+    return prepublication.recommend_thumbnails(model_path, variants, documents, output).read()
+
+
 def click_through_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of the click-through rate, and estimate that rate for every candidate.
 

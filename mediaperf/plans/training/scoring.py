@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mediaperf.models.families import Family, RandomForest
 from mediaperf.models.least_squares import LinearFit
 from mediaperf.models.moments import measure
 from mediaperf.models.saved import SavedModel, save_model
-from mediaperf.models.training_data import TrainingData
+from mediaperf.models.tracking import Tracker
+from mediaperf.models.training_data import NothingToLearn, TrainingData
 from mediaperf.models.tuning import FittedModel, tune
 from mediaperf.operators.features import FEATURES, LABEL, feature_rows, upload_features
+from mediaperf.plans.runs.log import leaderboard
 from mediaperf.session import cached
 from mediaperf.sources.stored import StoredTable
 
 SCORING_FOREST = RandomForest(n_trees=(100,), max_depth=(5,))
 
 
-class EmptyCollection(ValueError):
-    """There are no documents to learn from."""
+class NoModel(LookupError):
+    """There is no model to score with."""
 
 
 def save_view_model(documents: DataFrame, model_path: str, family: Family = SCORING_FOREST) -> FittedModel:
     """Fit a model on all documents and save it with its scaling, its feature order and an input example."""
     with cached(feature_rows(documents).withColumn("fold", F.lit(0))) as features:
         data = TrainingData(features)
-        if not data.n_train:
-            raise EmptyCollection("A model cannot be fitted on an empty collection")
         model = tune(data, family)
         save_model(model.pipeline, data.example(), FEATURES, model_path)
     return model
@@ -37,16 +37,33 @@ def save_linear_view_model(documents: DataFrame, model_path: str) -> LinearFit:
     """Fit ordinary least squares on all documents and save the coefficients."""
     moments = measure(feature_rows(documents))
     if moments is None:
-        raise EmptyCollection("A model cannot be fitted on an empty collection")
+        raise NothingToLearn("A model cannot be fitted on an empty collection")
     fit = LinearFit.solve(moments)
     fit.save(documents.sparkSession, model_path)
     return fit
 
 
-def score_uploads(uploads: DataFrame, model_path: str, output: str) -> StoredTable:
-    """Write a saved model's prediction for every uploaded record. Any tracked view model will do."""
+def score_uploads(uploads: DataFrame, model_path: str, output: str, **provenance: object) -> StoredTable:
+    """Write a saved view model's prediction for every uploaded record, with any ``provenance`` as further columns."""
     spark = uploads.sparkSession
     scored = SavedModel.load(spark, model_path).score(upload_features(uploads))
+    stamps = (F.lit(value).alias(name) for name, value in provenance.items())
     return StoredTable(spark, output).replace(
-        scored.select("object_id", "record_index", "video_id", LABEL, "prediction")
+        scored.select("object_id", "record_index", "video_id", LABEL, "prediction", *stamps)
     )
+
+
+def runs_of_batch(tracker: Tracker, batch_id: int | None = None) -> list[Row]:
+    """The leaderboard of one batch of runs, by default of the latest."""
+    entries = tracker.run_log.read()
+    batch = entries.agg(F.max("batch_id")).scalar() if batch_id is None else batch_id
+    return leaderboard(entries.where(F.col("batch_id") == batch)).collect()
+
+
+def score_with_best_run(uploads: DataFrame, tracking: str, output: str, batch_id: int | None = None) -> StoredTable:
+    """Score uploads with the model that the run log shows as the best of a batch, and name that run in each row."""
+    tracker = Tracker(uploads.sparkSession, tracking)
+    best = next((run for run in runs_of_batch(tracker, batch_id) if run.is_best), None)
+    if best is None:
+        raise NoModel(f"No run of the batch in {tracking} has an R2, so none is the best")
+    return score_uploads(uploads, tracker.model_path(best.run_id), output, model=best.model, run_id=best.run_id)

@@ -34,7 +34,10 @@ def ridge(token_sets, labels, penalty, min_rows):
     """The intercept and the weight per token, from the dense normal equations."""
     counts = pd.Series([token for tokens in token_sets for token in tokens]).value_counts()
     vocabulary = list(counts[counts >= min_rows].index)
-    x, y = np.array([[token in tokens for token in vocabulary] for tokens in token_sets], float), np.array(labels)
+    x, y = np.zeros((len(token_sets), len(vocabulary))), np.array(labels)
+    column = {token: position for position, token in enumerate(vocabulary)}
+    for row, tokens in enumerate(token_sets):
+        x[row, [column[token] for token in tokens if token in column]] = 1
     centered = x - x.mean(axis=0)
     gram = centered.T @ centered / len(y) + penalty * np.eye(len(vocabulary))
     weights = np.linalg.solve(gram, centered.T @ (y - y.mean()) / len(y))

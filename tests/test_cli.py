@@ -38,7 +38,30 @@ def test_json_files_are_loaded_and_turned_into_features(spark, tmp_path):
     (files / "a.json").write_text(json.dumps([{**record("a"), "analysis": analysis(["Smile"])}], indent=4))
     run("load", "--json-files", "--new-only", uploads=files, output=collection)
     run("features", collection=collection / "documents", output=features)
-    assert tuples_of(StoredTable(spark, features).read(), "view_count", "sentiment_score") == [(100, 1)]
+    assert tuples_of(spark.read.parquet(f"{features}/features"), "view_count", "sentiment_score") == [(100, 1)]
+
+
+def test_a_collection_in_another_format_takes_loads_and_gives_features(spark, tiny_dir, output):
+    store, documents = f"{output}/store", f"{output}/store/documents"
+    source, uploads = (table_path(tiny_dir, name) for name in ("video_docs", "upload_objects"))
+    run("migrate", collection=source, output=store, target_format="json", target_option="compression=gzip")
+    run("load", uploads=uploads, output=store, store_format="json")
+    run("features", collection=documents, store_format="json", output=output)
+    run("flatten", collection=documents, store_format="json", output=output)
+    n_documents = spark.read.parquet(source).count() + QUERIES["load_collection_job"](spark, tiny_dir).count()
+    assert [spark.read.parquet(f"{output}/{name}").count() for name in ("features", "wide")] == [n_documents] * 2
+
+
+def test_one_day_of_the_history_can_be_run(spark, data_dir, output):
+    run("history", uploads=table_path(data_dir, "upload_objects"), day="2025-03-05", output=output)
+    assert {str(row.snapshot_date) for row in StoredTable(spark, f"{output}/snapshots").read().collect()} == {"2025-03-05"}
+
+
+def test_a_saved_thumbnail_model_gives_advice(spark, tiny_dir, output):
+    locations = {"collection": table_path(tiny_dir, "video_docs"), "model": f"{output}/model"}
+    run("save-model", "--thumbnail", **locations)
+    run("recommend", variants=table_path(tiny_dir, "thumbnail_variants"), output=output, **locations)
+    assert not spark.read.parquet(f"{output}/advice").isEmpty()
 
 
 def test_the_end_to_end_job_reports_its_stages(spark, tiny_dir, output, capsys):

@@ -1,12 +1,13 @@
 """The shortcuts in fitting and tuning give what fitting on every row gives."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from mediaperf.functions.sampling import random_fold
 from mediaperf.models.families import ElasticNet, GradientBoosting, RandomForest
 from mediaperf.models.moments import InvalidFeatures
 from mediaperf.models.ridge import fit_token_weights
-from mediaperf.models.training_data import TrainingData
+from mediaperf.models.training_data import TrainingData, whole_cells
 from mediaperf.models.tuning import cross_validate
 from mediaperf.operators.features import FEATURES, LABEL, feature_rows
 from mediaperf.plans.insights.queries import learned_label_weights
@@ -60,13 +61,26 @@ def test_shared_tree_fits_score_like_separate_fits_on_the_rows(data, family):
         assert score.fold_rmse[1] == pytest.approx(rmse.evaluate(model.transform(data.train.where("fold = 1"))))
 
 
+def test_a_forest_resamples_single_rows_however_crowded_their_cell(spark):
+    labels = spark.range(5_000).select(F.col("id").cast("string").alias("_id"), (F.col("id") % 100 * 1.0).alias(LABEL))
+    crowded = TrainingData(labels.withColumns({**dict.fromkeys(FEATURES, F.lit(1.0)), "fold": F.lit(0)}))
+    points, preparation = crowded.for_trees
+    rows = PipelineModel(preparation).transform(crowded.train).withMetadata("features", {})
+    forest, _ = RandomForest((100,), (0,)).fit(points, (100, 0))
+    on_rows = RandomForestRegressor(labelCol=LABEL, numTrees=100, maxDepth=0, seed=1).fit(rows)
+
+    features = rows.first().features
+    found, expected = (np.std([tree.predict(features) for tree in model.trees]) for model in (forest, on_rows))
+    assert found == pytest.approx(expected, rel=0.3) and points.rdd.getNumPartitions() > 1
+
+
 def test_boosting_on_cells_equals_boosting_on_their_rows(data):
     crowded = TrainingData(data.rows.withColumns({name: F.floor(F.log1p(F.abs(name))) * 1.0 for name in FEATURES}))
     cells, preparation = crowded.for_trees
     rows = PipelineModel(preparation).transform(crowded.train).select("features", F.col(LABEL).alias("label"))
     # With the Bucketizer's metadata MLlib would take the ordered bins for unordered categories.
     rows = rows.withMetadata("features", {})
-    assert cells.count() < crowded.n_train / 2
+    assert whole_cells(cells).count() < crowded.n_train / 2
 
     (on_cells,) = GradientBoosting().fit(cells, (3, 4))
     on_rows = GBTRegressor(maxDepth=3, maxIter=4).fit(rows)
@@ -117,11 +131,19 @@ def test_label_weights_are_the_ridge_optimum(spark, folder, output):
     assert StoredTable(spark, output).read().where("label IS NULL").first().weight == pytest.approx(intercept)
 
 
-@pytest.mark.parametrize("direct_limit", [1, 100])
-def test_both_ridge_solvers_find_the_optimum(spark, direct_limit):
-    rows = [(i, ["always", *(f"of {k}" for k in (2, 3, 50) if i % k == 0)], float(i % 6 + i % 5)) for i in range(60)]
-    frame = small_frame(spark, rows, "_id int, tokens array<string>, label double")
-    fit = fit_token_weights(frame, 0.01, 5, direct_limit)
-    intercept, weights = brute_force.ridge([row[1] for row in rows], [row[2] for row in rows], 0.01, 5)
+def few_tokens():
+    return [(["always", *(f"of {k}" for k in (2, 3, 50) if i % k == 0)], float(i % 6 + i % 5)) for i in range(60)]
+
+
+def thousands_of_tokens():
+    draw = random.Random(2)
+    return [([f"own {i % 3_100}", f"common {draw.randrange(9)}"], draw.gauss(i % 7, 1)) for i in range(15_500)]
+
+
+@pytest.mark.parametrize("make_rows", [few_tokens, thousands_of_tokens])
+def test_token_weights_are_the_optimum_for_any_number_of_tokens(spark, make_rows):
+    rows = make_rows()
+    fit = fit_token_weights(small_frame(spark, rows, "tokens array<string>, label double"), 0.01, 5)
+    intercept, weights = brute_force.ridge(*zip(*rows), 0.01, 5)
     assert fit.intercept == pytest.approx(intercept)
     assert_same_rows(tuples_of(fit.weights, "token", "weight"), list(weights.items()), 1e-6)

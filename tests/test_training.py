@@ -1,29 +1,33 @@
 """Training jobs: held-out accuracy, what they record, and what they must not learn from."""
 
-import json
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mediaperf.functions.sampling import grouped_fold, random_fold, video_key
-from mediaperf.models.families import FAMILIES, ElasticNet, GradientBoosting, RandomForest
+from mediaperf.models.families import ElasticNet, GradientBoosting, RandomForest
 from mediaperf.models.saved import SavedModel
 from mediaperf.models.thumbnail import ThumbnailModel
 from mediaperf.models.tracking import Tracker
+from mediaperf.models.training_data import NothingToLearn
 from mediaperf.operators.features import FEATURES, LABEL, feature_rows, upload_features
+from mediaperf.plans.features.queries import flat_features_job
 from mediaperf.plans.runs.log import leaderboard
 from mediaperf.plans.runs.predictions import evaluate_runs
 from mediaperf.plans.runs.queries import evaluate_and_log_runs
 from mediaperf.plans.training import comparison, explanation, prepublication, queries, scoring
+from mediaperf.plans.training.promotion import ModelRegistry
 from mediaperf.schemas import SchemaError
 from mediaperf.sources.tables import read_table
 from tests.brute_force import rank_correlation
 from tests.compare import assert_same_rows, sql_rows, tuples_of
+from tests.faults import stopped_at
 from tests.samples import analysis, document, table
 
-# Small grids for the tests of bookkeeping; the test of the whole comparison uses the full ones.
+# Small grids for the tests of bookkeeping; test_full_searches.py uses the full ones.
 QUICK_FAMILIES = (ElasticNet((0.01, 0.3), (0.5,)), RandomForest((4, 8), (6,)), GradientBoosting((3,), (2, 6)))
 METRIC_COLUMNS = ("model", "rmse", "mae", "r2")
 
@@ -54,18 +58,6 @@ def test_the_comparison_records_runs_that_the_run_reports_can_read(spark, docume
         assert_same_rows(tuples_of(rescored, "_id", "prediction"), tuples_of(recorded, "_id", "prediction"))
 
 
-@pytest.mark.slow
-def test_the_whole_comparison(spark, data_dir, documents):
-    rows = queries.train_and_compare_job(spark, data_dir).collect()
-    assert [row.model for row in rows] == ["Linear Regression", "Random Forest", "Gradient Boosting"]
-    for row, family in zip(rows, FAMILIES):
-        assert len(family.settings) == 9 and tuple(json.loads(row.best_params).values()) in family.settings
-        assert row.n_rows == documents.count() and row.n_test == pytest.approx(row.n_rows / 5, rel=0.2)
-        assert row.mae <= row.rmse
-        assert row.rmse**2 / (1 - row.r2) == pytest.approx(rows[0].rmse ** 2 / (1 - rows[0].r2))
-        assert row.is_best == (row.r2 == max(other.r2 for other in rows))
-
-
 @pytest.mark.parametrize("family", QUICK_FAMILIES, ids=lambda family: family.name)
 def test_neither_test_rows_nor_the_layout_influence_a_model(documents, output, family):
     def training_predictions(rows):
@@ -90,6 +82,71 @@ def test_grid_scores_mark_the_least_error_of_each_model(documents):
         assert [row.is_chosen for row in ranked] == [True, False]
 
 
+@pytest.mark.parametrize("folds, n_scored", [((0, 2), 2), ((1,), 0), ((), 0)])
+def test_empty_folds_keep_their_place_without_a_score(documents, caplog, folds, n_scored):
+    few = documents.where(F.coalesce(random_fold("_id"), F.lit(-1)).isin(-1, *folds))
+    scores = comparison.grid_scores(few, QUICK_FAMILIES[:1]).collect()
+    assert [row.is_chosen for row in scores].count(True) == 1 and (n_scored or scores[0].is_chosen)
+    for row in scores:
+        assert [value is not None for value in row.fold_rmse] == [bool(n_scored) and fold in folds for fold in range(3)]
+        assert (row.mean_rmse is None) == (not n_scored)
+    assert f"only {n_scored} of 3 folds" in caplog.text
+
+
+def test_documents_that_all_fall_into_the_test_split_fail_clearly(documents, output):
+    with pytest.raises(NothingToLearn, match="none for training"):
+        comparison.tune_and_score(documents.where(random_fold("_id").isNull()), ElasticNet(), output)
+
+
+@pytest.mark.parametrize(
+    "query, error",
+    [
+        (queries.score_with_saved_model_job, NothingToLearn),
+        (queries.retrain_and_promote_job, NothingToLearn),
+        (queries.recommend_thumbnails_job, NothingToLearn),
+        (queries.score_with_best_model_job, scoring.NoModel),
+    ],
+)
+def test_scoring_jobs_fail_without_training_rows_and_write_no_model(spark, empty_dir, tmp_path, query, error):
+    with pytest.raises(error):
+        query(spark, empty_dir, str(tmp_path))
+    assert not [*tmp_path.rglob("models"), *tmp_path.rglob("predictions")]
+
+
+def test_uploads_are_scored_by_the_winner_of_the_chosen_batch(spark, data_dir, output):
+    features, uploads = flat_features_job(spark, data_dir), read_table(spark, data_dir, "upload_objects")
+    with pytest.raises(SchemaError, match="like_count"):
+        comparison.train_on_features(features.drop("like_count"), output)
+    winner = comparison.train_on_features(features, output, QUICK_FAMILIES).where("is_best").first().model
+    tracker = Tracker(spark, output)
+    (best,) = (run for run in scoring.runs_of_batch(tracker) if run.model == winner)
+    loser = next(family for family in QUICK_FAMILIES if family.name != winner)
+    comparison.train_on_features(features, output, [loser])
+
+    assert scoring.score_with_best_run(uploads, output, f"{output}/latest").read().first().model == loser.name
+    scored = scoring.score_with_best_run(uploads, output, f"{output}/first", best.batch_id).read()
+    expected = SavedModel.load(spark, tracker.model_path(best.run_id)).score(upload_features(uploads))
+    columns = ("object_id", "record_index", "prediction")
+    assert tuples_of(scored, *columns, "run_id") == tuples_of(expected, *columns, F.lit(best.run_id))
+
+
+def test_a_stop_keeps_the_old_version_and_only_a_better_one_is_promoted(spark, data_dir, output):
+    registry = ModelRegistry(spark, f"{output}/registry")
+    with stopped_at("/run_log/"):
+        queries.retrain_and_promote_job(spark, data_dir, output)
+    assert registry.in_service() == 1
+
+    held_out = queries.retrain_and_promote_job(spark, data_dir, output).toPandas()
+    unseen = """SELECT DISTINCT video_id FROM records
+        WHERE video_id NOT IN (SELECT id FROM videos) AND ('0x' || md5(video_id)[:8])::BIGINT % 100 >= 80"""
+    assert sorted(held_out.video_id) == sorted(row["video_id"] for row in sql_rows(data_dir, unseen))
+    old, new = (((held_out[f"{age}_prediction"] - held_out[LABEL]) ** 2).mean() ** 0.5 for age in ("old", "new"))
+    assert (held_out.old_rmse[0], held_out.new_rmse[0]) == pytest.approx((old, new))
+    assert set(held_out.serving_version) == {3 if new < old else 1}
+    scored = registry.score(read_table(spark, data_dir, "upload_objects"), f"{output}/scores").read()
+    assert scored.first().version == held_out.serving_version[0]
+
+
 def test_a_constant_label_gives_no_best_model(spark, output):
     documents = table(spark, "video_docs", [document(str(i), likes=str(i)) for i in range(40)])
     result = comparison.train_and_compare(documents, output, QUICK_FAMILIES)
@@ -165,6 +222,45 @@ def test_better_ranked_candidates_earn_more_clicks(spark, request, tables):
     assert rank_correlation(ranked.predicted_log_views[list(observed)], observed.values()) >= 0.2
 
 
+def test_a_rare_label_with_a_strong_effect_counts_among_thousands_of_commoner_ones(spark):
+    common = [document(str(i), labels=[f"common {(i + k * 500) % 2_000}" for k in range(4)]) for i in range(4_000)]
+    rare = [document(f"rare {i}", labels=["rare"], views="100000000") for i in range(5)]
+    model = ThumbnailModel.fit(table(spark, "video_docs", common + rare), F.expr("ln(statistics.viewCount)"), 50)
+    probes = table(spark, "video_docs", [document(label, labels=[label]) for label in ("rare", "unseen")])
+    (_, with_rare), (_, without) = tuples_of(model.score(probes), "_id", "prediction")
+    assert with_rare - without > 1
+
+
+def test_advice_follows_from_the_estimates_of_the_saved_model(spark, odd_dir, output):
+    advice = queries.recommend_thumbnails_job(spark, odd_dir, output)
+    firsts = queries.rank_thumbnail_candidates(spark, odd_dir).where("choice_rank = 1")
+    expected = tuples_of(firsts, "video_id", "variant_id", "predicted_log_views")
+    assert_same_rows(tuples_of(advice, "video_id", "best_variant", "best_estimate"), expected)
+
+    videos = {video["id"]: video for video in sql_rows(odd_dir, "SELECT id, _id, analysis FROM videos")}
+    for row in advice.collect():
+        video = videos.get(row.video_id, {})
+        assert row.current_id == video.get("_id") and (row.current_estimate is None) == (video.get("analysis") is None)
+        if row.current_estimate is None:
+            assert row.advice == ("unknown" if video else "publish")
+        else:
+            assert row.advice == ("swap" if row.best_estimate > row.current_estimate else "keep")
+
+
+def test_recommended_thumbnails_earn_more_clicks_than_their_rivals(spark, large_dir):
+    best = {row.best_variant for row in queries.recommend_thumbnails_job(spark, large_dir).collect()}
+    events = Counter(
+        (row["variant_id"] in best, row["event_type"])
+        for row in sql_rows(
+            large_dir,
+            """SELECT variant_id, event_type FROM unique_events JOIN thumbnail_variants USING (variant_id)
+            WHERE analysis IS NOT NULL""",
+        )
+    )
+    chosen, others = (events[is_best, "click"] / events[is_best, "impression"] for is_best in (True, False))
+    assert chosen >= 1.15 * others
+
+
 def test_click_through_rates_are_predicted_for_held_out_videos(spark, large_dir):
     scored = queries.click_through_model(spark, large_dir).toPandas()
     assert scored.predicted_ctr.between(0, 1).all() and scored.groupby("video_id").split.nunique().max() == 1
