@@ -2,7 +2,8 @@
 
 A join with a row per word or phrase would shuffle many times the corpus. Here each block first
 reduces its own keys, then sends them as packed arrays, one per range of keys, and gets its answers
-back in the same order. A key that is in a third of all documents costs one entry per block.
+back in the same order. A key that is in a third of all documents costs one entry per block, and
+no task hears from more than a fixed number of blocks: they are pooled in teams, and then the teams.
 """
 
 from __future__ import annotations
@@ -12,14 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediaperf.llm.arrays import binary_column, bounds_of, flat_bytes, run_bounds
-from mediaperf.llm.corpus import doc_id, identity
+from mediaperf.llm.corpus import IDENTITY, doc_id, identity
 
+TEAM_SIZE = 2**20
 _TEXT_BYTES_PER_RANGE = 16 * 2**20
 
+_SENT = "block long, key_range long, keys binary, values binary"
+_ANSWERS = "block long, key_range long, shared binary, values binary"
+
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
@@ -27,6 +33,7 @@ class Blocks(NamedTuple):
     """Documents with their ``block``, ``doc_id``, identity and ``text``, and the size of all their texts."""
 
     rows: DataFrame
+    n_blocks: int
     n_bytes: int
 
 
@@ -34,8 +41,8 @@ def into_blocks(docs: DataFrame, text: Column, block_bytes: int, *more: Column)
     """Deal documents into blocks of about ``block_bytes``, by a hash, so that every pass meets the same blocks."""
     n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     rows = docs.select(doc_id(), *identity(), text.alias("text"), *more)
-    block = F.pmod(F.xxhash64("rank", "text_hash"), F.lit(1 + n_bytes // block_bytes))
-    return Blocks(rows.withColumn("block", block), n_bytes)
+    n_blocks = 1 + n_bytes // block_bytes
+    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks))), n_blocks, n_bytes)
 
 
 def with_each_block(
@@ -67,26 +74,7 @@ def pool(blocks: Blocks, tally: Tally, combine: np.ufunc) -> DataFrame:
             }
         )
 
-    def answer(sent: pa.Table) -> pa.Table:
-        key_bytes, byte_bounds = flat_bytes(sent["keys"])
-        keys, values, bounds = key_bytes.view(np.uint64), flat_bytes(sent["values"])[0].view(np.int64), byte_bounds // 8
-        order = np.argsort(keys)
-        groups = run_bounds(keys[order])
-        sizes = np.diff(groups)
-        shared, combined = np.empty(len(keys), bool), np.empty_like(values)
-        shared[order] = np.repeat(sizes > 1, sizes)
-        combined[order] = np.repeat(combine.reduceat(values[order], groups[:-1]), sizes)
-        return pa.table(
-            {
-                "block": sent["block"],
-                "key_range": sent["key_range"],
-                "shared": binary_column(shared.view(np.uint8), bounds),
-                "values": binary_column(combined[shared], bounds_of(shared)[bounds]),
-            }
-        )
-
-    sent = blocks.rows.groupBy("block").applyInArrow(send, "block long, key_range long, keys binary, values binary")
-    return sent.groupBy("key_range").applyInArrow(answer, "block long, key_range long, shared binary, values binary")
+    return _pool_sent(blocks.rows.groupBy("block").applyInArrow(send, _SENT), blocks.n_blocks, combine)
 
 
 def read_pooled(answers: pa.Table, own_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,3 +84,44 @@ def read_pooled(answers: pa.Table, own_values: np.ndarray) -> tuple[np.ndarray,
     values = own_values.copy()
     values[shared] = flat_bytes(answers["values"])[0].view(np.int64)
     return shared, values
+
+
+def _pool_sent(sent: DataFrame, n_senders: int, combine: np.ufunc) -> DataFrame:
+    """Answer all senders. To the level above, a team is a block that sends what its members sent, combined."""
+    if n_senders <= TEAM_SIZE:
+        return sent.groupBy("key_range").applyInArrow(lambda rows: _answer(rows, None, combine), _ANSWERS)
+    teams = sent.withColumn("team", F.expr(f"block div {TEAM_SIZE}")).groupBy("team", "key_range")
+    forwarded = teams.applyInArrow(lambda rows: _forward(rows, combine), _SENT)
+    above = _pool_sent(forwarded, -(-n_senders // TEAM_SIZE), combine).groupBy("block", "key_range")
+    return teams.cogroup(above).applyInArrow(lambda rows, answers: _answer(rows, answers, combine), _ANSWERS)
+
+
+def _combine_sent(sent: pa.Table, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their combined values, and for each entry that was sent the position of its key."""
+    keys, values = flat_bytes(sent["keys"])[0].view(np.uint64), flat_bytes(sent["values"])[0].view(np.int64)
+    order = np.argsort(keys)
+    groups = run_bounds(keys[order])
+    key_of_entry = np.empty_like(order)
+    key_of_entry[order] = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
+    return keys[order[groups[:-1]]], combine.reduceat(values[order], groups[:-1]), key_of_entry
+
+
+def _forward(sent: pa.Table, combine: np.ufunc) -> pa.Table:
+    keys, values, _ = _combine_sent(sent, combine)
+    address = {"block": sent["team"][:1], "key_range": sent["key_range"][:1]}
+    return pa.table({**address, "keys": [keys.tobytes()], "values": [values.tobytes()]})
+
+
+def _answer(sent: pa.Table, from_above: pa.Table | None, combine: np.ufunc) -> pa.Table:
+    _, values, key_of_entry = _combine_sent(sent, combine)
+    in_other_teams, values = (False, values) if from_above is None else read_pooled(from_above, values)
+    shared = ((np.bincount(key_of_entry) > 1) | in_other_teams)[key_of_entry]
+    bounds = bounds_of(pc.binary_length(sent["keys"]).to_numpy() // 8)
+    return pa.table(
+        {
+            "block": sent["block"],
+            "key_range": sent["key_range"],
+            "shared": binary_column(shared.view(np.uint8), bounds),
+            "values": binary_column(values[key_of_entry[shared]], bounds_of(shared)[bounds]),
+        }
+    )
