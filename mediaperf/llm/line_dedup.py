@@ -11,11 +11,12 @@ from mediaperf.operators.joins import lookup, measure_table
 
 MAX_SHARE, MIN_PAGES = 0.02, 5
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[.*?\]|[^/?#:\s]*)"
+
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL in lower case and without ``www.``; null if it has none."""
-    host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[.*?\]|[^/?#:\s]*)", 1)
-    return F.nullif(host, F.lit(""))
+    return F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
 def boilerplate_lines(

@@ -114,7 +114,7 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     n_ids = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     padded = F.rpad(ids, (n_ids * ID_TYPE.itemsize).cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.length").alias("piece_lengths"), padded.alias("ids"))
+    return sequences.withColumns({"piece_lengths": F.col("pieces.length"), "ids": padded}).drop("pieces")
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Iterator[Placement]:

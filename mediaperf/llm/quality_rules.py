@@ -146,11 +146,12 @@ def calibrate_cutoffs(
     level = error_level / max(trials.count() // len(CUTOFFS), 1)
     is_pool = F.col("n_good") < math.log(level) / math.log(1 - max_false_rejection)
     group = ("stratum", "is_pool")
+    from_most_lenient = Window.partitionBy(*group).orderBy(F.desc("cutoff"))
     tests = (
         trials.groupBy(F.when(~is_pool, F.col("stratum")).alias("stratum"), is_pool.alias("is_pool"), "cutoff")
         .agg(*(F.sum(name).alias(name) for name in tallies))
         .withColumn("p_value", binomial_lower_tail(F.col("good_rejected"), F.col("n_good"), max_false_rejection))
-        .withColumn("is_certified", F.max("p_value").over(Window.partitionBy(*group).orderBy(F.desc("cutoff"))) <= level)
+        .withColumn("is_certified", F.max("p_value").over(from_most_lenient) <= level)
     )
     merit = F.when(F.col("is_certified"), F.struct(F.expr("bad_rejected - good_rejected"), "cutoff"))
     best = F.max_by(F.struct("cutoff", "good_rejected", "bad_rejected", "p_value"), merit)

@@ -87,7 +87,8 @@ def scan_secrets(
             texts = batch["text"].to_pylist()
             spans = [find_secrets(text, dictionary, min_novelty) for text in texts]
             redacted = pa.array(map(_redact, texts, spans), pa.string())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, _SPANS_TYPE), "redacted": redacted})
+            found = batch.drop_columns("text").append_column("spans", pa.array(spans, _SPANS_TYPE))
+            yield found.append_column("redacted", redacted)
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, novelty: double>>, redacted string"
     return docs.select(doc_id(), whole_text().alias("text")).mapInArrow(scan, schema)

@@ -10,11 +10,13 @@ from mediaperf.llm.html_text import extract_text, render_page
 from tests.compare import tuples_of
 from tests.llm.samples import documents
 
+TAGS = "a b p div ul ol li table tr td caption tbody pre h1 dd".split()
+
 
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<h1>Head</h1><p>one  two\nthree<p>four<div>five</div><div>six</div>", "Head\n\none two three\n\nfour\n\nfive\nsix"),
+        ("<h1>Head</h1><p>a  b\nc<p>d<div>e</div><div>f</div>", "Head\n\na b c\n\nd\n\ne\nf"),
         ("a<b>b</b> <i> c </i>d<br>e<br><br>f", "ab c d\ne\n\nf"),
         ("<p><b>open<br><p>next</p>x</p>y", "open\n\nnext\n\nx\n\ny"),
         ("&lt;a&gt; &amp &#233;&nbsp;1 < 2<![x]>", "<a> & é\u00a01 < 2"),
@@ -33,7 +35,7 @@ def test_blocks_and_white_space(html, text):
         "<p hidden>no<p>yes<template><p>no</template><noscript>no</noscript>",
         "<div style='DISPLAY: none !important'><div>no</div>no</div>yes<i style='opacity:0.0'>no</i>",
         "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>",
-        "<style>.a, #b {display:none} @media print {.c {display:none}}</style><p class='x a'>no<p id=b>no<p class=c>yes",
+        "<style>.a, #b{display:none} @media print{.c{display:none}}</style><p class='x a'>no<p id=b>no<p class=c>yes",
         "<style>p {display:none} .on {display:block}</style><p>no<p class=on>yes",
         "<details><summary>yes</summary>no</details><dialog>no</dialog><input type=hidden value=no>",
         "<b hidden><p>no</b>yes</p>",
@@ -65,7 +67,7 @@ def test_table_cells_are_aligned():
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.tuples(st.booleans(), st.sampled_from("a b p div ul ol li table tr td caption tbody pre h1 dd".split()))))
+@given(st.lists(st.tuples(st.booleans(), st.sampled_from(TAGS))))
 def test_no_visible_word_is_lost_or_doubled_in_any_tag_soup(tags):
     html = "".join(f"<{'/' * is_end}{tag}> w{number} " for number, (is_end, tag) in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render_page(html)[1]))) == list(range(len(tags)))

@@ -36,7 +36,8 @@ def test_the_emptiest_pack_comes_first_and_the_plan_does_not_grow_with_the_count
 
 def test_sequences_give_back_every_document(spark, many_partitions, tokenize):
     rows = [(n, prose(n, n % 70) if n % 3 else "a third are copies") for n in range(400)]
-    rows += [(-1, None), (-2, ""), (-3, "é語😀 <|endoftext|>  \n"), (-4, prose("long", 9000)), (None, "no id"), rows[3]]
+    rows += [(-1, None), (-2, ""), (-3, "é語😀 <|endoftext|>  \n"), (-4, prose("long", 9000))]
+    rows += [(None, "no id"), rows[3]]
     placed = pack_documents(documents(spark, rows), capacity=96).cache()
     sequences = {row["sequence_id"]: row for row in rows_of(assemble_sequences(placed, capacity=96))}
 

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from mediaperf.llm.subwords import load_encoder
 
-PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the", "'s", "'", "é", "語", "😀", "12"]
+PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+PIECES += ["a", "the", "'s", "'", "é", "語", "😀", "12"]
 TEXTS = st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "x" * 70]), max_size=25).map("".join)
 
 
