@@ -312,7 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     kind.add_argument("--thumbnail", action="store_true", help="a model of the thumbnail alone, for 'recommend'")
     score = command("score", _score, "uploads", "output")
     _add_one_location(score, "model", "tracking", "registry")
-    score.add_argument("--batch", type=int, help="with --tracking, the batch whose best run scores (default: the latest)")
+    score.add_argument("--batch", type=int, help="with --tracking, the batch of runs (default: the latest)")
     retrain = command("retrain", _retrain, "videos", "registry")
     retrain.add_argument("--start-from", help="table of documents to fit the first version on")
     command("recommend", _recommend, "model", "variants", "collection", "output")

@@ -58,7 +58,8 @@ def fit_token_weights(rows: DataFrame, penalty: float, min_rows: int) -> TokenWe
     """The weight of every token that at least ``min_rows`` of the rows (distinct ``tokens``, ``label``) have.
 
     The penalty enters as two extra rows per token. MLlib scales features by their spread, which then
-    includes the penalty, so it needs few steps however rare a token is.
+    includes the penalty, so it needs few steps however rare a token is. It runs until rounding stops
+    its line search, which MLlib logs as a failure; the weights are then right to about seven decimals.
     """
     spark = rows.sparkSession
     n, mean, varies = rows.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()

@@ -108,7 +108,7 @@ def widen(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def cells(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A row per non-null cell of a table from ``widen``, with a ``number_value``, a ``text_value`` or a ``list_json``."""
+    """A row per non-null cell of a table from ``widen``, with its value as a number, a text or a list."""
     entries = []
     for column in (column for column in wide.schema if "field_path" in column.metadata):
         value, column_type = field(column.name), column.metadata["column_type"]

@@ -130,7 +130,8 @@ def with_following(rows: DataFrame, order: Sequence[str], value: Column, n: int,
     both = lent.unionByName(slices, allowMissingColumns=True).repartitionById(max(numbers, default=0) + 1, _SLICE)
     in_slice = Window.partitionBy(_SLICE).orderBy(*order)
     following = F.array_compact(F.array(*(F.lead("_value", step).over(in_slice) for step in range(1, n + 1))))
-    return both.withColumn("_value", value).withColumn(name, following).where("_is_lent IS NULL").select(*rows.columns, name)
+    extended = both.withColumn("_value", value).withColumn(name, following)
+    return extended.where("_is_lent IS NULL").select(*rows.columns, name)
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

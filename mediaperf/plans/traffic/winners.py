@@ -47,7 +47,9 @@ def pick_winners(variants: DataFrame, events: DataFrame, output: str, confidence
     is_decided = (F.array_max("win_chance") >= confidence).alias("is_decided")
     arms = tests.select("video_id", is_decided, F.explode_outer(F.arrays_zip("arms", "win_chance")).alias("arm"))
     decision = (
-        F.when(F.col("win_chance") >= confidence, "roll_out").when(F.col("is_decided"), "retire").otherwise("keep_testing")
+        F.when(F.col("win_chance") >= confidence, "roll_out")
+        .when(F.col("is_decided"), "retire")
+        .otherwise("keep_testing")
     )
     decided = lookup(shown, arms.select("video_id", "is_decided", "arm.arms.*", "arm.win_chance"), arm).select(
         "variant_id", "video_id", "n_impressions", "n_clicks", "win_chance", decision.alias("decision")

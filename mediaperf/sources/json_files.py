@@ -128,7 +128,7 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """One row per line. Enriched records keep the id of their listing file, and their place in it as ``first_index``."""
+    """One row per line. Enriched records keep their listing file's id, and their place in it as ``first_index``."""
     origin = F.from_json("value", "_file_id bigint, _item_index int")
     lines = spark.read.text(folders).select("value", "_metadata", F.inline(F.array(origin)))
     return lines.select(

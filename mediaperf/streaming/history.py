@@ -57,5 +57,6 @@ class History:
         slots = [slot for slot in named if slot // MICROS_PER_DAY in folders]
         if not slots:
             return self._no_rows
-        days = self.spark.read.schema(self._no_rows.schema).parquet(*{folders[slot // MICROS_PER_DAY] for slot in slots})
-        return days.where(f"slot IN ({', '.join(map(str, slots))})")
+        days = {folders[slot // MICROS_PER_DAY] for slot in slots}
+        stored = self.spark.read.schema(self._no_rows.schema).parquet(*days)
+        return stored.where(f"slot IN ({', '.join(map(str, slots))})")

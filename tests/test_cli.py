@@ -54,7 +54,8 @@ def test_a_collection_in_another_format_takes_loads_and_gives_features(spark, ti
 
 def test_one_day_of_the_history_can_be_run(spark, data_dir, output):
     run("history", uploads=table_path(data_dir, "upload_objects"), day="2025-03-05", output=output)
-    assert {str(row.snapshot_date) for row in StoredTable(spark, f"{output}/snapshots").read().collect()} == {"2025-03-05"}
+    snapshots = StoredTable(spark, f"{output}/snapshots").read().collect()
+    assert {str(row.snapshot_date) for row in snapshots} == {"2025-03-05"}
 
 
 def test_a_saved_thumbnail_model_gives_advice(spark, tiny_dir, output):

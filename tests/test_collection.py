@@ -10,7 +10,11 @@ from mediaperf.operators.flatten import flatten
 from mediaperf.plans.collection import upkeep
 from mediaperf.plans.collection.flat import store_halves
 from mediaperf.plans.collection.loading import Collection, CurrentVideos, IncompleteLoad
-from mediaperf.plans.collection.queries import flatten_undeclared_fields_job, load_collection_job, migrate_collection_job
+from mediaperf.plans.collection.queries import (
+    flatten_undeclared_fields_job,
+    load_collection_job,
+    migrate_collection_job,
+)
 from mediaperf.schemas import SchemaError
 from mediaperf.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
@@ -117,7 +121,8 @@ def test_a_migrated_collection_holds_the_copied_and_the_loaded_documents(spark,
     folder = request.getfixturevalue(tables)
     migrated, loaded = migrate_collection_job(spark, folder), load_collection_job(spark, folder)
     fields = "id snippet.title snippet.tags status.madeForKids statistics.viewCount analysis.labels analysis.text"
-    source = tuples_of(read_table(spark, folder, "video_docs"), "_id", "_id", *fields.split(), "analysis.dominant_colors")
+    documents = read_table(spark, folder, "video_docs")
+    source = tuples_of(documents, "_id", "_id", *fields.split(), "analysis.dominant_colors")
     assert_same_rows(tuples_of(migrated.where("origin = 'copied'").drop("origin")), source)
     shared = ("video_id", "title", "view_count", "labels")
     expected = tuples_of(loaded, F.concat_ws("/", "object_id", "record_index"), *shared)
@@ -133,7 +138,8 @@ def test_a_copy_that_differs_from_its_source_fails_the_migration(spark, document
 
 def test_undeclared_fields_get_columns_of_the_type_of_their_values(spark, tmp_path):
     body = r"""[
-        {"n": 1, "mixed": 1.20e3, "on": true, "a": {"b": "x", "e": {}}, "list": [{"z": 1.50, "a": "true"}], "_id": "[1]"},
+        {"n": 1, "mixed": 1.20e3, "on": true, "a": {"b": "x", "e": {}}, "list": [{"z": 1.50, "a": "true"}],
+            "_id": "[1]"},
         {"n": 2.5, "mixed": false, "on": null, "a.b": "true", "N": "é\n", "": "{}", "true": {"[": "\"{"}},
         {"mixed": [1.0, "{"], "a": 7, "list": {"inner": null}, "twice": 1, "twice": 1}, {}]"""
     found = flatten_undeclared_fields_job(spark, write_tables(tmp_path, upload_objects=[upload(1, body=body)]))

@@ -84,7 +84,8 @@ def test_new_listings_are_enriched_and_loaded_once(spark, request, tables, outpu
     assert_same_rows(first, second)
     assert len({row.pop("_id") for row in first}) == len(first) > 0
     expected = """
-        SELECT video_id, item ->> '$.snippet.title' AS title, image_url, item ->> '$.contentDetails.duration' AS duration,
+        SELECT video_id, item ->> '$.snippet.title' AS title, image_url,
+            item ->> '$.contentDetails.duration' AS duration,
             view_text AS view_count, labels, overlay_text, num_faces, dominant_colors
         FROM (
             FROM items QUALIFY row_number() OVER (

@@ -18,8 +18,12 @@ pytestmark = pytest.mark.slow
 def results(spark, data_dir, request):
     """Start the selected jobs side by side, since each mostly waits for small Spark jobs."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toPandas()
+
     with ThreadPoolExecutor(3) as pool:
-        yield {name: pool.submit(lambda job: job(spark, data_dir).toPandas(), QUERIES[name]) for name in sorted(selected)}
+        yield {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.fixture

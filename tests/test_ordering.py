@@ -67,3 +67,9 @@ def test_a_previous_value_is_carried_across_slices_without_one(rows, groups):
     ]
     carried = ordering.with_previous(rows, ["name"], ["position"], "rare", "previous")
     assert_same_rows(tuples_of(carried, "position", "previous"), expected)
+
+
+def test_following_rows_reach_across_slices(rows, groups):
+    n_rows = sum(map(len, groups))
+    found = ordering.with_following(rows, ["position"], F.col("position"), 3, "next")
+    assert tuples_of(found, "position", "next") == [(i, list(range(i + 1, n_rows))[:3]) for i in range(n_rows)]

@@ -19,7 +19,8 @@ def tests_with(tmp_path):
     def write(*arms):
         variants, events, event_ids = [], [], count()
         for variant, (video, label, n_impressions, n_clicks) in enumerate(arms, 1):
-            variants.append({"variant_id": variant, "video_id": video, "created_at": START, "analysis": analysis([label])})
+            shown = {"video_id": video, "analysis": analysis([label])}
+            variants.append({"variant_id": variant, "created_at": START, **shown})
             kinds = ["impression"] * n_impressions + ["click"] * n_clicks
             events += [event(next(event_ids), kind, variant=variant) for kind in kinds]
         return write_tables(tmp_path, thumbnail_variants=variants, engagement_events=events + events[:50])
@@ -41,7 +42,8 @@ def test_a_split_is_uneven_beyond_the_tabled_chi_square(spark, tests_with):
     """The 99.9th percentiles are 10.83 for two variants and 13.82 for three."""
     splits = {"near": (65, 35), "far": (68, 32), "unshown": (15, 15, 0), "single": (9,)}
     folder = tests_with(*((video, "Sky", n, 0) for video, split in splits.items() for n in split))
-    expected = [("far", 2, 100, 0.68, 12.96, True), ("near", 2, 100, 0.65, 9.0, False), ("unshown", 3, 30, 0.5, 15.0, True)]
+    expected = [("far", 2, 100, 0.68, 12.96, True), ("near", 2, 100, 0.65, 9.0, False)]
+    expected += [("unshown", 3, 30, 0.5, 15.0, True)]
     assert_same_rows(tuples_of(queries.traffic_split_check(spark, folder)), expected)
 
 
