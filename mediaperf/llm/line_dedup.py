@@ -68,6 +68,14 @@ def remove_boilerplate(
     )
 
 
+def without_boilerplate(
+    docs: DataFrame, site: Column | str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+) -> DataFrame:
+    """Every row with all its columns, but with the ``text`` of ``remove_boilerplate`` and its length as ``n_chars``."""
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return remove_boilerplate(docs, site, max_share, min_pages).select(row.alias("row")).select("row.*")
+
+
 def _site(site: Column | str) -> Column:
     return (F.col(site) if isinstance(site, str) else site).cast("string").alias("site")
 

@@ -53,6 +53,13 @@ def pack_documents(
     return place_pieces(cut_into_pieces(docs, capacity, tokenizer, end_id), capacity)
 
 
+def training_sequences(
+    docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = END_ID
+) -> DataFrame:
+    """Pack documents and assemble the sequences of ids that a trainer reads."""
+    return assemble_sequences(pack_documents(docs, capacity, tokenizer, end_id), capacity, end_id)
+
+
 def packing_manifest(
     docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = END_ID
 ) -> DataFrame:
