@@ -6,16 +6,17 @@ tables. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mediaperf.llm.corpus import read_corpus_table
 from mediaperf.llm.decontamination import drop_contaminated
-from mediaperf.llm.line_dedup import remove_boilerplate
+from mediaperf.llm.line_dedup import without_boilerplate
 from mediaperf.llm.packing import packing_manifest
 from mediaperf.llm.quality_rules import drop_low_quality
 from mediaperf.llm.simhash import drop_near_duplicates
-from mediaperf.session import new_run_folder, spread
+from mediaperf.session import build_session, new_run_folder, spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines and count ``n_chars`` anew. Every row stays, and null stays null."""
-    cleaned = remove_boilerplate(spread(docs, "doc_id"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return without_boilerplate(spread(docs, "doc_id"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
