@@ -2,6 +2,8 @@
 
 A *seed* is a run of ``min_match`` tokens. Documents and items are joined on their seeds, pairs with
 too few seeds to reach the threshold are left out, and the rest are tiled (``string_tiling``).
+Wording that many items share would pair each of them with every document that uses it. So an item's
+commonest seeds stay out of the join and count as found, as long as they cannot reach the threshold alone.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaperf.llm.arrays import bounded_batches, flat_bytes, gram_hashes, word_sketches
@@ -47,16 +49,17 @@ def find_contamination(
         raise ValueError("Choose min_match >= 1 and 0 < min_coverage <= 1.")
     named = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
     items = named.distinct().withColumn("item", F.unhex(F.md5("text")))
-    item_seeds = materialize(_item_seeds(items.select("item", "text").distinct(), min_match))
+    all_seeds = materialize(_item_seeds(items.select("item", "text").distinct(), min_match))
+    item_seeds = measure_table(_telling_seeds(all_seeds, min_match, min_coverage))
     texts = docs.select(doc_id(), *identity(), whole_text().alias("text"))
 
-    shared_seeds = _document_seeds(texts, _bitmap(item_seeds), min_match).join(measure_table(item_seeds).rows, "seed")
-    most_covered = F.col("n_seeds") * min_match
+    shared_seeds = _document_seeds(texts, _bitmap(item_seeds.stored), min_match).join(item_seeds.rows, "seed")
+    most_covered = F.col("granted_tokens") + F.col("n_seeds") * min_match
     candidates = (
-        shared_seeds.groupBy(*IDENTITY, "item", "item_tokens")
+        shared_seeds.groupBy(*IDENTITY, "item", "item_tokens", "granted_tokens")
         .agg(F.sum("n_seeds").alias("n_seeds"))
         .where(most_covered / F.col("item_tokens") >= min_coverage)
-        .drop("n_seeds")
+        .drop("n_seeds", "granted_tokens")
     )
     pairs = lookup(texts, measure_table(candidates).rows, IDENTITY)
     pairs = lookup(pairs, measure_table(items.withColumnRenamed("text", "item_text")).rows, "item")
@@ -104,11 +107,27 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             rows, seeds, n_tokens = _seeds(batch["text"], min_match)
-            (rows, seeds), n_seeds = np.unique([rows, seeds.view(np.int64)], axis=1, return_counts=True)
-            item = batch["item"].take(rows)
-            yield pa.record_batch({"item": item, "item_tokens": n_tokens[rows], "seed": seeds, "n_seeds": n_seeds})
+            places = {"position": np.arange(len(rows)) - np.searchsorted(rows, rows), "seed": seeds.view(np.int64)}
+            yield pa.record_batch({"item": batch["item"].take(rows), "item_tokens": n_tokens[rows], **places})
 
-    return items.mapInArrow(extract, "item binary, item_tokens long, seed long, n_seeds long")
+    return items.mapInArrow(extract, "item binary, item_tokens long, position long, seed long")
+
+
+def _telling_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds to join on, with their number in the item, and the most tokens that its other seeds can cover."""
+    seeds = lookup(seeds, seeds.groupBy("seed").agg(F.count("*").alias("n_uses")), "seed")
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("n_uses"), "position")
+    new_tokens = F.least(F.abs(F.col("position") - F.lag("position").over(commonest_first)), F.lit(min_match))
+    is_granted = (F.col("n_uses") > 1) & (F.col("so_far") / F.col("item_tokens") < min_coverage)
+    granted_tokens = F.max(F.when(is_granted, F.col("so_far")).otherwise(0)).over(Window.partitionBy("item"))
+    return (
+        seeds.withColumn("new_tokens", new_tokens)
+        .withColumn("so_far", F.sum("new_tokens").over(commonest_first))
+        .withColumn("granted_tokens", granted_tokens)
+        .where(~is_granted)
+        .groupBy("item", "item_tokens", "granted_tokens", "seed")
+        .agg(F.count("*").alias("n_seeds"))
+    )
 
 
 def _bitmap(item_seeds: DataFrame) -> np.ndarray:

@@ -72,3 +72,11 @@ def test_empty_tables_give_no_pairs(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 20))]), documents(spark, [(1, prose(1, 20))], ITEMS)
     assert find_contamination(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
+
+
+def test_shared_wording_counts_towards_coverage_but_makes_no_leak_alone(spark):
+    wording = prose("question", 9)
+    items = [(number, f"{wording} {prose(number, 11)}") for number in range(50)]
+    rows = [(1, wording), (2, f"{prose(7, 4)} and {wording}"), (3, f"{wording} {prose(8, 1)}"), (4, prose(9, 4))]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert tuples_of(found, "doc_id", "item_id", "covered_tokens") == [(2, 7, 13), (3, 8, 10)]
