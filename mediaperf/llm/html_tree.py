@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
@@ -33,6 +34,9 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("rt", "rp"), (("rt", "rp"), ("ruby",))),
 }
 
+# Python refuses to read very long numbers. Eight digits are beyond Unicode already.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None]):
@@ -42,7 +46,7 @@ class Element:
 
 def parse_html(html: str) -> tuple[Element, list[Element]]:
     """The body of a page, and its ``style`` and ``title`` elements. Any text gives a tree."""
-    builder = _TreeBuilder()
+    builder, html = _TreeBuilder(), _NUMERIC_REFERENCE.sub(r"&#\1", html)
     builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
     builder.close()
     return builder.stack[0], builder.metadata

@@ -46,6 +46,10 @@ def test_only_visible_text_is_emitted(html):
     assert render_page(html)[1] == "yes"
 
 
+def test_character_references_may_have_any_length():
+    assert render_page(f"&#{'0' * 5000}65;&#{'9' * 5000};")[1] == "A\ufffd"
+
+
 def test_lists_have_markers_and_hanging_indents():
     html = "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li><li>e</ul><ol reversed><li>f<li>g</ol><dl><dt>h<dd>i</dl>"
     assert render_page(html)[1] == "- a\n  9. b\n     c\n  10. d\n- e\n\n2. f\n1. g\n\nh\n  i"
