@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaperf.llm.arrays import binary_column, bounds_of, flat_bytes, portions, ranges, run_bounds
+from mediaperf.llm.arrays import binary_column, flat_bytes, portions, ranges, run_bounds
 from mediaperf.llm.blocks import Blocks, into_blocks, with_each_block
 from mediaperf.llm.corpus import end_phase, whole_text
 from mediaperf.llm.passages import (
