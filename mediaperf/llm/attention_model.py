@@ -6,8 +6,9 @@ Its output weighs a few latent classes, each a distribution over the whole vocab
     P(token | context) = sum over classes of P(class | context) * P(token | class)
 
 is normalized exactly without a softmax over the vocabulary. The network learns by gradient descent,
-and the classes by online expectation maximization. Arrays keep the windows on their last axis,
-along which numpy is fastest.
+and the classes by online expectation maximization. The axes of arrays are the query (i) or key (j)
+position, the feature (d) or class (c), and last the window (b), along which numpy is fastest. Tables
+over the vocabulary have a row per id, which is one cache line.
 """
 
 from __future__ import annotations
@@ -68,14 +69,14 @@ class AttentionModel:
         width, n_classes, overlap, stride = shape
         random = np.random.default_rng(seed)
         weights = {
-            "embedding": random.normal(0, 0.3, (width, n_ids + 1)),
+            "embedding": random.normal(0, 0.3, (n_ids + 1, width)),
             "embedding_energy": np.ones(n_ids + 1),
             "query": random.normal(0, 0.1, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "position": np.zeros((stride, overlap + stride)),
             "output": random.normal(0, 1, (n_classes, width)),
             "output_bias": np.zeros(n_classes),
-            "class_counts": random.uniform(0.5, 1.5, (n_classes, n_ids + 1)) / (n_ids + 1),
+            "class_counts": random.uniform(0.5, 1.5, (n_ids + 1, n_classes)) / (n_ids + 1),
         }
         self.weights: Weights = {name: values.astype(np.float32) for name, values in weights.items()}
         self.weights["class_counts"], self.weights["n_steps"] = weights["class_counts"], np.zeros(1)
@@ -97,7 +98,7 @@ class AttentionModel:
         lengths = np.diff(text_bounds)
         n_windows = lengths // stride + 1
         padded_bounds = bounds_of(n_windows * stride + overlap + 1)
-        padded = np.full(padded_bounds[-1], self.end_id, np.int32)
+        padded = np.full(padded_bounds[-1], self.end_id, np.min_scalar_type(self.end_id))
         padded[ranges(padded_bounds[:-1] + overlap + 1, lengths)] = ids
         n_before = ranges(np.zeros_like(lengths), n_windows) * stride
         starts = np.repeat(padded_bounds[:-1], n_windows) + n_before
@@ -108,11 +109,11 @@ class AttentionModel:
     def token_probabilities(self, windows: ContextWindows) -> np.ndarray:
         """The probability of each predicted id, with a column per window."""
         counts, stride = self.weights["class_counts"], self.shape.stride
-        emissions = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        emissions = (counts * ((1 - _UNIFORM_SHARE) / counts.sum(axis=0))).astype(np.float32)
         probabilities = np.empty(windows.counted.shape, np.float32)
         for step in self._steps(windows.ids.shape[1]):
             ids = windows.ids[:, step].astype(np.intp)
-            probabilities[:, step] = self.forward(ids, emissions.take(ids[-stride:], axis=1)).probability
+            probabilities[:, step] = self.forward(ids, _look_up(emissions, ids[-stride:])).probability
         return probabilities
 
     def log10_probabilities(self, windows: ContextWindows) -> np.ndarray:
@@ -123,96 +124,109 @@ class AttentionModel:
         """Pass once over the windows, in a shuffled order."""
         weights, stride = self.weights, self.shape.stride
         counts = weights["class_counts"]
-        totals = counts.sum(axis=1)
-        energies = dict.fromkeys(_LAYERS, np.float32(1e-12))
+        totals = counts.sum(axis=0)
+        energies = dict.fromkeys(_LAYERS, np.float32(0))
         order = np.random.default_rng(int(weights["n_steps"][0])).permutation(windows.ids.shape[1])
         all_ids, all_counted = windows.ids.take(order, axis=1), windows.counted.take(order, axis=1)
         for step in self._steps(len(order)):
-            ids, targets = all_ids[:, step].astype(np.intp), all_ids[-stride:, step].astype(np.intp)
-            emissions = counts.take(targets, axis=1).astype(np.float32)
-            emissions *= (1 / totals).astype(np.float32)[:, None, None]
+            ids = all_ids[:, step].astype(np.intp)
+            emissions = _look_up(counts, ids[-stride:])
+            emissions *= ((1 - _UNIFORM_SHARE) / totals).astype(np.float32)[:, None]
             posterior, gradients = self.gradients(ids, emissions, all_counted[:, step])
 
             weights["n_steps"] += 1
             n_steps = float(weights["n_steps"][0])
             # Later steps weigh more, so that the classes forget what the untrained network assigned to them.
-            expected = np.multiply(posterior.reshape(len(counts), -1), n_steps**2, dtype=np.float64)
-            totals += expected.sum(axis=1)
-            for class_counts, increase in zip(counts, expected):
-                np.add.at(class_counts, targets.ravel(), increase)
+            posterior *= n_steps**2
+            totals += np.einsum("icb->c", posterior)
+            _add_at(counts, ids[-stride:], posterior)
 
             rate = _LAYER_RATE / (1 + n_steps / 200) ** 0.5
             for name in _LAYERS:
                 energies[name] = np.maximum(0.98 * energies[name], np.abs(gradients[name]) + 1e-6)
                 weights[name] -= rate * gradients[name] / energies[name]
-            self._move_embeddings(ids[:-1].ravel(), gradients["embedded"].reshape(self.shape.width, -1))
+            self._move_embeddings(ids[:-1], gradients["embedded"])
 
     def gradients(self, ids: np.ndarray, emissions: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, Weights]:
         """Each class's share in each prediction, and the gradients of the negative log likelihood."""
-        weights, overlap, seen = self.weights, self.shape.overlap, self.forward(ids, emissions)
-        posterior = seen.joint * (counted / seen.probability)
-        d_logits = seen.prior * posterior.sum(axis=0)
+        weights, overlap = self.weights, self.shape.overlap
+        embedded, queries, attention, context, hidden, d_logits, posterior, probability = self.forward(ids, emissions)
+        # Arrays of the forward pass are reused in place, which keeps a step within the processor's cache.
+        posterior *= (counted / probability)[:, None]
+        d_logits *= posterior.sum(axis=1, keepdims=True)
         d_logits -= posterior
-        d_hidden = _apply(weights["output"].T, d_logits)
-        d_context = _apply(weights["value"].T, d_hidden)
-        d_scores = np.einsum("dib,djb->ijb", d_context, seen.embedded)
-        d_scores -= np.einsum("dib,dib->ib", d_context, seen.context)[:, None]
-        d_scores *= seen.attention
-        d_queries = np.einsum("ijb,djb->dib", d_scores, seen.embedded)
-        d_embedded = np.einsum("ijb,dib->djb", seen.attention, d_context)
-        d_embedded += np.einsum("ijb,dib->djb", d_scores, seen.queries)
-        d_embedded[:, overlap:] += d_hidden + _apply(weights["query"].T, d_queries)
-        return posterior, {
-            "embedded": d_embedded,
-            "query": _outer(d_queries, seen.embedded[:, overlap:]),
-            "value": _outer(d_hidden, seen.context),
-            "position": d_scores.sum(axis=2),
-            "output": _outer(d_logits, seen.hidden),
-            "output_bias": d_logits.sum(axis=(1, 2)),
+        d_hidden = weights["output"].T @ d_logits
+        gradients = {
+            "output": _outer(d_logits, hidden),
+            "output_bias": np.einsum("icb->c", d_logits),
+            "value": _outer(d_hidden, context),
         }
+        d_context = np.matmul(weights["value"].T, d_hidden, out=hidden)
+        d_scores = np.einsum("idb,jdb->ijb", d_context, embedded)
+        d_scores -= np.einsum("idb,idb->ib", d_context, context)[:, None]
+        d_scores *= attention
+        d_queries = np.einsum("ijb,jdb->idb", d_scores, embedded, out=context)
+        gradients |= {"position": np.einsum("ijb->ij", d_scores), "query": _outer(d_queries, embedded[overlap:])}
+        for key, d_embedded in enumerate(embedded):
+            seen_by = slice(max(key - overlap, 0), None)
+            np.einsum("ib,idb->db", attention[seen_by, key], d_context[seen_by], out=d_embedded)
+            d_embedded += np.einsum("ib,idb->db", d_scores[seen_by, key], queries[seen_by])
+        embedded[overlap:] += d_hidden
+        embedded[overlap:] += np.matmul(weights["query"].T, d_queries, out=queries)
+        return posterior, {**gradients, "embedded": embedded}
 
     def forward(self, ids: np.ndarray, emissions: np.ndarray) -> ForwardPass:
         """``emissions`` holds P(token | class) of the predicted ids. Embeddings serve as keys, as one head allows."""
         weights, overlap = self.weights, self.shape.overlap
-        embedded = weights["embedding"].take(ids[:-1], axis=1)
-        queries = _apply(weights["query"], embedded[:, overlap:])
-        scores = np.einsum("dib,djb->ijb", queries, embedded)
+        embedded = _look_up(weights["embedding"], ids[:-1], weights["embedding"].dtype)
+        queries = weights["query"] @ embedded[overlap:]
+        scores = np.einsum("idb,jdb->ijb", queries, embedded)
         scores += np.where(self._visible, weights["position"], -np.inf)[:, :, None]
-        attention = _softmax(scores, axis=1)
-        context = np.einsum("ijb,djb->dib", attention, embedded)
-        hidden = _apply(weights["value"], context)
-        hidden += embedded[:, overlap:]
-        logits = _apply(weights["output"], hidden)
-        logits += weights["output_bias"][:, None, None]
-        prior = _softmax(logits, axis=0)
+        attention = _softmax(scores)
+        context = np.einsum("ijb,jdb->idb", attention, embedded)
+        hidden = weights["value"] @ context
+        hidden += embedded[overlap:]
+        logits = weights["output"] @ hidden
+        logits += weights["output_bias"][:, None]
+        prior = _softmax(logits)
         joint = prior * emissions
-        joint *= 1 - _UNIFORM_SHARE
-        probability = joint.sum(axis=0) + _UNIFORM_SHARE / (self.end_id + 1)
+        probability = joint.sum(axis=1) + _UNIFORM_SHARE / (self.end_id + 1)
         return ForwardPass(embedded, queries, attention, context, hidden, prior, joint, probability)
 
     def _move_embeddings(self, ids: np.ndarray, gradient: np.ndarray) -> None:
         """AdaGrad with one rate per id, so that rare ids still learn while frequent ones settle."""
         energy = self.weights["embedding_energy"]
-        np.add.at(energy, ids, np.einsum("dn,dn->n", gradient, gradient))
-        gradient *= -_EMBEDDING_RATE / np.sqrt(energy[ids])
-        for feature, change in zip(self.weights["embedding"], gradient):
-            np.add.at(feature, ids, change)
+        np.add.at(energy, ids.ravel(), np.einsum("jdb,jdb->jb", gradient, gradient).ravel())
+        gradient *= (-_EMBEDDING_RATE / np.sqrt(energy.take(ids)))[:, None]
+        _add_at(self.weights["embedding"], ids, gradient)
 
     def _steps(self, n_windows: int) -> list[slice]:
         size = max(_TOKENS_PER_STEP // self.shape.stride, 1)
         return [slice(start, start + size) for start in range(0, n_windows, size)]
 
 
-def _apply(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return (matrix @ vectors.reshape(len(vectors), -1)).reshape(-1, *vectors.shape[1:])
+def _look_up(table: np.ndarray, ids: np.ndarray, dtype: np.dtype = np.float32) -> np.ndarray:
+    return table.take(ids, axis=0).swapaxes(1, 2).astype(dtype, order="C")
+
+
+def _add_at(table: np.ndarray, ids: np.ndarray, changes: np.ndarray) -> None:
+    for column, change in zip(table.T, changes.swapaxes(0, 1)):
+        np.add.at(column, ids.ravel(), change.astype(table.dtype).ravel())
 
 
 def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(len(left), -1) @ right.reshape(len(right), -1).T
+    return (left @ right.swapaxes(1, 2)).sum(axis=0)
+
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """In place over the middle axis, with exp(x) as ((512 + x) / (512 - x)) ** 256, which vectorizes everywhere.
 
-def _softmax(scores: np.ndarray, axis: int) -> np.ndarray:
-    scores -= scores.max(axis=axis, keepdims=True)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=axis, keepdims=True)
+    The shares sum to one, agree with the true ones to about four decimals, and are zero where masked.
+    """
+    np.subtract(scores.max(axis=1, keepdims=True) + 512, scores, out=scores)
+    np.divide(1024, scores.clip(0, 1024, out=scores), out=scores)
+    scores -= 1
+    for _ in range(8):
+        np.square(scores, out=scores)
+    scores *= 1 / scores.sum(axis=1, keepdims=True)
     return scores

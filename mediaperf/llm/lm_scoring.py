@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from mediaperf.llm.arrays import binary_column, bounded_batches, flat_bytes, sums_between
+from mediaperf.llm.arrays import binary_column, bounded_batches, bounds_of, flat_bytes, sums_between
 from mediaperf.llm.attention_model import AttentionModel, ContextWindows, ModelShape
 from mediaperf.llm.blocks import into_blocks, pool, read_pooled, with_each_block
-from mediaperf.llm.corpus import IDENTITY, broadcast_with_code, end_phase, identity, whole_text
+from mediaperf.llm.corpus import IDENTITY, WHITESPACE, broadcast_with_code, end_phase, identity, whole_text
 from mediaperf.llm.subwords import load_encoder, with_subword_ids
 from mediaperf.operators.joins import lookup
 from mediaperf.session import materialize
@@ -169,12 +169,12 @@ def _count_words(docs: pa.Table) -> _Words:
     """The end of a text is counted as the empty word, which no text can hold."""
     data, text_bounds = flat_bytes(pc.ascii_lower(docs["text"]))
     in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
-    follows_word = np.concatenate([[False], in_word])
-    follows_word[text_bounds] = False
-    starts = np.flatnonzero(in_word > follows_word[:-1])
-    first_words, letters = np.searchsorted(starts, text_bounds), data[in_word]
-    opens_word = (in_word > follows_word[:-1])[in_word]
-    bounds = np.append(np.flatnonzero(opens_word), len(letters))
+    is_edge = np.diff(in_word, prepend=False, append=False)
+    is_edge[text_bounds] = True
+    edges = np.flatnonzero(is_edge)
+    word_edges = np.flatnonzero(in_word[edges[:-1]])
+    first_words, bounds = np.searchsorted(edges[word_edges], text_bounds), bounds_of(np.diff(edges)[word_edges])
+    letters = np.frombuffer(data.tobytes().translate(None, WHITESPACE.encode()), np.uint8)
     words = binary_column(letters, np.insert(bounds, first_words[1:], bounds[first_words[1:]])).dictionary_encode()
 
     hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)

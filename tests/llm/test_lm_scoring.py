@@ -56,9 +56,9 @@ def test_gradients_equal_finite_differences():
     model, draw = AttentionModel(N_IDS), np.random.default_rng(1)
     model.weights = {name: draw.normal(size=values.shape) for name, values in model.weights.items()}
     windows = model.windows(draw.integers(N_IDS, size=18), np.array([0, 7, 18]))
-    emissions = draw.uniform(0.1, 1, (model.shape.n_classes, *windows.counted.shape))
+    emissions = draw.uniform(0.1, 1, (model.shape.stride, model.shape.n_classes, windows.ids.shape[1]))
     _, gradients = model.gradients(windows.ids, emissions, windows.counted)
-    gradients["embedding"] = np.einsum("djb,jbv->dv", gradients.pop("embedded"), np.eye(N_IDS + 1)[windows.ids[:-1]])
+    gradients["embedding"] = np.einsum("jdb,jbv->vd", gradients.pop("embedded"), np.eye(N_IDS + 1)[windows.ids[:-1]])
 
     def loss_after(name, change):
         model.weights[name] += change
@@ -68,7 +68,8 @@ def test_gradients_equal_finite_differences():
 
     for name, gradient in gradients.items():
         change = 1e-6 * draw.normal(size=gradient.shape)
-        assert (loss_after(name, change) - loss_after(name, -change)) / 2 == pytest.approx((gradient * change).sum(), 1e-4)
+        measured = (loss_after(name, change) - loss_after(name, -change)) / 2
+        assert measured == pytest.approx((gradient * change).sum(), 1e-4)
 
 
 def test_base_scores_equal_counting_by_hand(spark, many_partitions):
