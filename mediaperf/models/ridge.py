@@ -43,6 +43,8 @@ def fit_ridge(rows: DataFrame, penalty: float, tolerance: float) -> LinearRegres
         # MLlib divides the penalty by the label's standard deviation; multiplying first undoes that.
         mean, mean_square = rows.selectExpr(*(f"sum(weight * pow(label, {k})) / sum(weight)" for k in (1, 2))).first()
         penalty *= math.sqrt(max(mean_square - mean**2, 0.0))
+    # Every task ships a whole gradient at each step, so there is one task per core and no more.
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     return LinearRegression(
         regParam=penalty,
         standardization=False,

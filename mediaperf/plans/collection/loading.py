@@ -51,12 +51,14 @@ class Collection:
         return self
 
     def migrate_from(self, documents: DataFrame) -> Collection:
-        """Take over documents, read them back with all their fields, and fail unless each is there unchanged."""
+        """Take over documents, read the copy back with all its fields, and fail unless it equals them."""
         stored = self.start_from(documents).documents
-        copy = StoredTable(self.spark, stored.path, documents.schema, stored.store_format, **stored.options).read()
-        digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
-        if n_different := documents.select(digest).exceptAll(copy.select(digest)).count():
-            raise IncompleteLoad(f"{n_different} documents are missing or changed in {stored.path}")
+        (folder,) = (folder for folder in stored.folders() if folder.endswith(".start"))
+        copy = self.spark.read.load(folder, stored.store_format, documents.schema, **stored.options)
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256)).alias("digest")
+        both = documents.select(digest, F.lit(1).alias("sign")).union(copy.select(digest, F.lit(-1)))
+        if not both.groupBy("digest").agg(F.sum("sign").alias("surplus")).where("surplus != 0").isEmpty():
+            raise IncompleteLoad(f"The copy in {folder} differs from its source")
         return self
 
     def load_all(self, uploads: DataFrame) -> Collection:

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder that Spark has marked as completely written."""
+    files, location = _locate(spark, path)
+    return files.isDirectory(location) and exists(spark, f"{path}/_SUCCESS")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     files, location = _locate(spark, path)
     if exists(spark, new_path) or not files.rename(location, _locate(spark, new_path)[1]):

@@ -17,10 +17,9 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mediaperf.session import small_frame
-from mediaperf.sources.file_system import exists, matching_paths, remove_folder, rename, stored_bytes
+from mediaperf.sources.file_system import exists, is_finished, matching_paths, remove_folder, rename, stored_bytes
 
 _DIGITS = 8
 
@@ -37,12 +36,7 @@ class StoredTable:
     """A table in any of Spark's file formats that can be replaced atomically or added to exactly once."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        store_format: str = "parquet",
-        **options: str,
+        self, spark: SparkSession, path: str, schema: str | None = None, store_format: str = "parquet", **options: str
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -66,7 +60,7 @@ class StoredTable:
             folder = self._folder(number, "add", f"batch-{batch_id}")
             if not exists(self.spark, folder):
                 return self._save(rows, folder)
-            if exists(self.spark, f"{folder}/_SUCCESS"):
+            if is_finished(self.spark, folder):
                 return self
 
     def publish(self, rows: DataFrame) -> Self:
@@ -139,7 +133,7 @@ class StoredTable:
             live.append(commit)
             if commit.kind == "full":
                 return live[::-1]
-        published = [Commit(0, "full", self.path)] if exists(self.spark, f"{self.path}/_SUCCESS") else []
+        published = [Commit(0, "full", self.path)] if is_finished(self.spark, self.path) else []
         return published + live[::-1]
 
 

@@ -132,8 +132,9 @@ def test_a_migrated_collection_holds_the_copied_and_the_loaded_documents(spark,
 
 def test_a_copy_that_differs_from_its_source_fails_the_migration(spark, documents, output):
     target = Collection(spark, output, "json", compression="gzip").migrate_from(documents)
-    with pytest.raises(IncompleteLoad, match="1 documents"):
-        target.migrate_from(documents.replace("old", "changed", "id"))
+    for other in (documents.replace("old", "changed", "id"), documents.limit(2), documents.union(documents)):
+        with pytest.raises(IncompleteLoad, match="differs"):
+            target.migrate_from(other)
 
 
 def test_undeclared_fields_get_columns_of_the_type_of_their_values(spark, tmp_path):
