@@ -18,10 +18,11 @@ _UNSEEN = frozenset(
 _SPACED = HEADINGS.union(LISTS, "blockquote dl figure hr p pre table".split())
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
+_PROPERTIES = frozenset("display opacity visibility white-space".split())
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 
 _WHITESPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_ZERO = re.compile(r"0*\.?0+[a-z%]*")
+_ZERO = re.compile(r"[0.]++%?")
 
 # Past these limits text is still complete, but no longer padded or indented, so that output stays in proportion.
 _WIDEST_COLUMN, _MOST_COLUMNS, _DEEPEST_INDENT = 60, 64, 16
@@ -33,15 +34,16 @@ class StyleSheet:
     """The declarations of a page's unconditional rules with a plain tag, class or id selector."""
 
     def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, list[tuple[int, dict[str, str]]]] = {}
+        self._rules: dict[str, dict[str, tuple[int, str]]] = {}
         css = re.sub(r"/\*.*?(?:\*/|$)", "", "\n".join(sheets), flags=re.DOTALL)
         parts, depth, selectors = re.split(r"([{}])", css), 0, ""
         for number, (text, brace) in enumerate(zip(parts[::2], parts[1::2])):
             if brace == "{":
                 selectors, depth = text.rpartition(";")[2] if depth == 0 else "", depth + 1
             else:
+                declared = {name: (number, value) for name, value in _declarations(text).items()}
                 for selector in filter(None, selectors.split(",")):
-                    self._rules.setdefault(selector.strip(), []).append((number, _declarations(text)))
+                    self._rules.setdefault(selector.strip(), {}).update(declared)
                 selectors, depth = "", max(depth - 1, 0)
 
     def style_of(self, element: Element) -> dict[str, str]:
@@ -51,9 +53,8 @@ class StyleSheet:
             classes = [f".{name}" for name in (attributes.get("class") or "").split()]
             own_id = f"#{attributes.get('id') or ''}"
             for selectors in ([tag], classes, [tag + name for name in classes], [own_id, tag + own_id]):
-                rules = [rule for selector in selectors for rule in self._rules.get(selector, ())]
-                for _, declarations in sorted(rules, key=lambda rule: rule[0]):
-                    style.update(declarations)
+                rules = [rule for selector in selectors for rule in self._rules.get(selector, {}).items()]
+                style |= {name: value for name, (_, value) in sorted(rules)}
         return style | _declarations(attributes["style"]) if attributes.get("style") else style
 
 
@@ -257,4 +258,4 @@ def _with_tag(children: Iterable[Element | str], tags: set[str]) -> list[Element
 
 def _declarations(text: str) -> dict[str, str]:
     pairs = (declaration.partition(":") for declaration in text.lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs}
+    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs if name.strip() in _PROPERTIES}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 
 # Groups of elements, as the HTML standard's rules for parsing and rendering name them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,6 +18,7 @@ BLOCKS = HEADINGS.union(
     header hgroup hr legend li listing main nav p plaintext pre search section summary table xmp""".split(),
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _FRAME = frozenset("html head body colgroup".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption"}
 _TABLE_SKELETON = ROW_GROUPS | {"table", "tr"}
@@ -34,33 +35,67 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("rt", "rp"), (("rt", "rp"), ("ruby",))),
 }
 
+# A tag, a comment or a declaration. One that is never closed takes the rest of the page, as in a browser,
+# so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
+    re.ASCII | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
+
+# The standard, too, gives up on an inline end tag that is misplaced by more levels than this.
+_MOST_MISNESTED = 8
+
 # Python refuses to read very long numbers. Eight digits are beyond Unicode already.
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
 
 
 def parse_html(html: str) -> tuple[Element, list[Element]]:
     """The body of a page, and its ``style`` and ``title`` elements. Any text gives a tree."""
-    builder, html = _TreeBuilder(), _NUMERIC_REFERENCE.sub(r"&#\1", html)
-    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
-    builder.close()
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(_decoded(html[position : markup.start()]))
+        (slash, name, rest), position = markup.groups(), markup.end()
+        if slash:
+            builder.end(name.lower())
+        elif name:
+            builder.start(tag := name.lower(), _attributes(rest) if rest else {})
+            if rest.endswith("/") and tag not in _VOID and tag not in BLOCKS:
+                builder.end(tag)
+            elif tag in _RAW_TEXT:
+                text = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
+                position += len(text)
+                builder.add_text(_decoded(text) if tag in ("textarea", "title") else text)
+    builder.add_text(_decoded(html[position:]))
     return builder.stack[0], builder.metadata
 
 
-class _TreeBuilder(HTMLParser):
+def _decoded(text: str) -> str:
+    return unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Of several attributes with one name, the first counts."""
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.stack = [Element("body", {})]
         self.metadata: list[Element] = []
         # Where each tag is open, so that no lookup walks the stack, however deep a page nests.
         self._depths: dict[str, list[int]] = defaultdict(list)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _FRAME or tag in _TABLE_PARTS and not self._depths["table"]:
             return
         if tag in _TABLE_PARTS:
@@ -74,15 +109,15 @@ class _TreeBuilder(HTMLParser):
                 self._close_from(len(self.stack) - 1)
             elif tag == "table" and current in _TABLE_SKELETON:
                 self._close_within(("table",), ())
-        self._open(Element(tag, dict(reversed(attrs))))
+        self._open(Element(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _FRAME:
             return
         if tag == self.stack[-1].tag:
             self._close_from(len(self.stack) - 1)
         elif tag == "br":
-            self.handle_starttag("br", [])
+            self.start("br", {})
         elif tag == "p":
             if not self._close_within(("p",), ("button", *_SCOPE)):
                 self.stack[-1].children.append(Element("p", {}))
@@ -91,12 +126,9 @@ class _TreeBuilder(HTMLParser):
         else:
             self._close_within(HEADINGS if tag in HEADINGS else (tag,), () if tag in _SCOPE else _SCOPE)
 
-    def handle_data(self, data: str) -> None:
-        self.stack[-1].children.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...>`` for a comment; some Python versions would raise an error."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if text:
+            self.stack[-1].children.append(text)
 
     def _open(self, element: Element) -> None:
         self.stack[-1].children.append(element)
@@ -116,7 +148,7 @@ class _TreeBuilder(HTMLParser):
     def _close_formatting(self, tag: str) -> None:
         """End an inline element. A block that was opened within it and is still open moves out and goes on."""
         depth = self._innermost((tag,))
-        if depth <= self._innermost(_SCOPE):
+        if depth <= self._innermost(_SCOPE) or len(self.stack) - depth > _MOST_MISNESTED:
             return
         inline, inner = self.stack[depth], self.stack[depth + 1 :]
         parents = [inline, *inner]

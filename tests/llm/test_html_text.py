@@ -39,6 +39,7 @@ def test_blocks_and_white_space(html, text):
         "<style>p {display:none} .on {display:block}</style><p>no<p class=on>yes",
         "<details><summary>yes</summary>no</details><dialog>no</dialog><input type=hidden value=no>",
         "<b hidden><p>no</b>yes</p>",
+        "<svg><title>no</title><path d='a>no'/></svg><script/><a title=\"'>no\" href=/x/>yes</a>",
         "<table><tr hidden><td>no<tr><td hidden>no<td>yes</table>",
     ],
 )
@@ -82,6 +83,11 @@ def test_depth_is_not_limited(opening):
     assert render_page(f"{opening}x " * 5000)[1].count("x") == 5000
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--x", '<a b="', "<script>"])
+def test_markup_that_never_ends_is_read_once(unclosed):
+    assert render_page("text" + unclosed * 200_000)[1] == "text"
+
+
 def test_every_row_is_rendered_whole(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>word" * 30_000), *[(None, "u", "<title> A\nB</title>c")] * 2]
     pages = documents(spark, rows, "page_id long, url string, html string")
