@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def text_signals(docs: DataFrame, stratum: Column | str = "lang") -> DataFrame:
         return F.struct(
             F.size(words).alias("n_words"),
             F.length(F.concat_ws("", words)).alias("word_chars"),
-            F.when(F.size(words) > REPEAT_WINDOW, _repeat_words(words)).otherwise(0).alias("n_repeat_words"),
+            _repeat_words(words).alias("n_repeat_words"),
             F.size(F.filter(words, lambda word, position: word == F.get(words, position + 1))).alias("n_echo_words"),
         )
 
@@ -179,9 +180,28 @@ def _log_factorial(n: Column) -> Column:
     return F.when(n <= 20, F.ln(F.factorial(n.cast("int")))).otherwise(series)
 
 
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same hash. Most texts have no such pair, and are spared the exact count."""
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        hashes, covered = let(hashes, partial(_joined_hashes, step=step)), covered + step
+    return F.size(F.array_distinct(hashes)) < F.size(words)
+
+
+def _joined_hashes(hashes: Column, step: int) -> Column:
+    following = F.slice(hashes, step + 1, F.size(hashes))
+    return F.zip_with(hashes, following, lambda own, later: F.xxhash64(own, later))
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in windows that occur twice or more. Sorting puts equal windows side by side."""
 
+    def window_at(start: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole array for every window.
+        window = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
         def has_equal_neighbor(entry: Column, position: Column) -> Column:
             return entry["window"].isin(F.get(ordered, position - 1)["window"], F.get(ordered, position + 1)["window"])
@@ -192,13 +212,9 @@ def _repeat_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), n_covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))), count)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    n_words = let(let(F.sort_array(windows), repeated_starts), n_covered)
+    return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(words), n_words).otherwise(0)
 
 
 def _stratum(stratum: Column | str) -> Column:

@@ -36,6 +36,12 @@ def test_counts_equal_brute_force(spark):
     assert tuples_of(signals, "doc_id", *names) == sorted((doc_id, *base_counts(text)) for doc_id, text in rows)
 
 
+def test_a_text_of_half_a_million_words_is_counted_whole(spark):
+    text = " ".join(map(str, [*range(500_000), *range(10)]))
+    signals = quality_rules.text_signals(documents(spark, [(1, text)]), F.lit("all"))
+    assert tuples_of(signals, "n_words", "n_repeat_words") == [(500_010, 20)]
+
+
 def test_binomial_tails_equal_exact_fractions(spark):
     cases = [(0, 1), (0, 59), (1, 21), (3, 100), (20, 500), (21, 500), (200, 5000), (700, 15_000)]
     trials = small_frame(spark, cases, "k long, n long")
