@@ -62,7 +62,7 @@ def test_shared_tree_fits_score_like_separate_fits_on_the_rows(data, family):
 
 
 def test_a_forest_resamples_single_rows_however_crowded_their_cell(spark):
-    labels = spark.range(5_000).select(F.col("id").cast("string").alias("_id"), (F.col("id") % 100 * 1.0).alias(LABEL))
+    labels = spark.range(20_000).select(F.col("id").cast("string").alias("_id"), (F.col("id") % 100 * 1.0).alias(LABEL))
     crowded = TrainingData(labels.withColumns({**dict.fromkeys(FEATURES, F.lit(1.0)), "fold": F.lit(0)}))
     points, preparation = crowded.for_trees
     rows = PipelineModel(preparation).transform(crowded.train).withMetadata("features", {})
