@@ -1,14 +1,15 @@
 """A small causal self-attention language model in numpy.
 
 One attention layer with a learned position bias and a residual connection reads a window of ids.
-Its output weighs a few latent classes, each a distribution over the whole vocabulary, so that
+Its output, beside a direct embedding of the last id, weighs latent classes, each a distribution over
+the whole vocabulary, so that
 
     P(token | context) = sum over classes of P(class | context) * P(token | class)
 
 is normalized exactly without a softmax over the vocabulary. The network learns by gradient descent,
 and the classes by online expectation maximization. The axes of arrays are the query (i) or key (j)
 position, the feature (d) or class (c), and last the window (b), along which numpy is fastest. Tables
-over the vocabulary have a row per id, which is one cache line.
+over the vocabulary have a row per id.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ import numpy as np
 
 from mediaperf.llm.arrays import bounds_of, ranges, sums_between
 
-_TOKENS_PER_STEP = 4096
-_LAYER_RATE, _EMBEDDING_RATE = 0.03, 0.1
+_TOKENS_PER_STEP = 8192
+_LAYER_RATE, _EMBEDDING_RATE = 0.06, 1.0
 
 # The probability that is spread evenly over the vocabulary, so that no token is impossible.
 _UNIFORM_SHARE = 1e-3
@@ -32,12 +33,17 @@ Weights = dict[str, np.ndarray]
 
 
 class ModelShape(NamedTuple):
-    """A window holds ``overlap`` ids as context only, and then the ``stride`` ids that it predicts from."""
+    """A window holds ``overlap`` ids as context only, and then the ``stride`` ids that it predicts from.
+
+    Attention reads ``width`` features of each id. Another ``direct_width`` go straight to the output,
+    where a feature costs a fraction of what it does in attention.
+    """
 
     width: int = 6
-    n_classes: int = 8
+    n_classes: int = 32
     overlap: int = 4
     stride: int = 4
+    direct_width: int = 6
 
 
 class ContextWindows(NamedTuple):
@@ -66,21 +72,24 @@ class AttentionModel:
 
     def __init__(self, n_ids: int, shape: ModelShape = ModelShape(), seed: int = 42):
         self.end_id, self.shape = n_ids, shape
-        width, n_classes, overlap, stride = shape
+        width, n_classes, overlap, stride, direct_width = shape
         random = np.random.default_rng(seed)
         weights = {
             "embedding": random.normal(0, 0.3, (n_ids + 1, width)),
             "embedding_energy": np.ones(n_ids + 1),
+            "direct_embedding": random.normal(0, 0.1, (n_ids + 1, direct_width)),
+            "direct_embedding_energy": np.ones(n_ids + 1),
             "query": random.normal(0, 0.1, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "position": np.zeros((stride, overlap + stride)),
-            "output": random.normal(0, 1, (n_classes, width)),
+            "output": random.normal(0, 1, (n_classes, width + direct_width)),
             "output_bias": np.zeros(n_classes),
             "class_counts": random.uniform(0.5, 1.5, (n_ids + 1, n_classes)) / (n_ids + 1),
+            "n_steps": np.zeros(1),
         }
         self.weights: Weights = {name: values.astype(np.float32) for name, values in weights.items()}
-        self.weights["class_counts"], self.weights["n_steps"] = weights["class_counts"], np.zeros(1)
         self._visible = np.tri(stride, overlap + stride, overlap, dtype=bool)
+        self._least_probability = _UNIFORM_SHARE / (n_ids + 1)
 
     def flat_weights(self) -> np.ndarray:
         return np.concatenate([values.ravel() for values in self.weights.values()], dtype=np.float32)
@@ -109,7 +118,7 @@ class AttentionModel:
     def token_probabilities(self, windows: ContextWindows) -> np.ndarray:
         """The probability of each predicted id, with a column per window."""
         counts, stride = self.weights["class_counts"], self.shape.stride
-        emissions = (counts * ((1 - _UNIFORM_SHARE) / counts.sum(axis=0))).astype(np.float32)
+        emissions = counts * ((1 - _UNIFORM_SHARE) / counts.sum(axis=0, dtype=np.float64)).astype(np.float32)
         probabilities = np.empty(windows.counted.shape, np.float32)
         for step in self._steps(windows.ids.shape[1]):
             ids = windows.ids[:, step].astype(np.intp)
@@ -124,44 +133,45 @@ class AttentionModel:
         """Pass once over the windows, in a shuffled order."""
         weights, stride = self.weights, self.shape.stride
         counts = weights["class_counts"]
-        totals = counts.sum(axis=0)
+        totals = counts.sum(axis=0, dtype=np.float64)
         energies = dict.fromkeys(_LAYERS, np.float32(0))
         order = np.random.default_rng(int(weights["n_steps"][0])).permutation(windows.ids.shape[1])
         all_ids, all_counted = windows.ids.take(order, axis=1), windows.counted.take(order, axis=1)
         for step in self._steps(len(order)):
             ids = all_ids[:, step].astype(np.intp)
-            emissions = _look_up(counts, ids[-stride:])
-            emissions *= ((1 - _UNIFORM_SHARE) / totals).astype(np.float32)[:, None]
-            posterior, gradients = self.gradients(ids, emissions, all_counted[:, step])
+            distinct, rows = _renumber(ids)
+            emissions = counts.take(distinct, axis=0) * ((1 - _UNIFORM_SHARE) / totals).astype(np.float32)
+            posterior, gradients = self.gradients(ids, _look_up(emissions, rows[-stride:]), all_counted[:, step])
 
             weights["n_steps"] += 1
             n_steps = float(weights["n_steps"][0])
             # Later steps weigh more, so that the classes forget what the untrained network assigned to them.
-            posterior *= n_steps**2
-            totals += np.einsum("icb->c", posterior)
-            _add_at(counts, ids[-stride:], posterior)
+            shares = _sum_by_row(rows[-stride:], posterior, len(distinct)) * n_steps**2
+            counts[distinct] += shares
+            totals += shares.sum(axis=0)
 
             rate = _LAYER_RATE / (1 + n_steps / 200) ** 0.5
             for name in _LAYERS:
                 energies[name] = np.maximum(0.98 * energies[name], np.abs(gradients[name]) + 1e-6)
                 weights[name] -= rate * gradients[name] / energies[name]
-            self._move_embeddings(ids[:-1], gradients["embedded"])
+            self._move_embeddings("embedding", distinct, rows[:-1], gradients["embedded"])
+            self._move_embeddings("direct_embedding", distinct, rows[-stride - 1 : -1], gradients["direct"])
 
     def gradients(self, ids: np.ndarray, emissions: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, Weights]:
         """Each class's share in each prediction, and the gradients of the negative log likelihood."""
-        weights, overlap = self.weights, self.shape.overlap
+        weights, overlap, width = self.weights, self.shape.overlap, self.shape.width
         embedded, queries, attention, context, hidden, d_logits, posterior, probability = self.forward(ids, emissions)
         # Arrays of the forward pass are reused in place, which keeps a step within the processor's cache.
         posterior *= (counted / probability)[:, None]
-        d_logits *= posterior.sum(axis=1, keepdims=True)
+        d_logits *= (counted * (1 - self._least_probability / probability))[:, None]
         d_logits -= posterior
-        d_hidden = weights["output"].T @ d_logits
+        d_hidden, d_direct = np.split(weights["output"].T @ d_logits, [width], axis=1)
         gradients = {
             "output": _outer(d_logits, hidden),
             "output_bias": np.einsum("icb->c", d_logits),
             "value": _outer(d_hidden, context),
         }
-        d_context = np.matmul(weights["value"].T, d_hidden, out=hidden)
+        d_context = np.matmul(weights["value"].T, d_hidden, out=hidden[:, :width])
         d_scores = np.einsum("idb,jdb->ijb", d_context, embedded)
         d_scores -= np.einsum("idb,idb->ib", d_context, context)[:, None]
         d_scores *= attention
@@ -173,45 +183,55 @@ class AttentionModel:
             d_embedded += np.einsum("ib,idb->db", d_scores[seen_by, key], queries[seen_by])
         embedded[overlap:] += d_hidden
         embedded[overlap:] += np.matmul(weights["query"].T, d_queries, out=queries)
-        return posterior, {**gradients, "embedded": embedded}
+        return posterior, {**gradients, "embedded": embedded, "direct": d_direct}
 
     def forward(self, ids: np.ndarray, emissions: np.ndarray) -> ForwardPass:
         """``emissions`` holds P(token | class) of the predicted ids. Embeddings serve as keys, as one head allows."""
         weights, overlap = self.weights, self.shape.overlap
-        embedded = _look_up(weights["embedding"], ids[:-1], weights["embedding"].dtype)
+        embedded = _look_up(weights["embedding"], ids[:-1])
         queries = weights["query"] @ embedded[overlap:]
         scores = np.einsum("idb,jdb->ijb", queries, embedded)
         scores += np.where(self._visible, weights["position"], -np.inf)[:, :, None]
         attention = _softmax(scores)
         context = np.einsum("ijb,jdb->idb", attention, embedded)
-        hidden = weights["value"] @ context
-        hidden += embedded[overlap:]
+        attended = weights["value"] @ context
+        attended += embedded[overlap:]
+        hidden = np.concatenate([attended, _look_up(weights["direct_embedding"], ids[overlap:-1])], axis=1)
         logits = weights["output"] @ hidden
         logits += weights["output_bias"][:, None]
         prior = _softmax(logits)
         joint = prior * emissions
-        probability = joint.sum(axis=1) + _UNIFORM_SHARE / (self.end_id + 1)
+        probability = joint.sum(axis=1) + self._least_probability
         return ForwardPass(embedded, queries, attention, context, hidden, prior, joint, probability)
 
-    def _move_embeddings(self, ids: np.ndarray, gradient: np.ndarray) -> None:
+    def _move_embeddings(self, table: str, distinct: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
         """AdaGrad with one rate per id, so that rare ids still learn while frequent ones settle."""
-        energy = self.weights["embedding_energy"]
-        np.add.at(energy, ids.ravel(), np.einsum("jdb,jdb->jb", gradient, gradient).ravel())
-        gradient *= (-_EMBEDDING_RATE / np.sqrt(energy.take(ids)))[:, None]
-        _add_at(self.weights["embedding"], ids, gradient)
+        gradient = _sum_by_row(rows, gradients, len(distinct))
+        energy = self.weights[f"{table}_energy"]
+        energy[distinct] += np.einsum("vd,vd->v", gradient, gradient)
+        self.weights[table][distinct] -= gradient * (_EMBEDDING_RATE / np.sqrt(energy[distinct]))[:, None]
 
     def _steps(self, n_windows: int) -> list[slice]:
         size = max(_TOKENS_PER_STEP // self.shape.stride, 1)
         return [slice(start, start + size) for start in range(0, n_windows, size)]
 
 
-def _look_up(table: np.ndarray, ids: np.ndarray, dtype: np.dtype = np.float32) -> np.ndarray:
-    return table.take(ids, axis=0).swapaxes(1, 2).astype(dtype, order="C")
+def _look_up(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(table.take(ids, axis=0).swapaxes(1, 2))
+
 
+def _renumber(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a step and each id's row among them. Unlike a table of all ids, these stay in the cache."""
+    is_used = np.zeros(ids.max() + 1, bool)
+    is_used[ids] = True
+    distinct, row_of = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
+    row_of[distinct] = np.arange(len(distinct))
+    return distinct, row_of.take(ids)
 
-def _add_at(table: np.ndarray, ids: np.ndarray, changes: np.ndarray) -> None:
-    for column, change in zip(table.T, changes.swapaxes(0, 1)):
-        np.add.at(column, ids.ravel(), change.astype(table.dtype).ravel())
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    sums = [np.bincount(rows.ravel(), column.astype(np.float64).ravel(), n_rows) for column in values.swapaxes(0, 1)]
+    return np.array(sums).T.astype(np.float32, order="C")
 
 
 def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -219,14 +239,8 @@ def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    """In place over the middle axis, with exp(x) as ((512 + x) / (512 - x)) ** 256, which vectorizes everywhere.
-
-    The shares sum to one, agree with the true ones to about four decimals, and are zero where masked.
-    """
-    np.subtract(scores.max(axis=1, keepdims=True) + 512, scores, out=scores)
-    np.divide(1024, scores.clip(0, 1024, out=scores), out=scores)
-    scores -= 1
-    for _ in range(8):
-        np.square(scores, out=scores)
+    """In place, over the middle axis."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
     scores *= 1 / scores.sum(axis=1, keepdims=True)
     return scores

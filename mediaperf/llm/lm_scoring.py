@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from mediaperf.llm.arrays import binary_column, bounded_batches, bounds_of, flat_bytes, sums_between
+from mediaperf.llm.arrays import binary_column, bounded_batches, bounds_of, flat_bytes, run_bounds, sums_between
 from mediaperf.llm.attention_model import AttentionModel, ContextWindows, ModelShape
 from mediaperf.llm.blocks import into_blocks, pool, read_pooled, with_each_block
 from mediaperf.llm.corpus import IDENTITY, WHITESPACE, broadcast_with_code, end_phase, identity, whole_text
@@ -36,8 +36,9 @@ SMOOTHING = 0.1
 _PHASE_BOUNDS = (0, 1, 4, 16, 64, 256)
 
 _BATCH_BYTES = 2**21
-_WEIGHTS_PER_PART = 2**12
+_WEIGHTS_PER_PART = 2**14
 _MODELS_PER_SUM = 1024
+_CHANGES = "part long, positions binary, changes binary"
 
 
 class _Words(NamedTuple):
@@ -138,6 +139,10 @@ def _windows(model: AttentionModel, batch: pa.RecordBatch) -> ContextWindows:
 
 
 def _train_phase(ids: DataFrame, model: AttentionModel) -> AttentionModel:
+    """Move the weights by the mean of all tasks' changes, in which a task counts by the windows that it read.
+
+    A task sends only the weights that it changed, and after them a constant, whose sum is the mean's divisor.
+    """
     shared = broadcast_with_code(ids.sparkSession, model)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,24 +150,47 @@ def _train_phase(ids: DataFrame, model: AttentionModel) -> AttentionModel:
         for batch in bounded_batches(batches, "ids", _BATCH_BYTES):
             windows = _windows(learner, batch)
             learner.learn(windows)
-            n_windows += windows.bounds[-1]
+            n_windows += int(windows.bounds[-1])
         if n_windows:
-            weights = learner.flat_weights()
-            parts = binary_column(weights, [*range(0, len(weights), _WEIGHTS_PER_PART), len(weights)])
-            yield pa.record_batch({"part": np.arange(len(parts)), "n": np.full(len(parts), n_windows), "mean": parts})
-
-    def average(models: pa.Table) -> pa.Table:
-        models = models.sort_by("mean")
-        weights, sizes = flat_bytes(models["mean"])[0].view(np.float32), models["n"].to_numpy()
-        mean = np.average(weights.reshape(len(models), -1), axis=0, weights=sizes).astype(np.float32)
-        return pa.table({"part": models["part"][:1], "n": [sizes.sum()], "mean": [mean.tobytes()]})
-
-    schema = "part long, n long, mean binary"
-    learned = ids.mapInArrow(learn, schema).withColumn("team", F.floor(F.spark_partition_id() / _MODELS_PER_SUM))
-    by_team = learned.groupBy("part", "team").applyInArrow(average, schema)
-    parts = by_team.groupBy("part").applyInArrow(average, schema).toArrow().sort_by("part")
+            changes = learner.flat_weights() - shared.value.flat_weights()
+            yield _in_parts(np.append(changes, np.float32(1)) * n_windows)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        first = parts["part"][0].as_py() * _WEIGHTS_PER_PART
+        return pa.table(_in_parts(_sum_of_parts(parts, first), first))
+
+    learned = ids.mapInArrow(learn, _CHANGES).withColumn("team", F.floor(F.spark_partition_id() / _MODELS_PER_SUM))
+    by_team = learned.groupBy("part", "team").applyInArrow(add_up, _CHANGES)
+    parts = by_team.groupBy("part").applyInArrow(add_up, _CHANGES).toArrow()
     shared.destroy()
-    return model.with_flat_weights(flat_bytes(parts["mean"])[0].view(np.float32)) if len(parts) else model
+    if not len(parts):
+        return model
+    total = _sum_of_parts(parts)
+    return model.with_flat_weights(model.flat_weights() + total[:-1] / total[-1])
+
+
+def _in_parts(changes: np.ndarray, first: int = 0) -> pa.RecordBatch:
+    """The changes, other than zeros, of the weights from position ``first`` on, with a row per part of the model."""
+    changed = np.flatnonzero(changes != 0)
+    positions = (changed + first).astype(np.uint32)
+    bounds = run_bounds(positions // _WEIGHTS_PER_PART)
+    return pa.record_batch(
+        {
+            "part": positions[bounds[:-1]].astype(np.int64) // _WEIGHTS_PER_PART,
+            "positions": binary_column(positions, bounds),
+            "changes": binary_column(changes[changed].astype(np.float32), bounds),
+        }
+    )
+
+
+def _sum_of_parts(parts: pa.Table, first: int = 0) -> np.ndarray:
+    """The summed changes from position ``first`` on, added in an order that does not depend on their arrival."""
+    total, end = np.zeros((pc.max(parts["part"]).as_py() + 1) * _WEIGHTS_PER_PART - first), 0
+    for row in pc.sort_indices(parts, [("changes", "ascending"), ("positions", "ascending")]).to_pylist():
+        positions = np.frombuffer(parts["positions"][row].as_buffer(), np.uint32) - first
+        total[positions] += np.frombuffer(parts["changes"][row].as_buffer(), np.float32)
+        end = max(end, positions[-1] + 1)
+    return total[:end]
 
 
 def _count_words(docs: pa.Table) -> _Words:

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mediaperf.llm.attention_model import AttentionModel, ModelShape
-from mediaperf.llm.lm_scoring import score_documents
+from mediaperf.llm.lm_scoring import _train_phase, score_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, prose
 
@@ -59,6 +60,8 @@ def test_gradients_equal_finite_differences():
     emissions = draw.uniform(0.1, 1, (model.shape.stride, model.shape.n_classes, windows.ids.shape[1]))
     _, gradients = model.gradients(windows.ids, emissions, windows.counted)
     gradients["embedding"] = np.einsum("jdb,jbv->vd", gradients.pop("embedded"), np.eye(N_IDS + 1)[windows.ids[:-1]])
+    last_ids = windows.ids[model.shape.overlap : -1]
+    gradients["direct_embedding"] = np.einsum("idb,ibv->vd", gradients.pop("direct"), np.eye(N_IDS + 1)[last_ids])
 
     def loss_after(name, change):
         model.weights[name] += change
@@ -72,6 +75,20 @@ def test_gradients_equal_finite_differences():
         assert measured == pytest.approx((gradient * change).sum(), 1e-4)
 
 
+def test_a_phase_gives_the_mean_of_the_tasks_models_by_their_windows(spark):
+    draw, model = np.random.default_rng(2), AttentionModel(2000)
+    texts = [draw.integers(low, low + 900, size).astype("<u2") for low, size in ((0, 3000), (500, 700), (1100, 40))]
+    ids = F.get(F.array(*(F.lit(text.tobytes()) for text in texts)), F.col("id").cast("int"))
+    averaged = _train_phase(spark.range(3, numPartitions=4).select(ids.alias("ids")), model)
+
+    learners = [AttentionModel(2000) for _ in texts]
+    windows = [model.windows(text, np.array([0, len(text)])) for text in texts]
+    for learner, own in zip(learners, windows):
+        learner.learn(own)
+    expected = np.average([each.flat_weights() for each in learners], 0, [own.bounds[-1] for own in windows])
+    np.testing.assert_allclose(averaged.flat_weights(), expected, rtol=1e-4, atol=1e-5)
+
+
 def test_base_scores_equal_counting_by_hand(spark, many_partitions):
     texts = [None, "", "\t \n", "The THE the É é\u00a0x", " a\x0bb\x1cc ", "x" * 30_000, prose("long", 30_000)]
     rows = [*enumerate(texts + [prose(seed, 40, 300).upper() for seed in range(60)]), (3, texts[3]), (None, "no id")]
