@@ -50,6 +50,13 @@ _SENSITIVE = re.compile(
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]+")
+# Passwords are shorter than keys and may hold any sign: as an assigned value, and before the host of a URL.
+_PASSWORDS = (
+    re.compile(r"""(?ai)(?:pass(?:word|wd|phrase)|pwd|secret)["']?\x20*+[:=]\x20*+["']?([^\s"']{10,})"""),
+    re.compile(r"://[^\s:/@]*+:([^\s/@]{10,}+)@"),
+)
+# What stands for a password that is kept elsewhere: a template, a variable, an attribute or a call.
+_REFERENCE = re.compile(r"[$%]?[{(<\[]|\$?[A-Za-z_.]++(?:[(\[]|[,;)]*+$)")
 _COMPILED = {kind: (re.compile(pattern), length) for kind, (pattern, length) in PATTERNS.items()}
 
 _SENSITIVE_REACH, _CONTEXT_CHARS = 48, 2048
@@ -75,10 +82,11 @@ def scan_secrets(
     """Per input row its ``doc_id``, the ``spans`` of secrets, and the text with them ``redacted``.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. A kind of ``PATTERNS``
-    spans the whole match. A ``novel`` span is a string of 16 or more characters, not a plain word,
-    that follows a sensitive word or lies in a private key, and whose ``novelty`` (marginal compressed
-    bytes per character) reaches ``min_novelty``. Spans of different kinds may overlap; they are
-    ordered by start and then by kind. A null or empty text has none, and each row is scanned alone.
+    spans the whole match. A ``novel`` span is a key or a password whose ``novelty`` (marginal compressed
+    bytes per byte) reaches ``min_novelty``. A key has 16 or more characters, is not a plain word, and
+    follows a sensitive word or lies in a private key. A password has 10 or more ASCII characters of any
+    kind, and is assigned to a name for one or lies in a URL. Spans of different kinds may overlap; they
+    are ordered by start and then by kind. A null or empty text has none, and each row is scanned alone.
     """
     dictionary = identifier_dictionary(identifier_words)
 
@@ -106,11 +114,12 @@ def find_secrets(text: str, dictionary: bytes, min_novelty: float) -> list[Span]
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= min_length
     ]
+    reported_end = 0
     for start, end in _candidates(text):
         context = text[max(start - _CONTEXT_CHARS, 0) : end + _CONTEXT_CHARS]
-        score = novelty(text[start:end], context, dictionary)
-        if score >= min_novelty:
+        if end > reported_end and (score := novelty(text[start:end], context, dictionary)) >= min_novelty:
             spans.append(Span(NOVEL, start, end, score))
+            reported_end = end
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -133,13 +142,17 @@ def novelty(candidate: str, context: str, dictionary: bytes) -> float:
 
 
 def _candidates(text: str) -> list[tuple[int, int]]:
+    """The spans of possible keys and passwords, each before those that lie within it."""
     found = {line.span() for key in _KEY_BLOCK.finditer(text) for line in _CANDIDATE.finditer(text, *key.span())}
     for match in _CANDIDATE.finditer(text):
         if not _PLAIN_WORD.fullmatch(match[0]):
             announced = _SENSITIVE.search(text, max(match.start() - _SENSITIVE_REACH, 0), match.end())
             if announced and announced.start() <= match.start():
                 found.add(match.span())
-    return sorted(found)
+    for pattern in _PASSWORDS:
+        values = (match for match in pattern.finditer(text) if match[1].isascii() and not _REFERENCE.match(match[1]))
+        found.update(value.span(1) for value in values)
+    return sorted(found, key=lambda span: (span[0], -span[1]))
 
 
 def _redact(text: str, spans: list[Span]) -> str:

@@ -58,6 +58,32 @@ def test_names_placeholders_and_prose_are_not_novel(text):
     assert found(text) == []
 
 
+def test_passwords_with_signs_are_found_whole():
+    places = ['{{"password":"{}","user":"ann"}}', "DB_PWD={}\n", "postgres://ann:{}@db.example/shop"]
+    alphabet = string.ascii_letters + string.digits + "!#$%&*?^~"
+    for seed in range(300):
+        password = f"{generated(seed, 4 + seed % 20, alphabet)}7!{generated(-seed, 4, alphabet[::-1])}"
+        assert [text for kind, text in found(places[seed % 3].format(password)) if kind == "novel"] == [password]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "password: ${VAULT_XQZ_7}",
+        "pwd = os.environ['SHOP_PWD']",
+        "connect(pwd=self.vault.login)",
+        "pwd=************",
+        "redis://ann:$SHOP_LOGIN@cache.example",
+        "mysql://ann:your_password_123@db.example",
+        "https://shop.example:8080/ab3Xk9Qw7Lp@2x.png",
+        "pwd=" * 50_000,
+    ],
+    ids=lambda text: text[:30],
+)
+def test_what_only_stands_for_a_password_is_not_novel(text):
+    assert "novel" not in dict(found(text))
+
+
 def test_keys_are_known_by_their_prefix_or_their_block():
     lines = [generated(seed, 64) for seed in range(4)]
     block = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
