@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from mediaperf.session import small_frame
 from mediaperf.sources.file_system import exists, is_finished, matching_paths, remove_folder, rename, stored_bytes
 
+BATCHES_PER_FOLDER = 100
+
 _DIGITS = 8
 
 
@@ -45,6 +47,7 @@ class StoredTable:
         self.options = options
         self._written_schema = None
         self._own_folders: set[str] = set()
+        self._last_gathered: list[str] = []
 
     def replace(self, rows: DataFrame, token: str = "", **options: object) -> Self:
         """Make these rows the whole table; ``options`` go to Spark's writer."""
@@ -55,13 +58,16 @@ class StoredTable:
         return self._write(rows, "add", token)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> Self:
-        """Add a stream's batch, once, to a table that only grows. Its folder is found by path, without a listing."""
-        for number in count(batch_id + 1):
-            folder = self._folder(number, "add", f"batch-{batch_id}")
-            if not exists(self.spark, folder):
-                return self._save(rows, folder)
-            if is_finished(self.spark, folder):
-                return self
+        """Add a stream's batch, once, to a table that only grows. Its folder is found by path, without a listing.
+
+        Every ``BATCHES_PER_FOLDER`` batches are gathered into one folder of large files, so a row is rewritten once.
+        """
+        folder = self._batch_folder(batch_id, f"batch-{batch_id}")
+        if not exists(self.spark, folder):
+            self._save(rows, folder)
+        if (batch_id + 1) % BATCHES_PER_FOLDER == 0:
+            self._gather_batches(batch_id + 1 - BATCHES_PER_FOLDER, batch_id)
+        return self
 
     def publish(self, rows: DataFrame) -> Self:
         """Make the table's folder hold these rows as plain files and nothing else, so that any tool can read it.
@@ -88,7 +94,9 @@ class StoredTable:
         live = self._live_commits()
         if any(commit.kind == "merge" for commit in live):
             raise ValueError(f"{self.path} holds unmerged changes: read it through its job, or compact it first")
-        return [commit.folder for commit in live]
+        spans = filter(None, (re.search(r"\.batches-(\d+)-(\d+)$", commit.folder) for commit in live))
+        gathered = {f"batch-{number}" for span in spans for number in range(int(span[1]), int(span[2]) + 1)}
+        return [commit.folder for commit in live if commit.folder.rpartition(".")[2] not in gathered]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the DataFrame, and a ``publish`` ends its life."""
@@ -113,6 +121,24 @@ class StoredTable:
     def _folder(self, number: int, kind: str, token: str) -> str:
         return f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f".{token}" if token else "")
 
+    def _batch_folder(self, batch_id: int, token: str) -> str:
+        """The folder of a finished write, or else a free one, past those that failed attempts left."""
+        folders = (self._folder(number, "add", token) for number in count(batch_id + 1))
+        return next(folder for folder in folders if not exists(self.spark, folder) or is_finished(self.spark, folder))
+
+    def _gather_batches(self, first: int, last: int) -> None:
+        """Rewrite these batches as one, and free those gathered the time before if this very object wrote them."""
+        target = self._batch_folder(last, f"batches-{first}-{last}")
+        if exists(self.spark, target):
+            return
+        folders = (self._batch_folder(number, f"batch-{number}") for number in range(first, last + 1))
+        written = [folder for folder in folders if exists(self.spark, folder)]
+        self._save(self._read(written).hint("rebalance"), target)
+        for folder in self._own_folders.intersection(self._last_gathered):
+            remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+        self._last_gathered = written
+
     def _save(self, rows: DataFrame, folder: str, **options: object) -> Self:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder, self.store_format, "errorifexists", **self.options, **options)

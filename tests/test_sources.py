@@ -11,6 +11,7 @@ from mediaperf.sources.json_files import envelope_items, read_envelope_files, re
 from mediaperf.sources.stored import MergedTable, StoredTable, summed_by
 from mediaperf.sources.tables import append_to, read_collection
 from tests.compare import tuples_of
+from tests.faults import stopped_at
 from tests.samples import envelope, record, table, upload
 
 
@@ -84,6 +85,28 @@ def test_a_batch_is_added_once_even_after_a_failed_attempt(spark, output):
     assert tuples_of(stored.read()) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_batches_are_gathered_once_across_a_stop(spark, output, monkeypatch, after_writing):
+    monkeypatch.setattr("mediaperf.sources.stored.BATCHES_PER_FOLDER", 2)
+
+    def add(batch_ids):
+        stored = StoredTable(spark, output)
+        for batch_id in batch_ids:
+            stored.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        return stored
+
+    with stopped_at("batches-0-1", after_writing=after_writing):
+        add([0, 1])
+    assert tuples_of(StoredTable(spark, output).read()) == [(0,), (1,)]
+
+    stored = add(range(1, 7))
+    assert tuples_of(stored.read()) == [(number,) for number in range(7)]
+    read = [Path(folder).suffix for folder in stored.folders()]
+    assert read == [".batches-0-1", ".batches-2-3", ".batches-4-5", ".batch-6"]
+    left = {folder.suffix for folder in Path(output).glob("*.batch-*")}
+    assert left == {".batch-0", ".batch-1", ".batch-4", ".batch-5", ".batch-6"}
+
+
 def test_a_published_table_is_plain_files_and_survives_a_failed_write(spark, output):
     stored = StoredTable(spark, f"{output}/table").publish(spark.range(5)).publish(spark.range(7, 8))
     with pytest.raises(Exception, match="disk full"):
