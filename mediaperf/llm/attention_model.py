@@ -27,7 +27,10 @@ _LAYER_RATE, _EMBEDDING_RATE = 0.06, 1.0
 # The probability that is spread evenly over the vocabulary, so that no token is impossible.
 _UNIFORM_SHARE = 1e-3
 
-_LAYERS = ("query", "value", "position", "output", "output_bias")
+# Within this bound, the exponentials of all classes add up without overflow in single precision.
+_GREATEST_LOGIT = 60.0
+
+_LAYERS = ("query", "value", "position", "output")
 
 Weights = dict[str, np.ndarray]
 
@@ -55,7 +58,7 @@ class ContextWindows(NamedTuple):
 
 
 class ForwardPass(NamedTuple):
-    """What the forward pass leaves for the backward pass."""
+    """What the forward pass leaves for the backward pass. ``prior`` and ``joint`` lack the factor ``scale``."""
 
     embedded: np.ndarray
     queries: np.ndarray
@@ -64,6 +67,7 @@ class ForwardPass(NamedTuple):
     hidden: np.ndarray
     prior: np.ndarray
     joint: np.ndarray
+    scale: np.ndarray
     probability: np.ndarray
 
 
@@ -82,8 +86,7 @@ class AttentionModel:
             "query": random.normal(0, 0.1, (width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "position": np.zeros((stride, overlap + stride)),
-            "output": random.normal(0, 1, (n_classes, width + direct_width)),
-            "output_bias": np.zeros(n_classes),
+            "output": np.pad(random.normal(0, 1, (n_classes, width + direct_width)), [(0, 0), (0, 1)]),
             "class_counts": random.uniform(0.5, 1.5, (n_ids + 1, n_classes)) / (n_ids + 1),
             "n_steps": np.zeros(1),
         }
@@ -160,17 +163,14 @@ class AttentionModel:
     def gradients(self, ids: np.ndarray, emissions: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, Weights]:
         """Each class's share in each prediction, and the gradients of the negative log likelihood."""
         weights, overlap, width = self.weights, self.shape.overlap, self.shape.width
-        embedded, queries, attention, context, hidden, d_logits, posterior, probability = self.forward(ids, emissions)
+        forward = self.forward(ids, emissions)
+        embedded, queries, attention, context, hidden, d_logits, posterior, scale, probability = forward
         # Arrays of the forward pass are reused in place, which keeps a step within the processor's cache.
-        posterior *= (counted / probability)[:, None]
-        d_logits *= (counted * (1 - self._least_probability / probability))[:, None]
+        posterior *= (counted * scale / probability)[:, None]
+        d_logits *= (counted * scale * (1 - self._least_probability / probability))[:, None]
         d_logits -= posterior
-        d_hidden, d_direct = np.split(weights["output"].T @ d_logits, [width], axis=1)
-        gradients = {
-            "output": _outer(d_logits, hidden),
-            "output_bias": np.einsum("icb->c", d_logits),
-            "value": _outer(d_hidden, context),
-        }
+        d_hidden, d_direct = np.split(weights["output"].T[:-1] @ d_logits, [width], axis=1)
+        gradients = {"output": _outer(d_logits, hidden), "value": _outer(d_hidden, context)}
         d_context = np.matmul(weights["value"].T, d_hidden, out=hidden[:, :width])
         d_scores = np.einsum("idb,jdb->ijb", d_context, embedded)
         d_scores -= np.einsum("idb,idb->ib", d_context, context)[:, None]
@@ -196,13 +196,14 @@ class AttentionModel:
         context = np.einsum("ijb,jdb->idb", attention, embedded)
         attended = weights["value"] @ context
         attended += embedded[overlap:]
-        hidden = np.concatenate([attended, _look_up(weights["direct_embedding"], ids[overlap:-1])], axis=1)
-        logits = weights["output"] @ hidden
-        logits += weights["output_bias"][:, None]
-        prior = _softmax(logits)
-        joint = prior * emissions
-        probability = joint.sum(axis=1) + self._least_probability
-        return ForwardPass(embedded, queries, attention, context, hidden, prior, joint, probability)
+        direct = _look_up(weights["direct_embedding"], ids[overlap:-1])
+        hidden = np.concatenate([attended, direct, np.ones_like(attended[:, :1])], axis=1)
+        # Centered logits cannot all vanish, which spares the softmax a search for the greatest.
+        logits = (weights["output"] - weights["output"].mean(axis=0)) @ hidden
+        prior = np.exp(logits.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, out=logits), out=logits)
+        joint, scale = prior * emissions, 1 / prior.sum(axis=1)
+        probability = joint.sum(axis=1) * scale + self._least_probability
+        return ForwardPass(embedded, queries, attention, context, hidden, prior, joint, scale, probability)
 
     def _move_embeddings(self, table: str, distinct: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
         """AdaGrad with one rate per id, so that rare ids still learn while frequent ones settle."""
