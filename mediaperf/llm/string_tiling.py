@@ -1,4 +1,4 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), on sequences of token ids."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), on token ids from 0 to 2**31."""
 
 from __future__ import annotations
 
@@ -49,16 +49,7 @@ def _maximal_matches(
     item: np.ndarray, doc: np.ndarray, item_free: np.ndarray, doc_free: np.ndarray, search_length: int
 ) -> Iterator[tuple[int, int, int]]:
     """The negated length and the starts of each match of free tokens that cannot be extended."""
-    item_starts, item_hashes = _running_hashes(item, item_free, search_length)
-    doc_starts, doc_hashes = _running_hashes(doc, doc_free, search_length)
-    order = np.argsort(item_hashes)
-    first = np.searchsorted(item_hashes[order], doc_hashes)
-    n_hits = np.searchsorted(item_hashes[order], doc_hashes, "right") - first
-    in_item, in_doc = item_starts[order[ranges(first, n_hits)]], np.repeat(doc_starts, n_hits)
-
-    goes_on_before = (item[in_item - 1] == doc[in_doc - 1]) & item_free[in_item - 1] & doc_free[in_doc - 1]
-    opens = (in_item == 0) | (in_doc == 0) | ~goes_on_before
-    for i, j in zip(in_item[opens].tolist(), in_doc[opens].tolist()):
+    for i, j in _openings(item, doc, item_free, doc_free, search_length):
         room = min(len(item) - i, len(doc) - j)
         agrees = (item[i : i + room] == doc[j : j + room]) & item_free[i : i + room] & doc_free[j : j + room]
         length = room if agrees.all() else int(agrees.argmin())
@@ -66,6 +57,33 @@ def _maximal_matches(
             yield -length, i, j
 
 
+def _openings(
+    item: np.ndarray, doc: np.ndarray, item_free: np.ndarray, doc_free: np.ndarray, length: int
+) -> Iterator[tuple[int, int]]:
+    """The pairs of starts with equal hashes that no equal free tokens precede.
+
+    In periodic text nearly all pairs lie within a longer match. Ordering the item's starts by hash
+    and then by the token before them puts those side by side, so they are skipped without being listed.
+    """
+    item_starts, item_hashes = _running_hashes(item, item_free, length)
+    doc_starts, doc_hashes = _running_hashes(doc, doc_free, length)
+    hashes, item_groups = np.unique(item_hashes, return_inverse=True)
+    doc_groups = np.searchsorted(hashes, doc_hashes)
+    is_hit = doc_groups < np.searchsorted(hashes, doc_hashes, "right")
+    doc_starts, doc_groups = doc_starts[is_hit], doc_groups[is_hit]
+    if not len(doc_starts):
+        return
+
+    # 0 and 1 stand for no free token, in the item and in the document, and so equal nothing.
+    item_keys = item_groups << 32 | np.append(0, np.where(item_free, item + 2, 0))[item_starts]
+    doc_keys = doc_groups << 32 | np.append(1, np.where(doc_free, doc + 2, 1))[doc_starts]
+    order = np.argsort(item_keys)
+    edges = np.searchsorted(item_keys[order], [doc_groups << 32, doc_keys, doc_keys + 1, (doc_groups + 1) << 32])
+    for first, end in zip(edges[::2], edges[1::2]):
+        in_item, in_doc = item_starts[order[ranges(first, end - first)]], np.repeat(doc_starts, end - first)
+        yield from zip(in_item.tolist(), in_doc.tolist())
+
+
 def _running_hashes(tokens: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and the Karp-Rabin hash, modulo 2**64, of each run of ``length`` free tokens."""
     terms = scramble(tokens.astype(np.uint64)) * np.cumprod(np.full(len(tokens), MULTIPLIER))

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
@@ -34,6 +35,16 @@ def test_running_karp_rabin_marks_the_same_tiles_as_plain_search(item, doc, min_
     assert tiles == tile_by_brute_force(item, doc, min_match)
 
 
+def test_long_periodic_texts_are_tiled_in_little_memory():
+    item, doc = np.append(np.ones(20_000, np.int64), 2), np.ones(40_000, np.int64)
+    tracemalloc.start()
+    try:
+        assert greedy_tiles(item, doc, 4) == [(0, 0, 20_000)]
+        assert tracemalloc.get_traced_memory()[1] < 50 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def test_seeds_lose_no_pair_that_tiling_all_pairs_finds(spark, many_partitions):
     items = [(number, prose(-number, 6 + number, 3)) for number in range(1, 13)]
     rows = [(number, prose(100 + number, 22, 3)) for number in range(30)]
