@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
+from mediaperf.llm.html_style import Ancestry, StyleSheet
 from mediaperf.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
 # Elements that browsers do not show, that get a margin, and that keep their white space.
@@ -18,9 +19,9 @@ _UNSEEN = frozenset(
 _SPACED = HEADINGS.union(LISTS, "blockquote dl figure hr p pre table".split())
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
-_PROPERTIES = frozenset("display opacity visibility white-space".split())
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 _WHITESPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _ZERO = re.compile(r"[0.]++%?")
 
@@ -30,42 +31,16 @@ _WIDEST_COLUMN, _MOST_COLUMNS, _DEEPEST_INDENT = 60, 64, 16
 Steps = Iterator["Steps"]
 
 
-class StyleSheet:
-    """The declarations of a page's unconditional rules with a plain tag, class or id selector."""
-
-    def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, dict[str, tuple[int, str]]] = {}
-        css = re.sub(r"/\*.*?(?:\*/|$)", "", "\n".join(sheets), flags=re.DOTALL)
-        parts, depth, selectors = re.split(r"([{}])", css), 0, ""
-        for number, (text, brace) in enumerate(zip(parts[::2], parts[1::2])):
-            if brace == "{":
-                selectors, depth = text.rpartition(";")[2] if depth == 0 else "", depth + 1
-            else:
-                declared = {name: (number, value) for name, value in _declarations(text).items()}
-                for selector in filter(None, selectors.split(",")):
-                    self._rules.setdefault(selector.strip(), {}).update(declared)
-                selectors, depth = "", max(depth - 1, 0)
-
-    def style_of(self, element: Element) -> dict[str, str]:
-        """More specific selectors override others, later rules earlier ones, and the ``style`` attribute all."""
-        tag, attributes, style = element.tag, element.attributes, {}
-        if tag in self._rules or "class" in attributes or "id" in attributes:
-            classes = [f".{name}" for name in (attributes.get("class") or "").split()]
-            own_id = f"#{attributes.get('id') or ''}"
-            for selectors in ([tag], classes, [tag + name for name in classes], [own_id, tag + own_id]):
-                rules = [rule for selector in selectors for rule in self._rules.get(selector, {}).items()]
-                style |= {name: value for name, (_, value) in sorted(rules)}
-        return style | _declarations(attributes["style"]) if attributes.get("style") else style
-
-
 class _Inherited(NamedTuple):
     sheet: StyleSheet
+    ancestry: Ancestry
     is_visible: bool = True
     is_preformatted: bool = False
     depth: int = 0
     in_list: bool = False
     # The next number and the step of the enclosing ordered list.
     counter: list[int] | None = None
+    numerals: str | None = None
 
 
 class _Box:
@@ -109,8 +84,11 @@ class _Cell(NamedTuple):
 
 def render(body: Element, sheet: StyleSheet) -> str:
     """All visible text of a tree. Each step yields the steps within it, so depth is not limited by recursion."""
-    box = _Box()
-    steps = [_contents(body.children, box, _Inherited(sheet))]
+    box, ancestry = _Box(), Ancestry()
+    # Pages hide these two only until their scripts have run, so their own style is not applied.
+    for root in (Element("html", {}), body):
+        _, ancestry = sheet.style_of(root, ancestry)
+    steps = [_contents(body.children, box, _Inherited(sheet, ancestry))]
     while steps:
         if inner := next(steps[-1], None):
             steps.append(inner)
@@ -135,7 +113,9 @@ def _shown(element: Element, inherited: _Inherited) -> tuple[_Inherited, str | N
         return None
     if tag in _PREFORMATTED:
         inherited = inherited._replace(is_preformatted=True)
-    style = inherited.sheet.style_of(element)
+    style, ancestry = inherited.sheet.style_of(element, inherited.ancestry)
+    if ancestry is not inherited.ancestry:
+        inherited = inherited._replace(ancestry=ancestry)
     if style:
         if style.get("display") == "none" or _ZERO.fullmatch(style.get("opacity", "")):
             return None
@@ -160,14 +140,15 @@ def _element(element: Element, box: _Box, inherited: _Inherited, display: str |
     is_block = display in _BLOCK_DISPLAYS or tag in _ON_OWN_LINE and not (display or "").startswith("inline")
     n_breaks = is_block + (is_block and tag in _SPACED and not (tag in LISTS and inherited.in_list))
     if tag in LISTS:
-        inherited = inherited._replace(in_list=True, counter=_counter(element) if tag == "ol" else None)
+        counter = _counter(element) if tag == "ol" else None
+        inherited = inherited._replace(in_list=True, counter=counter, numerals=attributes.get("type"))
 
     box.margin(n_breaks)
     can_indent = is_block and inherited.depth < _DEEPEST_INDENT
     if can_indent and tag == "table":
         yield _table(element, box, inherited._replace(depth=inherited.depth + 1))
     elif can_indent and tag in ("li", "dd", "blockquote"):
-        marker, inner = _marker(element, inherited.counter) if tag == "li" else "  ", _Box()
+        marker, inner = _marker(element, inherited) if tag == "li" else "  ", _Box()
         yield from _contents(children, inner, inherited._replace(depth=inherited.depth + 1))
         if text := inner.text():
             box.put(marker + re.sub(r"\n(?=[^\n])", "\n" + " " * len(marker), text))
@@ -182,12 +163,28 @@ def _counter(ordered_list: Element) -> list[int]:
     return [_number(ordered_list, "start", 1), 1]
 
 
-def _marker(item: Element, counter: list[int] | None) -> str:
-    if counter is None:
+def _marker(item: Element, inherited: _Inherited) -> str:
+    if (counter := inherited.counter) is None:
         return "- "
     number = _number(item, "value", counter[0])
     counter[0] = number + counter[1]
-    return f"{number}. "
+    return f"{_numeral(number, item.attributes.get('type') or inherited.numerals)}. "
+
+
+def _numeral(number: int, kind: str | None) -> str:
+    """A number in the letters or Roman numerals that a list's ``type`` asks for, if they can write it."""
+    text = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for sign, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            text += sign * times
+    else:
+        return str(number)
+    return text.upper() if kind.isupper() else text
 
 
 def _table(table: Element, box: _Box, inherited: _Inherited) -> Steps:
@@ -254,8 +251,3 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 def _with_tag(children: Iterable[Element | str], tags: set[str]) -> list[Element]:
     return [child for child in children if not isinstance(child, str) and child.tag in tags]
-
-
-def _declarations(text: str) -> dict[str, str]:
-    pairs = (declaration.partition(":") for declaration in text.lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs if name.strip() in _PROPERTIES}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from mediaperf.llm.arrays import bounded_batches
 from mediaperf.llm.corpus import whole_text
-from mediaperf.llm.html_layout import StyleSheet, render
+from mediaperf.llm.html_layout import render
+from mediaperf.llm.html_style import StyleSheet
 from mediaperf.llm.html_tree import Element, parse_html
 
 
@@ -18,7 +19,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Per input row its ``page_id`` and ``url``, the ``title`` (null if it has none) and all visible ``text``.
 
     Blocks are parted by line breaks, paragraphs by a blank line, list items get markers and table
-    cells are aligned. Scripts, hidden elements and what simple style rules hide are left out; menus
+    cells are aligned. Scripts, hidden elements and what the page's styles hide are left out; menus
     and footers are visible, and stay for ``line_dedup`` to remove. Null, empty or broken HTML gives
     the text that it has, if any. Each row is rendered alone, so nothing is shuffled.
     """

@@ -96,6 +96,9 @@ class _TreeBuilder:
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag == "body":
+            for name, value in attributes.items():
+                self.stack[0].attributes.setdefault(name, value)
         if tag in _FRAME or tag in _TABLE_PARTS and not self._depths["table"]:
             return
         if tag in _TABLE_PARTS:

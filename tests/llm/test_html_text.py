@@ -47,6 +47,39 @@ def test_only_visible_text_is_emitted(html):
     assert render_page(html)[1] == "yes"
 
 
+@pytest.mark.parametrize(
+    "css, html",
+    [
+        ("nav .sub {display:none}", "<nav><div><b class=sub>no</b></div></nav><b class=sub>yes</b>"),
+        ("nav > b {display:none}", "<nav><b>no</b><i><b>yes</b></i></nav>"),
+        ("P.a.b {display:none}", "<p class='b a'>no<p class=a>yes"),
+        ("[data-state='off'], i[lang] {display:none}", "<p data-state=off>no<p data-state=on>yes<i lang>no</i>"),
+        ("html body.home .x {display:none}", "<body class=home><p class=x>no<p>yes"),
+        (".x {display:none !important} #y {display:block}", "<p class=x id=y style='display:block'>no<p>yes"),
+        ("p {display:none !important; display:block} p {display:block}", "<p>no</p>yes"),
+        (".open .x {display:block} .x {display:none}", "<p class=x>no</p><div class=open><p class=x>yes"),
+        ("p:hover, i + p, p::after, :is(a, p, b), > p {display:none}", "<p>yes"),
+        ("body {display:none} * {opacity:0} p {opacity:1}", "<p>yes<b>no</b>"),
+    ],
+)
+def test_style_rules_follow_the_cascade(css, html):
+    assert render_page(f"<style>{css}</style>{html}")[1] == "yes"
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{}[]()>*.#,;:='\"@ p", "display:none", "!important"])).map("".join))
+def test_any_style_sheet_can_be_read(css):
+    assert render_page(f"<style>{css}</style>text<p class=p>")[1] == "text"
+
+
+@pytest.mark.parametrize(
+    "attributes, markers",
+    [("type=a start=26", ["z", "aa"]), ("type=I start=1994", ["MCMXCIV", "MCMXCV"]), ("type=i start=0", ["0", "i"])],
+)
+def test_lists_count_in_their_own_numerals(attributes, markers):
+    assert render_page(f"<ol {attributes}><li>x<li>x")[1].split("\n") == [f"{marker}. x" for marker in markers]
+
+
 def test_character_references_may_have_any_length():
     assert render_page(f"&#{'0' * 5000}65;&#{'9' * 5000};")[1] == "A\ufffd"
 
