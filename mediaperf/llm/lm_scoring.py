@@ -19,17 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from mediaperf.llm.arrays import binary_column, bounded_batches, bounds_of, flat_bytes, run_bounds, sums_between
 from mediaperf.llm.attention_model import AttentionModel, ContextWindows, ModelShape
 from mediaperf.llm.blocks import into_blocks, pool, read_pooled, with_each_block
 from mediaperf.llm.corpus import IDENTITY, WHITESPACE, broadcast_with_code, end_phase, identity, whole_text
-from mediaperf.llm.subwords import load_encoder, with_subword_ids
+from mediaperf.llm.subwords import SubwordEncoder, load_encoder, with_subword_ids
 from mediaperf.operators.joins import lookup
 from mediaperf.session import materialize
 
 SMOOTHING = 0.1
+TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 # The phases, as ranges of 256 equal lots of documents. Early ones are short, because tasks that
 # learn for long from untrained weights arrive at models that cannot be averaged.
@@ -39,6 +41,7 @@ _BATCH_BYTES = 2**21
 _WEIGHTS_PER_PART = 2**14
 _MODELS_PER_SUM = 1024
 _CHANGES = "part long, positions binary, changes binary"
+_AS_SPACES = bytes.maketrans(WHITESPACE.encode(), b" " * len(WHITESPACE))
 
 
 class _Words(NamedTuple):
@@ -56,10 +59,17 @@ def every_tenth_document() -> Column:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column | None = None, tokenizer: str | None = None, shape: ModelShape = ModelShape()
+    docs: DataFrame,
+    held_out: Column | None = None,
+    tokenizer: str | None = None,
+    shape: ModelShape = ModelShape(),
+    verbatim: bool = False,
 ) -> DataFrame:
     """Train on all documents that are not ``held_out``, and score every whole text.
 
+    The model reads the same ``plain_words`` as the baseline, so that both give the probability of
+    the same thing. With ``verbatim`` it predicts capitals and white space too.
+
     Returns a row per input row: ``doc_id``, the columns of ``word_baseline``, the model's log10
     probability of the text and its end as ``score``, the ``n_subwords`` predicted for it, and the
     ``perplexity`` per subword. A null or empty text is scored as its end alone. A row for which
@@ -70,16 +80,33 @@ def score_documents(
     is_held_out = F.coalesce(every_tenth_document() if held_out is None else held_out, F.lit(False))
     baseline = word_baseline(docs, is_held_out)
 
-    encoder = load_encoder(tokenizer, "byte_bpe_multi_50k.tiktoken")
+    encoder = load_encoder(tokenizer, TOKENIZER)
     model = AttentionModel(encoder.n_ids, shape)
     texts = docs.select(*identity(), is_held_out.alias("held_out"), whole_text().alias("text"))
-    encoded = materialize(with_subword_ids(texts, encoder, id_type(model)))
+    encoded = materialize(encode_texts(texts, encoder, model, verbatim))
     model = train(encoded.where("NOT held_out"), model)
 
-    scores = apply_model(encoded, model).groupBy(*IDENTITY)
+    scores = apply_model(encoded.drop("held_out"), model).groupBy(*IDENTITY)
     once = scores.agg(F.max("score").alias("score"), F.max("n_subwords").alias("n_subwords"))
-    perplexity = F.pow(10.0, -F.col("score") / F.col("n_subwords"))
-    return lookup(baseline, once, IDENTITY).drop(*IDENTITY).withColumn("perplexity", perplexity)
+    return with_perplexity(lookup(baseline, once, IDENTITY).drop(*IDENTITY))
+
+
+def with_perplexity(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_subwords")))
+
+
+def encode_texts(texts: DataFrame, encoder: SubwordEncoder, model: AttentionModel, verbatim: bool) -> DataFrame:
+    """Replace the column ``text`` by the ``ids`` that the model reads."""
+    return with_subword_ids(texts, encoder, id_type(model), None if verbatim else plain_words)
+
+
+def plain_words(texts: pa.Array) -> pa.Array:
+    """The bytes of each text's words, with A to Z lowered and one space before each."""
+    data, bounds = flat_bytes(pc.binary_join_element_wise("", pc.ascii_lower(texts).cast(pa.string()), " "))
+    in_word = _in_word(data)
+    stays = in_word | np.append(in_word[1:], False)
+    n_dropped = np.searchsorted(np.flatnonzero(~stays), bounds)
+    return binary_column(np.frombuffer(data[stays].tobytes().translate(_AS_SPACES), np.uint8), bounds - n_dropped)
 
 
 def id_type(model: AttentionModel) -> np.dtype:
@@ -95,17 +122,18 @@ def train(encoded: DataFrame, model: AttentionModel) -> AttentionModel:
 
 
 def apply_model(encoded: DataFrame, model: AttentionModel) -> DataFrame:
-    """The ``score`` and ``n_subwords`` of documents with an identity and ``ids``."""
+    """Replace the column ``ids`` by the ``score`` and the ``n_subwords`` predicted for it."""
     shared = broadcast_with_code(encoded.sparkSession, model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "ids", _BATCH_BYTES):
             windows = _windows(shared.value, batch)
-            n_subwords = sums_between(windows.counted.sum(axis=0), windows.bounds).astype(np.int64)
-            scores = {"score": shared.value.log10_probabilities(windows), "n_subwords": n_subwords}
-            yield pa.record_batch({**{name: batch[name] for name in IDENTITY}, **scores})
+            n_subwords = pa.array(sums_between(windows.counted.sum(axis=0), windows.bounds).astype(np.int64))
+            scores = pa.array(shared.value.log10_probabilities(windows))
+            yield batch.drop_columns("ids").append_column("score", scores).append_column("n_subwords", n_subwords)
 
-    return encoded.mapInArrow(score, "rank long, text_hash long, score double, n_subwords long")
+    added = StructType.fromDDL("score double, n_subwords long")
+    return encoded.mapInArrow(score, StructType([*encoded.drop("ids").schema, *added]))
 
 
 def word_baseline(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -193,10 +221,14 @@ def _sum_of_parts(parts: pa.Table, first: int = 0) -> np.ndarray:
     return total[:end]
 
 
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+
+
 def _count_words(docs: pa.Table) -> _Words:
     """The end of a text is counted as the empty word, which no text can hold."""
     data, text_bounds = flat_bytes(pc.ascii_lower(docs["text"]))
-    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    in_word = _in_word(data)
     is_edge = np.diff(in_word, prepend=False, append=False)
     is_edge[text_bounds] = True
     edges = np.flatnonzero(is_edge)

@@ -6,7 +6,7 @@ import base64
 import json
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -119,19 +119,29 @@ class RankEncoder(SubwordEncoder):
         return np.bincount(list(self._ranks.values()), list(map(len, self._ranks))).astype(np.int64)
 
 
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file; without a path, the named one in the folder that ``TOKENIZER_DIR`` gives."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
 def load_encoder(path: str | None, default_name: str) -> SubwordEncoder:
-    """Read a tokenizer file; without a path, the named one in the folder that ``TOKENIZER_DIR`` gives."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+    file = tokenizer_file(path, default_name)
     return RankEncoder(file) if file.suffix == ".tiktoken" else JsonEncoder(file)
 
 
-def with_subword_ids(rows: DataFrame, encoder: SubwordEncoder, id_type: np.dtype) -> DataFrame:
-    """Replace the column ``text``, which has no nulls, by ``ids``: its subword ids as raw numbers of ``id_type``."""
+def with_subword_ids(
+    rows: DataFrame, encoder: SubwordEncoder, id_type: np.dtype, prepare: Callable[[pa.Array], pa.Array] | None = None
+) -> DataFrame:
+    """Replace the column ``text``, which has no nulls, by ``ids``: its subword ids as raw numbers of ``id_type``.
+
+    ``prepare`` may rewrite the texts first.
+    """
     shared = broadcast_with_code(rows.sparkSession, encoder)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            yield batch.drop_columns("text").append_column("ids", shared.value.encode(batch["text"], id_type))
+            texts = prepare(batch["text"]) if prepare else batch["text"]
+            yield batch.drop_columns("text").append_column("ids", shared.value.encode(texts, id_type))
 
     return rows.mapInArrow(encode, StructType([*rows.drop("text").schema, StructField("ids", BinaryType())]))
 

@@ -4,11 +4,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mediaperf.llm.attention_model import AttentionModel, ModelShape
-from mediaperf.llm.lm_scoring import _train_phase, score_documents
+from mediaperf.llm.lm_scoring import _train_phase, plain_words, score_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, prose
 
@@ -117,5 +120,12 @@ def test_held_out_text_is_likelier_than_its_words_shuffled(spark):
     assert all(perplexity[doc_id] < 5 and perplexity[-1 - doc_id] > 2 * perplexity[doc_id] for doc_id in range(20))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZÉ\0 \t\n\x0b\r\x1c\u00a0")))
+def test_plain_words_are_those_of_the_baseline(texts):
+    expected = [b"".join(b" " + word for word in text.encode().lower().split()) for text in texts]
+    assert plain_words(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert score_documents(documents(spark, [])).collect() == []
