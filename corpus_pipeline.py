@@ -7,6 +7,7 @@ tables. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from mediaperf.llm.packing import packing_manifest
 from mediaperf.llm.quality_rules import drop_low_quality
 from mediaperf.llm.simhash import drop_near_duplicates
 from mediaperf.session import build_session, new_run_folder, spread
+from mediaperf.sources.file_system import exists, is_finished
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,23 +55,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to ``documents``; an empty table passes through all of them.
 
     Each result is written as Parquet to a new folder under ``output``, by default in shared storage,
-    and read again. So a lost executor never sends the work back past the current stage.
+    and read again. So a lost executor never sends the work back past the current stage. With ``resume``, a run
+    that was stopped goes on after its last finished stage; the input must be the same as it was then.
     """
     output = output or new_run_folder(spark, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        folder = _finished_or_unused(spark, f"{output}/{name}") if resume else f"{output}/{name}"
+        if not (resume and is_finished(spark, folder)):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
+def _finished_or_unused(spark: SparkSession, folder: str) -> str:
+    """A half-written folder is left as it is, and the next attempt gets a number: ``packing.2``."""
+    attempts = (f"{folder}.{number}" if number > 1 else folder for number in count(1))
+    return next(path for path in attempts if is_finished(spark, path) or not exists(spark, path))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.resume)

@@ -44,3 +44,26 @@ def test_odd_rows_and_extra_columns_pass_through(spark, empty_corpus_dir):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tiny_dir, output, monkeypatch):
+    calls = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    even, failing = stage("even", "doc_id % 2 = 0"), stage("small", "assert_true(doc_id < 0, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, failing])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tiny_dir, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, stage("small", "doc_id BETWEEN 1 AND 5")])
+    for _ in range(2):
+        assert tuples_of(corpus_pipeline.run(spark, tiny_dir, output, resume=True), "doc_id") == [(2,), (4,)]
+    assert calls == ["even", "small", "small"]
+    with pytest.raises(Exception, match="already exists"):
+        corpus_pipeline.run(spark, tiny_dir, output)
