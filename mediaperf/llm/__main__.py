@@ -4,32 +4,38 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from mediaperf.llm.decontamination import drop_contaminated, find_contamination
-from mediaperf.llm.html_text import extract_text
 from mediaperf.llm.line_dedup import without_boilerplate
 from mediaperf.llm.lm_scoring import score_documents
 from mediaperf.llm.packing import training_sequences
 from mediaperf.llm.quality_rules import drop_low_quality
-from mediaperf.llm.secret_scan import scan_secrets
+from mediaperf.llm.secret_scan import redact_secrets, scan_secrets
 from mediaperf.llm.simhash import drop_near_duplicates
-from mediaperf.llm.substring_dedup import remove_repeated_phrases
-from mediaperf.llm.suffix_dedup import remove_repeated_bytes
+from mediaperf.llm.stored_model import score_with_model, train_model
+from mediaperf.llm.substring_dedup import remove_repeated_phrases, without_repeated_phrases
+from mediaperf.llm.suffix_dedup import remove_repeated_bytes, without_repeated_bytes
+from mediaperf.llm.web_documents import pages_as_documents
 from mediaperf.session import build_session
 
-# Each command's operator, and the tables that it takes.
+# Each command's operator, and the tables that it takes. Those up to ``redact`` write documents, so they can be chained.
 COMMANDS = {
-    "extract": (extract_text, ["pages"]),
+    "extract": (pages_as_documents, ["pages"]),
     "quality": (drop_low_quality, ["documents", "labels"]),
     "lines": (without_boilerplate, ["documents"]),
     "near-dedup": (drop_near_duplicates, ["documents"]),
-    "phrases": (remove_repeated_phrases, ["documents"]),
-    "bytes": (remove_repeated_bytes, ["documents"]),
-    "leaks": (find_contamination, ["documents", "benchmark"]),
+    "phrases": (without_repeated_phrases, ["documents"]),
+    "bytes": (without_repeated_bytes, ["documents"]),
     "decontaminate": (drop_contaminated, ["documents", "benchmark"]),
+    "redact": (redact_secrets, ["documents"]),
+    "phrase-spans": (remove_repeated_phrases, ["documents"]),
+    "byte-spans": (remove_repeated_bytes, ["documents"]),
+    "leaks": (find_contamination, ["documents", "benchmark"]),
     "secrets": (scan_secrets, ["documents"]),
     "score": (score_documents, ["documents"]),
+    "train-model": (train_model, ["documents"]),
+    "apply-model": (score_with_model, ["documents", "model"]),
     "pack": (training_sequences, ["documents"]),
 }
 
@@ -43,10 +49,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         for table in tables:
             command.add_argument(f"--{table}", required=True, help="Parquet file or folder")
         command.add_argument("--output", required=True, help="new folder for the result")
+        for setting, default in _settings(operator).items():
+            kind = {"action": "store_true"} if default is False else {"type": str if default is None else type(default)}
+            command.add_argument(f"--{setting.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
 
     args = parser.parse_args(argv)
     spark, (operator, tables) = build_session(args.master), COMMANDS[args.command]
-    operator(*(spark.read.parquet(getattr(args, table)) for table in tables)).write.parquet(args.output)
+    inputs = [spark.read.parquet(getattr(args, table)) for table in tables]
+    operator(*inputs, **{name: getattr(args, name) for name in _settings(operator)}).write.parquet(args.output)
+
+
+def _settings(operator: Callable) -> dict[str, object]:
+    """The defaults of an operator's parameters that a command line can state."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(operator).parameters.items()}
+    return {name: each for name, each in defaults.items() if isinstance(each, int | float | str) or name == "tokenizer"}
 
 
 if __name__ == "__main__":

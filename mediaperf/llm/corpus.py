@@ -14,6 +14,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediaperf.operators.joins import lookup, measure_table
+from mediaperf.operators.ordering import first_per
 from mediaperf.session import materialize, session_settings
 from mediaperf.sources.tables import table_path
 
@@ -54,6 +56,22 @@ def identified_rows(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *identity(), *more)
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """Rows with all their columns, but with this ``text`` and its length as ``n_chars``."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def rewrite_texts(docs: DataFrame, changes: DataFrame, new_text: Column) -> DataFrame:
+    """Every row as from ``with_text``; only those whose identity is in ``changes`` get the ``new_text``.
+
+    That may use the columns of ``changes``, and the document's own in the struct ``row``.
+    """
+    once = measure_table(first_per(changes, IDENTITY, IDENTITY).withColumn("is_changed", F.lit(True)))
+    text = F.when(F.col("is_changed"), new_text).otherwise(F.col("row.text").cast("string"))
+    rows = lookup(identified_rows(docs), once.rows, IDENTITY, "left")
+    return with_text(rows.select(F.col("row").withField("text", text).alias("row")).select("row.*"), F.col("text"))
+
+
 def end_phase(rows: DataFrame) -> DataFrame:
     """Store rows in shared storage, and free the shuffle files behind them before the next phase writes its own."""
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

@@ -14,9 +14,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mediaperf.llm.arrays import bounded_batches
-from mediaperf.llm.corpus import doc_id, whole_text
+from mediaperf.llm.corpus import doc_id, whole_text, with_text
 
 # Per kind, the pattern of a well-known form of secret, and the length that its last group must have.
 PATTERNS = {
@@ -102,6 +103,23 @@ def scan_secrets(
     return docs.select(doc_id(), whole_text().alias("text")).mapInArrow(scan, schema)
 
 
+def redact_secrets(
+    docs: DataFrame, min_novelty: float = 0.9, identifier_words: Sequence[str] = tuple(IDENTIFIER_WORDS)
+) -> DataFrame:
+    """Every row with all its columns, but with the ``redacted`` text of ``scan_secrets``.
+
+    ``n_chars`` is counted anew, a null text stays null, and nothing is shuffled.
+    """
+    dictionary = identifier_dictionary(identifier_words)
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        each = (text.as_py() for text in texts)
+        return pa.array((_redact(text, find_secrets(text, dictionary, min_novelty)) for text in each), pa.string())
+
+    return with_text(docs, F.when(F.col("text").isNotNull(), redacted(whole_text())))
+
+
 def identifier_dictionary(words: Iterable[str]) -> bytes:
     """The words as they appear in snake case, kebab case, constants and camel case."""
     return "".join(f"_{word}_ -{word}- _{word.upper()}_ {word.capitalize()} " for word in words).encode()

@@ -14,12 +14,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mediaperf.functions.binding import let
 from mediaperf.llm.arrays import binary_column, flat_bytes, portions, ranges, run_bounds
 from mediaperf.llm.blocks import Blocks, into_blocks, with_each_block
-from mediaperf.llm.corpus import end_phase, whole_text
+from mediaperf.llm.corpus import IDENTITY, WORD, end_phase, rewrite_texts, whole_text
 from mediaperf.llm.passages import (
     SPANS_SCHEMA,
     SPANS_TYPE,
@@ -47,7 +48,7 @@ def remove_repeated_phrases(
     judged on the input, so the first occurrence of a phrase always stays. The two sizes bound a
     task's memory and have no effect on the result.
 
-    Returns a row per input row: ``doc_id``, ``n_words``, the removed ``spans`` in words, and ``text``,
+    Returns per input row ``doc_id``, the identity, ``n_words``, the removed ``spans`` in words, and ``text``,
     the kept words joined by one space. A null, empty or short text loses nothing. Repeated rows are
     one document and do not cut each other; different texts with one id are ordered by their hash.
     """
@@ -56,10 +57,27 @@ def remove_repeated_phrases(
     spaced = F.ltrim(F.regexp_replace(F.concat(whole_text(), F.lit(" ")), r"[\t-\r]\s*| \s+", " "))
     blocks = into_blocks(docs, spaced.cast("binary"), block_bytes)
     phrases = _recurring_phrases(blocks, window_words, shard_bytes)
-    schema = f"doc_id long, n_words long, spans {SPANS_SCHEMA}, text string"
+    schema = f"doc_id long, rank long, text_hash long, n_words long, spans {SPANS_SCHEMA}, text string"
     return with_each_block(blocks, phrases, _remove_later_occurrences, schema)
 
 
+def without_repeated_phrases(docs: DataFrame, window_words: int = 20) -> DataFrame:
+    """Every row with all its columns, but without the words that ``remove_repeated_phrases`` removes.
+
+    A word takes the white space before it along, so what stays keeps its lines and paragraphs.
+    ``n_chars`` is counted anew, and a null text stays null.
+    """
+
+    def kept_text(pieces: Column) -> Column:
+        removed = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed.cast("array<int>"))
+        return F.array_join(F.transform(kept, lambda position: pieces[position]), "")
+
+    cuts = remove_repeated_phrases(docs, window_words).where(F.size("spans") > 0).select(*IDENTITY, "spans")
+    spaced_words = F.regexp_extract_all(whole_text("row.text"), F.lit(rf"\s*+{WORD}|\s++"), 0)
+    return rewrite_texts(docs, cuts, let(spaced_words, kept_text))
+
+
 def _recurring_phrases(blocks: Blocks, width: int, shard_bytes: int) -> DataFrame:
     """Per ``block``, phrases that together cover all its repeats, each with the place of an earlier occurrence."""
     passages = candidate_passages(blocks, Windows(width, of_words=True, recur_within_documents=True))
@@ -139,7 +157,7 @@ def _remove_later_occurrences(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     kept, removed = zip(*map(remove_spans, texts, found))
     return pa.table(
         {
-            "doc_id": docs["doc_id"],
+            **{name: docs[name] for name in ("doc_id", *IDENTITY)},
             "n_words": pa.array([text.count(b" ") for text in texts], pa.int64()),
             "spans": pa.array([list(_in_words(text, spans)) for text, spans in zip(texts, removed)], SPANS_TYPE),
             "text": pa.array([text[:-1] for text in kept], pa.string()),

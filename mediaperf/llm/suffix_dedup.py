@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mediaperf.llm.arrays import binary_column, flat_bytes, run_bounds
 from mediaperf.llm.blocks import into_blocks, with_each_block
-from mediaperf.llm.corpus import IDENTITY, end_phase, whole_text
+from mediaperf.llm.corpus import IDENTITY, end_phase, rewrite_texts, whole_text
 from mediaperf.llm.passages import (
     PASSAGE_SCHEMA,
     SPANS_SCHEMA,
@@ -56,7 +56,7 @@ def remove_repeated_bytes(
     Texts are taken as UTF-8, matches never cross documents, and strings are judged on the input.
     The two sizes bound a task's memory and have no effect on the result.
 
-    Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans``, the ``kept``
+    Returns per input row ``doc_id``, the identity, ``n_bytes``, the maximal removed ``spans``, the ``kept``
     bytes, and those as ``text``, where a character that was cut apart reads U+FFFD. A null, empty or
     short text loses nothing. Rows with the same id, repeated rows among them, do not cut each other.
     """
@@ -72,11 +72,20 @@ def remove_repeated_bytes(
         lambda shard, elsewhere: _find_cuts(shard, elsewhere, min_bytes),
         "block long, rank long, text_hash long, start long, end long",
     )
-    schema = f"doc_id long, n_bytes long, spans {SPANS_SCHEMA}, kept binary"
+    schema = f"doc_id long, rank long, text_hash long, n_bytes long, spans {SPANS_SCHEMA}, kept binary"
     result = with_each_block(blocks, end_phase(cuts), _apply_cuts, schema)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def without_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+    """Every row with all its columns, but with the ``text`` of ``remove_repeated_bytes``.
+
+    ``n_chars`` is counted anew, and a null text stays null.
+    """
+    shortened = remove_repeated_bytes(docs, min_bytes).where(F.size("spans") > 0).select(*IDENTITY, "text")
+    return rewrite_texts(docs, shortened, F.col("text"))
+
+
 def _held_earlier_elsewhere(shards: DataFrame, width: int) -> DataFrame:
     """Per ``shard``, each ``string`` of it that another shard holds from an earlier document."""
     held = (
@@ -140,7 +149,7 @@ def _apply_cuts(docs: pa.Table, cuts: pa.Table) -> pa.Table:
     kept, removed = zip(*(remove_spans(text, spans[key]) for text, key in zip(texts, identities)))
     return pa.table(
         {
-            "doc_id": docs["doc_id"],
+            **{name: docs[name] for name in ("doc_id", *IDENTITY)},
             "n_bytes": pa.array(map(len, texts), pa.int64()),
             "spans": pa.array(removed, SPANS_TYPE),
             "kept": pa.array(kept, pa.binary()),

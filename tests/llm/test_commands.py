@@ -8,3 +8,12 @@ def test_one_command_reads_what_another_wrote(spark, tiny_dir, output):
     main(["pack", f"--documents={output}/deduplicated", f"--output={output}/sequences"])
     sequences = pd.read_parquet(f"{output}/sequences")
     assert sequences.ids.map(len).max() == 4 * 1024 and sequences.n_tokens.mean() > 950
+
+
+def test_pages_become_documents_that_other_commands_take_with_their_settings(spark, tiny_dir, output):
+    main(["extract", f"--pages={tiny_dir}/pages.parquet", f"--output={output}/raw"])
+    main(["lines", f"--documents={output}/raw", "--min-pages=2", f"--output={output}/strict"])
+    main(["lines", f"--documents={output}/raw", "--max-share=1", f"--output={output}/lenient"])
+    raw, strict, lenient = (pd.read_parquet(f"{output}/{name}") for name in ("raw", "strict", "lenient"))
+    assert list(strict.columns[:5]) == list(pd.read_parquet(f"{tiny_dir}/documents.parquet").columns)
+    assert raw.source.nunique() > 1 and strict.n_chars.sum() < lenient.n_chars.sum() == raw.n_chars.sum()
