@@ -28,6 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tree fits shuffle their histograms as objects, and run thousands of stages that each allocate a broadcast block.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    "spark.broadcast.blockSize": "256k",
 }
 
 _MEGABYTE = 2**20
