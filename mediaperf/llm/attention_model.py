@@ -21,7 +21,7 @@ import numpy as np
 
 from mediaperf.llm.arrays import bounds_of, ranges, sums_between
 
-_TOKENS_PER_STEP = 4096
+_TOKENS_PER_STEP = 8192
 _LAYER_RATE, _EMBEDDING_RATE = 0.06, 1.0
 
 # The probability that is spread evenly over the vocabulary, so that no token is impossible.
@@ -43,10 +43,10 @@ class ModelShape(NamedTuple):
     """
 
     width: int = 6
-    n_classes: int = 40
+    n_classes: int = 32
     overlap: int = 4
     stride: int = 4
-    direct_width: int = 12
+    direct_width: int = 6
 
 
 class ContextWindows(NamedTuple):
