@@ -67,6 +67,24 @@ def test_neighbors_come_close_to_the_true_best(spark, many_partitions, k, thresh
     assert_near_best_neighbors(most_similar(items, k, threshold), sets, k, threshold)
 
 
+@pytest.mark.parametrize("k, threshold", [(5, 0.5), (20, 0.3)])
+def test_no_neighbor_is_missed_among_crowded_sets(spark, many_partitions, k, threshold):
+    sets = {own: labels | {"everywhere"} for own, labels in random_sets(1_500, 70, 7, seed=8).items()}
+    items = small_frame(spark, [(own, list(labels)) for own, labels in sets.items()], "id string, labels array<string>")
+    found = defaultdict(dict)
+    for own, _, other, similarity in tuples_of(most_similar(items, k, threshold)):
+        assert other != own and other not in found[own] and similarity == brute_force.jaccard(sets[own], sets[other])
+        found[own][other] = similarity
+    expected = brute_force.best_similarities(sets, k, threshold)
+    assert [own for own in sets if list(found[own].values()) != expected.get(own, [])] == []
+
+
+def test_thousands_of_sets_under_one_label_all_find_their_only_neighbor(spark, many_partitions):
+    rows = [(i, ["everywhere", f"own {i}"]) for i in range(3_000)]
+    items = small_frame(spark, [*rows, (-1, ["everywhere"])], "id int, labels array<string>")
+    assert tuples_of(most_similar(items, 5, 0.5).where("id >= 0")) == [(i, 1, -1, 0.5) for i in range(3_000)]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 def test_related_videos_come_close_to_the_true_best(spark, request, tables):
     folder = request.getfixturevalue(tables)
