@@ -48,9 +48,19 @@ _SENSITIVE = re.compile(
     r"|(?-i:\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ))",
     re.IGNORECASE,
 )
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_MIN_KEY_CHARS = 16
+_CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{_MIN_KEY_CHARS},}}={{0,2}}")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]+")
+# The body of a private key runs to its END marker. One that was cut off runs as far as headers, base64 and escapes do.
+_KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+    r"((?:(?!-----BEGIN |-----END ).)*+(?=-----END )|"
+    r"(?:(?:Proc-Type|DEK-Info): *[\w,-]+|(?!-----)[A-Za-z0-9+/_=\s\\-])*+)",
+    re.DOTALL,
+)
+# In a body, an escaped line break, or else a line of base64, in which JSON may escape the slashes.
+_KEY_LINE = re.compile(r"\\++(?!/)[nrt]?|((?:[A-Za-z0-9+/_-]|\\++/)++={0,2})")
+_SEPARATORS = re.compile(r"(?:\\[nrt]|\W)*+")
 # Passwords are shorter than keys and may hold any sign: as an assigned value, and before the host of a URL.
 _PASSWORDS = (
     re.compile(r"""(?ai)(?:pass(?:word|wd|phrase)|pwd|secret)["']?\x20*+[:=]\x20*+["']?([^\s"']{10,})"""),
@@ -85,7 +95,9 @@ def scan_secrets(
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. A kind of ``PATTERNS``
     spans the whole match. A ``novel`` span is a key or a password whose ``novelty`` (marginal compressed
     bytes per byte) reaches ``min_novelty``. A key has 16 or more characters, is not a plain word, and
-    follows a sensitive word or lies in a private key. A password has 10 or more ASCII characters of any
+    starts within 48 characters of the start of a sensitive word, is joined by a dot to such a string
+    (as the parts of a JWT are), or follows a ``novel`` span with only signs and spacing between. The lines
+    of a private key count up to its END marker. A password has 10 or more ASCII characters of any
     kind, and is assigned to a name for one or lies in a URL. Spans of different kinds may overlap; they
     are ordered by start and then by kind. A null or empty text has none, and each row is scanned alone.
     """
@@ -132,12 +144,14 @@ def find_secrets(text: str, dictionary: bytes, min_novelty: float) -> list[Span]
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= min_length
     ]
-    reported_end = 0
-    for start, end in _candidates(text):
+    reported_end, carried_to = 0, -1
+    for start, end, is_sensitive in _candidates(text):
+        if not is_sensitive and start > carried_to:
+            continue
         context = text[max(start - _CONTEXT_CHARS, 0) : end + _CONTEXT_CHARS]
         if end > reported_end and (score := novelty(text[start:end], context, dictionary)) >= min_novelty:
             spans.append(Span(NOVEL, start, end, score))
-            reported_end = end
+            reported_end, carried_to = end, _SEPARATORS.match(text, end).end()
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -159,20 +173,33 @@ def novelty(candidate: str, context: str, dictionary: bytes) -> float:
     return min(sum(len(compress(lead + piece + lead)) - baseline for piece in slices) / len(data), 1.0)
 
 
-def _candidates(text: str) -> list[tuple[int, int]]:
-    """The spans of possible keys and passwords, each before those that lie within it."""
-    found = {line.span() for key in _KEY_BLOCK.finditer(text) for line in _CANDIDATE.finditer(text, *key.span())}
-    for match in _CANDIDATE.finditer(text):
-        if not _PLAIN_WORD.fullmatch(match[0]):
-            announced = _SENSITIVE.search(text, max(match.start() - _SENSITIVE_REACH, 0), match.end())
-            if announced and announced.start() <= match.start():
-                found.add(match.span())
+def _candidates(text: str) -> list[tuple[int, int, bool]]:
+    """The spans of possible keys and passwords, each before those within it, and whether its place is sensitive."""
+    found, position = set(), 0
+    for key in _KEY_BLOCK.finditer(text):
+        lines = (line for line in _KEY_LINE.finditer(text, *key.span(1)) if line[1] and line[1].strip("+/_-"))
+        found.update((*line.span(), len(line[1]) >= _MIN_KEY_CHARS) for line in lines)
+        found.update(_keys_between(text, position, key.start(1)))
+        position = key.end()
+    found.update(_keys_between(text, position, len(text)))
     for pattern in _PASSWORDS:
         values = (match for match in pattern.finditer(text) if match[1].isascii() and not _REFERENCE.match(match[1]))
-        found.update(value.span(1) for value in values)
+        found.update((*value.span(1), True) for value in values)
     return sorted(found, key=lambda span: (span[0], -span[1]))
 
 
+def _keys_between(text: str, start: int, end: int) -> Iterator[tuple[int, int, bool]]:
+    """The possible keys in a stretch that holds no private key, and whether a sensitive word announces each."""
+    next_part = -1
+    for match in _CANDIDATE.finditer(text, start, end):
+        if not _PLAIN_WORD.fullmatch(match[0]):
+            word = _SENSITIVE.search(text, max(match.start() - _SENSITIVE_REACH, 0), match.end())
+            is_announced = match.start() == next_part or bool(word and word.start() <= match.start())
+            if is_announced and text.startswith(".", match.end()):
+                next_part = match.end() + 1
+            yield *match.span(), is_announced
+
+
 def _redact(text: str, spans: list[Span]) -> str:
     parts, position = [], 0
     for span in spans:

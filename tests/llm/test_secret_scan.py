@@ -91,6 +91,33 @@ def test_keys_are_known_by_their_prefix_or_their_block():
     assert found(f"use ghp_{lines[0]}") == [("novel", f"ghp_{lines[0]}")]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n", "\\\\n", '\\n" +\n  "', "\n# "])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: DES-EDE3-CBC,{'0' * 16}", ""]])
+def test_private_keys_are_found_to_their_last_line(line_break, headers):
+    lines = [*(generated(seed, 64) for seed in range(6)), f"{generated(6, 6)}=="]
+    block = ["-----BEGIN RSA PRIVATE KEY-----", *headers, *lines, "-----END RSA PRIVATE KEY-----"]
+    text = f"{line_break.join(block)} {prose(1, 20)} checksum {generated(7, 40)}"
+    assert found(text) == [("novel", line) for line in lines]
+
+
+def test_a_private_key_that_was_cut_off_is_found_with_its_escaped_slashes():
+    lines = [f"{generated(seed, 9)}\\/{generated(10 + seed, 54)}" for seed in range(4)]
+    block = "\\n".join(["-----BEGIN PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", *lines])
+    assert found(f'"{block}", "checksum": "{generated(7, 40)}"') == [("novel", line) for line in lines]
+
+
+@pytest.mark.parametrize("payload", [generated(2, 200), "AbCd" * 50], ids=["novel", "repetitive"])
+def test_the_signature_after_a_long_jwt_payload_is_found(payload):
+    signature = generated(3, 43)
+    assert ("novel", signature) in found(f"eyJ{generated(1, 33)}.eyJ{payload}.{signature}")
+
+
+def test_a_wrapped_key_is_followed_to_its_end_and_no_further():
+    lines = [generated(seed, 64) for seed in range(4)]
+    text = "\n  ".join(["signing key:", *lines, f"checksum {generated(7, 40)}"])
+    assert found(text) == [("novel", line) for line in lines]
+
+
 def test_every_row_is_scanned_whole_and_redacted(spark):
     long_text = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, f"{long_text} token={generated(1, 40, 'abcdef0123456789')} end")]
