@@ -4,11 +4,13 @@ A *seed* is a run of ``min_match`` tokens. Documents and items are joined on the
 too few seeds to reach the threshold are left out, and the rest are tiled (``string_tiling``).
 Wording that many items share would pair each of them with every document that uses it. So an item's
 commonest seeds stay out of the join and count as found, as long as they cannot reach the threshold alone.
+A verbatim passage counts whatever its share of the item, so runs of ``min_passage`` tokens are seeds
+too. None of those stays out, and one is enough for a pair to be tiled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,11 @@ _TILES_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, min_passage: int = 13
 ) -> DataFrame:
-    """The pairs of a document and an item in which tiles cover ``min_coverage`` of the item's tokens or more.
+    """The pairs of a document and an item of which it holds a large share or a long passage.
 
+    Tiles must cover ``min_coverage`` of the item's tokens, or one of them must have ``min_passage`` tokens.
     Tokens are runs of letters and digits in lower case, so case, punctuation and spacing do not hide
     a leak. A tile is a run of ``min_match`` or more tokens that both hold; tiles never overlap.
 
@@ -45,21 +48,25 @@ def find_contamination(
     and ``coverage``. Null texts, and texts of fewer than ``min_match`` tokens, match nothing. Null
     ids are returned as they are, and repeated rows of either table count once.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("Choose min_match >= 1 and 0 < min_coverage <= 1.")
+    if min_match < 1 or min_passage < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("Choose min_match >= 1, min_passage >= 1 and 0 < min_coverage <= 1.")
+    min_passage = max(min_passage, min_match)
     named = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
     items = named.distinct().withColumn("item", F.unhex(F.md5("text")))
-    all_seeds = materialize(_item_seeds(items.select("item", "text").distinct(), min_match))
-    item_seeds = measure_table(_telling_seeds(all_seeds, min_match, min_coverage))
+    item_texts = items.select("item", "text").distinct()
+    telling_seeds = _telling_seeds(materialize(_item_seeds(item_texts, min_match)), min_match, min_coverage)
+    passage_seeds = _item_seeds(item_texts, min_passage).drop("position").withColumn("is_passage", F.lit(True))
+    item_seeds = measure_table(telling_seeds.unionByName(passage_seeds.distinct(), allowMissingColumns=True))
     texts = docs.select(doc_id(), *identity(), whole_text().alias("text"))
 
-    shared_seeds = _document_seeds(texts, _bitmap(item_seeds.stored), min_match).join(item_seeds.rows, "seed")
-    most_covered = F.col("granted_tokens") + F.col("n_seeds") * min_match
+    document_seeds = _document_seeds(texts, _bitmap(item_seeds.stored), [min_match, min_passage])
+    most_covered = F.max("granted_tokens") + F.sum("n_seeds") * min_match
     candidates = (
-        shared_seeds.groupBy(*IDENTITY, "item", "item_tokens", "granted_tokens")
-        .agg(F.sum("n_seeds").alias("n_seeds"))
-        .where(most_covered / F.col("item_tokens") >= min_coverage)
-        .drop("n_seeds", "granted_tokens")
+        document_seeds.join(item_seeds.rows, "seed")
+        .groupBy(*IDENTITY, "item", "item_tokens")
+        .agg(most_covered.alias("most_covered"), F.bool_or("is_passage").alias("has_passage"))
+        .where((F.col("most_covered") / F.col("item_tokens") >= min_coverage) | F.col("has_passage"))
+        .drop("most_covered", "has_passage")
     )
     pairs = lookup(texts, measure_table(candidates).rows, IDENTITY)
     pairs = lookup(pairs, measure_table(items.withColumnRenamed("text", "item_text")).rows, "item")
@@ -70,16 +77,16 @@ def find_contamination(
         pairs.mapInArrow(lambda batches: _tile(batches, min_match), schema)
         .withColumn("covered_tokens", F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length)"))
         .withColumn("coverage", F.col("covered_tokens") / F.col("item_tokens"))
-        .where(F.col("coverage") >= min_coverage)
+        .where((F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= min_passage))
         .distinct()
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, min_passage: int = 13
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds no item."""
-    leaks = find_contamination(docs, benchmark, min_match, min_coverage).select(*IDENTITY)
+    leaks = find_contamination(docs, benchmark, min_match, min_coverage, min_passage).select(*IDENTITY)
     return lookup(identified_rows(docs), measure_table(leaks).rows, IDENTITY, "left_anti").select("row.*")
 
 
@@ -90,23 +97,27 @@ def _token_text(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data.tobytes().translate(_TOKEN_BYTES), bounds
 
 
-def _seeds(texts: pa.Array, min_match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of every seed, and the number of tokens in each row."""
+def _seeds(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every seed of these lengths, and the number of tokens in each row."""
     joined, bounds = _token_text(texts)
     data = np.frombuffer(joined, np.uint8)
     edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
     starts, ends = edges[::2], edges[1::2]
     n_tokens = np.diff(np.searchsorted(starts, bounds))
     rows = np.repeat(np.arange(len(texts)), n_tokens)
-    seeds = gram_hashes(word_sketches(data, starts, ends), range(min_match), max(len(rows) - min_match + 1, 0))
-    within_text = rows[: len(seeds)] == rows[min_match - 1 :]
-    return rows[: len(seeds)][within_text], seeds[within_text], n_tokens
+    sketches, seed_rows, seeds = word_sketches(data, starts, ends), [], []
+    for length in lengths:
+        hashes = gram_hashes(sketches, range(length), max(len(rows) - length + 1, 0))
+        within_text = rows[: len(hashes)] == rows[length - 1 :]
+        seed_rows.append(rows[: len(hashes)][within_text])
+        seeds.append(hashes[within_text])
+    return np.concatenate(seed_rows), np.concatenate(seeds), n_tokens
 
 
-def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
+def _item_seeds(items: DataFrame, length: int) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            rows, seeds, n_tokens = _seeds(batch["text"], min_match)
+            rows, seeds, n_tokens = _seeds(batch["text"], [length])
             places = {"position": np.arange(len(rows)) - np.searchsorted(rows, rows), "seed": seeds.view(np.int64)}
             yield pa.record_batch({"item": batch["item"].take(rows), "item_tokens": n_tokens[rows], **places})
 
@@ -139,12 +150,12 @@ def _bitmap(item_seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _document_seeds(texts: DataFrame, bitmap: np.ndarray, min_match: int) -> DataFrame:
+def _document_seeds(texts: DataFrame, bitmap: np.ndarray, lengths: Sequence[int]) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            rows, seeds, _ = _seeds(batch["text"], min_match)
+            rows, seeds, _ = _seeds(batch["text"], lengths)
             slots = (seeds >> np.uint64(64 - _BITMAP_BITS)).view(np.int64)
             passes = np.flatnonzero(shared.value[slots >> 6] >> (slots & 63) & 1)
             rows, seeds = np.unique([rows[passes], seeds[passes].view(np.int64)], axis=1)

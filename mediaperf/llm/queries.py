@@ -57,7 +57,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of a document and a benchmark item of which the document holds half or more."""
+    """Each pair of a document and a benchmark item of which the document holds half or more, or 13 tokens in a row."""
     leaks = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     return leaks.withColumn("n_tiles", F.size("tiles").cast("long")).drop(*IDENTITY, "tiles")
 

@@ -91,3 +91,14 @@ def test_shared_wording_counts_towards_coverage_but_makes_no_leak_alone(spark):
     rows = [(1, wording), (2, f"{prose(7, 4)} and {wording}"), (3, f"{wording} {prose(8, 1)}"), (4, prose(9, 4))]
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
     assert tuples_of(found, "doc_id", "item_id", "covered_tokens") == [(2, 7, 13), (3, 8, 10)]
+
+
+def test_a_long_passage_is_a_leak_whatever_its_share_and_however_many_items_hold_it(spark):
+    words, shared = prose("item", 59).split(), prose("shared", 13)
+    items = [(0, " ".join(words)), *((number, f"{shared} {prose(number, 40)}") for number in (1, 2, 3))]
+    passages = [words[10:39], words[-13:], words[:12], [*words[:12], "and", *words[20:32]], shared.split()]
+    docs = documents(spark, [(number, f"before {' '.join(passage)} after") for number, passage in enumerate(passages)])
+    benchmark = documents(spark, items, ITEMS)
+    found = tuples_of(find_contamination(docs, benchmark), "doc_id", "item_id", "covered_tokens")
+    assert found == [(0, 0, 29), (1, 0, 13), (4, 1, 13), (4, 2, 13), (4, 3, 13)]
+    assert tuples_of(drop_contaminated(docs, benchmark), "doc_id") == [(2,), (3,)]
