@@ -9,14 +9,17 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mediaperf.session import materialize, small_frame
+from mediaperf.operators.joins import lookup
+from mediaperf.operators.ordering import with_rank
+from mediaperf.session import materialize
 
 _MAX_ITERATIONS = 1_000
 
@@ -62,6 +65,7 @@ def fit_token_weights(rows: DataFrame, penalty: float, min_rows: int) -> TokenWe
     The penalty enters as two extra rows per token. MLlib scales features by their spread, which then
     includes the penalty, so it needs few steps however rare a token is. It runs until rounding stops
     its line search, which MLlib logs as a failure; the weights are then right to about seven decimals.
+    Tokens are numbered in a table and joined by that number, so only the vector of weights is collected.
     """
     spark = rows.sparkSession
     n, mean, varies = rows.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
@@ -71,13 +75,26 @@ def fit_token_weights(rows: DataFrame, penalty: float, min_rows: int) -> TokenWe
     if not (n_tokens and varies):
         return TokenWeights(mean, tokens.withColumn("weight", F.lit(0.0)))
 
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_rows, vocabSize=n_tokens).fit(rows)
+    tokens = materialize(with_rank(tokens, [], ["token"], "index").withColumn("index", F.col("index") - 1))
     penalties = spark.range(2 * n_tokens, numPartitions=1 + n_tokens // 1_000_000).selectExpr(
         sparse_vector_sql(n_tokens, "array(id div 2)", f"array((id % 2 * 2 - 1) * {_PENALTY_LEVER}D)"),
         f"{mean!r}D",
         f"{penalty * n / (2 * _PENALTY_LEVER**2)!r}D",
     )
-    observed = encoder.transform(rows).select("features", "label", F.lit(1.0).alias("weight"))
+    observed = materialize(_encoded(rows, tokens, n_tokens)).withColumn("weight", F.lit(1.0))
     model = fit_ridge(observed.union(penalties), penalty=0.0, tolerance=0.0)
-    weights = small_frame(spark, zip(encoder.vocabulary, model.coefficients.toArray()), "token string, weight double")
-    return TokenWeights(model.intercept, tokens.join(weights, "token"))
+    weights = spark.createDataFrame(pa.table({"index": np.arange(n_tokens), "weight": model.coefficients.toArray()}))
+    return TokenWeights(model.intercept, tokens.join(weights.hint("merge"), "index").drop("index"))
+
+
+def _encoded(rows: DataFrame, tokens: DataFrame, n_tokens: int) -> DataFrame:
+    """Each row's ``features``, 1 at the ``index`` of each of its tokens that has one, and its ``label``."""
+    # The ids depend on the order of the rows, so they are stored before anything relies on them.
+    numbered = materialize(rows.select("tokens", "label", F.monotonically_increasing_id().alias("row")))
+    uses = numbered.select("row", "label", F.explode_outer("tokens").alias("token"))
+    return (
+        lookup(uses, tokens.select("token", "index").hint("merge"), "token", "left")
+        .groupBy("row", "label")
+        .agg(F.sort_array(F.collect_list("index")).alias("indices"))
+        .selectExpr(f"{sparse_vector_sql(n_tokens, 'indices', 'array_repeat(1D, size(indices))')} AS features", "label")
+    )

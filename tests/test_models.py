@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -147,3 +148,15 @@ def test_token_weights_are_the_optimum_for_any_number_of_tokens(spark, make_rows
     intercept, weights = brute_force.ridge(*zip(*rows), 0.01, 5)
     assert fit.intercept == pytest.approx(intercept)
     assert_same_rows(tuples_of(fit.weights, "token", "weight"), list(weights.items()), 1e-6)
+
+
+def test_token_weights_are_fitted_without_collecting_the_tokens(spark):
+    n_tokens, token_bytes = 400, 50_000
+    token = f"rpad(string(id), {token_bytes}, 'x')"
+    rows = spark.range(n_tokens).selectExpr(f"array({token}) AS tokens", "double(id % 7) AS label")
+    tracemalloc.start()
+    try:
+        assert fit_token_weights(rows, 0.01, 1).weights.count() == n_tokens
+        assert tracemalloc.get_traced_memory()[1] < n_tokens * token_bytes / 2
+    finally:
+        tracemalloc.stop()
