@@ -10,7 +10,7 @@ from mediaperf.operators.components import connected_components
 from mediaperf.operators.label_sets import frequent_sets
 from mediaperf.operators.similarity import most_similar
 from mediaperf.plans.insights.queries import related_videos_by_labels
-from mediaperf.session import small_frame
+from mediaperf.session import session_settings, small_frame
 from tests import brute_force
 from tests.compare import sql_rows, tuples_of
 
@@ -85,6 +85,24 @@ def test_thousands_of_sets_under_one_label_all_find_their_only_neighbor(spark, m
     assert tuples_of(most_similar(items, 5, 0.5).where("id >= 0")) == [(i, 1, -1, 0.5) for i in range(3_000)]
 
 
+def test_more_sets_are_paired_in_more_tasks_with_the_same_result(spark, monkeypatch):
+    rows = [(own, list(labels)) for own, labels in random_sets(600, 40, 7, seed=3).items()]
+    items = small_frame(spark, rows, "id string, labels array<string>")
+    expected = tuples_of(most_similar(items, 5, 0.5, n_bands=2))
+
+    n_tasks, repartition = {}, type(items).repartition
+
+    def recorded(frame, n, *keys):
+        n_tasks[keys] = n
+        return repartition(frame, n, *keys)
+
+    monkeypatch.setattr(type(items), "repartition", recorded)
+    monkeypatch.setattr("mediaperf.operators.similarity.ROWS_PER_TASK", 50, raising=False)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert tuples_of(most_similar(items, 5, 0.5, n_bands=2)) == expected
+    assert n_tasks["set_id",] >= 20 and n_tasks["label", "salt"] >= 20
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 def test_related_videos_come_close_to_the_true_best(spark, request, tables):
     folder = request.getfixturevalue(tables)
