@@ -53,11 +53,12 @@ def with_each_block(
     return paired.applyInArrow(lambda docs, known: function(docs, known), schema)
 
 
-def pool(blocks: Blocks, tally: Tally, combine: np.ufunc) -> DataFrame:
+def pool(blocks: Blocks, tally: Tally, combine: np.ufunc, dtype: type = np.int64) -> DataFrame:
     """Combine the values of equal keys over all blocks; ``read_pooled`` unpacks a block's rows of the result.
 
     ``tally`` gives a block's distinct keys, which are evenly spread ``uint64`` in ascending order,
-    and an ``int64`` value for each.
+    and a value of ``dtype`` for each. Keys travel as ``dtype`` too: ``int32`` halves the shuffle, but
+    takes keys of one range that agree in their low bits for one.
     """
     range_width = np.uint64((2**64 - 1) // (1 + blocks.n_bytes // _TEXT_BYTES_PER_RANGE))
 
@@ -69,12 +70,12 @@ def pool(blocks: Blocks, tally: Tally, combine: np.ufunc) -> DataFrame:
             {
                 "block": np.full(len(bounds) - 1, docs["block"][0].as_py()),
                 "key_range": key_range[bounds[:-1]],
-                "keys": binary_column(keys, bounds),
+                "keys": binary_column(keys.astype(dtype), bounds),
                 "values": binary_column(values, bounds),
             }
         )
 
-    return _pool_sent(blocks.rows.groupBy("block").applyInArrow(send, _SENT), blocks.n_blocks, combine)
+    return _pool_sent(blocks.rows.groupBy("block").applyInArrow(send, _SENT), blocks.n_blocks, combine, dtype)
 
 
 def read_pooled(answers: pa.Table, own_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,23 +83,23 @@ def read_pooled(answers: pa.Table, own_values: np.ndarray) -> tuple[np.ndarray,
     answers = answers.sort_by("key_range")
     shared = flat_bytes(answers["shared"])[0].view(bool)
     values = own_values.copy()
-    values[shared] = flat_bytes(answers["values"])[0].view(np.int64)
+    values[shared] = flat_bytes(answers["values"])[0].view(values.dtype)
     return shared, values
 
 
-def _pool_sent(sent: DataFrame, n_senders: int, combine: np.ufunc) -> DataFrame:
+def _pool_sent(sent: DataFrame, n_senders: int, combine: np.ufunc, dtype: type) -> DataFrame:
     """Answer all senders. To the level above, a team is a block that sends what its members sent, combined."""
     if n_senders <= TEAM_SIZE:
-        return sent.groupBy("key_range").applyInArrow(lambda rows: _answer(rows, None, combine), _ANSWERS)
+        return sent.groupBy("key_range").applyInArrow(lambda rows: _answer(rows, None, combine, dtype), _ANSWERS)
     teams = sent.withColumn("team", F.expr(f"block div {TEAM_SIZE}")).groupBy("team", "key_range")
-    forwarded = teams.applyInArrow(lambda rows: _forward(rows, combine), _SENT)
-    above = _pool_sent(forwarded, -(-n_senders // TEAM_SIZE), combine).groupBy("block", "key_range")
-    return teams.cogroup(above).applyInArrow(lambda rows, answers: _answer(rows, answers, combine), _ANSWERS)
+    forwarded = teams.applyInArrow(lambda rows: _forward(rows, combine, dtype), _SENT)
+    above = _pool_sent(forwarded, -(-n_senders // TEAM_SIZE), combine, dtype).groupBy("block", "key_range")
+    return teams.cogroup(above).applyInArrow(lambda rows, answers: _answer(rows, answers, combine, dtype), _ANSWERS)
 
 
-def _combine_sent(sent: pa.Table, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _combine_sent(sent: pa.Table, combine: np.ufunc, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, their combined values, and for each entry that was sent the position of its key."""
-    keys, values = flat_bytes(sent["keys"])[0].view(np.uint64), flat_bytes(sent["values"])[0].view(np.int64)
+    keys, values = flat_bytes(sent["keys"])[0].view(dtype), flat_bytes(sent["values"])[0].view(dtype)
     order = np.argsort(keys)
     groups = run_bounds(keys[order])
     key_of_entry = np.empty_like(order)
@@ -106,17 +107,17 @@ def _combine_sent(sent: pa.Table, combine: np.ufunc) -> tuple[np.ndarray, np.nda
     return keys[order[groups[:-1]]], combine.reduceat(values[order], groups[:-1]), key_of_entry
 
 
-def _forward(sent: pa.Table, combine: np.ufunc) -> pa.Table:
-    keys, values, _ = _combine_sent(sent, combine)
+def _forward(sent: pa.Table, combine: np.ufunc, dtype: type) -> pa.Table:
+    keys, values, _ = _combine_sent(sent, combine, dtype)
     address = {"block": sent["team"][:1], "key_range": sent["key_range"][:1]}
     return pa.table({**address, "keys": [keys.tobytes()], "values": [values.tobytes()]})
 
 
-def _answer(sent: pa.Table, from_above: pa.Table | None, combine: np.ufunc) -> pa.Table:
-    _, values, key_of_entry = _combine_sent(sent, combine)
+def _answer(sent: pa.Table, from_above: pa.Table | None, combine: np.ufunc, dtype: type) -> pa.Table:
+    _, values, key_of_entry = _combine_sent(sent, combine, dtype)
     in_other_teams, values = (False, values) if from_above is None else read_pooled(from_above, values)
     shared = ((np.bincount(key_of_entry) > 1) | in_other_teams)[key_of_entry]
-    bounds = bounds_of(pc.binary_length(sent["keys"]).to_numpy() // 8)
+    bounds = bounds_of(pc.binary_length(sent["keys"]).to_numpy() // np.dtype(dtype).itemsize)
     return pa.table(
         {
             "block": sent["block"],

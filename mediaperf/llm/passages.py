@@ -50,6 +50,11 @@ class Windows(NamedTuple):
     of_words: bool
     recur_within_documents: bool
 
+    @property
+    def gram_width(self) -> int:
+        """Long enough to rarely recur by chance, and to draw along little of the text around a repeat."""
+        return max(2 * self.width // 5 if self.of_words else 13 * self.width // 20, 1)
+
 
 class _Runs(NamedTuple):
     """The runs of neighboring windows with one anchor in a block, and facts about its distinct anchors."""
@@ -59,7 +64,7 @@ class _Runs(NamedTuple):
     end_window: np.ndarray
     anchor_index: np.ndarray
     anchors: np.ndarray
-    least_rank: np.ndarray
+    homes: np.ndarray
     recurs: np.ndarray
 
 
@@ -68,12 +73,12 @@ def candidate_passages(blocks: Blocks, windows: Windows) -> DataFrame:
 
     def tally(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         runs = _anchor_runs(docs, windows)
-        return runs.anchors, runs.least_rank
+        return runs.anchors, runs.homes
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         return _cut_passages(docs, answers, windows)
 
-    return end_phase(with_each_block(blocks, pool(blocks, tally, np.minimum), cut, PASSAGE_SCHEMA))
+    return end_phase(with_each_block(blocks, pool(blocks, tally, np.minimum, np.int32), cut, PASSAGE_SCHEMA))
 
 
 def with_each_shard(
@@ -121,13 +126,19 @@ def _anchor_runs(docs: pa.Table, windows: Windows) -> _Runs:
     anchor_index[order] = np.repeat(np.arange(len(sizes)), sizes)
     least_rank = np.minimum.reduceat(ranks, groups[:-1])
     recurs = sizes > 1 if windows.recur_within_documents else least_rank < np.maximum.reduceat(ranks, groups[:-1])
-    return _Runs(doc, first_window, end_window, anchor_index, anchor[order[groups[:-1]]], least_rank, recurs)
+    return _Runs(doc, first_window, end_window, anchor_index, anchor[order[groups[:-1]]], _home(least_rank), recurs)
+
+
+def _home(ranks: np.ndarray) -> np.ndarray:
+    """Ranks folded into 32 bits. Documents that get the same number merely share a home."""
+    bits = ranks.astype(np.uint64)
+    return (bits ^ scramble(bits >> np.uint64(32))).astype(np.int32)
 
 
 def _find_runs(texts: pa.ChunkedArray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each run's document, first window, end and anchor. Windows are numbered through the joined texts."""
     data, doc_bounds = flat_bytes(texts)
-    gram_width = max(2 * windows.width // 5, 1)
+    gram_width = windows.gram_width
     if windows.of_words:
         words = word_bounds(data)
         values, step, unused_bits = word_sketches(data, words[:-1], words[1:]), 1, 0
@@ -170,7 +181,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _cut_passages(docs: pa.Table, answers: pa.Table, windows: Windows) -> pa.Table:
     runs = _anchor_runs(docs, windows)
-    shared, homes = read_pooled(answers, runs.least_rank)
+    shared, homes = read_pooled(answers, runs.homes)
     moving = np.flatnonzero((shared | runs.recurs)[runs.anchor_index])
     doc, home = runs.doc[moving], homes[runs.anchor_index[moving]]
     joined = run_bounds(doc, home, moving - np.arange(len(moving)), runs.first_window[moving] // _STRETCH)
@@ -183,7 +194,7 @@ def _cut_passages(docs: pa.Table, answers: pa.Table, windows: Windows) -> pa.Tab
         starts, ends = words[starts], words[ends]
     return pa.table(
         {
-            "home": home[first],
+            "home": home[first].astype(np.int64),
             **{name: docs[name].take(doc[first]) for name in ("block", *IDENTITY)},
             "start": starts - doc_bounds[doc[first]],
             "text": binary_column(data[ranges(starts, ends - starts)], bounds_of(ends - starts)),

@@ -2,13 +2,16 @@
 
 Passages that may recur meet in shards (``passages``). Within a shard, equal strings are neighbors
 in the suffix array, and the common prefixes tell where each group of them ends. Shards that share
-a home are merged: Spark finds the strings of each that another holds from an earlier document, and
-the shard looks them up in its suffix array by binary search.
+a home are merged, and only their text that is still uncut is stored for that: Spark finds the
+strings of each that another holds from an earlier document, and the shard looks them up in its
+suffix array by binary search.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,21 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaperf.llm.arrays import binary_column, flat_bytes, run_bounds
+from mediaperf.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, run_bounds
 from mediaperf.llm.blocks import into_blocks, with_each_block
 from mediaperf.llm.corpus import IDENTITY, end_phase, rewrite_texts, whole_text
-from mediaperf.llm.passages import (
-    PASSAGE_SCHEMA,
-    SPANS_SCHEMA,
-    SPANS_TYPE,
-    Windows,
-    candidate_passages,
-    remove_spans,
-    with_each_shard,
-)
+from mediaperf.llm.passages import SPANS_SCHEMA, SPANS_TYPE, Windows, candidate_passages, remove_spans, with_each_shard
 from mediaperf.llm.suffix_array import MAX_BYTES, common_prefixes, locate, sort_suffixes, strings_at
 from mediaperf.operators.joins import lookup
 
+# A stretch of a document: a cut if its text is empty, or else a passage that other shards may yet cut.
+_STRETCHES = "home long, shard long, block long, rank long, text_hash long, start long, end long, text binary"
+
+_LEAST_WAVE_BYTES = 2**26
+
 
 class _Index(NamedTuple):
     """A shard's suffix array, cut into groups of suffixes that start with the same string.
@@ -64,16 +64,13 @@ def remove_repeated_bytes(
         raise ValueError(f"Choose 1 <= min_bytes <= shard_bytes <= {MAX_BYTES // 2}.")
     blocks = into_blocks(docs, whole_text().cast("binary"), block_bytes)
     passages = candidate_passages(blocks, Windows(min_bytes, of_words=False, recur_within_documents=False))
-    shard_schema = f"{PASSAGE_SCHEMA}, shard long, is_split boolean"
-    shards = end_phase(with_each_shard(passages, lambda shard: shard, shard_schema, shard_bytes))
+    searched = end_phase(with_each_shard(passages, lambda shard: _search(shard, min_bytes), _STRETCHES, shard_bytes))
 
-    merged = shards.groupBy("shard").cogroup(_held_earlier_elsewhere(shards, min_bytes).groupBy("shard"))
-    cuts = merged.applyInArrow(
-        lambda shard, elsewhere: _find_cuts(shard, elsewhere, min_bytes),
-        "block long, rank long, text_hash long, start long, end long",
-    )
+    is_cut = F.octet_length("text") == 0
+    merged = _merge_in_waves(searched.where(~is_cut), min_bytes, max(blocks.n_bytes, _LEAST_WAVE_BYTES))
+    cuts = reduce(DataFrame.union, merged, searched.where(is_cut)).drop("home", "shard", "text")
     schema = f"doc_id long, rank long, text_hash long, n_bytes long, spans {SPANS_SCHEMA}, kept binary"
-    result = with_each_block(blocks, end_phase(cuts), _apply_cuts, schema)
+    result = with_each_block(blocks, cuts, _apply_cuts, schema)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -86,12 +83,24 @@ def without_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return rewrite_texts(docs, shortened, F.col("text"))
 
 
+def _merge_in_waves(uncut: DataFrame, width: int, wave_bytes: int) -> Iterator[DataFrame]:
+    """The cuts across shards, for a share of the homes at a time.
+
+    Merging shuffles a whole string, twice, for each byte, and ever more homes are split as a corpus
+    grows. So a wave shuffles about ``wave_bytes``, and frees them before the next one starts.
+    """
+    n_strings = uncut.agg(F.zeroifnull(F.sum(F.octet_length("text") - width + 1))).first()[0]
+    n_waves = 1 + 2 * width * n_strings // wave_bytes
+    for wave in range(n_waves):
+        shards = uncut.where(F.pmod(F.xxhash64("home"), n_waves) == wave)
+        paired = shards.groupBy("shard").cogroup(_held_earlier_elsewhere(shards, width).groupBy("shard"))
+        yield end_phase(paired.applyInArrow(lambda shard, elsewhere: _merge(shard, elsewhere, width), _STRETCHES))
+
+
 def _held_earlier_elsewhere(shards: DataFrame, width: int) -> DataFrame:
     """Per ``shard``, each ``string`` of it that another shard holds from an earlier document."""
-    held = (
-        shards.where("is_split")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _distinct_strings(shard, width), "shard long, string binary, rank long")
+    held = shards.groupBy("shard").applyInArrow(
+        lambda shard: _distinct_strings(shard, width), "shard long, string binary, rank long"
     )
     extremes = held.groupBy("string").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     return lookup(held, extremes.where("first < last"), "string").where("first < rank").select("shard", "string")
@@ -123,21 +132,42 @@ def _distinct_strings(shard: pa.Table, width: int) -> pa.Table:
     )
 
 
-def _find_cuts(shard: pa.Table, elsewhere: pa.Table, width: int) -> pa.Table:
+def _search(shard: pa.Table, width: int) -> pa.Table:
+    """The cuts that a shard decides alone, and what they leave of the passages of split homes."""
+    return _stretches(shard, _index(shard, width), shard["is_split"].to_numpy(), width)
+
+
+def _merge(shard: pa.Table, elsewhere: pa.Table, width: int) -> pa.Table:
+    """The cuts for the strings that other shards hold from earlier documents."""
     index = _index(shard, width)
     slots = locate(index.data, index.order, flat_bytes(elsewhere["string"])[0].view(f"S{width}"))
     index.first_holder[np.searchsorted(index.group_bounds, slots, "right") - 1] = -1
+    return _stretches(shard, index, np.zeros(len(shard), bool), width)
+
 
+def _stretches(shard: pa.Table, index: _Index, is_undecided: np.ndarray, width: int) -> pa.Table:
+    """A cut for each run of repeated strings, and the text of the other runs in undecided passages."""
     is_later = index.holder > np.repeat(index.first_holder, np.diff(index.group_bounds))
     is_repeat = np.zeros(len(index.data), bool)
     is_repeat[index.order[is_later & (index.holder < len(index.ranks))]] = True
 
-    edges = np.union1d(run_bounds(is_repeat), index.passage_bounds)
-    starts, ends = edges[:-1][is_repeat[edges[:-1]]], edges[1:][is_repeat[edges[:-1]]]
+    string_ends = index.passage_bounds[1:] - width + 1
+    edges = np.union1d(run_bounds(is_repeat), np.concatenate([index.passage_bounds, string_ends]))
+    starts, ends = edges[:-1], edges[1:]
     passage = np.searchsorted(index.passage_bounds, starts, "right") - 1
+    chosen = is_repeat[starts] | is_undecided[passage] & (starts < string_ends[passage])
+    starts, ends, passage = starts[chosen], ends[chosen] + width - 1, passage[chosen]
+
     shift = shard["start"].to_numpy()[passage] - index.passage_bounds[passage]
-    documents = {name: shard[name].take(passage) for name in ("block", *IDENTITY)}
-    return pa.table({**documents, "start": starts + shift, "end": ends + shift + width - 1})
+    lengths = np.where(is_repeat[starts], 0, ends - starts)
+    return pa.table(
+        {
+            **{name: shard[name].take(passage) for name in ("home", "shard", "block", *IDENTITY)},
+            "start": starts + shift,
+            "end": ends + shift,
+            "text": binary_column(index.data[ranges(starts, lengths)], bounds_of(lengths)),
+        }
+    )
 
 
 def _apply_cuts(docs: pa.Table, cuts: pa.Table) -> pa.Table:

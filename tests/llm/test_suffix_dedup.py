@@ -1,12 +1,16 @@
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from mediaperf.llm import suffix_dedup
 from mediaperf.llm.suffix_array import common_prefixes, locate, sort_suffixes
 from mediaperf.llm.suffix_dedup import remove_repeated_bytes
+from mediaperf.session import shared_folder
 from tests.compare import rows_of, tuples_of
 from tests.llm.samples import documents, overlapping_corpus, prose
 
@@ -55,6 +59,38 @@ def test_removes_exactly_what_earlier_documents_hold(spark, many_partitions, wid
         assert row["kept"] == data[~removed].tobytes()
 
 
+@pytest.mark.parametrize("n_originals, most_copies", [(400, 0.25), (20, 1.75)])
+def test_common_phrases_are_not_stored_and_copies_only_once(spark, n_originals, most_copies):
+    rows = [(i, prose(i % n_originals, 600, n_kinds=5)) for i in range(400)]
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.glob("*/rdd-*/part-*"))
+    result = remove_repeated_bytes(documents(spark, rows))
+    stored = sum(file.stat().st_size for file in set(folder.glob("*/rdd-*/part-*")) - earlier)
+    assert 0 < stored < most_copies * sum(n_bytes for (n_bytes,) in tuples_of(result, "n_bytes"))
+
+
+def test_many_split_homes_are_merged_a_share_at_a_time(spark, monkeypatch):
+    sizes, held_elsewhere = [], suffix_dedup._held_earlier_elsewhere
+
+    def recorded(shards, width):
+        sizes.append(shards.count())
+        return held_elsewhere(shards, width)
+
+    monkeypatch.setattr(suffix_dedup, "_held_earlier_elsewhere", recorded)
+    monkeypatch.setattr(suffix_dedup, "_LEAST_WAVE_BYTES", 2**19, raising=False)
+    rows = [(i, f"{prose(i, 9)} {prose(f'line {i % 20}', 20)} {prose(f'end {i}', 9)}") for i in range(300)]
+    result = remove_repeated_bytes(documents(spark, rows), shard_bytes=600)
+    expected = [(doc_id, (~removed).sum()) for doc_id, removed in brute_force(rows, 50).items()]
+    assert tuples_of(result, "doc_id", F.octet_length("kept")) == expected
+    assert max(sizes) < 0.8 * sum(sizes)
+
+
+def test_ids_that_differ_only_in_their_high_bits_keep_their_order(spark, many_partitions):
+    text = prose(2, 60)
+    result = remove_repeated_bytes(documents(spark, [(i << 40, text) for i in range(-9, 9)]), 50, 500, 500)
+    assert tuples_of(result.where("text != ''"), "doc_id", "text") == [(-9 << 40, text)]
+
+
 def test_a_cut_within_a_character_leaves_valid_text(spark):
     result = remove_repeated_bytes(documents(spark, [(1, "abcé"), (2, "abcè")]), 4)
     assert tuples_of(result, "doc_id", "text") == [(1, "abcé"), (2, "\ufffd")]
