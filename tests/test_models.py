@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -75,6 +75,22 @@ def test_a_forest_resamples_single_rows_however_crowded_their_cell(spark):
     assert found == pytest.approx(expected, rel=0.3) and points.rdd.getNumPartitions() > 1
 
 
+def test_a_large_forest_keeps_one_block_in_memory_and_votes_like_all_of_them(data, monkeypatch, output):
+    monkeypatch.setattr("mediaperf.models.families.LEAVES_PER_BLOCK", 2 * 2**6)
+    monkeypatch.setattr("mediaperf.models.stored_trees.CELLS_PER_GROUP", 500)
+    family = RandomForest((6,), (6,))
+    points = family.training_set(data).points
+    fitted = PipelineModel(family.fit(points, (6, 6)))
+    fitted.save(output)
+    loaded = PipelineModel.load(output)
+    assert [stage.getNumTrees for stage in loaded.stages if isinstance(stage, RandomForestRegressionModel)] == [2]
+
+    blocks = PipelineModel([family._grow(points, 2, 6, block) for block in range(3)])
+    expected = tuples_of(blocks.transform(points), "label", F.expr("(vote_0 + vote_1 + vote_2) / 3"))
+    assert all(tuples_of(model.transform(points), "label", "prediction") == expected for model in (fitted, loaded))
+    assert loaded.transform(points.limit(0)).collect() == []
+
+
 def test_boosting_on_cells_equals_boosting_on_their_rows(data):
     crowded = TrainingData(data.rows.withColumns({name: F.floor(F.log1p(F.abs(name))) * 1.0 for name in FEATURES}))
     cells, preparation = crowded.for_trees
