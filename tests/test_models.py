@@ -62,6 +62,24 @@ def test_shared_tree_fits_score_like_separate_fits_on_the_rows(data, family):
         assert score.fold_rmse[1] == pytest.approx(rmse.evaluate(model.transform(data.train.where("fold = 1"))))
 
 
+def test_one_deep_forest_per_fold_scores_every_depth(data, monkeypatch):
+    grown, fit = [], RandomForestRegressor.fit
+
+    def recorded(estimator, points):
+        grown.append((estimator.getNumTrees(), estimator.getMaxDepth()))
+        return fit(estimator, points)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    family = RandomForest((3,), (5, 10, 15))
+    scores = cross_validate(data, family)
+    assert grown == [(3, 15)] * 3
+
+    points = family.training_set(data).points
+    for score in scores:
+        scored = PipelineModel(family.fit(points.where("fold != 2"), score.setting)).transform(points.where("fold = 2"))
+        assert score.fold_rmse[2] == pytest.approx(RegressionEvaluator().evaluate(scored), rel=1e-9)
+
+
 def test_a_forest_resamples_single_rows_however_crowded_their_cell(spark):
     labels = spark.range(20_000).select(F.col("id").cast("string").alias("_id"), (F.col("id") % 100 * 1.0).alias(LABEL))
     crowded = TrainingData(labels.withColumns({**dict.fromkeys(FEATURES, F.lit(1.0)), "fold": F.lit(0)}))
