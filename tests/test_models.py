@@ -93,6 +93,15 @@ def test_a_forest_resamples_single_rows_however_crowded_their_cell(spark):
     assert found == pytest.approx(expected, rel=0.3) and points.rdd.getNumPartitions() > 1
 
 
+def test_many_rows_reach_a_forest_in_few_tasks_with_equal_features_side_by_side(spark):
+    features = {name: F.pmod(F.hash("id", F.lit(name)), 3) * 1.0 for name in FEATURES}
+    rows = spark.range(70_000).withColumns({"_id": F.col("id").cast("string"), LABEL: F.col("id") * 1.0, **features})
+    points = TrainingData(rows.withColumn("fold", F.lit(0))).for_trees.points
+    found = points.select(F.spark_partition_id().alias("task"), F.hash("features").alias("cell")).toPandas()
+    assert len(found) == 70_000 and found.task.nunique() == 2
+    assert (found != found.shift()).any(axis=1).sum() == len(found.drop_duplicates())
+
+
 def test_a_large_forest_keeps_one_block_in_memory_and_votes_like_all_of_them(data, monkeypatch, output):
     monkeypatch.setattr("mediaperf.models.families.LEAVES_PER_BLOCK", 2 * 2**6)
     monkeypatch.setattr("mediaperf.models.stored_trees.CELLS_PER_GROUP", 500)
