@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -132,6 +138,37 @@ def test_boosting_on_cells_equals_boosting_on_their_rows(data):
     assert found == pytest.approx(expected)
 
 
+def test_the_boosting_search_fits_in_full_tasks_and_scores_each_cell_once(spark, monkeypatch):
+    features = {name: F.pmod(F.xxhash64("id", F.lit(name)), 8) * 1.0 for name in FEATURES}
+    label = F.col("like_count") ** 2 + F.col("comment_count") + F.col("id") % 17
+    keys = {"_id": F.col("id").cast("string"), "fold": (F.col("id") % 3).cast("int")}
+    data = TrainingData(spark.range(60_000).withColumns(features).withColumns({LABEL: label, **keys}))
+    fitted, scored, fit, evaluate = [], [], GBTRegressor.fit, GBTRegressionModel.evaluateEachIteration
+
+    def recorded_fit(estimator, cells):
+        fitted.append(cells.rdd.getNumPartitions())
+        return fit(estimator, cells)
+
+    def recorded_evaluation(model, cells, loss):
+        scored.append(cells.count())
+        return evaluate(model, cells, loss)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recorded_fit)
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", recorded_evaluation)
+    family = GradientBoosting((2,), (2,))
+    (score,) = cross_validate(data, family)
+    assert fitted == [1, 1, 1]
+    assert sum(scored) == data.train.select("fold", *FEATURES).distinct().count() < data.n_train
+
+    points = data.for_trees.points
+    (model,) = family.fit(points.where("fold != 1"), score.setting)
+    on_rows = RegressionEvaluator().evaluate(model.transform(points.where("fold = 1")))
+    assert score.fold_rmse[1] == pytest.approx(on_rows, rel=1e-9)
+
+    monkeypatch.setattr("mediaperf.models.training_data.CELLS_PER_SEARCH_TASK", 20_000)
+    assert whole_cells(points, side_by_side=True).rdd.getNumPartitions() == 2
+
+
 @pytest.mark.parametrize("value", [None, math.nan, math.inf])
 def test_invalid_features_stop_training(data, value):
     with pytest.raises(InvalidFeatures, match="like_count"):
