@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -124,6 +125,20 @@ def test_a_large_forest_keeps_one_block_in_memory_and_votes_like_all_of_them(dat
     assert loaded.transform(points.limit(0)).collect() == []
 
 
+def test_the_votes_of_stored_blocks_are_gathered_by_number_and_reach_every_row(data, capsys, many_partitions):
+    family = RandomForest((2, 6), (3,))
+    points = family.training_set(data).points
+    _, stored, _ = family.fit(points, (6, 3))
+    twice = points.union(points)
+    voted = stored.transform(twice)
+    voted.explain()
+    assert set(re.findall(r"keys=\[(\w+)#\w+\], functions=\[collect_list", capsys.readouterr().out)) == {"number"}
+
+    blocks = PipelineModel([family._grow(points, 2, 3, block) for block in (1, 2)])
+    expected = tuples_of(blocks.transform(twice), "label", "vote_1", "vote_2")
+    assert tuples_of(voted, "label", F.expr("votes[0][0]"), F.expr("votes[1][0]")) == expected
+
+
 def test_boosting_on_cells_equals_boosting_on_their_rows(data):
     crowded = TrainingData(data.rows.withColumns({name: F.floor(F.log1p(F.abs(name))) * 1.0 for name in FEATURES}))
     cells, preparation = crowded.for_trees
