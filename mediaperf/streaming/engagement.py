stream_hourly_engagement: read and deduplicate each batch once

Symptom: Every batch after the first was read from its files three times, and three concurrent writes each started its deduplication.
Evidence: On 1.2 million events in three batches: 2,908,727 rows read, 7 scans of the event files, 9 deduplication stages, 72 MB shuffled, 42 MB in the largest task.
Fix: Narrow the batch to what the rollup needs and cache that until the batch ends; write the untimed events first, so that the other writes find the new events ready.
Effect: at 1 GB of input CPU 581 -> 508 s, shuffle 0.88 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 1.62 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 95 -> 95 MB; at 6 GB of input CPU 1321 -> 1213 s, shuffle 5.30 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 25.17 -> 9.71 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 541 -> 530 s, shuffle 0.86 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.62 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 95 -> 95 MB.

@@ -40,14 +40,21 @@ class EventRollup(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.drop(*self.unused_columns).select("*", self.seen.slot_of("received_at"))
+        with cached(self._unseen(events, batch_id)) as new:
+            self._add_and_remember(new, batch_id)
+
+    def _unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each ``event_id`` that no earlier batch held in its ``slot``."""
         earlier = self.seen.related_to(events, "event_id").where(F.col("batch_id") != batch_id)
         # Ids compress so well that their size on disk would tempt Spark into a broadcast.
-        with cached(events.dropDuplicates(["event_id"]).join(earlier.hint("merge"), "event_id", "left_anti")) as new:
-            run_concurrently(
-                self.spark,
-                lambda: self.add_events(new.drop("slot"), batch_id),
-                lambda: self.seen.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
-            )
+        return events.dropDuplicates(["event_id"]).join(earlier.hint("merge"), "event_id", "left_anti")
+
+    def _add_and_remember(self, new: DataFrame, batch_id: int) -> None:
+        run_concurrently(
+            self.spark,
+            lambda: self.add_events(new.drop("slot"), batch_id),
+            lambda: self.seen.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
+        )
 
 
 class HourlyEngagement(EventRollup):
@@ -63,24 +70,39 @@ class HourlyEngagement(EventRollup):
         )
         self.untimed_events = StoredTable(spark, f"{output}/untimed_events", TABLES[self.source])
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Each use of a batch reads all its columns from the files again, and finding its new events takes three.
+        with cached(self._narrowed(batch)) as events, cached(self._unseen(events, batch_id)) as new:
+            # This write goes first and fills the cache; writes that start side by side would each set out to fill it.
+            untimed = new.where(F.col("hour_start").isNull()).select("untimed_event.*")
+            self.untimed_events.append_batch(untimed.hint("rebalance"), batch_id)
+            self._add_and_remember(new, batch_id)
+
     def add_events(self, events: DataFrame, batch_id: int) -> None:
-        is_timed = F.col("event_time").isNotNull()
-        contributions = events.where(is_timed).select(
-            utc_hour("event_time").alias("hour_start"),
+        contributions = events.where(F.col("hour_start").isNotNull()).select(
+            "hour_start",
             "event_type",
             F.lit(1).alias("n_events"),
-            (micros_between("event_time", "received_at") > MICROS_PER_HOUR).cast("int").alias("n_late"),
+            "n_late",
             F.zeroifnull(finite_non_negative(F.col("watch_seconds"))).alias("watch_seconds"),
         )
-        run_concurrently(
-            self.spark,
-            lambda: self.rollup.merge_batch(contributions, batch_id),
-            lambda: self.untimed_events.append_batch(events.where(~is_timed).hint("rebalance"), batch_id),
-        )
+        self.rollup.merge_batch(contributions, batch_id)
 
     def result(self) -> DataFrame:
         return self.rollup.read()
 
+    def _narrowed(self, batch: DataFrame) -> DataFrame:
+        """What the rollup needs of each delivery; only those that will be set aside keep their whole row."""
+        return batch.select(
+            "event_id",
+            self.seen.slot_of("received_at"),
+            utc_hour("event_time").alias("hour_start"),
+            "event_type",
+            (micros_between("event_time", "received_at") > MICROS_PER_HOUR).cast("int").alias("n_late"),
+            "watch_seconds",
+            F.when(F.col("event_time").isNull(), F.struct("*")).alias("untimed_event"),
+        )
+
 
 class VideoEngagement(EventRollup):
     """Each video's views, likes, comments and ratios; a batch writes only the videos it touched."""

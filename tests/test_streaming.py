@@ -10,6 +10,7 @@ import pytest
 
 from mediaperf.catalog import QUERIES
 from mediaperf.operators.features import FEATURES, LABEL, upload_features
+from mediaperf.session import run_concurrently
 from mediaperf.sources.stored import StoredTable
 from mediaperf.sources.tables import read_table
 from mediaperf.statements import statement
@@ -20,7 +21,7 @@ from mediaperf.streaming.history import History
 from mediaperf.streaming.trending import TrendingVideos
 from tests.compare import assert_same_rows, rows_of, run_sql, sql_rows, tuples_of
 from tests.faults import stopped_at
-from tests.samples import arrow_table, event, odd_tables, write_tables
+from tests.samples import arrow_table, at, event, odd_tables, write_tables
 
 DAY = 86_400
 
@@ -48,6 +49,7 @@ def deliver(spark, tmp_path):
     "name, write, after_writing",
     [
         ("stream_hourly_engagement", "rollup", True),
+        ("stream_hourly_engagement", "untimed_events", True),
         ("stream_video_engagement", "videos", False),
         ("stream_sentiment_dashboard", "dashboard", True),
         ("stream_trending_videos", "ranking", True),
@@ -76,6 +78,53 @@ def test_the_rollup_is_current_after_each_file_and_takes_very_late_events(spark,
     assert tuples_of(job.untimed_events.read(), "event_id") == [(2,)]
 
 
+def test_the_hourly_rollup_reads_each_batch_once(spark, output, tmp_path):
+    job, landing = HourlyEngagement(spark, output), tmp_path / "landing"
+    landing.mkdir()
+    for first in (0, 5, 10):
+        events = [event(i, "view") for i in range(first, first + 10)]
+        pq.write_table(arrow_table(job.source, events), landing / f"{first}.parquet")
+    query = job.start(read_arrivals(spark, str(landing), job.source, files_per_batch=1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [10, 10, 10]
+    assert tuples_of(job.result(), "n_events") == [(20,)]
+
+
+def test_the_hourly_rollup_finds_new_events_before_its_concurrent_writes(spark, output, deliver, monkeypatch):
+    context = spark.sparkContext._jsc
+    other_caches, ready = set(context.getPersistentRDDs()), []
+
+    def watched(session, *writes):
+        context.sc().listenerBus().waitUntilEmpty()
+        stored = context.sc().getRDDStorageInfo()
+        filled = {cache.id() for cache in stored if cache.numCachedPartitions() == cache.numPartitions()}
+        caches = set(context.getPersistentRDDs()) - other_caches
+        ready.append(bool(caches) and caches <= filled)
+        return run_concurrently(session, *writes)
+
+    monkeypatch.setattr("mediaperf.streaming.engagement.run_concurrently", watched)
+    job = HourlyEngagement(spark, output)
+    deliver(job, event(1, "view"))
+    deliver(job, event(1, "view"), event(2, "view"))
+    assert ready == [True, True]
+    assert set(context.getPersistentRDDs()) <= other_caches
+
+
+def test_the_hourly_rollup_takes_odd_rows_and_sets_untimed_events_aside_whole(spark, output, deliver, many_partitions):
+    job = HourlyEngagement(spark, output)
+    untimed = [event(1, "view", None, variant=7, watch=-2.5), event(2, None, None, video=None, viewer=None)]
+    deliver(job, untimed[0], event(3, "view", delay=3600, watch=1.5), *[event(None, "like")] * 2)
+    deliver(job)
+    # An id is looked for in the minute of each of its deliveries.
+    again = [event(3, "view", delay=delay, watch=1.5) for delay in (1, 3600)]
+    odd = [event(4, None, -1, video=None, watch=float("nan")), event(5, "", delay=3601, watch=-1.0)]
+    result = deliver(job, *untimed, *untimed, *again, *odd)
+    expected = [(at(-3600), None, 1, 0, 0.0), (at(0), "", 1, 1, 0.0), (at(0), "like", 1, 0, 0.0)]
+    expected += [(at(0), "view", 1, 0, 1.5)]
+    assert_same_rows([tuple(row.values()) for row in rows_of(result)], expected)
+    assert_same_rows(rows_of(spark.read.parquet(*job.untimed_events.folders())), untimed)
+
+
 def test_trending_adds_very_late_views_to_earlier_counts_once(spark, output, deliver):
     job = TrendingVideos(spark, output, k=1)
     first = [event(1, "view", 0, "a"), event(2, "view", 0, "b"), event(3, "view", 30 * DAY, "new")]
