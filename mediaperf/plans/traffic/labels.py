@@ -15,6 +15,9 @@ from mediaperf.operators.documents import current_videos
 from mediaperf.operators.events import THUMBNAIL_KEY, count_of, distinct_events, shown_thumbnail, thumbnails
 from mediaperf.operators.joins import lookup
 
+# Clean labels may hold any sign or control character, but no capital letter.
+_SEPARATOR = "X"
+
 
 def label_click_through(events: DataFrame, variants: DataFrame, documents: DataFrame) -> DataFrame:
     """Each label's click-through rate on the thumbnails that viewers really saw, and its lift over all events."""
@@ -24,10 +27,12 @@ def label_click_through(events: DataFrame, variants: DataFrame, documents: DataF
         .agg(count_of("impression"), count_of("click"))
     )
     ctr = F.try_divide(F.sum("n_clicks"), F.sum("n_impressions"))
-    labeled = thumbnails(variants, documents, clean_labels("analysis.labels").alias("labels"))
+    # Labels are shuffled as one text: in an array, offsets and padding weigh about as much as the labels themselves.
+    labels = F.array_join(clean_labels("analysis.labels"), _SEPARATOR).alias("labels")
+    labeled = thumbnails(variants, documents, labels).where(F.col("labels") != "")
     return (
         lookup(traffic, labeled, THUMBNAIL_KEY)
-        .select(F.explode("labels").alias("label"), "n_impressions", "n_clicks")
+        .select(F.explode(F.split("labels", _SEPARATOR)).alias("label"), "n_impressions", "n_clicks")
         .groupBy("label")
         .agg(F.sum("n_impressions").alias("n_impressions"), F.sum("n_clicks").alias("n_clicks"), ctr.alias("ctr"))
         .where(F.col("n_impressions") > 0)

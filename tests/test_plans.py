@@ -35,6 +35,17 @@ def test_event_types_are_filtered_in_the_scan(spark, tiny_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(event_type", plan_of(QUERIES["label_click_through"](spark, tiny_dir)))
 
 
+def test_click_through_shuffles_labels_as_text(spark, tiny_dir, many_partitions):
+    def shuffled_types(node):
+        if node.nodeName() == "Exchange":
+            yield from (field.dataType().typeName() for field in node.schema().fields() if field.name() == "labels")
+        for index in range(node.children().size()):
+            yield from shuffled_types(node.children().apply(index))
+
+    plan = QUERIES["label_click_through"](spark, tiny_dir)._jdf.queryExecution().executedPlan().initialPlan()
+    assert set(shuffled_types(plan)) == {"string"}
+
+
 @pytest.mark.parametrize(
     "name",
     ["custom_lexicon_scores", "label_lift", "label_click_through", "paired_model_comparison", "annotation_backlog"],

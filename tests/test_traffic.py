@@ -2,6 +2,7 @@
 
 import math
 from itertools import count
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from mediaperf.plans.traffic import queries
 from mediaperf.plans.traffic.winners import win_chances
 from tests.compare import assert_same_rows, tuples_of
-from tests.samples import START, analysis, event, write_tables
+from tests.samples import START, analysis, document, event, write_tables
 
 
 @pytest.fixture
@@ -70,3 +71,43 @@ def test_win_chances_equal_simulation(arms):
     a, b = np.repeat(1 + clicks, copies), np.repeat(1 + impressions - clicks, copies)
     winners = np.repeat(np.arange(len(arms)), copies)[np.random.default_rng(0).beta(a, b, (300_000, len(a))).argmax(1)]
     assert win_chances(arms) == pytest.approx(np.bincount(winners) / len(winners) / copies, abs=0.004)
+
+
+def test_click_through_keeps_every_character_of_a_label(spark, tmp_path, many_partitions):
+    # Garbled labels, made up for the test.
+    labels = ['a","b', "c\\", "\\u0041", "[]", "null", "1", "line\nbreak\t", "\x00", "\ufeffcafé\u2028", "\U0001f600"]
+    labels += [ascii_letters, punctuation]
+    folder = write_tables(
+        tmp_path,
+        video_docs=[document("1", "v", [*labels, " NULL ", None, "", " "])],
+        engagement_events=[event(1, "impression"), event(2, "impression"), event(3, "click")],
+    )
+    expected = [(label.lower(), 2, 1, 0.5, 1.0) for label in labels]
+    assert_same_rows(tuples_of(queries.label_click_through(spark, folder)), expected)
+
+
+def test_click_through_keeps_a_label_of_any_length(spark, tmp_path):
+    documents = [document("1", "v", ["x" * 21_000_000, "sky"])]
+    folder = write_tables(tmp_path, video_docs=documents, engagement_events=[event(1, "impression")])
+    result = tuples_of(queries.label_click_through(spark, folder), "label", "n_impressions", "lift")
+    assert [(len(label), *rest) for label, *rest in result] == [(3, 1, None), (21_000_000, 1, None)]
+
+
+def test_click_through_takes_null_keys_repeated_ids_and_missing_labels(spark, tmp_path, many_partitions):
+    """Each of ten thumbnails has one impression, and the first two have a click."""
+    loads = [("1", "v", ["old"]), *[("2", "v", ["sky"])] * 2, ("3", None, ["lost"]), ("4", "", ["blank"])]
+    loads += [("5", "empty", ["old"]), ("6", "empty", [" ", None]), ("7", "pending", ["old"]), ("8", "pending", None)]
+    candidates = [(0, ["zero"]), (1, ["twice"]), (1, ["twice"]), (2, None), (None, ["keyless"])]
+    shown = [("v", None), ("unknown", None), ("", None), ("empty", None), ("pending", None), (None, None)]
+    shown += [("v", 0), (None, 1), ("v", 2), ("v", 3)]
+    kinds = [*(("impression", key) for key in shown), *(("click", key) for key in shown[:2]), (None, shown[0])]
+    events = [event(i, kind, video=video, variant=variant) for i, (kind, (video, variant)) in enumerate(kinds)]
+    folder = write_tables(
+        tmp_path,
+        video_docs=[document(*load) for load in loads],
+        thumbnail_variants=[{"variant_id": key, "analysis": analysis(labels)} for key, labels in candidates],
+        engagement_events=events * 2,
+    )
+    expected = [("sky", 1, 1, 1.0, 5.0), ("twice", 2, 0, 0.0, 0.0)]
+    expected += [(label, 1, 0, 0.0, 0.0) for label in ("blank", "zero", "keyless")]
+    assert_same_rows(tuples_of(queries.label_click_through(spark, folder)), expected)
