@@ -13,7 +13,7 @@ from mediaperf.functions.labels import clean_labels
 from mediaperf.functions.metrics import distinct_sketch
 from mediaperf.operators.documents import current_videos
 from mediaperf.operators.events import THUMBNAIL_KEY, count_of, distinct_events, shown_thumbnail, thumbnails
-from mediaperf.operators.joins import lookup
+from mediaperf.operators.joins import lookup, partitioned_for_lookup
 
 # Clean labels may hold any sign or control character, but no capital letter.
 _SEPARATOR = "X"
@@ -26,6 +26,8 @@ def label_click_through(events: DataFrame, variants: DataFrame, documents: DataF
         .groupBy(*THUMBNAIL_KEY)
         .agg(count_of("impression"), count_of("click"))
     )
+    # The overall rate then reads one row per thumbnail, instead of adding up every task's partial counts again.
+    traffic = partitioned_for_lookup(traffic, THUMBNAIL_KEY)
     ctr = F.try_divide(F.sum("n_clicks"), F.sum("n_impressions"))
     # Labels are shuffled as one text: in an array, offsets and padding weigh about as much as the labels themselves.
     labels = F.array_join(clean_labels("analysis.labels"), _SEPARATOR).alias("labels")

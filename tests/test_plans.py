@@ -46,6 +46,13 @@ def test_click_through_shuffles_labels_as_text(spark, tiny_dir, many_partitions)
     assert set(shuffled_types(plan)) == {"string"}
 
 
+def test_the_overall_click_rate_shares_the_shuffle_of_the_label_join(spark, tiny_dir, many_partitions, plan_of):
+    report = QUERIES["label_click_through"](spark, tiny_dir)
+    assert plan_of(report).partition("Subqueries")[0].count("hashpartitioning(coalesce(variant_id") == 1
+    report.collect()
+    assert re.search(r"ReusedExchange .*\nOutput .*n_impressions", plan_of(report))
+
+
 @pytest.mark.parametrize(
     "name",
     ["custom_lexicon_scores", "label_lift", "label_click_through", "paired_model_comparison", "annotation_backlog"],
